@@ -15,7 +15,7 @@ from cabtally.schemas import TEXT, TRIP_COLUMNS, TRIP_SCHEMA, schema_of
 # Spark fails the whole job on a record with more than ``maxColumns`` fields, 20,480 by default.
 CSV_OPTIONS = {"mode": "PERMISSIVE", "maxColumns": str(1 << 20)}
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 _QUOTED_FIELD = r'(?<=^|,)"[^"]*(?:"|$)'
 
@@ -31,7 +31,7 @@ def records_of(line: Column | str) -> Column:
 
 
 def trip_fields(record: Column | str, typed: Collection[str] = TRIP_COLUMNS) -> Column:
-    """Parse a record into a struct of the trip columns; those not in ``typed`` stay text."""
+    """Parse a record into a struct with the trip columns; those not in ``typed`` stay text."""
     kinds = {field.name: field.dataType if field.name in typed else TEXT for field in TRIP_SCHEMA}
     return _parse(record, schema_of(**kinds))
 
@@ -49,4 +49,7 @@ def field_count(record: Column | str) -> Column:
 
 
 def _parse(record: Column | str, schema: StructType, **options: str) -> Column:
-    return F.from_csv(record, schema.simpleString(), {**CSV_OPTIONS, **options})
+    # The parser strips a byte-order mark from whichever record a task happens to parse first. An
+    # empty field in front makes the result independent of the partitioning.
+    padded = f"padding STRING, {schema.toDDL()}"
+    return F.from_csv(F.concat(F.lit(","), record), padded, {**CSV_OPTIONS, **options})

@@ -67,22 +67,21 @@ def evaluate_demand_forecast(trips: DataFrame, first_day: date, days: int) -> Ev
 def _fleet_forecast(history: np.ndarray, days: int) -> np.ndarray:
     """Continue a daily series of ``_HISTORY_DAYS`` values."""
     weeks = history.reshape(-1, 7)
-    weeks = weeks[weeks.any(axis=1)]
-    if not len(weeks):
-        return np.zeros(days)
-    pattern = np.array([_typical(weekday) for weekday in weeks.T])
-    usual = np.resize(pattern, len(history))
+    # A week without any trip is a hole in the data and says nothing about demand.
+    active = weeks.any(axis=1)
+    pattern = np.array([_typical(weekday) for weekday in weeks[active].T])
+    usual = np.outer(active, pattern).ravel()
     level = np.divide(history, usual, out=np.full_like(history, np.nan), where=usual > 0)
 
     year_ago = len(history) - _YEAR_DAYS
+    before_then = slice(year_ago - _RECENT_DAYS, year_ago)
+    level_then = _typical(level[before_then])
     season = np.ones(days)
-    level_then = _typical(level[year_ago - _RECENT_DAYS : year_ago])
-    if level_then > 0 and history[: year_ago - _RECENT_DAYS].any():
-        around = [
-            _typical(level[day - _SEASON_REACH_DAYS : day + _SEASON_REACH_DAYS + 1])
-            for day in range(year_ago, year_ago + days)
-        ]
-        season = np.clip(np.array(around) / level_then, *_SEASON_LIMITS)
+    if level_then > 0 and active.repeat(7)[before_then].all():
+        for day in range(days):
+            middle = year_ago + day
+            around = _typical(level[middle - _SEASON_REACH_DAYS : middle + _SEASON_REACH_DAYS + 1])
+            season[day] = np.clip((around or level_then) / level_then, *_SEASON_LIMITS)
     return _typical(level[-_RECENT_DAYS:]) * np.resize(pattern, days) * season
 
 

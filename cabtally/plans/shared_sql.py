@@ -67,9 +67,11 @@ clean AS (
 
 def usable(end: str) -> str:
     """Whether the ``pickup`` or ``dropoff`` point is usable; never null."""
+    x, y = f"{end}_longitude", f"{end}_latitude"
+    # DuckDB may settle a range test from Parquet statistics, which leave out NaN.
     return (
-        f"coalesce({end}_longitude BETWEEN -180 AND 180 AND {end}_latitude BETWEEN -90 AND 90 "
-        f"AND NOT ({end}_longitude = 0 AND {end}_latitude = 0), false)"
+        f"coalesce(isfinite({x} + {y}) AND {x} BETWEEN -180 AND 180 AND {y} BETWEEN -90 AND 90 "
+        f"AND NOT ({x} = 0 AND {y} = 0), false)"
     )
 
 

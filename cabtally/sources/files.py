@@ -1,11 +1,12 @@
 """Listing, renaming and small marker files on any file system that Hadoop can reach.
 
-Data never passes through here, and nothing here deletes anything.
+Data never passes through here, and all that is ever removed is a temporary folder made here.
 """
 
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -87,6 +88,15 @@ class FileSystem:
         """Create a folder and its parents unless it exists."""
         self._fs.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, home: str, label: str) -> Iterator[str]:
+        """Name a new folder under ``home`` for the block to fill, and remove it afterwards."""
+        folder = join(home, f"{label}-{uuid.uuid4().hex}")
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken."""
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabtally.jobs.aggregate import summarized
 from cabtally.jobs.backfill import run_name
-from cabtally.operators.cleaning import clean_trips, with_period
+from cabtally.operators.cleaning import DECIDING_COLUMNS, clean_trips, with_period
 from cabtally.operators.keys import join_null_safe
 from cabtally.operators.summary import summarize_counts
 from cabtally.schemas import INSTANT, INT, LONG, PERIOD, TEXT, schema_of
@@ -15,6 +15,7 @@ from cabtally.sources.raw_zone import RawZone, Snapshot, newest_snapshots
 from cabtally.sources.results import PublishedRuns, current_result
 from cabtally.sources.stored import KeyedTable
 from cabtally.streaming.runner import on_updates
+from cabtally.workspace import materialized
 
 _SURVIVOR_SCHEMA = schema_of(id=TEXT, pickup_ts=INSTANT, trip_duration=INT)
 _COUNT_KEY = (*PERIOD, "trip_duration")
@@ -38,12 +39,10 @@ class RunningSummary:
     def add(self, rows: DataFrame) -> None:
         """Take in a batch. If this is cut short, the same batch must be added again first."""
         held = self.survivors.read().select("id", _trip().alias("displaced"))
-        winners = (
-            join_null_safe(clean_trips(rows, columns=()), held, ["id"], "left")
-            .where(F.isnull("displaced") | (_trip() < F.col("displaced")))
-            .persist()
+        better = join_null_safe(clean_trips(rows, columns=()), held, ["id"], "left").where(
+            F.isnull("displaced") | (_trip() < F.col("displaced"))
         )
-        try:
+        with materialized(better, "winners") as winners:
             # The survivors are committed last. Until then, the note tells a second attempt that
             # the counts already include this batch.
             ahead_of = {"ahead_of": self.survivors.version}
@@ -51,8 +50,6 @@ class RunningSummary:
                 self.counts.replace(self._recounted(winners), ahead_of)
             self.result.replace(summarize_counts(self.counts.read(), PERIOD))
             self.survivors.upsert(winners)
-        finally:
-            winners.unpersist()
 
     def _recounted(self, winners: DataFrame) -> DataFrame:
         steps = F.stack(F.lit(2), _trip(), F.lit(1), "displaced", F.lit(-1))
@@ -72,7 +69,7 @@ def summarize_arrivals(
 ) -> StreamingQuery:
     """Keep the ``current`` result in step with an export that arrives piece by piece."""
     summary = RunningSummary(rows.sparkSession, current, join(checkpoint, "tables"))
-    return on_updates(rows, summary.add, checkpoint, every)
+    return on_updates(rows.select(*DECIDING_COLUMNS), summary.add, checkpoint, every)
 
 
 def follow_snapshots(

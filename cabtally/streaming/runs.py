@@ -10,6 +10,7 @@ from cabtally.operators.ledger import is_end, run_ledger
 from cabtally.schemas import BOOLEAN, INSTANT, LONG, STARTED, TEXT, schema_of
 from cabtally.sources.stored import KeyedTable
 from cabtally.streaming.runner import on_updates
+from cabtally.workspace import materialized
 
 _DEADLINE_SCHEMA = schema_of(
     id=LONG, job_name=TEXT, start_time=INSTANT, deadline=INSTANT, ended_at=INSTANT, alert=BOOLEAN
@@ -38,22 +39,18 @@ class Deadlines:
         """The runs that had not ended by their deadline."""
         return self.table.read().where("alert").drop("alert")
 
-    def update(self, runs: DataFrame) -> None:
+    def update(self, changed: DataFrame) -> None:
         """Judge the runs with new events, and the stored ones whose deadline has just passed."""
-        runs.persist()
-        try:
+        with materialized(changed, "runs") as runs:
             before = self.table.note.get("clock")
             clock = runs.agg(F.greatest(F.max("last_event"), F.lit(before))).first()[0]
-            deadline = F.unix_micros("deadline")
             in_time = F.coalesce(F.col("ended_at") <= F.col("deadline"), F.lit(False))
-            overdue = (deadline < clock) & ~in_time
+            overdue = (F.unix_micros("deadline") < clock) & ~in_time
             expired = self.table.read().where(overdue & ~F.col("alert"))
             judged = runs.where(F.isnotnull("deadline")).unionByName(
                 expired.join(runs, "id", "left_anti"), allowMissingColumns=True
             )
             self.table.upsert(judged.withColumn("alert", overdue), note={"clock": clock})
-        finally:
-            runs.unpersist()
 
 
 def watch_deadlines(

@@ -3,21 +3,24 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cabtally.sources.files import FileSystem, join, literal
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``.
 
-    Results are read lazily from these folders, so the library never removes them; give the
-    shared folder a retention rule.
+    Results are read lazily from these folders, so they are left in place; give the shared folder
+    a retention rule.
     """
-    return f"{_shared_root(spark).rstrip('/')}/cabtally/{label}-{uuid.uuid4().hex}"
+    return join(_shared_root(spark), "cabtally", f"{label}-{uuid.uuid4().hex}")
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -25,9 +28,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
     The rows are computed once, outlive any executor, and have a size that the planner knows.
     """
-    path = scratch_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, scratch_folder(df.sparkSession, label))
+
+
+@contextmanager
+def materialized(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows needed only in the block: their folder is then removed."""
+    home = join(_shared_root(df.sparkSession), "cabtally")
+    with FileSystem(df.sparkSession, home).temporary_folder(home, label) as folder:
+        yield _written(df, folder)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -36,6 +45,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(literal(folder))
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
