@@ -29,11 +29,11 @@ def oldest_first() -> list[Column]:
 
 
 def numbered(snapshots: DataFrame) -> DataFrame:
-    """Add ``snapshot_no``, counting from 1 for the oldest."""
+    """Add ``snapshot_no``, counting from 1 for the oldest. A short listing will be broadcast."""
     few = fetch_if_small(snapshots)
     if few is not None:
         number = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*oldest_first()))
-        return few.withColumn("snapshot_no", number)
+        return F.broadcast(few.withColumn("snapshot_no", number))
     counted = with_running(snapshots, [], oldest_first(), snapshot_no=running_sum(F.lit(1)))
     return counted.withColumn("snapshot_no", (F.zeroifnull("snapshot_no") + 1).cast("int"))
 

@@ -6,30 +6,33 @@ where the header is, so one large file is parsed by as many tasks as hold its li
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cabtally.functions.csv import field_count, has_content, is_malformed, records_of, trip_fields
-from cabtally.operators.keys import lookup_side
+from cabtally.operators.keys import fetch_if_small, lookup_side
 from cabtally.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 
 _LINE_KEY = ["object_key", "line_no"]
+_LIKELY_HEADER_LINES = 1000
 
 
 def headers(lines: DataFrame) -> DataFrame:
     """Each file's ``header``: its first non-blank record. Files without one have no row."""
-    first_lines = lines.join(_header_lines(lines), _LINE_KEY)
+    header_lines, may_hold_header = _find_headers(lines)
+    first_lines = lines.where(may_hold_header).join(header_lines, _LINE_KEY)
     return first_lines.select("object_key", F.get(records_of("line"), 0).alias("header"))
 
 
 def data_records(lines: DataFrame) -> DataFrame:
     """Every non-blank ``record`` of each file except its first, whatever that one says."""
+    header_lines, _ = _find_headers(lines)
     records = records_of("line")
     after_header = F.slice(records, 2, F.size(records))
     pieces = F.when(F.col("holds_header"), after_header).otherwise(F.split("line", "\r"))
     return (
-        lines.join(_header_lines(lines), _LINE_KEY, "left")
+        lines.join(header_lines, _LINE_KEY, "left")
         .select("object_key", F.explode(pieces).alias("record"))
         .where(has_content("record"))
     )
@@ -73,9 +76,24 @@ def malformed_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _header_lines(lines: DataFrame) -> DataFrame:
-    return lookup_side(
-        lines.where(has_content("line"))
-        .groupBy("object_key")
-        .agg(F.min("line_no").alias("line_no"), F.lit(True).alias("holds_header"))
+def _find_headers(lines: DataFrame) -> tuple[DataFrame, Column]:
+    """Each file's first non-blank line as a join side, and a condition that all of these meet.
+
+    Headers nearly always have a low ``line_no``, and looking there first lets Parquet skip the
+    text of all other lines. If that leaves any file without a header, every line is searched.
+    """
+
+    def first_of(candidates: DataFrame) -> DataFrame:
+        return candidates.groupBy("object_key").agg(
+            F.min("line_no").alias("line_no"), F.lit(True).alias("holds_header")
+        )
+
+    is_likely = F.col("line_no") <= _LIKELY_HEADER_LINES
+    filled = lines.where(has_content("line")).select(*_LINE_KEY)
+    unread = lines.where(~is_likely).select("object_key")
+    found = fetch_if_small(
+        first_of(filled.where(is_likely).unionByName(unread, allowMissingColumns=True))
     )
+    if found is not None and found.where(F.isnull("line_no")).isEmpty():
+        return F.broadcast(found), is_likely
+    return lookup_side(first_of(filled)), F.lit(True)

@@ -74,8 +74,8 @@ def stratified_sample(trips: DataFrame, percent: int = 1, seed: int = 0) -> Data
     towards that point. Only the band that holds the cut, some sqrt(n) trips, is ever sorted.
     """
     offset = F.col("draw") - _DRAWS * percent // 100
-    # Were the band nullable, a null filter on one of its two uses would stop them sharing a shuffle.
-    band = F.zeroifnull(F.signum(offset) * F.ceil(F.log2(F.abs(offset) + 1))).cast("int")
+    # Were the band nullable, Spark would filter one of its two uses and not share their shuffle.
+    band = F.zeroifnull((F.signum(offset) * F.ceil(F.log2(F.abs(offset) + 1))).cast("int"))
     drawn = trips.withColumn("draw", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(_DRAWS)))
     banded = drawn.withColumn("band", band)
     wanted = F.expr(f"(group_size * {percent:d} + 99) div 100")

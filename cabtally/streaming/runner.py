@@ -55,8 +55,14 @@ def on_updates(
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    for setting, value in _STATE_DEFAULTS.items():
-        if use_utc(spark).conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", checkpoint).start()
+    settings = use_utc(spark).conf
+    unset = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
+    for name in unset:
+        settings.set(name, _STATE_DEFAULTS[name])
+    try:
+        return timed.option("checkpointLocation", checkpoint).start()
+    finally:
+        # The query has copied the session's settings, and the caller's other streams keep theirs.
+        for name in unset:
+            settings.unset(name)
