@@ -20,14 +20,25 @@ BYTE_ORDER_MARK = "\ufeff"
 _QUOTED_FIELD = r'(?<=^|,)"[^"]*(?:"|$)'
 
 
-def has_content(text: Column | str) -> Column:
-    """Whether the text holds anything but ASCII white space."""
-    return F.rlike(text, F.lit(r"\S"))
+def has_content(text: str) -> Column:
+    """Whether the named column holds anything but ASCII white space."""
+    # Nearly all text begins with a printable character, which spares it the pattern match.
+    return (F.col(text) >= "!") | F.col(text).rlike(r"\S")
 
 
-def records_of(line: Column | str) -> Column:
-    """The array of non-blank records in one physical line."""
-    return F.filter(F.split(line, "\r"), has_content)
+def split_records(line: Column) -> Column:
+    """The array of records, blank ones included, in one physical line."""
+    return F.when(line.contains("\r"), F.split(line, "\r")).otherwise(F.array(line))
+
+
+def first_record(line: Column | str) -> Column:
+    """The first non-blank record of a line that has one."""
+    return F.regexp_extract(line, r"(?:^|\r)([^\r\S]*\S[^\r]*)", 1)
+
+
+def without_first_record(line: Column | str) -> Column:
+    """What follows the ``first_record`` of a line."""
+    return F.regexp_replace(line, r"^\s*[^\r]*", "")
 
 
 def trip_fields(record: Column | str, typed: Collection[str] = TRIP_COLUMNS) -> Column:

@@ -7,9 +7,10 @@ from itertools import batched
 from pyspark.sql import functions as F
 
 from cabtally.functions.times import utc_stamp
+from cabtally.operators.cleaning import DECIDING_COLUMNS
 from cabtally.operators.snapshot_history import snapshot_summaries
 from cabtally.schemas import TEXT, schema_of
-from cabtally.sources.raw_zone import Snapshot, TableZone
+from cabtally.sources.raw_zone import RawZone, Snapshot
 from cabtally.sources.results import PublishedRuns
 from cabtally.workspace import local_table
 
@@ -17,7 +18,7 @@ _SNAPSHOTS_PER_PASS = 256
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def backfill(zone: TableZone, runs: PublishedRuns) -> list[str]:
+def backfill(zone: RawZone, runs: PublishedRuns) -> list[str]:
     """Publish a run for every snapshot that has none yet, and return the new locations.
 
     Up to 256 snapshots share one scan, one deduplication and one write.
@@ -29,7 +30,7 @@ def backfill(zone: TableZone, runs: PublishedRuns) -> list[str]:
         names = {snapshot.key: run_name(snapshot) for snapshot in snapshots}
         naming = local_table(runs.spark, names.items(), schema_of(object_key=TEXT, run=TEXT))
         results = (
-            snapshot_summaries(zone.lines.where(F.col("object_key").isin(list(names))))
+            snapshot_summaries(zone.read_all(DECIDING_COLUMNS, only=snapshots))
             .join(F.broadcast(naming), "object_key")
             .withColumnRenamed("object_key", "source_key")
         )

@@ -1,32 +1,34 @@
 """Keep stored trips and their quarterly result current between full exports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.operators.cleaning import clean_trips, with_period
-from cabtally.operators.feed import affected_quarters, feed_changes
+from cabtally.operators.cleaning import clean_trips, kept_columns, with_period
+from cabtally.operators.feed import HELD_COLUMNS, affected_quarters, feed_changes, latest_records
 from cabtally.operators.summary import summarize
-from cabtally.schemas import INSTANT, INT, PERIOD, TEXT, TRIP_SCHEMA, schema_of
+from cabtally.schemas import INSTANT, INT, PERIOD, TEXT, TRIP_COLUMNS, TRIP_SCHEMA, schema_of
 from cabtally.sources.stored import KeyedTable, PartitionedTable
-from cabtally.workspace import materialize
-
-STORED_TRIP_SCHEMA = schema_of(
-    *TRIP_SCHEMA, pickup_ts=INSTANT, received_at=INSTANT, origin=TEXT, year=INT, quarter=INT
-)
+from cabtally.workspace import materialized
 
 
-def trip_table(spark: SparkSession, root: str) -> KeyedTable:
-    """The stored clean trips, one row per id, laid out by quarter.
+def trip_table(spark: SparkSession, root: str, columns: Sequence[str] = TRIP_COLUMNS) -> KeyedTable:
+    """The stored clean trips with the given raw ``columns``, one row per id.
 
     Its note holds the version that stored the last export, and the version at which a feed last
     changed each quarter since.
     """
-    return KeyedTable(spark, root, STORED_TRIP_SCHEMA, key=["id"], partition_by=PERIOD)
+    raw = (TRIP_SCHEMA[name] for name in kept_columns(columns))
+    schema = schema_of(
+        *raw, pickup_ts=INSTANT, received_at=INSTANT, origin=TEXT, year=INT, quarter=INT
+    )
+    return KeyedTable(spark, root, schema, key=["id"], sort_by=PERIOD)
 
 
 def store_export(trips: KeyedTable, rows: DataFrame) -> None:
     """Replace the stored trips with the clean trips of a full export."""
-    exported = clean_trips(rows).withColumns(
+    exported = clean_trips(rows, trips.schema.names).withColumns(
         {"received_at": F.lit(None).cast(INSTANT), "origin": F.lit("export")}
     )
     trips.replace(exported, note={"exported": trips.version + 1, "changed": []})
@@ -34,11 +36,15 @@ def store_export(trips: KeyedTable, rows: DataFrame) -> None:
 
 def merge_feed(trips: KeyedTable, feed: DataFrame) -> None:
     """Update and insert by id from a feed, writing only the rows that it changes."""
-    changes = materialize(feed_changes(trips.read(), feed), "changes")
-    changed = {(year, quarter): at for year, quarter, at in trips.note.get("changed", [])}
-    changed |= {tuple(row): trips.version + 1 for row in affected_quarters(changes).collect()}
-    note = {**trips.note, "changed": [[*period, at] for period, at in sorted(changed.items())]}
-    trips.upsert(with_period(changes), note)
+    with (
+        materialized(latest_records(feed, trips.schema.names), "records") as records,
+        materialized(trips.rows_for(records).select(*HELD_COLUMNS), "held") as held,
+    ):
+        changes = feed_changes(held, records)
+        changed = {(year, quarter): at for year, quarter, at in trips.note.get("changed", [])}
+        changed |= {tuple(row): trips.version + 1 for row in affected_quarters(changes).collect()}
+        note = {**trips.note, "changed": [[*period, at] for period, at in sorted(changed.items())]}
+        trips.upsert(with_period(changes), note)
 
 
 def refresh_quarters(trips: KeyedTable, result: PartitionedTable) -> list[tuple[int, int]] | None:
@@ -59,6 +65,9 @@ def refresh_quarters(trips: KeyedTable, result: PartitionedTable) -> list[tuple[
 
 
 def is_in(quarters: list[tuple[int, int]]) -> Column:
-    """Whether a row's ``year`` and ``quarter`` are among the given ones. Prunes partitions."""
+    """Whether a row's ``year`` and ``quarter`` are among the given ones."""
+    years, parts = [year for year, _ in quarters], [quarter for _, quarter in quarters]
+    # Parquet can skip pages on these two plain conditions, though not on the exact one.
+    may_be = F.col("year").isin(years) & F.col("quarter").isin(parts)
     numbers = [year * 4 + quarter for year, quarter in quarters]
-    return (F.col("year") * 4 + F.col("quarter")).isin(numbers)
+    return may_be & (F.col("year") * 4 + F.col("quarter")).isin(numbers)

@@ -19,4 +19,5 @@ def import_history(ledger: KeyedTable, history: DataFrame) -> None:
 
 def merge_events(ledger: KeyedTable, events: DataFrame) -> None:
     """Insert new runs and close open ones. Merging the same events again changes nothing."""
-    ledger.upsert(ledger_changes(ledger.read(), events))
+    concerned = ledger.rows_for(events.select("id").distinct())
+    ledger.upsert(ledger_changes(concerned, events))

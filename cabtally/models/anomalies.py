@@ -5,16 +5,25 @@ trip's bin is than the bin of a typical trip. The surprise of the duration comes
 misses the duration model, so that a common fault, such as a stuck meter, still stands out.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabtally.functions.geo import cell, distance_km, usable_point, usable_route
+from cabtally.functions.geo import cell, usable_point
 from cabtally.functions.times import parse_timestamp, seconds_between
 from cabtally.models.duration import DurationModel, duration_features
 from cabtally.workspace import materialize
 
 _PLACES_PER_DEGREE = 20
 
+# No bin is taken to hold a smaller share of the trips than this. An aspect then has at most
+# 100,000 bins that need to be told apart, however many trips there are.
+_LEAST_LOG_SHARE = math.log(1e-5)
+
+# Aspects whose bins subdivide those of another, and are judged within them.
+_JUDGED_WITHIN = {"hour_at_place": "pickup_place"}
+
 # Log errors of the duration model are taken to follow a Student t distribution.
 _DEGREES_OF_FREEDOM = 4
 _SPREAD_PER_MEDIAN_ERROR = 1.35
@@ -26,89 +35,80 @@ _NOTABLE = 3.0
 
 def anomaly_scores(trips: DataFrame) -> DataFrame:
     """One row per clean trip: its ``anomaly_score``, the ``main_reason`` and each surprise."""
-    aspects = _aspects()
     identity = ["id", "vendor_id", "pickup_ts", "trip_duration"]
-    described = materialize(
-        trips.select(
-            *identity,
-            F.when(usable_route(), F.struct(*duration_features())).alias("features"),
-            *(bin_.alias(f"{name}_bin") for name, bin_ in aspects.items()),
-        ),
-        "described",
-    )
-    scored = _with_duration_surprise(described)
-    rarity = _learn_rarity(described, list(aspects))
-    for name in aspects:
-        table = rarity.where(F.col("aspect") == name)
-        bins = table.select(F.col("bin").alias(f"{name}_bin"), F.col("surprise").alias(name))
-        scored = scored.join(bins, f"{name}_bin")
+    features, aspects = duration_features(), _aspects()
+    bins = [F.xxhash64(*values).alias(f"{name}_bin") for name, values in aspects.items()]
+    described = trips.withColumns(features).select(*identity, *features, *bins)
+    described = materialize(described, "described")
+    scored = _with_bin_surprises(described, list(aspects)).withColumns(_duration_columns(described))
 
     reasons = ["duration", *aspects]
-    surprises = F.array(*reasons)
-    worst = F.array_max(surprises)
-    reason = F.element_at(F.lit(reasons), F.array_position(surprises, worst).cast("int"))
+    worst = F.greatest(*reasons)
+    reason = F.coalesce(*(F.when(F.col(name) == worst, name) for name in reasons))
     return scored.select(
         *identity,
         "expected_seconds",
-        F.expr(" + ".join(reasons)).alias("anomaly_score"),
+        sum(map(F.col, reasons)).alias("anomaly_score"),
         F.when(worst >= _NOTABLE, reason).alias("main_reason"),
         *(F.col(name).alias(f"{name}_surprise") for name in reasons),
     )
 
 
-def _aspects() -> dict[str, Column]:
-    """Each aspect's histogram bin: a value, within the context that it is judged in."""
+def _aspects() -> dict[str, list[Column]]:
+    """For each aspect of a trip, the values that decide its bin. Null has a bin of its own."""
 
     def place(end: str) -> Column:
         return F.when(usable_point(end), F.xxhash64(*cell(end, _PLACES_PER_DEGREE)))
 
-    def bin_of(value: Column, context: Column | None = None) -> Column:
-        context = F.lit(0) if context is None else context
-        return F.struct(context.cast("long").alias("context"), value.cast("long").alias("value"))
-
     clocked = seconds_between("pickup_ts", parse_timestamp("dropoff_datetime"))
     clock_gap = F.floor(F.abs(clocked - F.col("trip_duration")) / 2)
     return {
-        "clock": bin_of(F.ceil(F.log10(clock_gap + 1))),
-        "distance": bin_of(F.when(usable_route(), F.floor(F.log1p(distance_km()) * 2))),
-        "pickup_place": bin_of(place("pickup")),
-        "dropoff_place": bin_of(place("dropoff")),
-        "hour_at_place": bin_of(F.floor(F.hour("pickup_ts") / 2), place("pickup")),
-        "month": bin_of(F.year("pickup_ts") * 12 + F.month("pickup_ts")),
-        "passengers": bin_of(F.col("passenger_count")),
+        "clock": [F.ceil(F.log10(clock_gap + 1))],
+        "distance": [F.floor(F.col("log_km") * 2)],
+        "pickup_place": [place("pickup")],
+        "dropoff_place": [place("dropoff")],
+        "hour_at_place": [place("pickup"), F.floor(F.hour("pickup_ts") / 2)],
+        "month": [F.trunc("pickup_ts", "month")],
+        "passengers": [F.col("passenger_count")],
     }
 
 
-def _learn_rarity(described: DataFrame, aspects: list[str]) -> DataFrame:
-    """The ``surprise`` of every ``aspect`` and ``bin``, written out so that its size is known."""
+def _with_bin_surprises(described: DataFrame, aspects: list[str]) -> DataFrame:
+    """Learn each aspect's histogram, and add the trips' surprises under the aspects' names."""
     bins = described.select(*(F.col(f"{name}_bin").alias(name) for name in aspects))
-    counts = bins.unpivot([], aspects, "aspect", "bin").groupBy("aspect", "bin").count()
-    counts = materialize(counts.withColumn("context", F.hash("bin.context")), "bins")
-    count = F.col("count")
-    typical = counts.groupBy("aspect", "context").agg(
-        (F.sum(count * F.log(count)) / F.sum(count)).alias("typical")
+    log_share = F.col("log_share")
+    common = materialize(
+        bins.unpivot([], aspects, "aspect", "bin")
+        .groupBy("aspect", "bin")
+        .agg(F.log(F.count("*") / described.count()).alias("log_share"))
+        .where(log_share > _LEAST_LOG_SHARE),
+        "bins",
     )
-    surprise = F.greatest(F.col("typical") - F.log(count), F.lit(0.0))
-    rarity = counts.join(typical, ["aspect", "context"])
-    return materialize(rarity.select("aspect", "bin", surprise.alias("surprise")), "rarity")
-
+    # The mean log share over all trips, of which those in no common bin have the least.
+    mean = F.sum(F.exp(log_share) * (log_share - _LEAST_LOG_SHARE)) + _LEAST_LOG_SHARE
+    typical = dict(common.groupBy("aspect").agg(mean).collect())
 
-def _with_duration_surprise(described: DataFrame) -> DataFrame:
-    """Add ``expected_seconds`` and the surprise ``duration``; null and 0 without a route."""
-    routed = described.where(F.isnotnull("features")).select("*", "features.*")
-    unrouted = described.where(F.isnull("features")).withColumns(
-        {"expected_seconds": F.lit(None).cast("double"), "duration": F.lit(0.0)}
-    )
-    count = routed.count()
-    if count == 0:
-        return unrouted
-    expected = DurationModel.fit(routed, count).predict(routed)
-    error = F.abs(F.log(F.col("trip_duration") / F.col("predicted_seconds")))
-    median_error = expected.agg(F.percentile_approx(error, 0.5)).first()[0]
+    rarity = {}
+    for name in aspects:
+        own = common.where(F.col("aspect") == name).select(
+            F.col("bin").alias(f"{name}_bin"), log_share.alias(name)
+        )
+        described = described.join(F.broadcast(own), f"{name}_bin", "left")
+        found = F.coalesce(name, F.lit(_LEAST_LOG_SHARE))
+        rarity[name] = typical.get(name, _LEAST_LOG_SHARE) - found
+    rarity |= {name: rarity[name] - rarity[wider] for name, wider in _JUDGED_WITHIN.items()}
+    return described.withColumns({name: F.greatest(rarity[name], F.lit(0.0)) for name in aspects})
+
+
+def _duration_columns(described: DataFrame) -> dict[str, Column]:
+    """Learn ``expected_seconds`` and the surprise ``duration``; null and 0 without a route."""
+    model = DurationModel.fit(described)
+    if model is None:
+        return {"expected_seconds": F.lit(None).cast("double"), "duration": F.lit(0.0)}
+    expected = model.predicted_seconds()
+    error = F.abs(F.log(F.col("trip_duration") / expected))
+    median_error = described.agg(F.percentile_approx(error, 0.5)).first()[0]
     spread = max(median_error * _SPREAD_PER_MEDIAN_ERROR, _MIN_SPREAD)
-    surprise = F.log1p(F.pow(error / spread, 2) / _DEGREES_OF_FREEDOM) * (_DEGREES_OF_FREEDOM + 1) / 2
-    return expected.select(
-        *described.columns,
-        F.col("predicted_seconds").alias("expected_seconds"),
-        surprise.alias("duration"),
-    ).unionByName(unrouted)
+    tail = F.log1p(F.pow(error / spread, 2) / _DEGREES_OF_FREEDOM)
+    surprise = tail * (_DEGREES_OF_FREEDOM + 1) / 2
+    return {"expected_seconds": expected, "duration": F.zeroifnull(surprise)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabtally.functions.geo import PICKUP_POINT, cell, usable_point
 from cabtally.schemas import DOUBLE, INT, LONG, schema_of
-from cabtally.workspace import local_table, materialize
+from cabtally.workspace import local_table, materialized
 
 _SEED_CELLS_PER_DEGREE = 10
 
@@ -30,27 +30,33 @@ def pickup_clusters(trips: DataFrame, clusters: int = 8, iterations: int = 10) -
     Each iteration is one scan of three columns that returns a row per cluster. A cluster that
     loses all its points keeps its centre.
     """
-    usable = trips.where(usable_point("pickup"))
-    points = materialize(usable.select(*PICKUP_POINT, "trip_duration"), "pickups")
-    centre = F.struct(*map(F.avg, PICKUP_POINT)).alias("centre")
-    size = F.count("*").alias("size")
-
-    x, y = cell("pickup", _SEED_CELLS_PER_DEGREE)
-    cells = points.groupBy(x.alias("x"), y.alias("y")).agg(centre, size)
-    seeds = cells.orderBy(F.desc("size"), "x", "y").limit(clusters).collect()
-    centres = {number: tuple(seed.centre) for number, seed in enumerate(seeds, start=1)}
-
-    members = []
-    for _ in range(iterations if centres else 0):
-        assigned = points.groupBy(_nearest(list(centres.values())).alias("number"))
-        members = assigned.agg(centre, size, F.avg("trip_duration").alias("duration")).collect()
-        centres |= {row.number: tuple(row.centre) for row in members}
+    usable = trips.where(usable_point("pickup")).select(*PICKUP_POINT, "trip_duration")
+    with materialized(usable, "pickups") as points:
+        centres, members = dict(enumerate(_seeds(points, clusters), start=1)), []
+        for _ in range(iterations if centres else 0):
+            members = _describe(points, _nearest(list(centres.values())).alias("number")).collect()
+            centres |= {row.number: tuple(row.centre) for row in members}
 
     figures = {row.number: (row.size, row.duration) for row in members}
     rows = [(number, *at, *figures.get(number, (0, None))) for number, at in centres.items()]
     return local_table(trips.sparkSession, rows, _CLUSTER_SCHEMA)
 
 
+def _describe(points: DataFrame, *groups: Column) -> DataFrame:
+    return points.groupBy(*groups).agg(
+        F.struct(*map(F.avg, PICKUP_POINT)).alias("centre"),
+        F.count("*").alias("size"),
+        F.avg("trip_duration").alias("duration"),
+    )
+
+
+def _seeds(points: DataFrame, count: int) -> list[Point]:
+    """The mean points of the fullest grid cells, fullest first."""
+    x, y = cell("pickup", _SEED_CELLS_PER_DEGREE)
+    cells = _describe(points, x.alias("x"), y.alias("y"))
+    return [tuple(seed.centre) for seed in cells.orderBy(F.desc("size"), "x", "y").take(count)]
+
+
 def _nearest(centres: list[Point]) -> Column:
     """The position, from 1, of the centre nearest to the pickup; the first wins a tie."""
     squares = [

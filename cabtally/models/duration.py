@@ -2,8 +2,9 @@
 
 import math
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -12,11 +13,17 @@ from pyspark.sql import functions as F
 from cabtally.functions.geo import cell, distance_km, usable_route
 from cabtally.functions.times import is_weekend
 from cabtally.models.evaluation import Evaluation
-from cabtally.workspace import materialize
+from cabtally.workspace import materialize, materialized
 
 # The fitted curve over ln(1 + km) may bend at each of these points.
 _KNOTS = (0.0, 0.5, 1.0, 1.5, 2.0, 3.0, 4.0)
 
+# Training trips are pooled in steps of ln(1 + km) that never straddle a knot.
+_STEPS_PER_LOG_KM = 4
+
+# The hours of a workday, then those of a weekend day.
+_HOUR_KINDS = 48
+
 # Pickup areas of 0.05 degrees, on a grid of 16 by 16 that repeats beyond the size of a city.
 _AREAS_PER_DEGREE = 20
 _AREA_GRID = 16
@@ -28,50 +35,59 @@ _PRIOR_TRIPS = 3.0
 _LOG_SECONDS = (math.log(30), math.log(4 * 3600))
 
 
-def duration_features() -> list[Column]:
-    """The model's three inputs, for trips with two usable points."""
+def duration_features() -> dict[str, Column]:
+    """The model's three inputs, which are null unless the trip has two usable points."""
     x, y = (F.pmod(index, F.lit(_AREA_GRID)) for index in cell("pickup", _AREAS_PER_DEGREE))
-    weekend = is_weekend("pickup_ts").cast("int")
-    return [
-        F.log1p(distance_km()).alias("log_km"),
-        (weekend * 24 + F.hour("pickup_ts")).alias("hour_kind"),
-        (x * _AREA_GRID + y).alias("area"),
-    ]
+    features = {
+        "log_km": F.log1p(distance_km()),
+        "hour_kind": is_weekend("pickup_ts").cast("int") * 24 + F.hour("pickup_ts"),
+        "area": x * _AREA_GRID + y,
+    }
+    return {name: F.when(usable_route(), feature) for name, feature in features.items()}
 
 
-class DurationModel:
-    """Ridge regression of log duration on distance, hour of a workday or weekend, and area.
+class DurationModel(NamedTuple):
+    """Ridge regression of log duration on distance, hour of a workday or weekend, and area."""
 
-    It is solved through the normal equations, which takes no iterations over the trips.
-    """
-
-    def __init__(self, stages: PipelineModel):
-        self.stages = stages
+    intercept: float
+    distance_slopes: list[float]
+    hour_effects: list[float]
+    area_effects: list[float]
 
     @classmethod
-    def fit(cls, trips: DataFrame, trip_count: int) -> "DurationModel":
-        """Learn from at least one row of ``duration_features`` and ``trip_duration``."""
-        stages = [
-            OneHotEncoder(
-                inputCols=["hour_kind", "area"], outputCols=["_hours", "_areas"], dropLast=False
-            ),
-            VectorAssembler(inputCols=[*_bends(), "_hours", "_areas"], outputCol="_features"),
-            LinearRegression(
-                featuresCol="_features",
-                labelCol="_label",
-                predictionCol="_log_seconds",
-                solver="normal",
-                standardization=False,
-                regParam=_PRIOR_TRIPS / trip_count,
-            ),
-        ]
-        labelled = _prepared(trips).withColumn("_label", _clamped(F.log("trip_duration")))
-        return cls(Pipeline(stages=stages).fit(labelled))
-
-    def predict(self, trips: DataFrame) -> DataFrame:
-        """Add a finite, positive ``predicted_seconds`` to rows of ``duration_features``."""
-        seconds = F.exp(_clamped(F.col("_log_seconds"))).alias("predicted_seconds")
-        return self.stages.transform(_prepared(trips)).select(*trips.columns, seconds)
+    def fit(cls, trips: DataFrame) -> "DurationModel | None":
+        """Learn from ``duration_features`` and ``trip_duration``; None if no trip has features.
+
+        One aggregation pools the trips by step of distance, hour and area. The regression then
+        runs on those weighted pools, whose number does not grow with the trips.
+        """
+        pooled = (
+            trips.where(F.isnotnull("log_km"))
+            .groupBy(F.floor(F.col("log_km") * _STEPS_PER_LOG_KM).alias("step"), "hour_kind", "area")
+            .agg(
+                F.count("*").alias("trips"),
+                F.avg("log_km").alias("log_km"),
+                F.avg(_clamped(F.log("trip_duration"))).alias("label"),
+            )
+        )
+        with materialized(pooled, "pools") as pools:
+            trip_count = pools.agg(F.sum("trips")).first()[0]
+            if trip_count is None:
+                return None
+            regression = _pipeline(trip_count).fit(_prepared(pools)).stages[-1]
+        weights = regression.coefficients.toArray().tolist()
+        slopes, effects = weights[: len(_KNOTS)], weights[len(_KNOTS) :]
+        return cls(regression.intercept, slopes, effects[:_HOUR_KINDS], effects[_HOUR_KINDS:])
+
+    def predicted_seconds(self) -> Column:
+        """A finite, positive prediction from ``duration_features``; null where they are."""
+        log_seconds = (
+            self.intercept
+            + sum(slope * bend for slope, bend in zip(self.distance_slopes, _bends().values()))
+            + F.get(_double_array(self.hour_effects), "hour_kind")
+            + F.get(_double_array(self.area_effects), "area")
+        )
+        return F.when(F.isnotnull("log_km"), F.exp(_clamped(log_seconds)))
 
 
 def evaluate_duration_model(trips: DataFrame, cutoff: date) -> Evaluation:
@@ -79,36 +95,62 @@ def evaluate_duration_model(trips: DataFrame, cutoff: date) -> Evaluation:
 
     The error is the mean absolute log ratio; the constant is the training trips' median.
     """
-    identity = ["id", "pickup_ts", "trip_duration"]
-    located = trips.where(usable_route()).select(*identity, *duration_features())
+    identity, features = ["id", "pickup_ts", "trip_duration"], duration_features()
+    located = trips.where(usable_route()).withColumns(features).select(*identity, *features)
     located = materialize(located, "features")
     is_past = F.col("pickup_ts") < F.lit(cutoff).cast("timestamp")
     past, future = located.where(is_past), located.where(~is_past)
 
-    count, median = past.agg(F.count("*"), F.percentile_approx("trip_duration", 0.5)).first()
-    if count == 0:
+    model = DurationModel.fit(past)
+    if model is None:
         unknown = F.lit(None).cast("double").alias("predicted_seconds")
         return Evaluation(future.select(*identity, unknown), None, None)
-    predictions = DurationModel.fit(past, count).predict(future).select(*identity, "predicted_seconds")
-    guesses = (F.col("predicted_seconds"), F.lit(median))
-    errors = predictions.agg(*(F.avg(F.abs(F.log(g / F.col("trip_duration")))) for g in guesses))
+    predictions = future.select(*identity, model.predicted_seconds().alias("predicted_seconds"))
+    median = past.agg(F.percentile_approx("trip_duration", 0.5)).first()[0]
+    errors = predictions.agg(_log_error(F.col("predicted_seconds")), _log_error(F.lit(median)))
     return Evaluation(predictions, *errors.first()).report("Trip duration")
 
 
+def _pipeline(trip_count: int) -> Pipeline:
+    return Pipeline(
+        stages=[
+            OneHotEncoder(
+                inputCols=["hour_kind", "area"], outputCols=["hours", "areas"], dropLast=False
+            ),
+            VectorAssembler(inputCols=[*_bends(), "hours", "areas"], outputCol="features"),
+            LinearRegression(
+                weightCol="trips",
+                solver="normal",
+                standardization=False,
+                regParam=_PRIOR_TRIPS / trip_count,
+            ),
+        ]
+    )
+
+
 def _bends() -> dict[str, Column]:
     return {
-        f"_bend_{number}": F.greatest(F.col("log_km") - knot, F.lit(0.0))
+        f"bend_{number}": F.greatest(F.col("log_km") - knot, F.lit(0.0))
         for number, knot in enumerate(_KNOTS)
     }
 
 
-def _prepared(trips: DataFrame) -> DataFrame:
-    # Declaring the number of categories saves the encoder a pass over the trips.
-    for name, size in (("hour_kind", 48), ("area", _AREA_GRID**2)):
-        trips = trips.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": size}})
-    return trips.withColumns(_bends())
+def _prepared(pools: DataFrame) -> DataFrame:
+    # With the categories declared, those that no training trip has get an effect too: zero.
+    for name, size in (("hour_kind", _HOUR_KINDS), ("area", _AREA_GRID**2)):
+        pools = pools.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": size}})
+    return pools.withColumns(_bends())
 
 
 def _clamped(log_seconds: Column) -> Column:
     low, high = _LOG_SECONDS
     return F.least(F.greatest(log_seconds, F.lit(low)), F.lit(high))
+
+
+def _double_array(values: list[float]) -> Column:
+    # ``lit`` would call the JVM once for each element.
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")
+
+
+def _log_error(guess: Column) -> Column:
+    return F.avg(F.abs(F.log(guess / F.col("trip_duration"))))

@@ -44,6 +44,11 @@ def valid_trips(rows: DataFrame) -> DataFrame:
     return with_pickup_time(rows).where(is_valid())
 
 
+def kept_columns(columns: Sequence[str]) -> list[str]:
+    """The named raw columns in schema order, with the two that no trip goes without."""
+    return [name for name in TRIP_COLUMNS if name in {"id", "trip_duration", *columns}]
+
+
 def survivor_order(columns: Sequence[str] = TRIP_COLUMNS) -> list[Column]:
     """The order in which copies of an id compete, cut short once ``columns`` are decided.
 
@@ -67,9 +72,8 @@ def clean_trips(
     ``id`` and ``trip_duration`` are always kept, other raw columns only if named in ``columns``.
     Rows that differ in the ``within`` columns are cleaned apart from one another.
     """
-    kept = [name for name in TRIP_COLUMNS if name in {"id", "trip_duration", *columns}]
     survivors = first_per_key(valid_trips(rows), [*within, "id"], survivor_order(columns))
-    return with_period(survivors).select(*within, *kept, "pickup_ts", *PERIOD)
+    return with_period(survivors).select(*within, *kept_columns(columns), "pickup_ts", *PERIOD)
 
 
 def rejected_trips(rows: DataFrame) -> DataFrame:

@@ -4,19 +4,26 @@ The valid record received last is a trip's current version; ties go as in cleani
 records change nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.functions.ordering import latest_first
 from cabtally.functions.times import period_of
-from cabtally.operators.cleaning import survivor_order, valid_trips
+from cabtally.operators.cleaning import kept_columns, survivor_order, valid_trips
 from cabtally.operators.keys import first_per_key, join_null_safe
-from cabtally.schemas import PERIOD
+from cabtally.schemas import PERIOD, TRIP_COLUMNS
+
+# What ``feed_changes`` needs to know about a stored trip.
+HELD_COLUMNS = ("id", "origin", "received_at", "pickup_ts", "trip_duration")
 
 
-def latest_records(feed: DataFrame) -> DataFrame:
-    """The current version of each id in the feed, whole, with its ``pickup_ts``."""
-    return first_per_key(valid_trips(feed), ["id"], [F.desc("received_at"), *survivor_order()])
+def latest_records(feed: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+    """The current version of each id in the feed: its raw ``columns`` and its two instants."""
+    order = [F.desc("received_at"), *survivor_order(columns)]
+    latest = first_per_key(valid_trips(feed), ["id"], order)
+    return latest.select(*kept_columns(columns), "pickup_ts", "received_at")
 
 
 def latest_versions(feed: DataFrame) -> DataFrame:
@@ -33,8 +40,8 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     )
 
 
-def feed_changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """The rows that a feed adds to or replaces in a stored trip table, each with its ``origin``.
+def feed_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``latest_records`` that add to or replace stored trips, each with its ``origin``.
 
     A record only replaces an exported row or an older version, so feeds may overlap or repeat.
     The struct ``replaced`` has the displaced row's pickup and duration, if there is one.
@@ -42,7 +49,7 @@ def feed_changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
     held = stored.select("id", "origin", _version().alias("replaced"))
     was_exported = F.col("origin") != "feed"
     return (
-        join_null_safe(latest_records(feed), held, ["id"], "left")
+        join_null_safe(records, held, ["id"], "left")
         .where(F.isnull("replaced.received_at") | (_version() < F.col("replaced")))
         .withColumn("origin", F.when(was_exported, "corrected").otherwise("feed"))
     )

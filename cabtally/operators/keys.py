@@ -52,9 +52,10 @@ def possibly_repeated(df: DataFrame, keys: Sequence[str], spread_by: str) -> Dat
     Keys are counted by their hash. The join back is salted by the ``spread_by`` column, and a
     bit mask records which salts each key uses, so rare keys are not replicated.
     """
-    tagged = df.withColumns(
-        {"_hash": F.xxhash64(*keys), "_salt": F.pmod(F.hash(spread_by), F.lit(_SALT_BITS))}
-    )
+    # Unlike a remainder, a mask is never null. Spark would guard a nullable join key with a filter
+    # on one of the two uses of ``df``, and could then not share their shuffles.
+    salt = F.hash(spread_by).bitwiseAND(_SALT_BITS - 1)
+    tagged = df.withColumns({"_hash": F.xxhash64(*keys), "_salt": salt})
     repeated = (
         tagged.groupBy("_hash")
         .agg(F.count("*").alias("_rows"), F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"))

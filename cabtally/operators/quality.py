@@ -13,9 +13,10 @@ from cabtally.functions.times import (
     quarter_number,
 )
 from cabtally.operators.cleaning import valid_trips
-from cabtally.operators.keys import possibly_repeated
+from cabtally.operators.keys import join_null_safe, possibly_repeated
 from cabtally.operators.ordered import with_sessions
 from cabtally.schemas import PERIOD
+from cabtally.workspace import materialize
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -58,23 +59,31 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def id_conflicts(rows: DataFrame) -> DataFrame:
     """Ids whose valid copies disagree on pickup instant or duration.
 
-    These are the ids for which the choice of a survivor can move a quarterly figure.
+    These are the ids for which the choice of a survivor can move a quarterly figure. Extremes
+    are enough to find them, so the costlier distinct counts are taken for those few alone.
     """
-    versions = valid_trips(rows).groupBy("id", "pickup_ts", "trip_duration").count()
-    return (
-        versions.groupBy(F.hash("id").alias("id_hash"), "id")
+    copies = valid_trips(rows)
+    extremes = copies.groupBy("id").agg(
+        F.count("*").alias("copies"),
+        F.min("pickup_ts").alias("first_pickup_ts"),
+        F.max("pickup_ts").alias("last_pickup_ts"),
+        F.min("trip_duration").alias("min_duration"),
+        F.max("trip_duration").alias("max_duration"),
+    )
+    disagree = "first_pickup_ts < last_pickup_ts OR min_duration < max_duration"
+    conflicts = materialize(extremes.where(disagree), "conflicts")
+    variety = (
+        join_null_safe(copies, conflicts.select("id"), ["id"], "left_semi")
+        .select("id", "pickup_ts", "trip_duration")
+        .distinct()
+        .groupBy("id")
         .agg(
-            F.sum("count").alias("copies"),
             F.count("*").alias("versions"),
-            # The calendar bounds this set.
-            F.size(F.collect_set(quarter_number("pickup_ts"))).cast("long").alias("quarters"),
-            F.min("pickup_ts").alias("first_pickup_ts"),
-            F.max("pickup_ts").alias("last_pickup_ts"),
-            F.min("trip_duration").alias("min_duration"),
-            F.max("trip_duration").alias("max_duration"),
+            F.count_distinct(quarter_number("pickup_ts")).alias("quarters"),
         )
-        .where(F.col("versions") > 1)
-        .drop("id_hash")
+    )
+    return join_null_safe(conflicts, variety, ["id"], "inner").select(
+        "id", "copies", "versions", "quarters", *conflicts.columns[2:]
     )
 
 

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from cabtally.operators.keys import join_null_safe, lookup_side
 
-# A band of ``continuous_percentiles`` spans about a thousandth of its values' magnitude.
-_BANDS_PER_LOG_UNIT = 1024
+# How ``continuous_percentiles`` closes in on a rank: first to a band as wide as 1/64 of its
+# values' magnitude, then by this many parts a pass, until one task can sort what is left.
+_BANDS_PER_LOG_UNIT = 64
+_PARTS_PER_PASS = 1024
+_MAX_SORTED_ROWS = 1_000_000
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -53,33 +56,50 @@ def weighted_mean(value: str, weight: str = "copies") -> Column:
 def continuous_percentiles(
     df: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Exact percentiles, named by ``percents``, of a non-negative value that hardly ever repeats.
+    """Exact percentiles, named by ``percents``, of a value that hardly ever repeats.
 
-    A first pass counts rows per narrow band and finds the bands that hold the wanted ranks; a
-    second ranks the values in those bands alone. Null values are skipped.
+    Each pass counts rows per span of values and keeps only the span that holds a wanted rank.
+    Two passes usually do; a crowded span takes more, so that no task sorts over a million rows.
+    Null values are skipped. ``df`` is read once per pass and should be cheap to read.
     """
-    banded = df.where(F.isnotnull(value)).select(
-        *keys, value, F.floor(F.log1p(value) * _BANDS_PER_LOG_UNIT).alias("band")
-    )
-    is_wanted = F.array_contains(F.array(*map(holds_percentile, percents.values())), True)
-    wanted = (
-        with_ranks(value_counts(banded, keys, "band"), keys, "band")
-        .where(is_wanted)
-        .select(
-            *keys,
-            "band",
-            (F.col("last_rank") - F.col("copies")).alias("below_band"),
-            F.col("group_size").alias("all_bands"),
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
+    values = df.where(F.isnotnull(value)).select(*keys, value, band.alias("band"))
+    search = [*keys, "band", "percent", "rank"]
+
+    def spans(rows: DataFrame, within: Sequence[str], span: Column) -> DataFrame:
+        counts = rows.groupBy(*within, span).agg(
+            F.count("*").alias("copies"), F.min(value).alias("low"), F.max(value).alias("high")
         )
+        return with_ranks(counts, within, "low")
+
+    def holding_rank(ranked: DataFrame) -> DataFrame:
+        rank_in_span = F.col("rank") - F.col("last_rank") + F.col("copies")
+        return (
+            ranked.withColumn("rank", rank_in_span)
+            .where(F.col("rank").between(1, F.col("copies")))
+            .select(*search, "low", "high", "copies")
+        )
+
+    def narrowed(wanted: DataFrame, span: Column) -> DataFrame:
+        in_band = join_null_safe(values, wanted, [*keys, "band"], "inner")
+        in_span = in_band.where(F.col(value).between(F.col("low"), F.col("high")))
+        return holding_rank(spans(in_span, search, span))
+
+    bands = (
+        spans(values, keys, F.col("band"))
+        .withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
+        .withColumn("rank", F.expr("(group_size * percent + 99) div 100"))
     )
-    band = [*keys, "band", "below_band", "all_bands"]
-    near = join_null_safe(banded, lookup_side(wanted), [*keys, "band"], "inner")
-    ranked = with_ranks(value_counts(near, band, value), band, value).withColumns(
-        {"last_rank": F.col("below_band") + F.col("last_rank"), "group_size": F.col("all_bands")}
-    )
-    return ranked.groupBy(*keys).agg(
-        *(percentile(value, percent).alias(name) for name, percent in percents.items())
-    )
+    wanted = lookup_side(holding_rank(bands))
+    is_crowded = (F.col("copies") > _MAX_SORTED_ROWS) & (F.col("low") < F.col("high"))
+    part = F.width_bucket(value, "low", "high", _PARTS_PER_PASS)
+    while not wanted.where(is_crowded).isEmpty():
+        wanted = lookup_side(narrowed(wanted, part))
+    columns = [
+        F.max(F.when(F.col("percent") == percent, F.col("low"))).alias(name)
+        for name, percent in percents.items()
+    ]
+    return narrowed(wanted, F.col(value)).groupBy(*keys).agg(*columns)
 
 
 def _reaches(rank: Column, percent: int) -> Column:

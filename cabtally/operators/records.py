@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from cabtally.functions.csv import field_count, has_content, is_malformed, records_of, trip_fields
+from cabtally.functions.csv import (
+    field_count,
+    first_record,
+    has_content,
+    is_malformed,
+    split_records,
+    trip_fields,
+    without_first_record,
+)
 from cabtally.operators.keys import fetch_if_small, lookup_side
 from cabtally.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 
@@ -22,18 +30,16 @@ def headers(lines: DataFrame) -> DataFrame:
     """Each file's ``header``: its first non-blank record. Files without one have no row."""
     header_lines, may_hold_header = _find_headers(lines)
     first_lines = lines.where(may_hold_header).join(header_lines, _LINE_KEY)
-    return first_lines.select("object_key", F.get(records_of("line"), 0).alias("header"))
+    return first_lines.select("object_key", first_record("line").alias("header"))
 
 
 def data_records(lines: DataFrame) -> DataFrame:
     """Every non-blank ``record`` of each file except its first, whatever that one says."""
     header_lines, _ = _find_headers(lines)
-    records = records_of("line")
-    after_header = F.slice(records, 2, F.size(records))
-    pieces = F.when(F.col("holds_header"), after_header).otherwise(F.split("line", "\r"))
+    data = F.when(F.col("holds_header"), without_first_record("line")).otherwise(F.col("line"))
     return (
         lines.join(header_lines, _LINE_KEY, "left")
-        .select("object_key", F.explode(pieces).alias("record"))
+        .select("object_key", F.explode(split_records(data)).alias("record"))
         .where(has_content("record"))
     )
 

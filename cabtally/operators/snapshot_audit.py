@@ -1,6 +1,7 @@
 """Checks on raw snapshots: headers, record counts, distinct ids and repeated uploads.
 
-``snapshots`` is a listing and ``lines`` holds the content of the listed objects.
+``snapshots`` is a listing, ``lines`` holds the text of the listed objects, and ``rows`` the raw
+trip rows that it gives.
 """
 
 import string
@@ -83,15 +84,13 @@ def record_counts(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def distinct_id_estimates(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
+def distinct_id_estimates(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
     """The estimated distinct ids in each snapshot, and in it and all older ones together.
 
     Only one fixed-size sketch per task and snapshot is shuffled, never the ids.
     """
-    sketches = (
-        parse_trips(lines, ["id"])
-        .groupBy("object_key")
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("id", _HLL_LOG_SIZE).alias("own"))
+    sketches = rows.groupBy("object_key").agg(
+        F.count("*").alias("rows"), F.hll_sketch_agg("id", _HLL_LOG_SIZE).alias("own")
     )
     union = running_union(F.col("own"))
     listed = snapshots.join(sketches, "object_key", "left")

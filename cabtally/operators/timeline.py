@@ -1,13 +1,14 @@
 """Clean trips along the time axis: daily volume and trips under way at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabtally.functions.times import MICROS_PER_SECOND
+from cabtally.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 from cabtally.operators.ordered import running_sum, with_running
 from cabtally.workspace import materialize
 
 _DAYS_PER_CHUNK = 1000
+_QUARTER_HOUR = 900
 
 
 def daily_volume(trips: DataFrame) -> DataFrame:
@@ -41,25 +42,51 @@ def peak_trips_in_progress(trips: DataFrame) -> DataFrame:
     """Each day's greatest number of trips under way at a pickup, and when it was first reached.
 
     A trip adds one at its pickup and takes it away ``trip_duration`` seconds later, so a trip of
-    years costs the same two events as any other.
+    years costs the same two events as any other. Instants are then merged into quarter hours and
+    those into days, so that only a running total over the days is left to take.
     """
     start = F.unix_micros("pickup_ts")
     end = start + F.col("trip_duration").cast("long") * MICROS_PER_SECOND
     events = trips.select(F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "step"))
-    instants = events.groupBy("at").agg(
-        F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("started")
+    instants = (
+        events.groupBy("at")
+        .agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("started"))
+        .withColumns({"rise": F.when(F.col("started") > 0, F.col("net")), "peak_at": F.col("at")})
     )
-    levels = with_running(instants, [], ["at"], before=running_sum(F.col("net")))
-    under_way = F.zeroifnull("before") + F.col("net")
-    instant = F.timestamp_micros("at")
+    days = _merge_spans(_merge_spans(instants, _QUARTER_HOUR), SECONDS_PER_DAY)
     return (
-        levels.where(F.col("started") > 0)
-        .groupBy(F.to_date(instant).alias("pickup_date"))
+        with_running(days, [], ["at"], before=running_sum(F.col("net")))
+        .where(F.col("started") > 0)
+        .select(
+            F.to_date(F.timestamp_micros("at")).alias("pickup_date"),
+            F.col("started").alias("trips_started"),
+            (F.zeroifnull("before") + F.col("rise")).alias("peak_trips"),
+            F.timestamp_micros("peak_at").alias("peak_at"),
+        )
+    )
+
+
+def _merge_spans(spans: DataFrame, seconds: int) -> DataFrame:
+    """Merge spans of time into longer ones.
+
+    A span begins ``at`` some microsecond and changes the number of trips under way by ``net``.
+    That number is highest, by ``rise`` above its value before the span, at the pickup ``peak_at``.
+    """
+    begin = F.col("at") - F.pmod("at", F.lit(seconds * MICROS_PER_SECOND))
+    earlier = Window.partitionBy("begin").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    rise = F.col("rise")
+    highest_first = F.when(F.isnotnull(rise), F.struct(-rise, "at"))
+    return (
+        spans.withColumn("begin", begin)
+        .withColumn("rise", rise + F.coalesce(F.sum("net").over(earlier), F.lit(0)))
+        .groupBy("begin")
         .agg(
-            F.sum("started").alias("trips_started"),
-            F.max(under_way).alias("peak_trips"),
-            F.min_by(instant, F.struct(-under_way, "at")).alias("peak_at"),
+            F.sum("net").alias("net"),
+            F.sum("started").alias("started"),
+            F.max(rise).alias("rise"),
+            F.min_by("peak_at", highest_first).alias("peak_at"),
         )
+        .withColumnRenamed("begin", "at")
     )
 
 

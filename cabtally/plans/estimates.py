@@ -27,7 +27,7 @@ def approx_rolling_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many trips each snapshot holds, and how many had been seen by then."""
     zone = TableZone(spark, data_dir)
-    return distinct_id_estimates(zone.listing, zone.lines)
+    return distinct_id_estimates(zone.listing, zone.read_all(["id"]))
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:

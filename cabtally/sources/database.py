@@ -64,7 +64,7 @@ class Database:
     @contextmanager
     def _staged(self, df: DataFrame, table: str) -> Iterator[tuple[object, str]]:
         """Load ``df`` into a new table, run the block as one transaction, then drop that table."""
-        staging = f"{table}_{uuid.uuid4().hex[:8]}"
+        staging = new_table_name(table)
         self._write(df.limit(0), staging, "error")
         with closing(self._connect(df.sparkSession)) as connection:
             connection.setAutoCommit(False)
@@ -98,6 +98,11 @@ def serving_database(spark: SparkSession) -> Database:
     return Database(url or _EMBEDDED_URL)
 
 
+def new_table_name(prefix: str) -> str:
+    """A table name that no other job uses."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
 def _execute(connection, statement: str) -> int:
     with closing(connection.createStatement()) as cursor:
         return cursor.executeUpdate(statement)

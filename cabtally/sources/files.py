@@ -97,6 +97,15 @@ class FileSystem:
         finally:
             self._fs.delete(self._path(folder), True)
 
+    @contextmanager
+    def application_folder(self, home: str, label: str) -> Iterator[str]:
+        """Name a new folder under ``home`` for the block to fill, and remove it when Spark ends."""
+        folder = join(home, f"{label}-{uuid.uuid4().hex}")
+        try:
+            yield folder
+        finally:
+            self._fs.deleteOnExit(self._path(folder))
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken."""
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):

@@ -1,6 +1,7 @@
 """The raw zone: full exports kept as snapshots, of which the newest replaces all before it."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 
 from cabtally.operators.listing import newest, snapshots_in
 from cabtally.operators.records import parse_trips
-from cabtally.schemas import TRIP_COLUMNS
+from cabtally.schemas import LONG, TEXT, TRIP_COLUMNS, TRIP_SCHEMA, schema_of
+from cabtally.session import use_utc
 from cabtally.sources.archive import Archive
 from cabtally.sources.exports import copy_export, read_export
 from cabtally.sources.files import is_hidden, join
 from cabtally.sources.tables import read_table
+from cabtally.workspace import local_table
 
 
 class Snapshot(NamedTuple):
@@ -28,16 +31,28 @@ class Snapshot(NamedTuple):
 
 
 class RawZone(Protocol):
-    """What the aggregation needs from a raw zone, however it is stored."""
+    """What the jobs and reports need from a raw zone, however it is stored."""
 
     root: str
 
+    @property
+    def listing(self) -> DataFrame:
+        """The ``object_key`` and ``last_modified`` of every complete snapshot."""
+
+    def snapshots(self) -> Iterator[Snapshot]:
+        """Every complete snapshot, in no particular order."""
+
     def latest(self) -> Snapshot | None:
         """The newest complete snapshot, if there is one."""
 
     def read(self, snapshot: Snapshot, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
         """A snapshot's raw trip rows."""
 
+    def read_all(
+        self, columns: Sequence[str] = TRIP_COLUMNS, only: Sequence[Snapshot] | None = None
+    ) -> DataFrame:
+        """The raw trip rows of all snapshots, or ``only`` of some, each with its ``object_key``."""
+
 
 class FolderZone(Archive):
     """A raw zone on a file system.
@@ -47,7 +62,7 @@ class FolderZone(Archive):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, "snapshot")
+        super().__init__(use_utc(spark), root, "snapshot")
 
     def land(self, source: str, name: str) -> str:
         """Store a copy of an export as a new snapshot and return its location."""
@@ -55,8 +70,12 @@ class FolderZone(Archive):
         copy_export(self.spark, source, draft)
         return self.commit(draft, name)
 
+    @property
+    def listing(self) -> DataFrame:
+        listed = local_table(self.spark, self.snapshots(), schema_of(object_key=TEXT, micros=LONG))
+        return listed.select("object_key", F.timestamp_micros("micros").alias("last_modified"))
+
     def snapshots(self) -> Iterator[Snapshot]:
-        """Every complete snapshot, in no particular order."""
         for folder in self.complete_folders():
             yield Snapshot(folder.path, folder.modified_micros)
         yield from self._loose_files(self.root)
@@ -67,6 +86,16 @@ class FolderZone(Archive):
     def read(self, snapshot: Snapshot, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
         return read_export(self.spark, snapshot.key).select(*columns)
 
+    def read_all(
+        self, columns: Sequence[str] = TRIP_COLUMNS, only: Sequence[Snapshot] | None = None
+    ) -> DataFrame:
+        scans = (
+            self.read(snapshot).withColumn("object_key", F.lit(snapshot.key))
+            for snapshot in (self.snapshots() if only is None else only)
+        )
+        nothing = local_table(self.spark, [], schema_of(*TRIP_SCHEMA, object_key=TEXT))
+        return reduce(DataFrame.unionByName, scans, nothing).select("object_key", *columns)
+
     def _loose_files(self, folder: str) -> Iterator[Snapshot]:
         for entry in self.files.children(folder):
             if is_hidden(entry.name):
@@ -87,15 +116,22 @@ class TableZone:
         self.lines = snapshots_in(read_table(spark, data_dir, "raw_lines"), folder)
 
     def snapshots(self) -> Iterator[Snapshot]:
-        """Every snapshot, in no particular order, fetched one partition at a time."""
         return (Snapshot(*row) for row in _identities(self.listing).toLocalIterator())
 
     def latest(self) -> Snapshot | None:
         return next(iter(newest_snapshots(self.listing, 1)), None)
 
     def read(self, snapshot: Snapshot, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
-        own_lines = self.lines.where(F.col("object_key") == snapshot.key)
-        return parse_trips(own_lines, columns).drop("object_key")
+        return self.read_all(columns, only=[snapshot]).drop("object_key")
+
+    def read_all(
+        self, columns: Sequence[str] = TRIP_COLUMNS, only: Sequence[Snapshot] | None = None
+    ) -> DataFrame:
+        """Without ``only``, lines of unlisted objects come too; a join to ``listing`` drops them."""
+        if only is None:
+            return parse_trips(self.lines, columns)
+        is_wanted = F.col("object_key").isin([snapshot.key for snapshot in only])
+        return parse_trips(self.lines.where(is_wanted), columns)
 
 
 def newest_snapshots(listing: DataFrame, count: int) -> list[Snapshot]:

@@ -20,6 +20,8 @@ from cabtally.schemas import TEXT, schema_of
 from cabtally.sources.files import FileSystem, join, literal
 from cabtally.workspace import local_table
 
+Note = dict[str, Any]
+
 _WRITE = "write"
 _MAX_LAYERS = 8
 
@@ -27,13 +29,10 @@ _MAX_LAYERS = 8
 class _StoredTable:
     """What both kinds of table share. ``note`` is a small dict committed along with the data."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str]
-    ):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark = spark
         self.root = root
         self.schema = schema
-        self.partition_by = partition_by
         self._files = FileSystem(spark, root)
         # Hidden, so that a plain scan of the root fails instead of mixing versions.
         self._data = join(root, "_data")
@@ -42,7 +41,7 @@ class _StoredTable:
         state = json.loads(self._files.read_text(newest.path)) if newest else {}
         self.version: int = state.get("version", 0)
         self.folders: list[str] = state.get("folders", [])
-        self.note: dict[str, Any] = state.get("note", {})
+        self.note: Note = state.get("note", {})
 
     def superseded(self) -> list[str]:
         """The folders of earlier writes, finished or not, of which the table uses nothing."""
@@ -51,9 +50,9 @@ class _StoredTable:
         written = self._files.children(self._data)
         return sorted(e.path for e in written if e.name not in used and e.name < in_progress)
 
-    def _write(self, df: DataFrame) -> str:
+    def _write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{_WRITE}={self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        writer = df.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        writer = df.select(*self.schema.names).write.partitionBy(*partition_by)
         writer.parquet(join(self._data, folder))
         return folder
 
@@ -66,7 +65,7 @@ class _StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*paths).select(*schema.names)
 
-    def _commit(self, folders: list[str], note: dict[str, Any] | None) -> None:
+    def _commit(self, folders: list[str], note: Note | None) -> None:
         version, note = self.version + 1, self.note if note is None else note
         state = json.dumps({"version": version, "folders": folders, "note": note}, indent=1)
         self._files.write_text(join(self._commits, f"{version:010d}.json"), state)
@@ -76,30 +75,38 @@ class _StoredTable:
 class PartitionedTable(_StoredTable):
     """A table with one folder for each value of its integer ``partition_by`` columns."""
 
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str]
+    ):
+        super().__init__(spark, root, schema)
+        self.partition_by = partition_by
+
     def read(self) -> DataFrame:
         return self._scan(self.folders).drop(_WRITE)
 
-    def replace(self, df: DataFrame, note: dict[str, Any] | None = None) -> None:
+    def replace(self, df: DataFrame, note: Note | None = None) -> None:
         """Make ``df`` the whole table; partitions that it lacks are gone."""
-        self._commit(self._write_partitions(df), note)
+        self._commit([self._write(df, self.partition_by)], note)
 
     def replace_partitions(
-        self, df: DataFrame, partitions: Iterable[Sequence[int]], note: dict[str, Any] | None = None
+        self, df: DataFrame, partitions: Iterable[Sequence[int]], note: Note | None = None
     ) -> None:
         """Replace the named partitions, dropping those that ``df`` has no rows for.
 
         The files of all other partitions are neither read nor written.
         """
-        added = self._write_partitions(df)
+        added = self._partitions_in(self._write(df, self.partition_by))
         replaced = {_partition_of(folder) for folder in added} | {
             "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values))
             for values in partitions
         }
-        kept = [folder for folder in self.folders if _partition_of(folder) not in replaced]
+        held = (partition for folder in self.folders for partition in self._partitions_in(folder))
+        kept = [folder for folder in held if _partition_of(folder) not in replaced]
         self._commit(kept + added, note)
 
-    def _write_partitions(self, df: DataFrame) -> list[str]:
-        folder = self._write(df)
+    def _partitions_in(self, folder: str) -> list[str]:
+        if _partition_of(folder):
+            return [folder]
         pattern = join(folder, *(f"{name}=*" for name in self.partition_by))
         leaves = self._files.matching(self._data, pattern)
         return [leaf.path[leaf.path.rindex(folder) :] for leaf in leaves]
@@ -109,7 +116,8 @@ class KeyedTable(_StoredTable):
     """A table with one row per ``key``, where an upsert costs only what it changes.
 
     Changed rows are added as a layer that hides older rows of the same keys. Layers are merged
-    when there are too many, the small ones often and the large ones seldom.
+    when there are too many, the small ones often and the large ones seldom. Each file is sorted
+    by the ``sort_by`` columns, so that a filter on them skips most of its pages.
     """
 
     def __init__(
@@ -118,24 +126,36 @@ class KeyedTable(_StoredTable):
         root: str,
         schema: StructType,
         key: Sequence[str],
-        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
-        super().__init__(spark, root, schema, partition_by)
+        super().__init__(spark, root, schema)
         self.key = key
+        self.sort_by = sort_by
 
     def read(self) -> DataFrame:
         return self._flatten(self.folders)
 
-    def replace(self, df: DataFrame, note: dict[str, Any] | None = None) -> None:
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of some distinct keys.
+
+        Pass the scan of a written table. While its size allows, Spark then broadcasts the keys,
+        and a small batch does not cost a shuffle of everything stored.
+        """
+        return join_null_safe(self.read(), keys.select(*self.key), self.key, "left_semi")
+
+    def replace(self, df: DataFrame, note: Note | None = None) -> None:
         """Make ``df``, which has one row per key, the whole table."""
-        self._commit([self._write(df)], note)
+        self._commit([self._write_layer(df)], note)
 
-    def upsert(self, df: DataFrame, note: dict[str, Any] | None = None) -> None:
+    def upsert(self, df: DataFrame, note: Note | None = None) -> None:
         """Insert or replace the rows of ``df``, which has one row per key. Null matches null."""
-        self._commit([*self.folders, self._write(df)], note)
+        self._commit([*self.folders, self._write_layer(df)], note)
         if len(self.folders) > _MAX_LAYERS:
             self._merge_layers()
 
+    def _write_layer(self, df: DataFrame) -> str:
+        return self._write(df.sortWithinPartitions(*self.sort_by) if self.sort_by else df)
+
     def _flatten(self, layers: Sequence[str]) -> DataFrame:
         base = self._scan(layers[:1]).drop(_WRITE)
         if len(layers) < 2:
@@ -151,9 +171,10 @@ class KeyedTable(_StoredTable):
         sizes = [self._files.size(join(self._data, folder)) for folder in self.folders]
         outgrown = (i for i, size in enumerate(sizes[:-2]) if size <= sum(sizes[i + 1 :]))
         first = next(outgrown, len(sizes) - 2)
-        merged = self._write(self._flatten(self.folders[first:]))
+        merged = self._write_layer(self._flatten(self.folders[first:]))
         self._commit([*self.folders[:first], merged], None)
 
 
 def _partition_of(folder: str) -> str:
+    """The ``name=value`` path of a listed folder; empty if the folder is a whole write."""
     return folder.partition("/")[2]

@@ -38,11 +38,14 @@ class RunningSummary:
 
     def add(self, rows: DataFrame) -> None:
         """Take in a batch. If this is cut short, the same batch must be added again first."""
-        held = self.survivors.read().select("id", _trip().alias("displaced"))
-        better = join_null_safe(clean_trips(rows, columns=()), held, ["id"], "left").where(
-            F.isnull("displaced") | (_trip() < F.col("displaced"))
-        )
-        with materialized(better, "winners") as winners:
+        with (
+            materialized(clean_trips(rows, columns=()), "offered") as offered,
+            materialized(self.survivors.rows_for(offered), "held") as held,
+        ):
+            rivals = held.select("id", _trip().alias("displaced"))
+            winners = join_null_safe(offered, rivals, ["id"], "left").where(
+                F.isnull("displaced") | (_trip() < F.col("displaced"))
+            )
             # The survivors are committed last. Until then, the note tells a second attempt that
             # the counts already include this batch.
             ahead_of = {"ahead_of": self.survivors.version}

@@ -15,26 +15,27 @@ from cabtally.sources.files import FileSystem, join, literal
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``.
+    """Name a new folder under ``spark.checkpoint.dir`` for output that has no location of its own.
 
-    Results are read lazily from these folders, so they are left in place; give the shared folder
-    a retention rule.
+    It is left in place for inspection, so give the shared folder a retention rule.
     """
-    return join(_shared_root(spark), "cabtally", f"{label}-{uuid.uuid4().hex}")
+    return join(_home(spark), f"{label}-{uuid.uuid4().hex}")
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared folder and return a scan of it.
+    """Write ``df`` to the shared folder and return a scan of it that lasts until Spark ends.
 
     The rows are computed once, outlive any executor, and have a size that the planner knows.
     """
-    return _written(df, scratch_folder(df.sparkSession, label))
+    home = _home(df.sparkSession)
+    with FileSystem(df.sparkSession, home).application_folder(home, label) as folder:
+        return _written(df, folder)
 
 
 @contextmanager
 def materialized(df: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows needed only in the block: their folder is then removed."""
-    home = join(_shared_root(df.sparkSession), "cabtally")
+    home = _home(df.sparkSession)
     with FileSystem(df.sparkSession, home).temporary_folder(home, label) as folder:
         yield _written(df, folder)
 
@@ -50,12 +51,13 @@ def _written(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(literal(folder))
 
 
-def _shared_root(spark: SparkSession) -> str:
+def _home(spark: SparkSession) -> str:
+    """The library's part of the shared folder. Only a local session may go without one."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cabtally-"))
-    return context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cabtally-"))
+        shared = context.getCheckpointDir()
+    return join(shared, "cabtally")
