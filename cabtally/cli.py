@@ -1,24 +1,48 @@
-"""The command line: ``python -m cabtally <command>``, or the same through ``spark-submit``."""
+"""The command line: ``python -m cabtally <command>``, or the same through ``spark-submit``.
+
+Each command is a function below. Its parameters after the session are its options, of which those
+with a default may be left out.
+"""
 
 import argparse
 import configparser
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from cabtally.jobs.aggregate import aggregate
+from cabtally.jobs.backfill import backfill
+from cabtally.jobs.corrections import merge_feed, refresh_quarters, store_export, trip_table
 from cabtally.jobs.ingest import ingest
-from cabtally.jobs.load import load
+from cabtally.jobs.load import load, load_history, load_ledger
+from cabtally.jobs.quarantine import quarantine
 from cabtally.jobs.refresh import Locations, refresh
+from cabtally.operators.summary import sort_by_period
 from cabtally.plans.catalog import named_queries
 from cabtally.session import build_session
 from cabtally.sources.database import Database
+from cabtally.sources.exports import read_export
+from cabtally.sources.raw_zone import FolderZone
+from cabtally.sources.results import PublishedRuns, current_result, read_result
 from cabtally.sources.run_log import RunLog
+from cabtally.sources.tables import read_table, stream_table
+from cabtally.streaming import feed, quarters, runs
+
+# Each streaming job, with the input table that it follows.
+_STREAMS = {
+    "clean-trips": (feed.append_clean_trips, "trip_feed"),
+    "late-records": (feed.divert_late_records, "trip_feed"),
+    "trip-versions": (feed.upsert_versions, "trip_feed"),
+    "durations": (feed.monitor_durations, "trip_feed"),
+    "quarters": (quarters.summarize_arrivals, "trips"),
+    "ledger": (runs.maintain_ledger, "run_events"),
+    "deadlines": (runs.watch_deadlines, "run_events"),
+}
 
-_OPTIONS = {
+_HELP = {
     "source": "a CSV export: one file, or a folder of parts",
     "raw": "the raw zone, which holds the snapshots",
     "current": "the folder of the current quarterly result",
@@ -26,84 +50,194 @@ _OPTIONS = {
     "ledger": "the folder of the run log",
     "root": "the folder that holds raw, current, processed and ledger",
     "result": "a current result or a published run",
+    "trips": "the folder of the stored clean trips",
+    "max_loss": "fail if more than this share of the current result's trips would disappear",
     "url": "the JDBC URL of the serving database",
-    "table": "the serving table",
+    "table": "the database table",
     "properties": "a local file of key=value connection properties, such as user and password",
     "data": "the folder that holds the input tables",
-    "output": "a new folder for the whole result as Parquet; without it, the first rows are shown",
+    "output": "the folder to write to",
+    "job": "the streaming job",
+    "checkpoint": "the folder from which the stream resumes after a stop",
+    "every": "keep running with a batch this often, such as '1 minute', instead of ending",
 }
+_VALUES = {"max_loss": {"type": float}, "job": {"choices": _STREAMS}}
+
+_SHOWN_ROWS = 100
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failed job raises, so the process ends with a non-zero status."""
-    args = _parser().parse_args(argv)
+    options = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cabtally").setLevel(logging.INFO)
-    if args.command == "queries":
+    command = options.pop("command")
+    if command == "queries":
         for name, query in sorted(named_queries().items()):
-            print(f"{name}: {inspect.getdoc(query)}")
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
     else:
-        args.action(build_session(f"cabtally {args.command}"), args)
+        _COMMANDS[command](build_session(f"cabtally {command}"), **options)
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+def _ingest(spark: SparkSession, source: str, raw: str, ledger: str) -> None:
     """Land an export in the raw zone as a stamped snapshot."""
-    ingest(spark, args.source, args.raw, args.ledger)
+    ingest(spark, source, raw, ledger)
 
 
-def _aggregate(spark: SparkSession, args: argparse.Namespace) -> None:
+def _aggregate(
+    spark: SparkSession,
+    raw: str,
+    current: str,
+    processed: str,
+    ledger: str | None = None,
+    max_loss: float | None = None,
+) -> None:
     """Summarise the newest snapshot by quarter and publish the result."""
-    aggregate(spark, args.raw, args.current, args.processed, args.ledger)
+    aggregate(spark, raw, current, processed, ledger, max_loss)
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+def _load(
+    spark: SparkSession,
+    result: str,
+    url: str,
+    table: str,
+    properties: str | None = None,
+    ledger: str | None = None,
+) -> None:
     """Replace the serving table with a quarterly result."""
-    load(spark, args.result, _database(args), args.table, args.ledger)
+    load(spark, result, _database(url, properties), table, ledger)
+
+
+def _refresh(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    url: str,
+    table: str,
+    properties: str | None = None,
+    max_loss: float | None = None,
+) -> None:
+    """Ingest, aggregate and load one delivery."""
+    refresh(spark, source, Locations.under(root), _database(url, properties), table, max_loss)
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Ingest, aggregate and load one delivery."""
-    refresh(spark, args.source, Locations.under(args.root), _database(args), args.table)
+def _backfill(spark: SparkSession, raw: str, processed: str) -> None:
+    """Publish a run for every kept snapshot that no backfill has published yet."""
+    for location in backfill(FolderZone(spark, raw), PublishedRuns(spark, processed)):
+        print(location)
+
+
+def _load_history(
+    spark: SparkSession, processed: str, url: str, table: str, properties: str | None = None
+) -> None:
+    """Append the published runs that a database table lacks."""
+    print(f"Added {load_history(spark, processed, _database(url, properties), table)} rows")
+
+
+def _load_ledger(
+    spark: SparkSession, ledger: str, url: str, table: str, properties: str | None = None
+) -> None:
+    """Replace a database table with the ledger of runs."""
+    print(f"Loaded {load_ledger(spark, ledger, _database(url, properties), table)} runs")
+
+
+def _quarantine(spark: SparkSession, source: str, output: str) -> None:
+    """Set aside an export's malformed records and the rows that cleaning would drop."""
+    quarantine(spark, source, output).orderBy("reason").show(truncate=False)
+
 
+def _store_trips(spark: SparkSession, source: str, trips: str, current: str) -> None:
+    """Store an export's clean trips and their quarterly result, ready to take corrections."""
+    stored = trip_table(spark, trips)
+    store_export(stored, read_export(spark, source))
+    refresh_quarters(stored, current_result(spark, current))
 
-def _runs(spark: SparkSession, args: argparse.Namespace) -> None:
+
+def _merge_feed(spark: SparkSession, data: str, trips: str, current: str) -> None:
+    """Merge the trip_feed table into the stored trips and rewrite the quarters it affects."""
+    stored = trip_table(spark, trips)
+    merge_feed(stored, read_table(spark, data, "trip_feed"))
+    refresh_quarters(stored, current_result(spark, current))
+
+
+def _stream(
+    spark: SparkSession, job: str, data: str, output: str, checkpoint: str, every: str | None = None
+) -> None:
+    """Run a streaming job over the files that arrive in its input table."""
+    start, table = _STREAMS[job]
+    start(stream_table(spark, data, table), output, checkpoint, every).awaitTermination()
+
+
+def _watch(spark: SparkSession, root: str, checkpoint: str, every: str | None = None) -> None:
+    """Refresh the current result whenever an ingest reports a newer snapshot."""
+    at = Locations.under(root)
+    notices, zone = RunLog(spark, at.ledger).arrival_stream(), FolderZone(spark, at.raw)
+    query = quarters.follow_snapshots(notices, zone, at.current, at.processed, checkpoint, every)
+    query.awaitTermination()
+
+
+def _show(spark: SparkSession, result: str) -> None:
+    """Show a quarterly result."""
+    sort_by_period(read_result(spark, result)).show(_SHOWN_ROWS, truncate=False)
+
+
+def _runs(spark: SparkSession, ledger: str) -> None:
     """Show the latest runs in a run log."""
-    RunLog(spark, args.ledger).ledger().orderBy("start_time", ascending=False).show(truncate=False)
+    latest_first = RunLog(spark, ledger).ledger().orderBy("start_time", ascending=False)
+    latest_first.show(_SHOWN_ROWS, truncate=False)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query over the input tables."""
-    result = named_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
+def _query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+    """Run a named query, and write its result as Parquet or else show the first rows."""
+    result = named_queries()[name](spark, data)
+    if output:
+        result.write.parquet(output)
     else:
-        result.show(truncate=False)
+        result.show(_SHOWN_ROWS, truncate=False)
+
+
+_COMMANDS: dict[str, Callable[..., None]] = {
+    "ingest": _ingest,
+    "aggregate": _aggregate,
+    "load": _load,
+    "refresh": _refresh,
+    "backfill": _backfill,
+    "load-history": _load_history,
+    "load-ledger": _load_ledger,
+    "quarantine": _quarantine,
+    "store-trips": _store_trips,
+    "merge-feed": _merge_feed,
+    "stream": _stream,
+    "watch": _watch,
+    "show": _show,
+    "runs": _runs,
+    "query": _query,
+}
 
 
-def _database(args: argparse.Namespace) -> Database:
+def _database(url: str, properties: str | None) -> Database:
     settings = configparser.ConfigParser(interpolation=None, delimiters=("=",))
     settings.optionxform = str
-    if args.properties:
-        settings.read_string("[DEFAULT]\n" + Path(args.properties).read_text())
-    return Database(args.url, dict(settings.defaults()))
+    if properties:
+        settings.read_string("[DEFAULT]\n" + Path(properties).read_text())
+    return Database(url, dict(settings.defaults()))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cabtally", description="Taxi-trip analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-
-    def add(action, required: str, optional: str = "") -> argparse.ArgumentParser:
-        command = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
-        command.set_defaults(action=action)
-        for name in (*required.split(), *optional.split()):
-            command.add_argument(f"--{name}", required=name in required.split(), help=_OPTIONS[name])
-        return command
-
-    add(_ingest, "source raw ledger")
-    add(_aggregate, "raw current processed", "ledger")
-    add(_load, "result url table", "properties ledger")
-    add(_refresh, "source root url table", "properties")
-    add(_runs, "ledger")
-    add(_query, "data", "output").add_argument("name", choices=named_queries(), metavar="name")
+    for name, action in _COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        _, *parameters = inspect.signature(action).parameters.values()
+        for parameter in parameters:
+            if parameter.name == "name":
+                command.add_argument("name", choices=named_queries(), metavar="name")
+            else:
+                command.add_argument(
+                    "--" + parameter.name.replace("_", "-"),
+                    required=parameter.default is parameter.empty,
+                    help=_HELP[parameter.name],
+                    **_VALUES.get(parameter.name, {}),
+                )
     commands.add_parser("queries", help="List the named queries.")
     return parser

@@ -78,15 +78,13 @@ def clean_trips(
 
 def rejected_trips(rows: DataFrame) -> DataFrame:
     """Every row that ``clean_trips`` drops, unchanged, with the first ``reason`` that applies."""
-    timed = with_pickup_time(rows)
-    duplicates = all_but_first_per_key(timed.where(is_valid()), ["id"], survivor_order())
+    dropped = all_but_first_per_key(with_pickup_time(rows), ["id"], survivor_order(), is_valid())
     reason = (
         F.when(F.isnull("pickup_ts"), "unreadable_pickup")
         .when(F.isnull("trip_duration"), "missing_duration")
         .when(F.col("trip_duration") <= 0, "nonpositive_duration")
         .otherwise("duplicate_id")
     )
-    dropped = timed.where(~is_valid()).unionByName(duplicates)
     return dropped.select(*TRIP_COLUMNS, reason.alias("reason"))
 
 

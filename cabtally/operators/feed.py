@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.functions.ordering import latest_first
-from cabtally.functions.times import period_of
+from cabtally.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between, period_of
 from cabtally.operators.cleaning import kept_columns, survivor_order, valid_trips
 from cabtally.operators.keys import first_per_key, join_null_safe
 from cabtally.schemas import PERIOD, TRIP_COLUMNS
@@ -19,6 +19,11 @@ from cabtally.schemas import PERIOD, TRIP_COLUMNS
 HELD_COLUMNS = ("id", "origin", "received_at", "pickup_ts", "trip_duration")
 
 
+def is_late() -> Column:
+    """Whether a valid record was received more than a day after its pickup."""
+    return micros_between("pickup_ts", "received_at") > SECONDS_PER_DAY * MICROS_PER_SECOND
+
+
 def latest_records(feed: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
     """The current version of each id in the feed: its raw ``columns`` and its two instants."""
     order = [F.desc("received_at"), *survivor_order(columns)]
@@ -65,6 +70,28 @@ def affected_quarters(changes: DataFrame) -> DataFrame:
     return moved.withColumns(period_of("pickup_ts")).select(*PERIOD).distinct()
 
 
+def quarter_completeness(versions: DataFrame, waits: Sequence[int] = (0, 1, 7, 30)) -> DataFrame:
+    """The share of each quarter's ``latest_versions`` that was known ``waits`` days after its end.
+
+    This tells how long to wait before a quarter's figures may be called final.
+    """
+    closes = F.add_months(F.trunc("pickup_ts", "quarter"), 3)
+    days_needed = F.greatest(F.datediff("first_received_at", closes) + 1, F.lit(0))
+    known = {
+        f"known_after_{days}d": F.count_if(F.col("days_needed") <= days) / F.count("*")
+        for days in waits
+    }
+    return (
+        versions.withColumns({**period_of("pickup_ts"), "days_needed": days_needed})
+        .groupBy(*PERIOD)
+        .agg(
+            F.count("*").alias("trip_count"),
+            *(share.alias(name) for name, share in known.items()),
+            F.max("days_needed").alias("days_until_complete"),
+        )
+    )
+
+
 def _version() -> Column:
     """A struct that is least for an id's current version."""
     return F.struct(*latest_first("received_at"), "pickup_ts", "trip_duration")

@@ -25,8 +25,10 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return ranked.where(F.col("_place") == 1).drop("_place")
 
 
-def all_but_first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Return exactly the rows that ``first_per_key`` drops.
+def all_but_first_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], among: Column | None = None
+) -> DataFrame:
+    """Return all rows except those that ``first_per_key`` keeps of the ones that meet ``among``.
 
     Every row has to be shuffled here, so the most frequent keys are ranked separately in each
     input partition and only the winners of those heats meet in a final. A sample picks these
@@ -34,10 +36,11 @@ def all_but_first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Co
     """
     key_hash = F.xxhash64(*keys)
     is_hot = key_hash.isin(_frequent_values(df, key_hash))
-    lost_heat = F.col("_in_heat") > 1
+    barred = F.lit(False) if among is None else ~among.eqNullSafe(True)
+    lost_heat = F.col("_lost_heat")
     return (
         df.withColumn("_heat", F.when(is_hot, F.spark_partition_id()))
-        .withColumn("_in_heat", _place([*keys, "_heat"], order))
+        .withColumn("_lost_heat", barred | (_place([*keys, "_heat"], [barred, *order]) > 1))
         .where(lost_heat | F.isnotnull("_heat"))
         .withColumn("_heat", F.when(lost_heat, F.col("_heat")))
         .withColumn("_in_final", _place([*keys, "_heat"], order))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtally.functions.ordering import latest_first
-from cabtally.operators.keys import fetch_if_small
+from cabtally.functions.times import SECONDS_PER_DAY, whole_seconds_between
+from cabtally.operators.keys import all_but_first_per_key, fetch_if_small
 from cabtally.operators.ordered import running_sum, with_running
 
 
@@ -20,7 +21,7 @@ def snapshots_in(objects: DataFrame, folder: str) -> DataFrame:
 
 def newest(snapshots: DataFrame, count: int) -> DataFrame:
     """The ``count`` newest snapshots, newest first."""
-    return snapshots.orderBy(F.desc("last_modified"), "object_key").limit(count)
+    return snapshots.orderBy(*_newest_first()).limit(count)
 
 
 def oldest_first() -> list[Column]:
@@ -40,13 +41,38 @@ def numbered(snapshots: DataFrame) -> DataFrame:
 
 def latest_per_folder(objects: DataFrame) -> DataFrame:
     """Each top-level folder's newest object and its number of objects."""
-    folder = F.left("object_key", F.instr("object_key", "/"))
     return (
         snapshots_in(objects, "")
-        .groupBy(folder.alias("folder"))
+        .groupBy(_folder().alias("folder"))
         .agg(
             F.min(F.struct(*latest_first("last_modified"), "object_key")).alias("latest"),
             F.count("*").alias("object_count"),
         )
         .select("folder", "latest.object_key", "latest.last_modified", "object_count")
     )
+
+
+def expirable(objects: DataFrame, now: Column, keep_days: int = 90) -> DataFrame:
+    """The snapshots that a retention rule may drop. This only lists them.
+
+    It spares those at most ``keep_days`` old at ``now`` and each folder's last of every calendar
+    month, so the snapshot that the aggregation would read is never listed.
+    """
+    dated = snapshots_in(objects, "").withColumns(
+        {"folder": _folder(), "month": F.trunc("last_modified", "month")}
+    )
+    age = F.floor(whole_seconds_between("last_modified", now) / SECONDS_PER_DAY)
+    return (
+        all_but_first_per_key(dated, ["folder", "month"], _newest_first())
+        .select("folder", "object_key", "last_modified", age.alias("age_days"))
+        .where(F.col("age_days") > keep_days)
+    )
+
+
+def _newest_first() -> list[Column]:
+    return [F.desc("last_modified"), F.asc("object_key")]
+
+
+def _folder() -> Column:
+    """A key up to and including its first slash; empty text if it has none."""
+    return F.left("object_key", F.instr("object_key", "/"))

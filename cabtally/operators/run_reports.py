@@ -16,6 +16,14 @@ from cabtally.workspace import materialize
 
 _TARGET = ("job_name", "output_path")
 
+# The parts of an error text that differ between failures of one cause, and what stands for them:
+# the indented lines of a stack trace, paths and URIs, and numbers.
+_PARTICULARS = {
+    r"\r?\n[ \t][^\r\n]*": "",
+    r"([a-z][a-z0-9]{1,15}:)?/[^\s\x22',]+": "<path>",
+    r"[0-9]+": "<n>",
+}
+
 
 def job_reliability(runs: DataFrame) -> DataFrame:
     """Outcomes, run times of the successes, and records taken in, per job and month."""
@@ -89,6 +97,49 @@ def failure_streaks(runs: DataFrame) -> DataFrame:
     )
 
 
+def failure_causes(runs: DataFrame) -> DataFrame:
+    """Each job's failures grouped by their error text, less the particulars of any one run."""
+    cause = F.col("message")
+    for pattern, placeholder in _PARTICULARS.items():
+        cause = F.regexp_replace(cause, pattern, placeholder)
+    wasted = F.greatest(seconds_between("start_time", "end_time"), F.lit(0.0))
+    return (
+        runs.where(_is(FAILED))
+        .groupBy("job_name", F.trim(F.coalesce(cause, F.lit(""))).alias("cause"))
+        .agg(
+            F.count("*").alias("failures"),
+            F.count_distinct("output_path").alias("outputs_hit"),
+            F.min("end_time").alias("first_seen"),
+            F.max("end_time").alias("last_seen"),
+            F.sum(wasted).alias("seconds_lost"),
+        )
+    )
+
+
+def output_freshness(runs: DataFrame, now: Column, patience: int = 3) -> DataFrame:
+    """Per job and output, the age of the last success at ``now`` and how the last run went.
+
+    An output ``is_stale`` if it never had a success, or if the last is older than ``patience``
+    times the mean interval between its successes. A lone success sets no rhythm to fall behind.
+    """
+    succeeded_at = F.when(_is(SUCCESS), F.col("end_time"))
+    successes, latest = F.count(succeeded_at), F.max(succeeded_at)
+    interval = F.try_divide(seconds_between(F.min(succeeded_at), latest), successes - 1)
+    is_behind = F.col("age_seconds") > F.col("usual_interval_seconds") * patience
+    return (
+        runs.groupBy(*_TARGET)
+        .agg(
+            F.count("*").alias("runs"),
+            successes.alias("successes"),
+            F.max(F.struct("start_time", "id", "status"))["status"].alias("last_status"),
+            latest.alias("last_success_at"),
+            interval.alias("usual_interval_seconds"),
+        )
+        .withColumn("age_seconds", whole_seconds_between("last_success_at", now))
+        .withColumn("is_stale", F.coalesce(is_behind, F.col("successes") == 0))
+    )
+
+
 def overlapping_runs(runs: DataFrame) -> DataFrame:
     """Ended runs that wrote to an output while others did, and how many others.
 

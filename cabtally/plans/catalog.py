@@ -14,11 +14,12 @@ from cabtally.plans import (
     snapshots,
     streams,
     summaries,
+    vendors,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (summaries, cleaning, snapshots, publishing, runs, estimates, models, streams)
+_MODULES = (summaries, cleaning, vendors, snapshots, publishing, runs, estimates, models, streams)
 
 
 def named_queries() -> dict[str, Query]:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtally.functions.geo import BOTH_POINTS
+from cabtally.jobs.sketches import sketch_table, store_daily_sketches
 from cabtally.operators import sketches
 from cabtally.operators.places import frequent_routes
 from cabtally.operators.snapshot_audit import distinct_id_estimates
 from cabtally.plans.inputs import read_clean_trips
 from cabtally.plans.shared_sql import LOCATED_TRIPS
 from cabtally.sources.raw_zone import TableZone
-from cabtally.workspace import materialize
+from cabtally.workspace import scratch_folder
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,8 +21,9 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_rolling_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and 95th percentile of the last 90 days, from stored daily sketches."""
-    stored = materialize(sketches.daily_sketches(read_clean_trips(spark, data_dir)), "sketches")
-    return sketches.rolling_percentiles(stored)
+    stored = sketch_table(spark, scratch_folder(spark, "sketches"))
+    store_daily_sketches(stored, read_clean_trips(spark, data_dir))
+    return sketches.rolling_percentiles(stored.read())
 
 
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:

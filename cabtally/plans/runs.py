@@ -1,6 +1,6 @@
 """The ledger of runs and the operational reports on it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.jobs.ledger import import_history, ledger_table, merge_events
@@ -85,8 +85,7 @@ GROUP BY job_name, month_start
 
 def unfinished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that never ended, and the later run, if any, that did their work."""
-    now = read_table(spark, data_dir, "run_events").agg(F.max("event_time")).scalar()
-    return run_reports.unfinished_runs(read_runs(spark, data_dir), now)
+    return run_reports.unfinished_runs(read_runs(spark, data_dir), _now(spark, data_dir))
 
 
 UNFINISHED_RUNS_SQL = f"""
@@ -136,6 +135,52 @@ FROM ended GROUP BY job_name, output_path, successes_before HAVING failures > 0
 """
 
 
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each job fails: its error texts grouped into causes, with the time that each cost."""
+    return run_reports.failure_causes(run_ledger(spark, data_dir))
+
+
+FAILURE_CAUSES_SQL = rf"""
+WITH {RUNS}
+SELECT job_name,
+    trim(coalesce(message, '')
+        .regexp_replace('\r?\n[ \t][^\r\n]*', '', 'g')
+        .regexp_replace('([a-z][a-z0-9]{{1,15}}:)?/[^[:space:]"'',]+', '<path>', 'g')
+        .regexp_replace('[0-9]+', '<n>', 'g'), ' ') AS cause,
+    count(*) AS failures, count(DISTINCT output_path) AS outputs_hit,
+    min(end_time) AS first_seen, max(end_time) AS last_seen,
+    sum(greatest(epoch_us(end_time) - epoch_us(start_time), 0)) / 1e6 AS seconds_lost
+FROM runs WHERE status = 'FAILED' GROUP BY ALL
+"""
+
+
+def output_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each job's output is, and whether it has fallen behind its usual rhythm."""
+    return run_reports.output_freshness(read_runs(spark, data_dir), _now(spark, data_dir))
+
+
+OUTPUT_FRESHNESS_SQL = f"""
+WITH {RUNS},
+spaced AS (
+    SELECT *, epoch_us(end_time) - lag(epoch_us(end_time))
+        OVER (PARTITION BY job_name, output_path, status ORDER BY end_time) AS gap
+    FROM runs),
+outputs AS (
+    SELECT job_name, output_path, count(*) AS runs,
+        count(*) FILTER (status = 'SUCCESS') AS successes,
+        last(status ORDER BY start_time, id) AS last_status,
+        max(end_time) FILTER (status = 'SUCCESS') AS last_success_at,
+        avg(gap) FILTER (status = 'SUCCESS') / 1e6 AS usual_interval_seconds
+    FROM spaced GROUP BY ALL),
+aged AS (
+    SELECT *, ((SELECT epoch_us(max(event_time)) FROM logged) - epoch_us(last_success_at))
+        // 1000000 AS age_seconds
+    FROM outputs)
+SELECT *, successes = 0 OR (successes > 1 AND age_seconds > 3 * usual_interval_seconds) AS is_stale
+FROM aged
+"""
+
+
 def ingest_volume_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingests whose record count halved or doubled, as a cut-off export's would."""
     return run_reports.ingest_volume_changes(read_runs(spark, data_dir))
@@ -201,3 +246,8 @@ SELECT id, job_name, parent_id, root_id, depth,
     (epoch_us(start_time) - epoch_us(root_start)) // 1000000 AS data_age_seconds
 FROM traced
 """
+
+
+def _now(spark: SparkSession, data_dir: str) -> Column:
+    """The time of the newest event, so that a report on the same log always says the same."""
+    return read_table(spark, data_dir, "run_events").agg(F.max("event_time")).scalar()

@@ -95,6 +95,10 @@ def _typed_field(position: int, kind: str) -> str:
 
 CLEAN_TRIPS = cleaning_steps("trips")
 
+VALID_FEED = cleaning_steps(
+    f"(SELECT * REPLACE ({utc('received_at')} AS received_at) FROM trip_feed)"
+)
+
 # Adds ``located``: the clean trips with two usable points, their route cells and their distance.
 LOCATED_TRIPS = f"""{CLEAN_TRIPS},
 located AS (

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from cabtally.jobs.ledger import ledger_table
 from cabtally.operators.listing import snapshots_in
 from cabtally.plans.runs import RUN_LEDGER_SQL
-from cabtally.plans.shared_sql import CLEAN_SNAPSHOTS, RUNS, cleaning_steps, utc
+from cabtally.plans.shared_sql import CLEAN_SNAPSHOTS, RUNS, VALID_FEED
 from cabtally.plans.summaries import QUARTERLY_SUMMARY_SQL
 from cabtally.schemas import SUMMARY_SCHEMA
 from cabtally.sources.files import join
@@ -20,10 +20,6 @@ from cabtally.sources.tables import stream_table
 from cabtally.streaming import feed, quarters, runs
 from cabtally.workspace import scratch_folder
 
-_VALID_FEED = cleaning_steps(
-    f"(SELECT * REPLACE ({utc('received_at')} AS received_at) FROM trip_feed)"
-)
-
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's valid trips, each id appended once as it first arrives."""
@@ -38,7 +34,7 @@ def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_LATE_RECORDS_SQL = f"""
-WITH {_VALID_FEED}
+WITH {VALID_FEED}
 SELECT id, vendor_id, pickup_ts, trip_duration, received_at,
     (epoch_us(received_at) - epoch_us(pickup_ts)) // 1000000 AS delay_seconds,
     date_trunc('quarter', received_at) > date_trunc('quarter', pickup_ts) AS quarter_closed
@@ -53,7 +49,7 @@ def stream_trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_TRIP_UPSERT_SQL = f"""
-WITH {_VALID_FEED}
+WITH {VALID_FEED}
 SELECT id, pickup_ts, trip_duration, received_at,
     min(received_at) OVER (PARTITION BY id) AS first_received_at
 FROM valid
@@ -68,7 +64,7 @@ def stream_sliding_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_SLIDING_DURATIONS_SQL = f"""
-WITH {_VALID_FEED},
+WITH {VALID_FEED},
 punctual AS (
     SELECT DISTINCT id, pickup_ts, trip_duration
     FROM valid WHERE received_at <= pickup_ts + INTERVAL 24 HOUR)

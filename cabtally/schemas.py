@@ -1,8 +1,10 @@
 """The declared schemas of everything the library reads. Nothing is ever inferred."""
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -18,6 +20,8 @@ LONG = LongType()
 DOUBLE = DoubleType()
 BOOLEAN = BooleanType()
 INSTANT = TimestampType()
+DAY = DateType()
+BYTES = BinaryType()
 
 
 def schema_of(*leading: StructField, **columns: DataType) -> StructType:

@@ -8,6 +8,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark's default is a deprecated 96-bit type that is slow and on which no filter is pushed.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 

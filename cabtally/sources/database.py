@@ -33,23 +33,24 @@ class Database:
         """Create an empty table with the columns of ``like`` unless the table exists."""
         self._write(like.limit(0), table, "ignore")
 
-    def replace(self, df: DataFrame, table: str) -> int:
+    def replace(self, df: DataFrame, table: str, key: str | None = None) -> int:
         """Make the distinct rows of ``df`` the whole table in one step; return how many.
 
         A table with the same columns keeps its grants and indexes; any other is created anew.
+        Naming a unique ``key`` spares the database a comparison of whole rows unless it repeats.
         """
         self.create_if_absent(df, table)
         with self._staged(df, table) as (connection, staging):
             if self.read(df.sparkSession, table).dtypes != df.dtypes:
                 self._write(df.limit(0), table, "overwrite")
+            rows = "*" if key and _is_unique(connection, staging, key) else "DISTINCT *"
             _execute(connection, f"DELETE FROM {table}")
-            return _execute(connection, f"INSERT INTO {table} SELECT DISTINCT * FROM {staging}")
+            return _execute(connection, f"INSERT INTO {table} SELECT {rows} FROM {staging}")
 
     def append_missing(self, df: DataFrame, table: str, key: str) -> int:
         """Insert the rows whose ``key`` an existing table lacks, all or none; return how many."""
         with self._staged(df, table) as (connection, staging):
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            quoted = {name: f"{quote}{name}{quote}" for name in df.columns}
+            quoted = {name: _quoted(connection, name) for name in df.columns}
             return _execute(
                 connection,
                 f"INSERT INTO {table} ({', '.join(quoted.values())}) "
@@ -103,6 +104,18 @@ def new_table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+def _quoted(connection, column: str) -> str:
+    """A column's name as Spark wrote it, which the database would otherwise fold to one case."""
+    quote = connection.getMetaData().getIdentifierQuoteString()
+    return f"{quote}{column}{quote}"
+
+
+def _is_unique(connection, table: str, column: str) -> bool:
+    repeats = f"SELECT 1 FROM {table} GROUP BY {_quoted(connection, column)} HAVING COUNT(*) > 1"
+    with closing(connection.createStatement()) as cursor:
+        return not cursor.executeQuery(repeats).next()
+
+
 def _execute(connection, statement: str) -> int:
     with closing(connection.createStatement()) as cursor:
         return cursor.executeUpdate(statement)

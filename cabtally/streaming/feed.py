@@ -1,21 +1,22 @@
-"""Streams over the feed of trip records that vendors send one by one."""
+"""Streams over the feed of trip records that vendors send one by one.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+The two that drop repeats remember every key for good, which is right for any order of arrival.
+If the feed is read roughly in order of ``received_at``, an interval such as ``remember="90 days"``
+bounds their state: keys are forgotten, and stragglers ignored, that far behind the newest record.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabtally.functions.times import (
-    MICROS_PER_SECOND,
-    SECONDS_PER_DAY,
-    micros_between,
-    quarter_number,
-    whole_seconds_between,
-)
+from cabtally.functions.times import quarter_number, whole_seconds_between
 from cabtally.operators.cleaning import valid_trips, with_period
-from cabtally.operators.feed import latest_versions
+from cabtally.operators.feed import is_late, latest_versions
 from cabtally.schemas import BOOLEAN, DOUBLE, INSTANT, INT, LONG, PERIOD, TEXT, schema_of
 from cabtally.sources.stored import KeyedTable
-from cabtally.streaming.runner import append_to_files, distinct_by, on_updates
+from cabtally.streaming.runner import append_to_files, on_updates, thin_repeats
 
 CLEAN_TRIP_SCHEMA = schema_of(
     id=TEXT, vendor_id=INT, pickup_ts=INSTANT, year=INT, quarter=INT, trip_duration=INT
@@ -42,11 +43,15 @@ WINDOW_SCHEMA = schema_of(
 
 
 def append_clean_trips(
-    feed: DataFrame, output: str, checkpoint: str, every: str | None = None
+    feed: DataFrame,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    remember: str | None = None,
 ) -> StreamingQuery:
-    """Append the first valid copy of each trip to Parquet partitioned by year and quarter."""
-    valid = valid_trips(feed).select("id", "vendor_id", "pickup_ts", "trip_duration")
-    trips = with_period(distinct_by(valid, ["id"]))
+    """Append one valid copy of each trip to Parquet partitioned by year and quarter."""
+    columns = ["id", "vendor_id", "pickup_ts", "trip_duration", "received_at"]
+    trips = with_period(_without_repeats(valid_trips(feed).select(*columns), ["id"], remember))
     return append_to_files(trips, output, checkpoint, every, partition_by=PERIOD)
 
 
@@ -57,7 +62,7 @@ def divert_late_records(
 
     ``quarter_closed`` marks those whose quarter had ended, and so may revise a reported figure.
     """
-    late = valid_trips(feed).where(_is_late())
+    late = valid_trips(feed).where(is_late())
     described = late.withColumns(
         {
             "delay_seconds": whole_seconds_between("pickup_ts", "received_at"),
@@ -86,16 +91,20 @@ def window_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def monitor_durations(
-    feed: DataFrame, output: str, checkpoint: str, every: str | None = None
+    feed: DataFrame,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    remember: str | None = None,
 ) -> StreamingQuery:
     """Keep trip counts and durations for hours that begin every 15 minutes.
 
     Repeated records count once, and those that ``divert_late_records`` takes are left out.
     """
     record = ["id", "pickup_ts", "trip_duration"]
-    punctual = valid_trips(feed).where(~_is_late()).select(*record)
+    punctual = valid_trips(feed).where(~is_late()).select(*record, "received_at")
     windows = (
-        distinct_by(punctual, record)
+        _without_repeats(punctual, record, remember)
         .groupBy(F.window("pickup_ts", "1 hour", "15 minutes"))
         .agg(
             F.count("*").alias("trip_count"),
@@ -107,5 +116,9 @@ def monitor_durations(
     return on_updates(windows, window_table(feed.sparkSession, output).upsert, checkpoint, every)
 
 
-def _is_late() -> Column:
-    return micros_between("pickup_ts", "received_at") > SECONDS_PER_DAY * MICROS_PER_SECOND
+def _without_repeats(records: DataFrame, keys: Sequence[str], remember: str | None) -> DataFrame:
+    thinned = thin_repeats(records, keys, latest_by="received_at")
+    if remember is None:
+        return thinned.drop("received_at").dropDuplicates(keys)
+    recent = thinned.withWatermark("received_at", remember)
+    return recent.dropDuplicatesWithinWatermark(keys).drop("received_at")

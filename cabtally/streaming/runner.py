@@ -1,14 +1,14 @@
-"""Starting streams, and the one stateful building block that several of them share.
+"""Starting streams, and the building block that the deduplicating ones share.
 
 Every job takes a ``checkpoint`` folder and resumes from it after a stop. With ``every`` set, for
 example to ``"1 minute"``, a job keeps running; without it, the job works off what has arrived and
-ends. No job uses a watermark: records come months late and must still count.
+ends. No job sets a watermark unless asked to: records come months late and must still count.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cabtally.session import use_utc
@@ -19,17 +19,26 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This metric costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def distinct_by(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on one whole row per key, however far apart its copies arrive.
+def thin_repeats(stream: DataFrame, keys: Sequence[str], latest_by: str) -> DataFrame:
+    """Keep the latest row per key out of each few thousand rows, without a shuffle or any state.
 
     Streaming deduplication has no map-side step, so all copies of a hot key would meet in one
-    task. Thinning them first by input partition leaves that task one copy per partition.
+    task. This is that step. It runs in Arrow because streams allow no sort or ranking.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id())
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).sort_by([(latest_by, "descending")])
+            numbered = rows.append_column("_row", pa.array(range(len(rows)), pa.int64()))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield from rows.take(firsts["_row_min"]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema)
 
 
 def append_to_files(

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from cabtally.functions.ordering import nulls_last
 from cabtally.jobs.ledger import ledger_table
 from cabtally.operators.ledger import is_end, run_ledger
-from cabtally.schemas import BOOLEAN, INSTANT, LONG, STARTED, TEXT, schema_of
+from cabtally.schemas import INSTANT, LONG, STARTED, TEXT, schema_of
 from cabtally.sources.stored import KeyedTable
 from cabtally.streaming.runner import on_updates
 from cabtally.workspace import materialized
 
 _DEADLINE_SCHEMA = schema_of(
-    id=LONG, job_name=TEXT, start_time=INSTANT, deadline=INSTANT, ended_at=INSTANT, alert=BOOLEAN
+    id=LONG, job_name=TEXT, start_time=INSTANT, deadline=INSTANT, ended_at=INSTANT, verdict=TEXT
 )
 
 
@@ -26,31 +26,36 @@ def maintain_ledger(
 
 
 class Deadlines:
-    """A stored table of each run's deadline and whether an alert stands for it.
+    """A stored table of each run's deadline and ``verdict``: in_time, waiting or overdue.
 
     The clock is the greatest event time seen, never the wall clock, so a replay raises the same
     alerts. An alert is withdrawn if a late event shows that the run ended in time after all.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, root, _DEADLINE_SCHEMA, key=["id"])
+        self.table = KeyedTable(spark, root, _DEADLINE_SCHEMA, key=["id"], sort_by=["verdict"])
 
     def alerts(self) -> DataFrame:
         """The runs that had not ended by their deadline."""
-        return self.table.read().where("alert").drop("alert")
+        return self.table.read().where(F.col("verdict") == "overdue").drop("verdict")
 
     def update(self, changed: DataFrame) -> None:
         """Judge the runs with new events, and the stored ones whose deadline has just passed."""
         with materialized(changed, "runs") as runs:
             before = self.table.note.get("clock")
             clock = runs.agg(F.greatest(F.max("last_event"), F.lit(before))).first()[0]
-            in_time = F.coalesce(F.col("ended_at") <= F.col("deadline"), F.lit(False))
-            overdue = (F.unix_micros("deadline") < clock) & ~in_time
-            expired = self.table.read().where(overdue & ~F.col("alert"))
+            has_passed = F.unix_micros("deadline") < clock
+            verdict = (
+                F.when(F.col("ended_at") <= F.col("deadline"), "in_time")
+                .when(has_passed, "overdue")
+                .otherwise("waiting")
+            )
+            # Only recent runs are waiting, so Parquet skips nearly all of the history.
+            expired = self.table.read().where((F.col("verdict") == "waiting") & has_passed)
             judged = runs.where(F.isnotnull("deadline")).unionByName(
                 expired.join(runs, "id", "left_anti"), allowMissingColumns=True
             )
-            self.table.upsert(judged.withColumn("alert", overdue), note={"clock": clock})
+            self.table.upsert(judged.withColumn("verdict", verdict), note={"clock": clock})
 
 
 def watch_deadlines(

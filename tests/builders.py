@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cabtally.schemas import TRIP_COLUMNS
+from cabtally.schemas import SUMMARY_SCHEMA, TRIP_COLUMNS
 from cabtally.sources.tables import TABLES
 
 HEADER = ",".join(TRIP_COLUMNS)
@@ -93,6 +93,11 @@ def rows_of(df, *columns) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def result_in(df) -> list[tuple]:
+    """The quarters and measures that a DataFrame holds, in chronological order."""
+    return sorted(rows_of(df, *SUMMARY_SCHEMA.names))
+
+
 def files_under(folder) -> dict[str, bytes]:
     """The content of every file under a folder, to show that none was touched."""
     return {str(path): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

@@ -8,7 +8,8 @@ import pytest
 from cabtally.jobs.refresh import Locations
 from cabtally.session import build_session
 from tests.awkward import awkward_tables
-from tests.builders import write_tables
+from tests.builders import trip, write_export, write_tables
+from tests.exports import EDGE_CASES
 
 
 @pytest.fixture(scope="session")
@@ -20,10 +21,11 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # A machine far from UTC must give the same results. Short tests gain nothing from
             # the optimising compiler.
             "spark.driver.extraJavaOptions": "-Duser.timezone=Asia/Tokyo -XX:TieredStopAtLevel=1 "
-            "-XX:ReservedCodeCacheSize=512m",
+            "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -99,3 +101,15 @@ def at(tmp_path):
 def table():
     """An unused name for a database table."""
     return f"t_{uuid.uuid4().hex[:12]}"
+
+
+@pytest.fixture
+def edge_cases(tmp_path):
+    """An export whose result is ``EDGE_CASE_RESULT``."""
+    return write_export(tmp_path / "inbox" / "edge cases.csv", EDGE_CASES)
+
+
+@pytest.fixture
+def one_trip(tmp_path):
+    """An export whose result is ``ONE_TRIP_RESULT``."""
+    return write_export(tmp_path / "inbox" / "one.csv", [trip("a")])

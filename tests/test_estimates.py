@@ -1,16 +1,18 @@
 """Estimates must stay within their stated error of a brute-force answer."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
-from cabtally.operators.sketches import stratified_sample
+from cabtally.jobs.sketches import sketch_table, store_daily_sketches
+from cabtally.operators.cleaning import clean_trips
+from cabtally.operators.sketches import rolling_percentiles, stratified_sample
 from cabtally.plans import estimates
 from cabtally.plans.inputs import read_clean_trips
 from cabtally.plans.shared_sql import CLEAN_TRIPS, PARSED_LINES, SNAPSHOTS
-from tests.builders import rows_of
+from tests.builders import frame, rows_of, trip
 from tests.comparing import duck
 
 
@@ -51,6 +53,19 @@ def test_rolling_percentiles_are_within_two_percent_of_rank(spark, data_dir):
         assert at_percent(window, 93) <= tail <= at_percent(window, 97)
 
 
+def test_stored_sketches_are_added_and_replaced_day_by_day(spark, tmp_path):
+    first = [trip("a", "2024-01-01", 10), trip("b", "2024-03-30", 99)]
+    later = [trip("b", "2024-03-30", 20), trip("c", "2024-03-31", 30)]
+    for rows in (first, later):
+        stored = sketch_table(spark, str(tmp_path))
+        store_daily_sketches(stored, clean_trips(frame(spark, "trips", rows)))
+    assert sorted(rows_of(rolling_percentiles(stored.read()))) == [
+        (date(2024, 1, 1), 1, 10, 10),
+        (date(2024, 3, 30), 2, 10, 20),
+        (date(2024, 3, 31), 2, 20, 30),
+    ]
+
+
 def test_distinct_ids_are_within_five_percent(spark, data_dir):
     snapshots = duck(data_dir).sql(
         f"""WITH {SNAPSHOTS}, {PARSED_LINES}

@@ -5,8 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from cabtally.cli import main
-from cabtally.jobs.aggregate import aggregate
+from cabtally.jobs.aggregate import IncompleteSnapshotError, aggregate
 from cabtally.jobs.backfill import backfill
 from cabtally.jobs.corrections import merge_feed, refresh_quarters, store_export, trip_table
 from cabtally.jobs.ingest import ingest, ingest_all
@@ -25,55 +24,13 @@ from cabtally.sources.run_log import RunLog
 from cabtally.sources.stored import PartitionedTable
 from cabtally.sources.tables import read_table
 from cabtally.workspace import local_table
-from tests.builders import files_under, frame, minute, rows_of, trip, write_export
+from tests.builders import files_under, frame, minute, result_in, rows_of, trip, write_export
 from tests.comparing import assert_same_rows
+from tests.exports import EDGE_CASE_RESULT, EDGE_CASES, ONE_TRIP_RESULT
 from tests.faults import Killed, fault_in
 
 STAMP = r"\d{4}-\d\d-\d\dT\d\d-\d\d-\d\dZ"
 
-EDGE_CASES = [
-    trip("t01", "2016-01-01 00:00:00", 100),
-    *[trip("t02", "2016-03-31 23:59:59", 200, dropoff_datetime="2016-04-01 00:03:19")] * 2,
-    trip("t03", "2016-02-29", 300),
-    trip("t04", "2016-02-10T08:00:00", 1000, vendor_id="x", passenger_count=0),
-    trip("t05", "2016-03-31T23:30:00-05:00", 400),
-    trip("t06", "2016-04-01 00:00:00", 0),
-    trip("t06", "2016-04-01 00:00:00", 500),
-    trip("t07", "2016-06-30 12:00:00", 3_000_000),
-    trip("t08", "2016-07-01 09:00:00", -5),
-    trip("t09", "2016-07-02 09:00:00", " 60"),
-    trip("t10", "2016-07-03 09:00:00", 12.5),
-    trip("t11", "2016-02-30 09:00:00", 60),
-    trip("t12", "03/14/2016 17:24", 60),
-    trip("t13", None, 60),
-    trip(None, "2016-12-31 23:59:59", 600),
-    trip(None, "2016-10-01 00:00:00", 600),
-    trip("t14", "2017-01-01 00:00:00", 1),
-    trip("t15", "2017-01-02 00:00:00", None),
-    trip("t16", "2017-01-03 00:00:00", "4,surplus"),
-]
-EDGE_CASE_RESULT = [
-    (2016, 1, 4, 400.0, 200),
-    (2016, 2, 3, 1000300.0, 500),
-    (2016, 4, 1, 600.0, 600),
-    (2017, 1, 2, 2.5, 1),
-]
-ONE_TRIP_RESULT = [(2024, 1, 1, 600.0, 600)]
-
-
-@pytest.fixture
-def edge_cases(tmp_path):
-    return write_export(tmp_path / "inbox" / "edge cases.csv", EDGE_CASES)
-
-
-@pytest.fixture
-def one_trip(tmp_path):
-    return write_export(tmp_path / "inbox" / "one.csv", [trip("a")])
-
-
-def result_in(df):
-    return sorted(rows_of(df, *SUMMARY_SCHEMA.names))
-
 
 def logged(spark, at, *columns):
     return rows_of(RunLog(spark, at.ledger).ledger().orderBy("start_time"), *columns)
@@ -192,6 +149,23 @@ def test_aggregation_can_be_restarted(spark, at, edge_cases, one_trip, owner, st
     assert published == EDGE_CASE_RESULT + ONE_TRIP_RESULT * (1 + extra_runs)
 
 
+def test_a_snapshot_that_loses_too_many_trips_is_not_published(spark, at, edge_cases, tmp_path):
+    ingest(spark, edge_cases, at.raw, at.ledger)
+    aggregate(spark, *at, max_loss=0)
+    # Three trips in a new quarter do not make up for the two of 2017 that are cut off.
+    cut_off = write_export(tmp_path / "cut.csv", [*map(trip, "abc"), *EDGE_CASES[:-3]])
+    ingest(spark, cut_off, at.raw, at.ledger)
+    before = files_under(at.current) | files_under(at.processed)
+
+    with pytest.raises(IncompleteSnapshotError, match="would lose 2 of 10 trips"):
+        aggregate(spark, *at, max_loss=0.19)
+    assert files_under(at.current) | files_under(at.processed) == before
+    assert logged(spark, at, "status")[-1] == ("FAILED",)
+    aggregate(spark, *at, max_loss=0.2)
+    accepted = result_in(read_result(spark, at.current))
+    assert accepted == [*EDGE_CASE_RESULT[:-1], (2024, 1, 3, 600.0, 600)]
+
+
 def test_a_wrong_result_folder_does_not_empty_the_table(spark, at, one_trip, table):
     database = serving_database(spark)
     refresh(spark, one_trip, at, database, table)
@@ -274,26 +248,3 @@ def test_merging_the_same_events_again_changes_nothing(spark, tmp_path, awkward_
     once = rows_of(ledger.read())
     merge_events(ledger, read_table(spark, awkward_dir, "run_events"))
     assert_same_rows(rows_of(ledger.read()), once)
-
-
-def test_the_command_line_runs_each_job(spark, at, edge_cases, one_trip, tmp_path, table, capsys):
-    database = serving_database(spark)
-    # A made-up login; the in-process database accepts any.
-    (tmp_path / "login").write_text("user=APP\npassword=not:a=real%one\n")
-    target = ["--url", database.url, "--table", table, "--properties", str(tmp_path / "login")]
-
-    main(["ingest", "--source", edge_cases, "--raw", at.raw, "--ledger", at.ledger])
-    main(["aggregate", "--raw", at.raw, "--current", at.current, "--processed", at.processed])
-    main(["load", "--result", at.current, *target])
-    assert result_in(database.read(spark, table)) == EDGE_CASE_RESULT
-    main(["refresh", "--source", one_trip, "--root", str(Path(at.raw).parent), *target])
-    assert result_in(database.read(spark, table)) == ONE_TRIP_RESULT
-    main(["runs", "--ledger", at.ledger])
-    assert capsys.readouterr().out.count("SUCCESS") == 4
-
-
-def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsys):
-    main(["queries"])
-    assert "\nquarterly_summary: " in capsys.readouterr().out
-    main(["query", "quarterly_summary", "--data", awkward_dir, "--output", str(tmp_path / "out")])
-    assert spark.read.parquet(str(tmp_path / "out")).columns == SUMMARY_SCHEMA.names

@@ -1,5 +1,6 @@
 """Streams must reach the batch answer whatever the batching, across stops and crashes."""
 
+from functools import partial
 from itertools import batched
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from cabtally.sources.run_log import RunLog
 from cabtally.sources.stored import KeyedTable, PartitionedTable
 from cabtally.sources.tables import read_table, stream_table
 from cabtally.streaming import feed, quarters, runs
+from cabtally.streaming.runner import thin_repeats
 from tests.awkward import awkward_tables
 from tests.builders import (
     HEADER,
@@ -120,6 +122,30 @@ def test_each_trip_is_appended_once_from_one_valid_copy(spark, tmp_path):
     assert Path(rig.output, "year=2024", "quarter=1").is_dir()
 
 
+def test_a_hot_key_is_thinned_to_one_whole_row_per_task(spark):
+    rows = spark.range(0, 9000, numPartitions=3).selectExpr(
+        "CASE WHEN id % 3 > 0 THEN id END AS key", "id AS time", "-id AS payload"
+    )
+    thinned = rows_of(thin_repeats(rows, ["key"], latest_by="time"))
+    assert {row for row in thinned if row[0] is None} == {(None, n, -n) for n in (2997, 5997, 8997)}
+    assert len(thinned) == 6000 + 3
+
+
+def test_a_stream_with_bounded_memory_forgets_only_old_ids(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "trip_feed", partial(feed.append_clean_trips, remember="1 hour"))
+    for batch in ({"old": 0}, {"old": 30, "recent": 600}, {"old": 610, "recent": 620}):
+        rig.deliver([trip(id, received_at=minute(at)) for id, at in batch.items()])
+    written = sorted(id for (id,) in rows_of(spark.read.parquet(rig.output), "id"))
+    assert written == ["old", "old", "recent"]
+
+
+def test_windows_with_bounded_memory_still_count_a_repeat_once(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "trip_feed", partial(feed.monitor_durations, remember="2 days"))
+    for ids, at in (("a", 500), ("ab", 1900)):
+        rig.deliver([trip(id, received_at=minute(at)) for id in ids])
+    assert rows_of(feed.window_table(spark, rig.output).read(), "trip_count") == [(2,)] * 4
+
+
 @pytest.mark.parametrize(
     "owner, step", [(KeyedTable, "replace"), (PartitionedTable, "replace"), (KeyedTable, "upsert")]
 )
