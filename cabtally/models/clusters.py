@@ -6,6 +6,7 @@ numbered areas on every run, so they can serve as zones in other reports.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cabtally.functions.geo import PICKUP_POINT, cell, usable_point
 from cabtally.schemas import DOUBLE, INT, LONG, schema_of
@@ -28,21 +29,23 @@ def pickup_clusters(trips: DataFrame, clusters: int = 8, iterations: int = 10) -
     """Run Lloyd's algorithm over all usable pickups and describe each cluster.
 
     Each iteration is one scan of three columns that returns a row per cluster. A cluster that
-    loses all its points keeps its centre.
+    loses all its points keeps its centre. Once no centre moves, further iterations are skipped.
     """
     usable = trips.where(usable_point("pickup")).select(*PICKUP_POINT, "trip_duration")
     with materialized(usable, "pickups") as points:
         centres, members = dict(enumerate(_seeds(points, clusters), start=1)), []
         for _ in range(iterations if centres else 0):
-            members = _describe(points, _nearest(list(centres.values())).alias("number")).collect()
-            centres |= {row.number: tuple(row.centre) for row in members}
+            members = _describe(_assigned(points, list(centres.values())), "number").collect()
+            before, centres = centres, centres | {row.number: tuple(row.centre) for row in members}
+            if centres == before:
+                break
 
     figures = {row.number: (row.size, row.duration) for row in members}
     rows = [(number, *at, *figures.get(number, (0, None))) for number, at in centres.items()]
     return local_table(trips.sparkSession, rows, _CLUSTER_SCHEMA)
 
 
-def _describe(points: DataFrame, *groups: Column) -> DataFrame:
+def _describe(points: DataFrame, *groups: Column | str) -> DataFrame:
     return points.groupBy(*groups).agg(
         F.struct(*map(F.avg, PICKUP_POINT)).alias("centre"),
         F.count("*").alias("size"),
@@ -57,10 +60,17 @@ def _seeds(points: DataFrame, count: int) -> list[Point]:
     return [tuple(seed.centre) for seed in cells.orderBy(F.desc("size"), "x", "y").take(count)]
 
 
-def _nearest(centres: list[Point]) -> Column:
-    """The position, from 1, of the centre nearest to the pickup; the first wins a tie."""
+def _assigned(points: DataFrame, centres: list[Point]) -> DataFrame:
+    """Add the ``number``, from 1, of the centre nearest to each point; the first wins a tie."""
+    # As literals, the centres would have Spark compile new code for every iteration.
+    flat = [degrees for centre in centres for degrees in centre]
+    given = local_table(points.sparkSession, [(flat,)], schema_of(flat=ArrayType(DOUBLE))).scalar()
     squares = [
-        f"pow(pickup_longitude - {x!r}D, 2) + pow(pickup_latitude - {y!r}D, 2)" for x, y in centres
+        f"pow(pickup_longitude - at[{x}], 2) + pow(pickup_latitude - at[{x + 1}], 2)"
+        for x in range(0, len(flat), 2)
     ]
-    distances = F.expr(f"array({', '.join(squares)})")
-    return F.array_position(distances, F.array_min(distances))
+    return (
+        points.withColumn("at", given)
+        .withColumn("squares", F.expr(f"array({', '.join(squares)})"))
+        .withColumn("number", F.expr("array_position(squares, array_min(squares))"))
+    )

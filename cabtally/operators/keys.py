@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,12 +86,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def fetch_if_small(df: DataFrame) -> DataFrame | None:
-    """Return ``df`` as an in-memory relation if it is within the broadcast limits, else None."""
+def fetch_if_small(df: DataFrame) -> pa.Table | None:
+    """Return the rows of ``df`` if they are within the broadcast limits, else None."""
     head = df.limit(BROADCAST_MAX_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_MAX_ROWS or head.nbytes > BROADCAST_MAX_BYTES:
-        return None
-    return df.sparkSession.createDataFrame(head, df.schema)
+    is_small = head.num_rows <= BROADCAST_MAX_ROWS and head.nbytes <= BROADCAST_MAX_BYTES
+    return head if is_small else None
 
 
 def lookup_side(df: DataFrame) -> DataFrame:
@@ -101,7 +101,9 @@ def lookup_side(df: DataFrame) -> DataFrame:
     partitions of the join.
     """
     small = fetch_if_small(df)
-    return materialize(df, "lookup") if small is None else F.broadcast(small)
+    if small is None:
+        return materialize(df, "lookup")
+    return F.broadcast(df.sparkSession.createDataFrame(small, df.schema))
 
 
 def _place(keys: Sequence[str], order: Sequence[Column]) -> Column:

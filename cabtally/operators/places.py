@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.functions.geo import ROUTE, cell, usable_point
+from cabtally.operators.keys import BROADCAST_MAX_ROWS
 from cabtally.operators.summary import routed_trips
 from cabtally.schemas import INT, schema_of
 from cabtally.workspace import local_table, materialize
@@ -33,6 +34,8 @@ def pickup_hotspots(trips: DataFrame, cells_per_degree: int = 200, one_in: int =
     A cell is busy with at least two pickups and one in ``one_in`` of all. No more than ``one_in``
     cells can be, however many trips there are, so their indexes are linked up in memory.
     """
+    if one_in > BROADCAST_MAX_ROWS:
+        raise ValueError(f"one_in bounds the busy cells and may not exceed {BROADCAST_MAX_ROWS}")
     x, y = cell("pickup", cells_per_degree)
     cells = (
         trips.where(usable_point("pickup"))

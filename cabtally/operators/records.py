@@ -97,9 +97,8 @@ def _find_headers(lines: DataFrame) -> tuple[DataFrame, Column]:
     is_likely = F.col("line_no") <= _LIKELY_HEADER_LINES
     filled = lines.where(has_content("line")).select(*_LINE_KEY)
     unread = lines.where(~is_likely).select("object_key")
-    found = fetch_if_small(
-        first_of(filled.where(is_likely).unionByName(unread, allowMissingColumns=True))
-    )
-    if found is not None and found.where(F.isnull("line_no")).isEmpty():
-        return F.broadcast(found), is_likely
+    likely = first_of(filled.where(is_likely).unionByName(unread, allowMissingColumns=True))
+    found = fetch_if_small(likely)
+    if found is not None and found["line_no"].null_count == 0:
+        return F.broadcast(lines.sparkSession.createDataFrame(found, likely.schema)), is_likely
     return lookup_side(first_of(filled)), F.lit(True)

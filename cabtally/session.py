@@ -1,5 +1,6 @@
 """Spark session set-up."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -25,3 +26,8 @@ def use_utc(spark: SparkSession) -> SparkSession:
     """Make the session read zoneless times, and cut days and quarters, in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in Spark's own process, and so see its files and its memory."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

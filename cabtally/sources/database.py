@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabtally.session import is_local
+
 # The session setting that names the serving database for the bundled queries.
 SERVING_URL_SETTING = "spark.cabtally.serving.url"
 
@@ -91,12 +93,14 @@ def serving_database(spark: SparkSession) -> Database:
     Executors in other processes cannot see the in-memory one, so a cluster must name its own.
     """
     url = spark.conf.get(SERVING_URL_SETTING, None)
-    if url is None:
-        # Otherwise Derby leaves a log file in the working directory.
-        spark._jvm.System.setProperty(
-            "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-        )
-    return Database(url or _EMBEDDED_URL)
+    if url:
+        return Database(url)
+    if not is_local(spark):
+        raise RuntimeError(f"Set {SERVING_URL_SETTING} to a database that every executor can reach")
+    # Otherwise Derby leaves a log file in the working directory.
+    discard = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.setProperty("derby.stream.error.method", discard)
+    return Database(_EMBEDDED_URL)
 
 
 def new_table_name(prefix: str) -> str:

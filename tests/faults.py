@@ -1,4 +1,4 @@
-"""Making one step of a job fail."""
+"""Making one step of a job fail, and losing what executors hold."""
 
 import itertools
 from unittest import mock
@@ -18,3 +18,11 @@ def fault_in(owner: type, step: str, fault: BaseException, after: int = 0):
         return original(*args, **kwargs)
 
     return mock.patch.object(owner, step, faulty)
+
+
+def lose_executor_data(spark) -> None:
+    """Have Spark forget all shuffle output and cached blocks, as when its executors are lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().removeRdd(cached)

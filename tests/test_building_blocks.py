@@ -96,7 +96,9 @@ def test_repeat_rows_spreads_one_huge_count(spark, like_a_cluster):
     assert largest_partition(repeated) < 750_000
 
 
-def test_continuous_percentiles_are_exact(spark, like_a_cluster):
+@pytest.mark.parametrize("max_sorted_rows", [1_000_000, 20], ids=["roomy", "crowded"])
+def test_continuous_percentiles_are_exact(spark, like_a_cluster, monkeypatch, max_sorted_rows):
+    monkeypatch.setattr("cabtally.operators.ranks._MAX_SORTED_ROWS", max_sorted_rows)
     draw = random.Random(2)
     rows = [
         (draw.choice(KEYS), draw.choice([None, 0.0, 1e12, *[5 + draw.random() / 100] * 4]))

@@ -133,6 +133,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(session_with("yarn", None), "x")
 
 
+def test_a_cluster_without_a_database_of_its_own_is_refused():
+    with pytest.raises(RuntimeError, match="spark.cabtally.serving.url"):
+        serving_database(session_with("yarn", "hdfs://shared/"))
+
+
 def test_a_temporary_table_is_gone_after_its_block(pairs):
     with materialized(pairs(("a", 1)), "test") as stored:
         assert rows_of(stored) == [("a", 1)]
@@ -162,6 +167,7 @@ def test_a_failed_load_leaves_the_database_as_it_was(spark, pairs, table):
 def test_rows_that_a_retried_task_sends_twice_are_loaded_once(spark, table):
     database, rows = serving_database(spark), spark.range(3)
     assert database.replace(rows.union(rows), table) == 3
+    assert database.replace(rows.union(rows), table, key="id") == 3
     more = spark.range(5)
     assert database.append_missing(more.union(more), table, "id") == 2
     assert sorted(rows_of(database.read(spark, table))) == [(number,) for number in range(5)]
