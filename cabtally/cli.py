@@ -74,7 +74,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = options.pop("command")
     if command == "queries":
         for name, query in sorted(named_queries().items()):
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+            print(f"{name}: {inspect.getdoc(query)}\n")
     else:
         _COMMANDS[command](build_session(f"cabtally {command}"), **options)
 
@@ -239,5 +239,5 @@ def _parser() -> argparse.ArgumentParser:
                     help=_HELP[parameter.name],
                     **_VALUES.get(parameter.name, {}),
                 )
-    commands.add_parser("queries", help="List the named queries.")
+    commands.add_parser("queries", help="Describe the named queries.")
     return parser

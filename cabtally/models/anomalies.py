@@ -24,10 +24,11 @@ _LEAST_LOG_SHARE = math.log(1e-5)
 # Aspects whose bins subdivide those of another, and are judged within them.
 _JUDGED_WITHIN = {"hour_at_place": "pickup_place"}
 
-# Log errors of the duration model are taken to follow a Student t distribution.
+# Log errors of the duration model are taken to follow a Student t distribution. Its spread is
+# estimated from their geometric mean, which a few wild errors hardly move.
 _DEGREES_OF_FREEDOM = 4
-_SPREAD_PER_MEDIAN_ERROR = 1.35
-_MIN_SPREAD = 0.01
+_SPREAD_PER_TYPICAL_ERROR = math.exp(0.5)
+_LEAST_ERROR = 0.005
 
 # A surprise below this, about one in twenty, is not worth naming as a reason.
 _NOTABLE = 3.0
@@ -40,7 +41,7 @@ def anomaly_scores(trips: DataFrame) -> DataFrame:
     bins = [F.xxhash64(*values).alias(f"{name}_bin") for name, values in aspects.items()]
     described = trips.withColumns(features).select(*identity, *features, *bins)
     described = materialize(described, "described")
-    scored = _with_bin_surprises(described, list(aspects)).withColumns(_duration_columns(described))
+    scored = _with_duration_surprise(_with_bin_surprises(described, list(aspects)), described)
 
     reasons = ["duration", *aspects]
     worst = F.greatest(*reasons)
@@ -100,15 +101,14 @@ def _with_bin_surprises(described: DataFrame, aspects: list[str]) -> DataFrame:
     return described.withColumns({name: F.greatest(rarity[name], F.lit(0.0)) for name in aspects})
 
 
-def _duration_columns(described: DataFrame) -> dict[str, Column]:
-    """Learn ``expected_seconds`` and the surprise ``duration``; null and 0 without a route."""
+def _with_duration_surprise(scored: DataFrame, described: DataFrame) -> DataFrame:
+    """Learn and add ``expected_seconds`` and the surprise ``duration``; 0 without a route."""
     model = DurationModel.fit(described)
-    if model is None:
-        return {"expected_seconds": F.lit(None).cast("double"), "duration": F.lit(0.0)}
-    expected = model.predicted_seconds()
-    error = F.abs(F.log(F.col("trip_duration") / expected))
-    median_error = described.agg(F.percentile_approx(error, 0.5)).first()[0]
-    spread = max(median_error * _SPREAD_PER_MEDIAN_ERROR, _MIN_SPREAD)
+    expected = F.lit(None).cast("double") if model is None else model.predicted_seconds()
+    error = F.abs(F.log(F.col("trip_duration") / F.col("expected_seconds")))
+    typical = F.exp(F.avg(F.log(error + _LEAST_ERROR)))
+    (typical_error,) = described.withColumn("expected_seconds", expected).agg(typical).first()
+    spread = (typical_error or _LEAST_ERROR) * _SPREAD_PER_TYPICAL_ERROR
     tail = F.log1p(F.pow(error / spread, 2) / _DEGREES_OF_FREEDOM)
-    surprise = tail * (_DEGREES_OF_FREEDOM + 1) / 2
-    return {"expected_seconds": expected, "duration": F.zeroifnull(surprise)}
+    surprise = F.zeroifnull(tail * (_DEGREES_OF_FREEDOM + 1) / 2)
+    return scored.withColumn("expected_seconds", expected).withColumn("duration", surprise)

@@ -63,7 +63,8 @@ class DurationModel(NamedTuple):
         """
         pooled = (
             trips.where(F.isnotnull("log_km"))
-            .groupBy(F.floor(F.col("log_km") * _STEPS_PER_LOG_KM).alias("step"), "hour_kind", "area")
+            .withColumn("step", F.floor(F.col("log_km") * _STEPS_PER_LOG_KM))
+            .groupBy("step", "hour_kind", "area")
             .agg(
                 F.count("*").alias("trips"),
                 F.avg("log_km").alias("log_km"),

@@ -39,6 +39,7 @@ def duration_regression(trips: DataFrame) -> DataFrame:
         "d": F.hour("pickup_ts").between(7, 19).cast("double"),
         "y": F.log("trip_duration"),
     }
+    pairs = combinations_with_replacement(variables, 2)
     moments = (
         trips.where(usable_route())
         .withColumns(variables)
@@ -46,7 +47,7 @@ def duration_regression(trips: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("trip_count"),
             *(F.avg(name).alias(name) for name in variables),
-            *(F.covar_pop(a, b).alias(a + b) for a, b in combinations_with_replacement(variables, 2)),
+            *(F.covar_pop(a, b).alias(a + b) for a, b in pairs),
         )
     )
     determinant = F.expr("xx * c_xx + xw * c_xw + xd * c_xd")
@@ -60,6 +61,7 @@ def duration_regression(trips: DataFrame) -> DataFrame:
         "weekend_coef": F.expr("(c_xw * xy + c_ww * wy + c_wd * dy) / determinant"),
         "daytime_coef": F.expr("(c_xd * xy + c_wd * wy + c_dd * dy) / determinant"),
     }
+    intercept = F.expr("y - distance_coef * x - weekend_coef * w - daytime_coef * d")
     unexplained = F.expr("yy - distance_coef * xy - weekend_coef * wy - daytime_coef * dy")
     return (
         moments.withColumns({name: F.expr(formula) for name, formula in _COFACTORS.items()})
@@ -68,7 +70,7 @@ def duration_regression(trips: DataFrame) -> DataFrame:
         .select(
             *PERIOD,
             "trip_count",
-            F.expr("y - distance_coef * x - weekend_coef * w - daytime_coef * d").alias("intercept"),
+            intercept.alias("intercept"),
             *slopes,
             F.sqrt(F.when(unexplained < 0, 0.0).otherwise(unexplained)).alias("rmse"),
         )

@@ -73,7 +73,8 @@ def possibly_repeated(df: DataFrame, keys: Sequence[str], spread_by: str) -> Dat
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     """Emit each row as often as its positive ``times`` column says, in chunks across tasks."""
     count = F.col(times)
-    chunks = df.withColumn("_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_REPEAT_CHUNK))))
+    starts = F.sequence(F.lit(0), count - 1, F.lit(_REPEAT_CHUNK))
+    chunks = df.withColumn("_done", F.explode(starts))
     copies = F.sequence(F.lit(1), F.least(count - F.col("_done"), F.lit(_REPEAT_CHUNK)))
     spread = chunks.repartition(*chunks.columns)
     return spread.withColumn("_copy", F.explode(copies)).drop(times, "_done", "_copy")
@@ -113,6 +114,7 @@ def _place(keys: Sequence[str], order: Sequence[Column]) -> Column:
 
 
 def _frequent_values(df: DataFrame, value: Column) -> list:
-    counts = df.select(value.alias("value")).sample(_HOT_KEY_SAMPLE, seed=1).groupBy("value").count()
+    sample = df.select(value.alias("value")).sample(_HOT_KEY_SAMPLE, seed=1)
+    counts = sample.groupBy("value").count()
     top = counts.where(F.col("count") > 1).orderBy(F.desc("count")).limit(_HOT_KEYS)
     return [row.value for row in top.collect()]

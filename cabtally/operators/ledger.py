@@ -108,7 +108,7 @@ def _opened() -> Column:
 
 
 def _closed(run: Column, applies: Column) -> Column:
-    """``run`` with its whole outcome, nulls included, taken from the ``end`` event if it applies."""
+    """``run`` with its whole outcome, nulls included, taken from the ``end`` if that applies."""
     values = {name: F.col("end")[name] for name in ("status", *_SET_BY_END)}
     values["end_time"] = F.col("end.event_time")
     ended = F.struct(*(values.get(name, run[name]).alias(name) for name in LEDGER_SCHEMA.names[1:]))

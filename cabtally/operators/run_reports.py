@@ -48,7 +48,8 @@ def job_reliability(runs: DataFrame) -> DataFrame:
         F.try_divide(succeeded, succeeded + failed).alias("success_rate"),
         F.sum("records_in").alias("records_in"),
     )
-    times = continuous_percentiles(facts, keys, "seconds", {"median_seconds": 50, "p95_seconds": 95})
+    percents = {"median_seconds": 50, "p95_seconds": 95}
+    times = continuous_percentiles(facts, keys, "seconds", percents)
     return (
         join_null_safe(outcomes, times, keys, "left")
         .withColumn("total_records_in", F.zeroifnull("records_in"))
@@ -174,7 +175,8 @@ def ingest_volume_changes(runs: DataFrame, factor: int = 2) -> DataFrame:
         & F.isnotnull("records_in")
     ).select("id", "output_path", "records_in", "start_time")
     previous = running_max(F.struct("start_time", "id", "records_in"))
-    new, old = (F.col(name).cast("decimal(19, 0)") for name in ("records_in", "previous.records_in"))
+    new = F.col("records_in").cast("decimal(19, 0)")
+    old = F.col("previous.records_in").cast("decimal(19, 0)")
     change = F.when(new * factor < old, "shrank").when(new > old * factor, "grew")
     return (
         with_running(ingests, ["output_path"], ["start_time", "id"], previous=previous)

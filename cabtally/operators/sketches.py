@@ -1,8 +1,8 @@
 """Estimates from small mergeable summaries, and a sample for quick exploration."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtally.operators.ranks import holds_percentile, value_counts, with_ranks
@@ -42,23 +42,36 @@ def daily_sketches(trips: DataFrame) -> DataFrame:
 def rolling_percentiles(sketches: DataFrame, days: int = 90) -> DataFrame:
     """The median and 95th percentile of the ``days`` up to each day, from its sketches alone.
 
-    The calendar is cut into stretches of ``days`` and each sketch is lent to the next stretch,
-    so that every task holds two stretches at most.
+    The calendar is cut into stretches of ``days``, so that a window is the end of one stretch and
+    the beginning of the next. Two running merges give those parts, which takes each sketch in
+    twice and not once for every window that holds it. A task holds two stretches at most.
     """
-    day = F.unix_date("pickup_date")
-    lent = sketches.withColumn("lent", F.explode(F.array(F.lit(0), F.lit(1))))
-    stretch = F.floor(day / days) + F.col("lent")
-    window = Window.partitionBy(stretch).orderBy(day).rangeBetween(1 - days, 0)
-    merged = lent.withColumns(
-        {
-            "trip_count": F.sum("trip_count").over(window),
-            "sketch": F.kll_merge_agg_bigint("sketch", _KLL_SIZE).over(window),
-        }
+    day, is_lent = F.unix_date("pickup_date"), F.col("is_lent")
+    stretch = Window.partitionBy("stretch")
+    up_to_here = stretch.orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
+    beyond_here = stretch.orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, -1)
+
+    def parts(fold: Callable[[Column], Column], name: str) -> tuple[Column, Column]:
+        own, lent = F.when(~is_lent, F.col(name)), F.when(is_lent, F.col(name))
+        return fold(own).over(up_to_here), fold(lent).over(beyond_here)
+
+    own_trips, lent_trips = parts(F.sum, "trip_count")
+    halves = parts(lambda sketch: F.kll_merge_agg_bigint(sketch, _KLL_SIZE), "sketch")
+    merged = (
+        sketches.withColumn("is_lent", F.explode(F.lit([False, True])))
+        .withColumn("stretch", F.floor(day / days) + is_lent.cast("int"))
+        .withColumn("place", F.pmod(day, F.lit(days)))
+        .withColumns(
+            {
+                "trip_count": own_trips + F.coalesce(lent_trips, F.lit(0)),
+                "sketch": F.kll_sketch_merge_bigint(*halves),
+            }
+        )
     )
     median, tail = (
         F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("int") for rank in (0.5, 0.95)
     )
-    return merged.where(F.col("lent") == 0).select(
+    return merged.where(~is_lent).select(
         "pickup_date",
         F.col("trip_count").alias(f"trips_{days}d"),
         median.alias(f"median_{days}d"),

@@ -76,7 +76,8 @@ def summarize_export(rows: DataFrame) -> DataFrame:
 def period_rollup(trips: DataFrame) -> DataFrame:
     """The three measures by month, quarter, year and overall, each over the period's own trips."""
     periods = [*PERIOD, "month"]
-    monthly = value_counts(trips.withColumn("month", F.month("pickup_ts")), periods, "trip_duration")
+    dated = trips.withColumn("month", F.month("pickup_ts"))
+    monthly = value_counts(dated, periods, "trip_duration")
     level = (
         F.when(F.isnotnull("month"), "month")
         .when(F.isnotnull("quarter"), "quarter")

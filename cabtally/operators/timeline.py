@@ -21,7 +21,7 @@ def daily_volume(trips: DataFrame) -> DataFrame:
         F.count("*").alias("trips"), F.sum(F.col("trip_duration").cast("double")).alias("seconds")
     )
     days = materialize(days, "days")
-    age = F.col("age")
+    age, daily_mean = F.col("age"), F.col("seconds") / F.col("trips")
     return (
         days.unionByName(_calendar(days), allowMissingColumns=True)
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
@@ -29,7 +29,7 @@ def daily_volume(trips: DataFrame) -> DataFrame:
         .agg(
             F.min(age).alias("age"),
             F.zeroifnull(F.max(F.when(age == 0, F.col("trips")))).alias("trip_count"),
-            F.max(F.when(age == 0, F.col("seconds") / F.col("trips"))).alias("avg_duration_seconds"),
+            F.max(F.when(age == 0, daily_mean)).alias("avg_duration_seconds"),
             F.zeroifnull(F.sum("trips")).alias("trips_7d"),
             (F.sum("seconds") / F.sum("trips")).alias("avg_duration_7d_seconds"),
         )

@@ -19,7 +19,11 @@ from cabtally.workspace import scratch_folder
 
 
 def parse_pickup_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row's pickup text beside the UTC instant, year and quarter that it is read as."""
+    """Every raw row's pickup text beside the UTC instant, year and quarter that it is read as.
+
+    ISO-like text is readable, from a bare year to a time with a fraction and a zone; without a zone
+    it is UTC. Any other text gives nulls. No row is dropped, so this shows what cleaning sees.
+    """
     timed = cleaning.with_pickup_time(read_table(spark, data_dir, "trips"))
     return cleaning.with_period(timed).select("id", "pickup_datetime", "pickup_ts", *PERIOD)
 
@@ -33,7 +37,11 @@ FROM timed
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid trips, one whole row per id, that every summary is built on."""
+    """The valid trips, one whole row per id, that every summary is built on.
+
+    A row is valid with a readable pickup and a positive duration. Of an id's valid rows the
+    earliest survives, then the shortest. The raw columns are unchanged.
+    """
     return cleaning.clean_trips(read_table(spark, data_dir, "trips"))
 
 
@@ -41,7 +49,11 @@ CLEAN_TRIPS_SQL = f"WITH {CLEAN_TRIPS} SELECT * FROM clean"
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that cleaning drops and why, written to a quarantine folder and read back."""
+    """The rows that cleaning drops and why, written to a quarantine folder and read back.
+
+    The ``reason`` is unreadable_pickup, missing_duration, nonpositive_duration or duplicate_id,
+    whichever comes first. With the clean trips these rows make up the whole export.
+    """
     rows = read_table(spark, data_dir, "trips")
     return quarantine_rejected_trips(rows, scratch_folder(spark, "quarantine"))
 
@@ -58,7 +70,11 @@ FROM (FROM timed EXCEPT ALL SELECT {TRIP_COLUMN_LIST}, pickup_ts FROM clean)
 
 
 def vendor_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each cleaning step leaves, per vendor and overall."""
+    """How many rows each cleaning step leaves, per vendor and overall.
+
+    Ids are deduplicated across vendors, so a vendor can lose rows to another's copies. The row for
+    all vendors has ``is_total`` set, which tells it from the row of the null vendor.
+    """
     return cleaning.cleaning_funnel(read_table(spark, data_dir, "trips"))
 
 
@@ -80,7 +96,11 @@ FROM steps GROUP BY ROLLUP (vendor_id)
 
 
 def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids whose copies disagree in a way that can change a quarterly figure."""
+    """The ids whose copies disagree in a way that can change a quarterly figure.
+
+    Only valid copies count, and only their pickup instant and duration. Each row gives the number
+    of copies, of different versions and of quarters they fall in, and the range of both values.
+    """
     return quality.id_conflicts(read_table(spark, data_dir, "trips"))
 
 
@@ -95,7 +115,11 @@ FROM valid GROUP BY id HAVING versions > 1
 
 
 def resubmitted_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips that were sent again under new ids, and so are counted more than once."""
+    """Trips that were sent again under new ids, and so are counted more than once.
+
+    Such trips agree in vendor, both points and duration, and follow one another within a minute.
+    Each gets a row with the id of its group's first trip and the size of the group.
+    """
     return quality.resubmitted_trips(read_clean_trips(spark, data_dir, ["vendor_id", *BOTH_POINTS]))
 
 
@@ -119,7 +143,11 @@ FROM chains QUALIFY group_size > 1
 
 
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values and extremes of each column of the uncleaned export."""
+    """Nulls, distinct values and extremes of each column of the uncleaned export.
+
+    There is a row per column. Distinct counts are exact. Numeric columns give their finite range,
+    and text columns their greatest length.
+    """
     return quality.column_profile(read_table(spark, data_dir, "trips"))
 
 
@@ -139,7 +167,11 @@ FROM (SELECT {field.name} AS value FROM trips)"""
 
 
 def implausible_trips_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per quarter, the clean trips whose unchecked columns cannot be right."""
+    """Per quarter, the clean trips whose unchecked columns cannot be right.
+
+    The faults are an unreadable dropoff time, a duration that the two times contradict, no
+    passengers, an unusable point, and a duration of over a day. One trip can have several.
+    """
     columns = ["dropoff_datetime", "passenger_count", *BOTH_POINTS]
     return quality.implausible_by_quarter(read_clean_trips(spark, data_dir, columns))
 

@@ -14,26 +14,41 @@ from cabtally.workspace import scratch_folder
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and tail durations per vendor and year, within n/10000 ranks."""
+    """Typical and tail durations per vendor and year, within n/10000 ranks.
+
+    The estimates are durations that occurred, and ``trip_count`` is the exact n.
+    """
     trips = read_clean_trips(spark, data_dir, ["vendor_id"])
     return sketches.approx_percentiles(trips, ["vendor_id", "year"])
 
 
 def approx_rolling_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and 95th percentile of the last 90 days, from stored daily sketches."""
+    """The median and 95th percentile of the last 90 days, from stored daily sketches.
+
+    There is a row for each UTC day with a pickup. The count is exact, and the two estimates are
+    well within two percent of their rank.
+    """
     stored = sketch_table(spark, scratch_folder(spark, "sketches"))
     store_daily_sketches(stored, read_clean_trips(spark, data_dir))
     return sketches.rolling_percentiles(stored.read())
 
 
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many trips each snapshot holds, and how many had been seen by then."""
+    """About how many trips each snapshot holds, and how many had been seen by then.
+
+    Ids are counted before cleaning, without null. The standard error is under one percent, and
+    ``parsed_rows`` is exact.
+    """
     zone = TableZone(spark, data_dir)
     return distinct_id_estimates(zone.listing, zone.read_all(["id"]))
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that carry at least one trip in 2,000."""
+    """The routes that carry at least one trip in 2,000.
+
+    Routes are those of ``route_durations``, and ``total_trips`` is the number of trips on any.
+    Callers should allow ``estimated_trips`` an error of one in 4,000 of these; today it is exact.
+    """
     return frequent_routes(read_clean_trips(spark, data_dir, BOTH_POINTS))
 
 
@@ -46,5 +61,9 @@ FROM located GROUP BY from_x, from_y, to_x, to_y HAVING estimated_trips * 2000 >
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable, weighted sample of one trip in a hundred from every quarter."""
+    """A repeatable, weighted sample of one trip in a hundred from every quarter.
+
+    Every quarter gives at least one trip, and the weights of its drawn trips add up to its true
+    count. The same trips always give the same sample.
+    """
     return sketches.stratified_sample(read_clean_trips(spark, data_dir))

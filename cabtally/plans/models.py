@@ -15,7 +15,11 @@ from cabtally.plans.shared_sql import CLEAN_TRIPS, LOCATED_TRIPS, at_percent, us
 
 
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connected patches of busy map cells, with their trips and mean duration."""
+    """Connected patches of busy map cells, with their trips and mean duration.
+
+    Cells are 1/200 of a degree each way and connect at sides and corners, so a hotspot can have any
+    shape. It is named by its anchor, the cell with the least x and then the least y.
+    """
     return places.pickup_hotspots(read_clean_trips(spark, data_dir, PICKUP_POINT))
 
 
@@ -39,23 +43,36 @@ GROUP BY anchor
 
 
 def pickup_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight pickup areas found by k-means."""
+    """Eight pickup areas found by k-means.
+
+    The eight fullest tenth-of-a-degree cells are the starting points, and ten iterations follow.
+    Each row has an area's centre, its trips and their mean duration.
+    """
     return clusters.pickup_clusters(read_clean_trips(spark, data_dir, PICKUP_POINT))
 
 
 def duration_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How duration depends on distance, weekends and daytime in each quarter."""
+    """How duration depends on distance, weekends and daytime in each quarter.
+
+    The coefficients are those of ordinary least squares for log duration. They are null for a
+    quarter with under ten located trips or with predictors that cannot be told apart.
+    """
     return regression.duration_regression(read_clean_trips(spark, data_dir, BOTH_POINTS))
 
 
 def route_median_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each quarter's route medians predict the next quarter's trips."""
+    """How well each quarter's route medians predict the next quarter's trips.
+
+    A route that had under three trips falls back on the median of the whole quarter. Errors are in
+    seconds, and ``route_predictions`` counts the trips that did not need the fallback.
+    """
     return backtest.route_median_backtest(read_clean_trips(spark, data_dir, BOTH_POINTS))
 
 
 ROUTE_MEDIAN_BACKTEST_SQL = f"""
 WITH {LOCATED_TRIPS},
-routed AS (SELECT *, year * 4 + quarter AS number, [from_x, from_y, to_x, to_y] AS route FROM located),
+routed AS (
+    SELECT *, year * 4 + quarter AS number, [from_x, from_y, to_x, to_y] AS route FROM located),
 by_route AS (
     SELECT number + 1 AS number, route, {at_percent("trip_duration", 50)} AS route_median
     FROM routed GROUP BY ALL HAVING count(*) >= 3),
@@ -73,7 +90,11 @@ GROUP BY year, quarter
 def predict_trip_duration(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)
 ) -> DataFrame:
-    """Predicted durations for the trips from ``cutoff`` on, learnt from those before."""
+    """Predicted durations for the trips from ``cutoff`` on, learnt from those before.
+
+    The model knows only a trip's two points and its pickup time, so trips with an unusable point
+    are left out. Its error, and that of always guessing the median, are logged.
+    """
     trips = read_clean_trips(spark, data_dir, BOTH_POINTS)
     return evaluate_duration_model(trips, cutoff).predictions
 
@@ -81,12 +102,20 @@ def predict_trip_duration(
 def forecast_daily_trips(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 10, 1), days: int = 92
 ) -> DataFrame:
-    """Each vendor's forecast and actual trips for each day of a quarter."""
+    """Each vendor's forecast and actual trips for each day of a quarter.
+
+    Only trips before ``first_day`` are learnt from, and only vendors that have one are forecast.
+    The model's error, and that of a constant daily mean, are logged.
+    """
     trips = read_clean_trips(spark, data_dir, ["vendor_id"])
     return evaluate_demand_forecast(trips, first_day, days).predictions
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual every clean trip is in duration, place and time, and the main reason."""
+    """How unusual every clean trip is in duration, place and time, and the main reason.
+
+    ``anomaly_score`` is near 0 for an ordinary trip and grows with the logarithm of its rarity. It
+    is the sum of the ``_surprise`` columns, of which ``main_reason`` names the largest notable one.
+    """
     columns = ["vendor_id", "dropoff_datetime", "passenger_count", *BOTH_POINTS]
     return anomaly_scores(read_clean_trips(spark, data_dir, columns))

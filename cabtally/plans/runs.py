@@ -12,7 +12,11 @@ from cabtally.workspace import scratch_folder
 
 
 def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per job run, folded from its start and end events."""
+    """One row per job run, folded from its start and end events.
+
+    The earliest start opens a run and the latest end closes it, replacing status, counts and
+    message as one. A run that was killed has no end and stays STARTED.
+    """
     return ledger.run_ledger(read_table(spark, data_dir, "run_events"))
 
 
@@ -20,7 +24,11 @@ RUN_LEDGER_SQL = f"WITH {RUNS} SELECT * FROM runs"
 
 
 def ledger_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The constraints that the rows of an imported ledger break."""
+    """The constraints that the rows of an imported ledger break.
+
+    A run needs an id of its own, a job name, a start time and a known status. There is one row for
+    every rule that each ledger row breaks.
+    """
     return ledger.ledger_violations(read_table(spark, data_dir, "run_history"))
 
 
@@ -36,7 +44,11 @@ UNION ALL SELECT id, 'repeated_id' FROM run_history QUALIFY count(id) OVER (PART
 
 
 def merge_ledger_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ledger after importing the sound history and merging the new events into it."""
+    """The stored ledger after importing the sound history and merging the new events into it.
+
+    Imported rows that break a constraint stay out. A start adds a run that is not yet stored, and
+    an end closes a stored run unless that has a later end already.
+    """
     table = ledger_table(spark, scratch_folder(spark, "ledger"))
     import_history(table, read_table(spark, data_dir, "run_history"))
     merge_events(table, read_table(spark, data_dir, "run_events"))
@@ -64,14 +76,19 @@ SELECT * FROM closed UNION ALL BY NAME SELECT * FROM opened ANTI JOIN closed USI
 
 
 def job_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's outcomes, run times and volume, month by month."""
+    """Each job's outcomes, run times and volume, month by month.
+
+    A run belongs to the UTC month of its start. The success rate leaves out open runs, and the run
+    times are exact percentiles of the successes that did not end before they began.
+    """
     return run_reports.job_reliability(read_runs(spark, data_dir))
 
 
 JOB_RELIABILITY_SQL = f"""
 WITH {RUNS}
 SELECT job_name, date_trunc('month', start_time)::DATE AS month_start, count(*) AS runs,
-    count(*) FILTER (status = 'SUCCESS') AS succeeded, count(*) FILTER (status = 'FAILED') AS failed,
+    count(*) FILTER (status = 'SUCCESS') AS succeeded,
+    count(*) FILTER (status = 'FAILED') AS failed,
     count(*) FILTER (status = 'STARTED') AS still_open,
     succeeded / nullif(succeeded + failed, 0) AS success_rate,
     {at_percent("seconds", 50)} AS median_seconds, {at_percent("seconds", 95)} AS p95_seconds,
@@ -84,7 +101,11 @@ GROUP BY job_name, month_start
 
 
 def unfinished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs that never ended, and the later run, if any, that did their work."""
+    """The runs that never ended, and the later run, if any, that did their work.
+
+    ``redone_by`` is the first later success with the same job and output; null means that the work
+    is still owed. ``open_seconds`` runs to the newest event of the log.
+    """
     return run_reports.unfinished_runs(read_runs(spark, data_dir), _now(spark, data_dir))
 
 
@@ -101,7 +122,11 @@ FROM runs r WHERE status = 'STARTED'
 
 
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs that wrote to one output at the same time and may have overwritten each other."""
+    """The runs that wrote to one output at the same time and may have overwritten each other.
+
+    Only ended runs are compared, and two that merely touch do not overlap. Each row counts the
+    others that the run overlaps; the pairs themselves are never formed.
+    """
     return run_reports.overlapping_runs(read_runs(spark, data_dir))
 
 
@@ -115,7 +140,12 @@ GROUP BY ALL
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's stretches of consecutive failures, and how long it took to recover."""
+    """Each job's stretches of consecutive failures, and how long it took to recover.
+
+    Runs are taken per job and output in the order of their starts, skipping open ones. Recovery
+    lasts from the first failure's start to the end of the next success, and is null until one
+    comes.
+    """
     return run_reports.failure_streaks(read_runs(spark, data_dir))
 
 
@@ -136,7 +166,11 @@ FROM ended GROUP BY job_name, output_path, successes_before HAVING failures > 0
 
 
 def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each job fails: its error texts grouped into causes, with the time that each cost."""
+    """Why each job fails: its error texts grouped into causes, with the time that each cost.
+
+    Stack traces are dropped from a text, and paths and numbers replaced by placeholders, so that
+    failures which differ only in those fall together.
+    """
     return run_reports.failure_causes(run_ledger(spark, data_dir))
 
 
@@ -155,7 +189,11 @@ FROM runs WHERE status = 'FAILED' GROUP BY ALL
 
 
 def output_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old each job's output is, and whether it has fallen behind its usual rhythm."""
+    """How old each job's output is, and whether it has fallen behind its usual rhythm.
+
+    An output is stale if it never had a success, or has had none for three times its usual
+    interval. Age runs to the newest event of the log.
+    """
     return run_reports.output_freshness(read_runs(spark, data_dir), _now(spark, data_dir))
 
 
@@ -182,7 +220,11 @@ FROM aged
 
 
 def ingest_volume_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingests whose record count halved or doubled, as a cut-off export's would."""
+    """The ingests whose record count halved or doubled, as a cut-off export's would.
+
+    Each successful ingest is compared with the one before it to the same output. Only those that
+    shrank below half or grew above double are listed.
+    """
     return run_reports.ingest_volume_changes(read_runs(spark, data_dir))
 
 
@@ -200,8 +242,14 @@ QUALIFY change IS NOT NULL
 """
 
 
-def reconcile_uploads(spark: SparkSession, data_dir: str, zone_uri: str = "store://raw/") -> DataFrame:
-    """Every object that is listed in the raw zone or logged as uploaded, and whether both agree."""
+def reconcile_uploads(
+    spark: SparkSession, data_dir: str, zone_uri: str = "store://raw/"
+) -> DataFrame:
+    """Every object that is listed in the raw zone or logged as uploaded, and whether both agree.
+
+    The ``verdict`` is missing if only the log has it, unlogged if only the zone has it, overwritten
+    if several runs claim it, and otherwise ok.
+    """
     events, history = (
         read_table(spark, data_dir, name).select("id", "status", "message")
         for name in ("run_events", "run_history")
@@ -226,7 +274,11 @@ WHERE NOT ends_with(object_key, '/')
 
 
 def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run traced back to the ingest whose data it used, with the age of that data."""
+    """Each run traced back to the ingest whose data it used, with the age of that data.
+
+    A run's parent is the last success to finish writing its input before it started. ``root_id`` is
+    where the chain of parents ends, ``depth`` steps away.
+    """
     return lineage.run_lineage(read_runs(spark, data_dir))
 
 
@@ -239,7 +291,8 @@ linked AS MATERIALIZED (
              AND p.start_time < r.start_time AND p.end_time <= r.start_time) AS parent_id
     FROM runs r),
 traced AS (
-    SELECT *, id AS root_id, start_time AS root_start, 0 AS depth FROM linked WHERE parent_id IS NULL
+    SELECT *, id AS root_id, start_time AS root_start, 0 AS depth
+    FROM linked WHERE parent_id IS NULL
     UNION ALL
     SELECT l.*, root_id, root_start, depth + 1 FROM linked l JOIN traced t ON l.parent_id = t.id)
 SELECT id, job_name, parent_id, root_id, depth,

@@ -22,13 +22,21 @@ from cabtally.workspace import scratch_folder
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's valid trips, each id appended once as it first arrives."""
+    """The feed's valid trips, each id appended once as it first arrives.
+
+    Which valid copy of an id is kept depends on the order of arrival, but a row is always one whole
+    copy and never changes once written.
+    """
     output = _drain(feed.append_clean_trips, stream_table(spark, data_dir, "trip_feed"))
     return _read_sink(spark, output, feed.CLEAN_TRIP_SCHEMA)
 
 
 def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The side table of feed records that came more than a day after their pickup."""
+    """The side table of feed records that came more than a day after their pickup.
+
+    Repeats stay, since each was a delivery. ``quarter_closed`` marks records that came after their
+    quarter had ended and so may revise a figure already reported.
+    """
     output = _drain(feed.divert_late_records, stream_table(spark, data_dir, "trip_feed"))
     return _read_sink(spark, output, feed.LATE_RECORD_SCHEMA)
 
@@ -43,7 +51,11 @@ FROM valid WHERE received_at > pickup_ts + INTERVAL 24 HOUR
 
 
 def stream_trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of each trip's latest version, kept current from the feed."""
+    """The table of each trip's latest version, kept current from the feed.
+
+    The valid record with the latest ``received_at`` wins whatever the order of reading.
+    ``first_received_at`` tells when the trip first became known.
+    """
     output = _drain(feed.upsert_versions, stream_table(spark, data_dir, "trip_feed"))
     return feed.version_table(spark, output).read()
 
@@ -58,7 +70,11 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, pickup_ts,
 
 
 def stream_sliding_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume and duration of the feed's punctual trips in hours that start every 15 minutes."""
+    """Volume and duration of the feed's punctual trips in hours that start every 15 minutes.
+
+    A trip counts in the four windows that hold its pickup, and a repeated record once. Records over
+    a day late go to ``stream_late_records`` instead.
+    """
     output = _drain(feed.monitor_durations, stream_table(spark, data_dir, "trip_feed"))
     return feed.window_table(spark, output).read()
 
@@ -79,7 +95,11 @@ GROUP BY window_start
 
 
 def stream_quarterly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarterly result, kept current while the export arrives piece by piece."""
+    """The quarterly result, kept current while the export arrives piece by piece.
+
+    A better copy of an id displaces the one counted, even from another quarter, so the result
+    always equals ``quarterly_summary`` of the rows seen so far.
+    """
     output = _drain(quarters.summarize_arrivals, stream_table(spark, data_dir, "trips"))
     return current_result(spark, output).read()
 
@@ -88,14 +108,19 @@ STREAM_QUARTERLY_SUMMARY_SQL = QUARTERLY_SUMMARY_SQL
 
 
 def stream_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current result after following the raw zone's arrival notices."""
+    """The current result after following the raw zone's arrival notices.
+
+    Only a snapshot newer than all before is aggregated and published, so notices may come in any
+    order. ``source_key`` names the snapshot behind the result.
+    """
     zone = TableZone(spark, data_dir)
     notices = snapshots_in(stream_table(spark, data_dir, "raw_objects"), zone.folder)
     root = scratch_folder(spark, "stream")
     current, processed, checkpoint = (join(root, n) for n in ("current", "processed", "checkpoint"))
     quarters.follow_snapshots(notices, zone, current, processed, checkpoint).awaitTermination()
     result = current_result(spark, current)
-    return result.read().select(F.lit(result.note.get("key")).cast("string").alias("source_key"), "*")
+    source_key = F.lit(result.note.get("key")).cast("string")
+    return result.read().select(source_key.alias("source_key"), "*")
 
 
 STREAM_SNAPSHOT_REFRESH_SQL = f"""
@@ -105,7 +130,11 @@ SELECT object_key AS source_key, {", ".join(SUMMARY_SCHEMA.names)} FROM results
 
 
 def stream_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ledger, kept current from the stream of start and end events."""
+    """The stored ledger, kept current from the stream of start and end events.
+
+    Open runs show as soon as they start, and an end that overtakes its start waits for it. The
+    table always equals ``run_ledger`` of the events seen so far.
+    """
     output = _drain(runs.maintain_ledger, stream_table(spark, data_dir, "run_events"))
     return ledger_table(spark, output).read()
 
@@ -114,7 +143,11 @@ STREAM_RUN_LEDGER_SQL = RUN_LEDGER_SQL
 
 
 def stream_overdue_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts raised for runs that did not end within an hour."""
+    """The alerts raised for runs that did not end within an hour.
+
+    Time is told by the events and not by the wall clock, so a replay gives the same alerts.
+    ``ended_at`` is null while an overdue run has still not ended.
+    """
     output = _drain(runs.watch_deadlines, stream_table(spark, data_dir, "run_events"))
     return runs.Deadlines(spark, output).alerts()
 

@@ -9,7 +9,11 @@ from cabtally.plans.shared_sql import CLEAN_TRIPS, LOCATED_TRIPS, MEASURES, at_p
 
 
 def quarterly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each calendar quarter's number of clean trips, with their mean and median duration."""
+    """Each calendar quarter's number of clean trips, with their mean and median duration.
+
+    Quarters are those of the UTC pickup, in chronological order; one without trips has no row. The
+    median is the lower middle duration, so it is always one that occurred.
+    """
     return summary.quarterly_summary(read_clean_trips(spark, data_dir))
 
 
@@ -20,7 +24,11 @@ SELECT year, quarter, {MEASURES} FROM clean GROUP BY ALL ORDER BY year, quarter
 
 
 def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean and median by month, quarter, year and overall, in one table."""
+    """Count, mean and median by month, quarter, year and overall, in one table.
+
+    ``level`` names the grain of a row, and the period columns below that grain are null. Every
+    level is computed from the trips themselves, since medians do not add up.
+    """
     return summary.period_rollup(read_clean_trips(spark, data_dir))
 
 
@@ -34,13 +42,18 @@ GROUP BY ROLLUP (year, quarter, month) HAVING count(*) > 0
 
 
 def quarterly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quarter's volume and mean duration against the quarter and the year before."""
+    """Each quarter's volume and mean duration against the quarter and the year before.
+
+    The comparisons are ratios, null where the earlier quarter had no trips. The year-on-year ones
+    take the season out. ``year_to_date_trips`` runs from the first quarter of the year.
+    """
     return summary.quarterly_trend(read_clean_trips(spark, data_dir))
 
 
 QUARTERLY_TREND_SQL = f"""
 WITH {CLEAN_TRIPS},
-quarters AS (SELECT year, quarter, count(*) AS n, avg(trip_duration) AS mean FROM clean GROUP BY ALL)
+quarters AS (
+    SELECT year, quarter, count(*) AS n, avg(trip_duration) AS mean FROM clean GROUP BY ALL)
 SELECT q.year, q.quarter, q.n AS trip_count, q.mean AS avg_trip_duration_seconds,
     sum(q.n) OVER (PARTITION BY q.year ORDER BY q.quarter)::BIGINT AS year_to_date_trips,
     q.n / p.n AS count_vs_previous, q.mean / p.mean AS avg_vs_previous,
@@ -52,7 +65,11 @@ LEFT JOIN quarters y ON y.year = q.year - 1 AND y.quarter = q.quarter
 
 
 def vendor_quarterly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarterly measures per vendor, with each vendor's share of trips and rank."""
+    """The quarterly measures per vendor, with each vendor's share of trips and rank.
+
+    A trip counts for the vendor of its surviving copy, and null is one vendor. Vendors with equally
+    many trips share a rank.
+    """
     return summary.vendor_quarterly_summary(read_clean_trips(spark, data_dir, ["vendor_id"]))
 
 
@@ -65,7 +82,11 @@ FROM (SELECT year, quarter, vendor_id, {MEASURES} FROM clean GROUP BY ALL)
 
 
 def quarterly_exact_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quarter's exact duration percentiles, and a mean that outliers cannot distort."""
+    """Each quarter's exact duration percentiles, and a mean that outliers cannot distort.
+
+    A percentile is a duration that occurred, never a blend of two. ``trimmed_mean`` leaves out the
+    shortest and the longest hundredth of the trips.
+    """
     return distribution.exact_percentiles(read_clean_trips(spark, data_dir))
 
 
@@ -81,7 +102,10 @@ FROM clean GROUP BY year, quarter
 
 
 def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quarter's trips by whole minutes of duration, with the cumulative share."""
+    """Each quarter's trips by whole minutes of duration, with the cumulative share.
+
+    Minutes are rounded down and have no upper end; those in which no trip falls have no row.
+    """
     return distribution.duration_histogram(read_clean_trips(spark, data_dir))
 
 
@@ -96,7 +120,11 @@ GROUP BY ALL
 
 
 def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean trips whose extreme durations distort their quarter's mean."""
+    """The clean trips whose extreme durations distort their quarter's mean.
+
+    Cleaning sets no upper bound. This lists each trip that lies over three interquartile ranges
+    outside its quarter's quartiles, together with those two fences.
+    """
     return distribution.duration_outliers(read_clean_trips(spark, data_dir))
 
 
@@ -114,7 +142,11 @@ WHERE trip_duration < low_fence OR trip_duration > high_fence
 
 
 def duration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each quarter's whole distribution of durations moved from the quarter before."""
+    """How far each quarter's whole distribution of durations moved from the quarter before.
+
+    ``max_gap``, from 0 to 1, is the widest distance between the two cumulative distributions, and
+    ``gap_at_seconds`` the shortest duration at which it occurs. Both quarters must have trips.
+    """
     return distribution.duration_drift(read_clean_trips(spark, data_dir))
 
 
@@ -139,7 +171,11 @@ QUALIFY row_number() OVER (PARTITION BY year, quarter ORDER BY gap DESC, trip_du
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips for every single day, with seven-day figures, so that missing days show."""
+    """Trips for every single day, with seven-day figures, so that missing days show.
+
+    The series runs from the first UTC pickup day to the last. The seven-day mean is over the trips
+    of those days, so that a quiet day weighs less than a busy one.
+    """
     return timeline.daily_volume(read_clean_trips(spark, data_dir))
 
 
@@ -160,7 +196,11 @@ FROM days WINDOW week AS (ORDER BY pickup_date ROWS 6 PRECEDING)
 
 
 def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's most trips under way at one time, which sizes the fleet."""
+    """Each day's most trips under way at one time, which sizes the fleet.
+
+    A trip lasts from its pickup for its reported duration, across midnight too. There is a row for
+    each UTC day with a pickup, and ``peak_at`` is the first pickup at which the peak was reached.
+    """
     return timeline.peak_trips_in_progress(read_clean_trips(spark, data_dir))
 
 
@@ -178,7 +218,11 @@ FROM levels GROUP BY ALL
 
 
 def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand, duration and speed for each hour of the week."""
+    """Demand, duration and speed for each hour of the week.
+
+    Weekdays count from Monday as 1, and hours are UTC. Speed is along the great circle and is taken
+    only from trips with two usable points. Both medians are exact.
+    """
     return summary.hour_of_week_profile(read_clean_trips(spark, data_dir, BOTH_POINTS))
 
 
@@ -195,7 +239,11 @@ LEFT JOIN (
 
 
 def route_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and typical durations between each pair of map cells."""
+    """Trips and typical durations between each pair of map cells.
+
+    A cell is a hundredth of a degree each way, and a route has a direction. Trips with an unusable
+    point at either end are left out.
+    """
     return summary.route_durations(read_clean_trips(spark, data_dir, BOTH_POINTS))
 
 

@@ -9,7 +9,11 @@ from cabtally.sources.tables import read_table
 
 
 def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a vendor's trips are probably missing from the export."""
+    """The days on which a vendor's trips are probably missing from the export.
+
+    Each row is a stretch of days without any trip of a vendor, in which its usual share of the
+    fleet's trips would have been seven or more.
+    """
     return vendors.reporting_gaps(read_clean_trips(spark, data_dir, ["vendor_id"]))
 
 
@@ -35,7 +39,11 @@ GROUP BY g.vendor_id, first_day, last_day, share HAVING expected_trips >= 7
 
 
 def mean_duration_change_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many seconds each vendor added to or took from a quarter's mean duration."""
+    """How many seconds each vendor added to or took from a quarter's mean duration.
+
+    Every vendor of a quarter or of the one before gets a row. Its effect is split into trips that
+    got slower or faster and a share that grew or shrank; all effects add up to the change.
+    """
     return vendors.mean_change_by_vendor(read_clean_trips(spark, data_dir, ["vendor_id"]))
 
 
@@ -59,7 +67,11 @@ GROUP BY q.year, q.quarter, vendor_id, q.n, p.n, p.mean
 
 
 def vendor_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after the pickup each vendor's records arrive, and how many are over a day late."""
+    """How long after the pickup each vendor's records arrive, and how many are over a day late.
+
+    All valid records count, repeats and corrections included. Delays are in whole minutes, and
+    negative where a vendor's clock runs ahead.
+    """
     return vendors.feed_delays(read_table(spark, data_dir, "trip_feed"))
 
 
@@ -76,7 +88,11 @@ GROUP BY vendor_id
 
 
 def quarter_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How soon after its end the feed had delivered a quarter's trips."""
+    """How soon after its end the feed had delivered a quarter's trips.
+
+    Each quarter has the share of its trips that was known at its end and 1, 7 and 30 days later,
+    and the days until the last one came. That tells when its figures can be called final.
+    """
     return feed.quarter_completeness(feed.latest_versions(read_table(spark, data_dir, "trip_feed")))
 
 

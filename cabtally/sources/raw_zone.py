@@ -127,7 +127,7 @@ class TableZone:
     def read_all(
         self, columns: Sequence[str] = TRIP_COLUMNS, only: Sequence[Snapshot] | None = None
     ) -> DataFrame:
-        """Without ``only``, lines of unlisted objects come too; a join to ``listing`` drops them."""
+        """Without ``only``, unlisted objects are read too; a join to ``listing`` drops them."""
         if only is None:
             return parse_trips(self.lines, columns)
         is_wanted = F.col("object_key").isin([snapshot.key for snapshot in only])

@@ -27,6 +27,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a table's files as a stream, taking a backlog in batches sized to the cluster."""
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = use_utc(spark).readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = use_utc(spark).readStream.schema(TABLES[name]).options(maxBytesPerTrigger=batch_bytes)
     # The file source accepts a single file only as the match of a pattern.
     return reader.parquet(join(literal(data_dir), f"{{{name}.parquet}}"))

@@ -157,9 +157,9 @@ def _events(draw, keys):
     events = []
     for id in range(-3, 200):
         start = draw.choice([0, 44_600]) + 10 * draw.randrange(40)
-        statuses = ["STARTED"] * draw.choice([0, 1, 1, 1, 1, 2]) + draw.choices(
-            ["SUCCESS", "FAILED", "RUNNING", "success"], [6, 4, 1, 1], k=draw.choice([0, 1, 1, 1, 3])
-        )
+        statuses = ["STARTED"] * draw.choice([0, 1, 1, 1, 1, 2])
+        more = draw.choice([0, 1, 1, 1, 3])
+        statuses += draw.choices(["SUCCESS", "FAILED", "RUNNING", "success"], [6, 4, 1, 1], k=more)
         for status in statuses:
             delays = [0, 0, 10] if status == "STARTED" else [-10, 0, 0.0125, 10, 10, 60, 61, 200]
             at = minute(start + draw.choice(delays))

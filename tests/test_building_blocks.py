@@ -66,7 +66,8 @@ def test_sessions_are_chained_across_blocks(spark, like_a_cluster, minutes):
         if not sessions or (row[1] - sessions[-1][-1][1]).total_seconds() > 60:
             sessions.append([])
         sessions[-1].append(row)
-    expected = [(*row, s[0][2], len(s)) for sessions in chains.values() for s in sessions for row in s]
+    every_session = [session for sessions in chains.values() for session in sessions]
+    expected = [(*row, session[0][2], len(session)) for session in every_session for row in session]
 
     df = local_table(spark, rows, schema_of(key=TEXT, at=INSTANT, label=TEXT))
     assert_same_rows(rows_of(with_sessions(df, ["key"], "at", "label", 60)), expected)
@@ -114,7 +115,8 @@ def test_continuous_percentiles_are_exact(spark, like_a_cluster, monkeypatch, ma
         for key, values in groups.items()
     ]
     df = local_table(spark, rows, schema_of(key=TEXT, value=DOUBLE))
-    assert Counter(rows_of(continuous_percentiles(df, ["key"], "value", percents))) == Counter(expected)
+    found = rows_of(continuous_percentiles(df, ["key"], "value", percents))
+    assert Counter(found) == Counter(expected)
 
 
 @pytest.mark.parametrize(

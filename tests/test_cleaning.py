@@ -131,7 +131,7 @@ def test_the_summary_ignores_order_partitioning_and_copies(spark, rows, partitio
     for row in {row["id"]: row for row in valid}.values():
         at = utc(row["pickup_datetime"])
         durations.setdefault((at.year, (at.month + 2) // 3), []).append(row["trip_duration"])
-    expected = [(*period, len(d), fmean(d), median_low(d)) for period, d in sorted(durations.items())]
+    expected = sorted((*period, len(d), fmean(d), median_low(d)) for period, d in durations.items())
 
     raw = frame(spark, "trips", rows * copies).repartition(partitions)
     assert rows_of(quarterly_summary(clean_trips(raw, columns=()))) == expected

@@ -1,5 +1,6 @@
 """Every command, on real files and an in-process database."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -82,9 +83,10 @@ def test_the_ledger_reaches_the_database(spark, at, edge_cases, one_trip, databa
 
 
 def test_quarantine_counts_every_reason(spark, edge_cases, tmp_path):
-    main(["quarantine", "--source", edge_cases, "--output", str(tmp_path / "aside")])
+    aside = str(tmp_path / "aside")
+    main(["quarantine", "--source", edge_cases, "--output", aside])
     reasons = {
-        kind: dict(rows_of(spark.read.parquet(f"{tmp_path}/aside/{kind}").groupBy("reason").count()))
+        kind: Counter(row.reason for row in spark.read.parquet(f"{aside}/{kind}").collect())
         for kind in ("malformed", "rejected")
     }
     assert reasons["malformed"] == {"bad_number": 3, "too_many_fields": 1}

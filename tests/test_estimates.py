@@ -69,7 +69,8 @@ def test_stored_sketches_are_added_and_replaced_day_by_day(spark, tmp_path):
 def test_distinct_ids_are_within_five_percent(spark, data_dir):
     snapshots = duck(data_dir).sql(
         f"""WITH {SNAPSHOTS}, {PARSED_LINES}
-        SELECT object_key, count(record), list(id) FROM snapshots LEFT JOIN parsed USING (object_key)
+        SELECT object_key, count(record), list(id)
+        FROM snapshots LEFT JOIN parsed USING (object_key)
         GROUP BY object_key, number ORDER BY number"""
     )
     found = {key: rest for key, *rest in rows_of(estimates.approx_distinct_ids(spark, data_dir))}

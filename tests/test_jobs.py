@@ -57,7 +57,7 @@ def test_an_export_reaches_the_database(spark, at, edge_cases, table):
     assert rows_of(funnel) == [(True, None, 20, 17, 14, 12, 10, 0.5)]
 
 
-def test_a_new_delivery_replaces_the_result_and_keeps_history(spark, at, edge_cases, one_trip, table):
+def test_a_delivery_replaces_the_result_and_keeps_history(spark, at, edge_cases, one_trip, table):
     database = serving_database(spark)
     refresh(spark, edge_cases, at, database, table)
     history = files_under(at.raw) | files_under(at.processed) | files_under(at.ledger)
@@ -65,7 +65,8 @@ def test_a_new_delivery_replaces_the_result_and_keeps_history(spark, at, edge_ca
 
     assert result_in(database.read(spark, table)) == ONE_TRIP_RESULT
     assert result_in(read_result(spark, at.current)) == ONE_TRIP_RESULT
-    assert result_in(PublishedRuns(spark, at.processed).read()) == EDGE_CASE_RESULT + ONE_TRIP_RESULT
+    published = result_in(PublishedRuns(spark, at.processed).read())
+    assert published == EDGE_CASE_RESULT + ONE_TRIP_RESULT
     assert history.items() < files_under(Path(at.raw).parent).items()
 
 
@@ -213,7 +214,8 @@ def test_feeds_may_come_in_pieces_and_again(spark, tmp_path, awkward_dir):
 
 
 def test_only_affected_quarters_are_rewritten(spark, tmp_path):
-    trips, result = trip_table(spark, str(tmp_path / "t")), current_result(spark, str(tmp_path / "r"))
+    trips = trip_table(spark, str(tmp_path / "trips"))
+    result = current_result(spark, str(tmp_path / "current"))
     export = [trip("same", "2024-01-01"), trip("moved", "2024-04-01"), trip(None, "2024-07-01")]
     feed = [
         trip("same", "2024-01-01T00:00:00Z", vendor_id=9),
@@ -225,7 +227,8 @@ def test_only_affected_quarters_are_rewritten(spark, tmp_path):
     assert refresh_quarters(trips, result) is None
     before = set(result.read().inputFiles())
 
-    merge_feed(trips, frame(spark, "trip_feed", [{**row, "received_at": minute(0)} for row in feed]))
+    received = [{**row, "received_at": minute(0)} for row in feed]
+    merge_feed(trips, frame(spark, "trip_feed", received))
     assert refresh_quarters(trips, result) == [(2024, 2), (2024, 3), (2024, 4)]
     assert result_in(result.read()) == [
         (2024, 1, 1, 600.0, 600),

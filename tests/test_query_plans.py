@@ -24,7 +24,7 @@ def plan_of(capsys, configured):
     return explain
 
 
-def test_the_summary_reads_three_columns_and_thins_ids_before_its_shuffle(spark, sample_dir, plan_of):
+def test_the_summary_reads_three_columns_and_thins_ids_before_shuffling(spark, sample_dir, plan_of):
     plan = plan_of(named_queries()["quarterly_summary"](spark, sample_dir))
     assert "ReadSchema: struct<id:string,pickup_datetime:string,trip_duration:int>" in plan
     assert "GreaterThan(trip_duration,0)" in plan

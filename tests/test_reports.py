@@ -60,7 +60,10 @@ def test_a_slow_newcomer_is_a_mix_effect_and_a_slowdown_a_duration_effect(spark)
     ]
     assert_same_rows(
         rows_of(vendors.mean_change_by_vendor(cleaned(spark, rows))),
-        [(2024, 1, 1, 1, 1, 100.0, 140.0, 20.0, 0.0), (2024, 1, None, 0, 1, None, 500.0, 0.0, 200.0)],
+        [
+            (2024, 1, 1, 1, 1, 100.0, 140.0, 20.0, 0.0),
+            (2024, 1, None, 0, 1, None, 500.0, 0.0, 200.0),
+        ],
     )
 
 

@@ -181,7 +181,7 @@ def test_the_ledger_stream_follows_the_jobs_own_log(spark, at, tmp_path):
         return rows_of(ledger_table(spark, output).read(), "status")
 
     with log.run("job", "in", "out"):
-        query = runs.maintain_ledger(log.event_stream(), output, str(tmp_path / "state"), "1 second")
+        query = runs.maintain_ledger(log.event_stream(), output, f"{tmp_path}/state", "1 second")
         while_open = statuses()
     once_closed = statuses()
     query.stop()
