@@ -12,8 +12,8 @@ SECONDS_PER_DAY = 86_400
 STAMP_FORMAT = "%Y-%m-%dT%H-%M-%SZ"
 
 # Epoch seconds of the years 0000 to 9999, with a day to spare for zone offsets.
-_FIRST_SECOND = -62_167_219_200 - SECONDS_PER_DAY
-_LAST_SECOND = 253_402_300_799 + SECONDS_PER_DAY
+FIRST_SECOND = -62_167_219_200 - SECONDS_PER_DAY
+LAST_SECOND = 253_402_300_799 + SECONDS_PER_DAY
 
 
 def parse_timestamp(text: Column | str) -> Column:
@@ -26,7 +26,7 @@ def within_calendar(instant: Column) -> Column:
 
     This is what bounds every per-period table: about 40,000 quarters or 3.7 million days at most.
     """
-    return F.when(F.unix_seconds(instant).between(_FIRST_SECOND, _LAST_SECOND), instant)
+    return F.when(F.unix_seconds(instant).between(FIRST_SECOND, LAST_SECOND), instant)
 
 
 def period_of(instant: Column | str) -> dict[str, Column]:

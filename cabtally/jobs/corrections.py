@@ -23,7 +23,7 @@ def trip_table(spark: SparkSession, root: str, columns: Sequence[str] = TRIP_COL
     schema = schema_of(
         *raw, pickup_ts=INSTANT, received_at=INSTANT, origin=TEXT, year=INT, quarter=INT
     )
-    return KeyedTable(spark, root, schema, key=["id"], sort_by=PERIOD)
+    return KeyedTable(spark, root, schema, key=["id"], sort_by=["pickup_ts"])
 
 
 def store_export(trips: KeyedTable, rows: DataFrame) -> None:

@@ -11,7 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabtally.functions.times import period_of, within_calendar
+from cabtally.functions.packing import Digit, least_digits
+from cabtally.functions.times import (
+    FIRST_SECOND,
+    LAST_SECOND,
+    MICROS_PER_SECOND,
+    period_of,
+    within_calendar,
+)
 from cabtally.operators.keys import all_but_first_per_key, first_per_key
 from cabtally.schemas import PERIOD, TRIP_COLUMNS
 
@@ -20,6 +27,21 @@ DECIDING_COLUMNS = ("id", "pickup_datetime", "trip_duration")
 
 _TIE_BREAKERS = tuple(name for name in TRIP_COLUMNS if name not in ("id", "trip_duration"))
 
+# The first three steps of the order in which copies compete, as integers. Usual are whole seconds
+# from 1970 to 2106, durations of up to 36 hours, and vendor ids of up to 8,191.
+_NO_VENDOR = 1 << 31
+_PICKUP = Digit(
+    "unix_micros(pickup_ts)",
+    usual=range(0, MICROS_PER_SECOND << 32, MICROS_PER_SECOND),
+    possible=range(FIRST_SECOND * MICROS_PER_SECOND, (LAST_SECOND + 1) * MICROS_PER_SECOND),
+)
+_DURATION = Digit("trip_duration", usual=range(1 << 17), possible=range(1 << 31))
+_VENDOR = Digit(
+    f"coalesce(vendor_id, {_NO_VENDOR})",
+    usual=range(1 << 13),
+    possible=range(-_NO_VENDOR, _NO_VENDOR + 1),
+)
+
 
 def with_pickup_time(rows: DataFrame) -> DataFrame:
     """Add ``pickup_ts``, the pickup instant, which is null where the text is unreadable."""
@@ -59,9 +81,24 @@ def survivor_order(columns: Sequence[str] = TRIP_COLUMNS) -> list[Column]:
     return [F.asc_nulls_last(c) for c in ("pickup_ts", "trip_duration", *_TIE_BREAKERS[:needed])]
 
 
-def survivor(among: Column) -> Column:
-    """Aggregate: ``pickup_ts`` and ``trip_duration`` of the surviving copy among some rows."""
-    return F.min(F.when(among, F.struct("pickup_ts", "trip_duration")))
+def survivor(among: str = "true", with_vendor: bool = False) -> Column:
+    """Aggregate: the surviving copy of the rows that meet a SQL condition, which must be valid.
+
+    The result is a struct for ``survivor_columns`` to read, or null if there is no such row.
+    """
+    digits = {"pickup": _PICKUP, "duration": _DURATION}
+    return least_digits({**digits, "vendor": _VENDOR} if with_vendor else digits, among)
+
+
+def survivor_columns(name: str, with_vendor: bool = False) -> dict[str, Column]:
+    """The ``pickup_ts``, ``trip_duration`` and perhaps ``vendor_id`` in a ``survivor`` column."""
+    columns = {
+        "pickup_ts": F.timestamp_micros(f"{name}.pickup"),
+        "trip_duration": F.col(f"{name}.duration").cast("int"),
+    }
+    if with_vendor:
+        columns["vendor_id"] = F.nullif(f"{name}.vendor", F.lit(_NO_VENDOR)).cast("int")
+    return columns
 
 
 def clean_trips(
@@ -72,13 +109,21 @@ def clean_trips(
     ``id`` and ``trip_duration`` are always kept, other raw columns only if named in ``columns``.
     Rows that differ in the ``within`` columns are cleaned apart from one another.
     """
-    survivors = first_per_key(valid_trips(rows), [*within, "id"], survivor_order(columns))
+    valid, keys = valid_trips(rows), [*within, "id"]
+    further = set(columns).intersection(_TIE_BREAKERS)
+    if further <= {"vendor_id"}:
+        # With only integers to keep, a hash aggregate does what otherwise takes two sorts.
+        least = valid.groupBy(*keys).agg(survivor(with_vendor=bool(further)).alias("trip"))
+        survivors = least.withColumns(survivor_columns("trip", with_vendor=bool(further)))
+    else:
+        survivors = first_per_key(valid, keys, survivor_order(columns))
     return with_period(survivors).select(*within, *kept_columns(columns), "pickup_ts", *PERIOD)
 
 
 def rejected_trips(rows: DataFrame) -> DataFrame:
     """Every row that ``clean_trips`` drops, unchanged, with the first ``reason`` that applies."""
-    dropped = all_but_first_per_key(with_pickup_time(rows), ["id"], survivor_order(), is_valid())
+    timed = with_pickup_time(rows)
+    dropped = all_but_first_per_key(timed, ["id"], survivor_order(), among=is_valid())
     reason = (
         F.when(F.isnull("pickup_ts"), "unreadable_pickup")
         .when(F.isnull("trip_duration"), "missing_duration")

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from cabtally.functions.geo import ROUTE, distance_km, route_cells, usable_route
 from cabtally.functions.times import period_of_number, quarter_number
-from cabtally.operators.cleaning import is_valid, survivor, with_period, with_pickup_time
+from cabtally.operators.cleaning import (
+    is_valid,
+    survivor,
+    survivor_columns,
+    with_period,
+    with_pickup_time,
+)
 from cabtally.operators.ranks import (
     continuous_percentiles,
     percentile,
@@ -57,12 +63,12 @@ def summarize_export(rows: DataFrame) -> DataFrame:
     The extra column ``rows_read`` adds up to the number of raw rows. Rows that feed no quarter
     may be counted in one additional row whose ``year`` is null.
     """
-    key = F.when(is_valid(), F.col("id"))
     survivors = (
         with_pickup_time(rows)
-        .groupBy(F.hash(key), key)
-        .agg(survivor(is_valid()).alias("trip"), F.count("*").alias("rows_read"))
-        .select("trip.*", "rows_read")
+        .withColumn("valid", is_valid())
+        .groupBy(F.when(F.col("valid"), F.col("id")))
+        .agg(survivor(among="valid").alias("trip"), F.count("*").alias("rows_read"))
+        .withColumns(survivor_columns("trip"))
     )
     rows_read = F.sum("rows_read").alias("rows_read")
     counts = (

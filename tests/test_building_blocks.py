@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cabtally.functions.packing import Digit, least_digits
 from cabtally.operators.keys import (
     all_but_first_per_key,
     first_per_key,
@@ -83,6 +84,20 @@ def test_all_but_first_is_the_complement_of_first_with_hot_keys(spark, like_a_cl
     assert largest_partition(dropped) < 9000
 
 
+def test_the_least_digits_are_those_of_the_least_struct(spark, like_a_cluster):
+    df = spark.range(5000).selectExpr(
+        "id div 4 AS key", "hash(id, 1) % 7 AS a", "hash(id, 2) % 5 AS b", "hash(id, 3) > 0 AS ran"
+    )
+    digits = {
+        "a": Digit("a", usual=range(-3, 6, 2), possible=range(-(2**61), 2**61)),
+        "b": Digit("b", usual=range(4), possible=range(-(2**61), 2**61)),
+    }
+    plain = F.min(F.when(F.col("ran"), F.struct("a", "b")))
+    found = rows_of(df.groupBy("key").agg(least_digits(digits, among="ran"), plain))
+    assert all(packed == wanted for _, packed, wanted in found)
+    assert any(packed is None for _, packed, _ in found)
+
+
 def test_possibly_repeated_keeps_every_row_of_a_repeated_key(spark, like_a_cluster):
     df = spark.range(3000).selectExpr("id", "CASE WHEN id >= 1000 THEN least(id, 2998) END AS key")
     kept = sorted(id for (id,) in rows_of(possibly_repeated(df, ["key"], "id"), "id"))

@@ -2,8 +2,10 @@
 
 from collections import Counter
 from datetime import datetime, timezone
+from itertools import combinations, product
 from statistics import fmean, median_low
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -90,6 +92,27 @@ def test_narrow_cleaning_agrees_with_whole_rows(spark, awkward_dir):
         assert_same_rows(rows_of(narrow), rows_of(clean_trips(rows), *narrow.columns))
 
 
+@pytest.mark.parametrize("columns", [[], ["vendor_id"]])
+def test_the_survivor_is_right_at_the_limits_of_every_range(spark, columns):
+    times = [
+        "0001-01-01",
+        "1969-12-31 23:59:59.999999",
+        "1970-01-01",
+        "1970-01-01 00:00:00.000001",
+        "2106-02-07 06:28:15",
+        "2106-02-07 06:28:16",
+        "9999-12-31 23:59:59.999999",
+    ]
+    durations = [1, 2**17 - 1, 2**17, 2**31 - 1]
+    vendors = [-(2**31), 0, 8191, 8192, 2**31 - 1, None]
+    rows, expected = [], []
+    for id, (winner, loser) in enumerate(combinations(product(times, durations, vendors), 2)):
+        rows += [trip(str(id), *copy[:2], vendor_id=copy[2]) for copy in (loser, winner)]
+        expected.append((str(id), utc(winner[0]), *winner[1 : 2 + len(columns)]))
+    cleaned = clean_trips(frame(spark, "trips", rows), columns)
+    assert_same_rows(rows_of(cleaned, "id", "pickup_ts", "trip_duration", *columns), expected)
+
+
 def test_cleaning_twice_changes_nothing(spark, awkward_dir):
     once = clean_trips(read_table(spark, awkward_dir, "trips"))
     assert_same_rows(rows_of(clean_trips(once)), rows_of(once))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from cabtally.jobs.aggregate import summarized
 from cabtally.operators.ledger import run_ledger
 from cabtally.operators.lineage import run_lineage
 from cabtally.operators.summary import summarize_export
@@ -29,6 +30,12 @@ def test_the_summary_reads_three_columns_and_thins_ids_before_shuffling(spark, s
     assert "ReadSchema: struct<id:string,pickup_datetime:string,trip_duration:int>" in plan
     assert "GreaterThan(trip_duration,0)" in plan
     assert len(re.findall(r"cast\(pickup_datetime#\d+ as timestamp\)", plan)) == 1
+    assert re.search(r"Exchange hashpartitioning\(id#.*\n.* HashAggregate\(keys=\[id#", plan)
+    assert "SortAggregate" not in plan
+
+
+def test_whole_rows_are_thinned_before_shuffling_too(spark, sample_dir, plan_of):
+    plan = plan_of(named_queries()["clean_trips"](spark, sample_dir))
     assert re.search(r"Exchange hashpartitioning\(.*id#.*\n.*WindowGroupLimit .*Partial", plan)
 
 
@@ -38,6 +45,15 @@ def test_the_aggregation_job_reads_three_csv_columns_once(spark, tmp_path, plan_
     assert "ReadSchema: struct<id:string,pickup_datetime:string,trip_duration:int>" in plan
 
 
+def test_a_small_result_is_written_by_few_tasks_on_a_wide_cluster(spark, sample_dir, configured):
+    zone = TableZone(spark, sample_dir)
+    with (
+        configured({"spark.sql.shuffle.partitions": "2000"}),
+        summarized(zone, zone.latest()) as summary,
+    ):
+        assert summary.result.rdd.getNumPartitions() == 1
+
+
 def test_lines_are_parsed_once_and_never_shuffled(spark, sample_dir, like_a_cluster, plan_of):
     zone = TableZone(spark, sample_dir)
     plan = plan_of(zone.read(zone.latest()).where("trip_duration > 0 AND id IS NOT NULL"))
@@ -52,7 +68,8 @@ def test_a_second_use_of_the_trips_reuses_the_shuffle(spark, sample_dir, plan_of
     result = named_queries()[name](spark, sample_dir)
     result.collect()
     final_plan = plan_of(result).partition("== Initial Plan ==")[0]
-    assert len(re.findall("WindowGroupLimit .*Partial", final_plan)) == 1
+    thinning = r"WindowGroupLimit .*Partial|HashAggregate\(keys=\[id#.*partial_min"
+    assert len(re.findall(thinning, final_plan)) == 1
 
 
 def test_a_long_lineage_takes_few_passes(spark):
