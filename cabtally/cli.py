@@ -9,6 +9,7 @@ import configparser
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -60,6 +61,7 @@ _HELP = {
     "job": "the streaming job",
     "checkpoint": "the folder from which the stream resumes after a stop",
     "every": "keep running with a batch this often, such as '1 minute', instead of ending",
+    "remember": "for clean-trips and durations: forget a record after this long, such as '90 days'",
 }
 _VALUES = {"max_loss": {"type": float}, "job": {"choices": _STREAMS}}
 
@@ -161,10 +163,20 @@ def _merge_feed(spark: SparkSession, data: str, trips: str, current: str) -> Non
 
 
 def _stream(
-    spark: SparkSession, job: str, data: str, output: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    job: str,
+    data: str,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    remember: str | None = None,
 ) -> None:
     """Run a streaming job over the files that arrive in its input table."""
     start, table = _STREAMS[job]
+    if remember:
+        if start not in (feed.append_clean_trips, feed.monitor_durations):
+            raise ValueError(f"--remember does not apply to the {job} stream")
+        start = partial(start, remember=remember)
     start(stream_table(spark, data, table), output, checkpoint, every).awaitTermination()
 
 

@@ -114,10 +114,21 @@ def test_a_stream_works_off_its_table(spark, tmp_path):
     assert rows_of(ledger_table(spark, output).read(), "id", "status") == [(1, "SUCCESS")]
 
 
+def test_only_a_deduplicating_stream_can_be_told_to_forget(spark, tmp_path):
+    data = write_tables(tmp_path / "in", trip_feed=[trip("a", received_at=minute(0))] * 2)
+    places = ["--data", data, "--output", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/state"]
+    with pytest.raises(ValueError, match="late-records"):
+        main(["stream", "--job", "late-records", "--remember", "1 day", *places])
+    main(["stream", "--job", "clean-trips", "--remember", "1 day", *places])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "id") == [("a",)]
+
+
 def test_watching_follows_the_ingests(spark, at, root, edge_cases, one_trip, tmp_path):
+    watch = ["watch", "--root", root, "--checkpoint", str(tmp_path / "state")]
+    main(watch)
     for source, expected in ((edge_cases, EDGE_CASE_RESULT), (one_trip, ONE_TRIP_RESULT)):
         ingest(at, source)
-        main(["watch", "--root", root, "--checkpoint", str(tmp_path / "state")])
+        main(watch)
         assert result_in(read_result(spark, at.current)) == expected
     assert len(PublishedRuns(spark, at.processed).names()) == 2
 
