@@ -1,5 +1,6 @@
 """Keyed building blocks that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ BROADCAST_MAX_BYTES = 32 << 20
 
 _HOT_KEYS = 256
 _HOT_KEY_SAMPLE = 0.002
+_SALTS_PER_PARTITION = 4
 _REPEAT_CHUNK = 1 << 16
 _SALT_BITS = 64
 
@@ -31,16 +33,14 @@ def all_but_first_per_key(
 ) -> DataFrame:
     """Return all rows except those that ``first_per_key`` keeps of the ones that meet ``among``.
 
-    Every row has to be shuffled here, so the most frequent keys are ranked separately in each
-    input partition and only the winners of those heats meet in a final. A sample picks these
-    keys; it decides how the work is spread and has no bearing on the result.
+    Every row has to be shuffled here, so the most frequent keys are ranked in several heats, of
+    which only the winners meet in a final.
     """
-    key_hash = F.xxhash64(*keys)
-    is_hot = key_hash.isin(_frequent_values(df, key_hash))
+    heats = _tasks_per_key(df, keys)
     barred = F.lit(False) if among is None else ~among.eqNullSafe(True)
     lost_heat = F.col("_lost_heat")
     return (
-        df.withColumn("_heat", F.when(is_hot, F.spark_partition_id()))
+        df.withColumn("_heat", F.when(heats > 1, _salt(df, heats)))
         .withColumn("_lost_heat", barred | (_place([*keys, "_heat"], [barred, *order]) > 1))
         .where(lost_heat | F.isnotnull("_heat"))
         .withColumn("_heat", F.when(lost_heat, F.col("_heat")))
@@ -87,6 +87,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_salted(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Like an inner, left or semi ``join_null_safe``, where some keys may be hot in ``many``.
+
+    Their rows are spread over several tasks, and each of those gets a copy of the ``one`` row.
+    """
+    tasks = _tasks_per_key(many, keys)
+    spread = many.withColumn("_salt", _salt(many, tasks))
+    copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return join_null_safe(spread, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def fetch_if_small(df: DataFrame) -> pa.Table | None:
     """Return the rows of ``df`` if they are within the broadcast limits, else None."""
     head = df.limit(BROADCAST_MAX_ROWS + 1).toArrow()
@@ -113,8 +124,26 @@ def _place(keys: Sequence[str], order: Sequence[Column]) -> Column:
     return F.row_number().over(Window.partitionBy(F.hash(*keys), *keys).orderBy(*order))
 
 
-def _frequent_values(df: DataFrame, value: Column) -> list:
-    sample = df.select(value.alias("value")).sample(_HOT_KEY_SAMPLE, seed=1)
-    counts = sample.groupBy("value").count()
-    top = counts.where(F.col("count") > 1).orderBy(F.desc("count")).limit(_HOT_KEYS)
-    return [row.value for row in top.collect()]
+def _tasks_per_key(df: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many parts to cut a key's rows: 1, or for the most frequent keys of a sample more.
+
+    The sample decides only how work is spread, never a result. The parts of all these keys add up
+    to a few for each shuffle partition.
+    """
+    key_hash = F.xxhash64(*keys)
+    sample = df.select(key_hash.alias("hash")).sample(_HOT_KEY_SAMPLE, seed=1)
+    repeated = sample.groupBy("hash").count().where(F.col("count") > 1)
+    hot = dict(repeated.orderBy(F.desc("count")).take(_HOT_KEYS))
+    if not hot:
+        return F.lit(1)
+    salts = _SALTS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = sum(hot.values())
+    parts = [math.ceil(salts * count / sampled) for count in hot.values()]
+    parts_by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(parts))
+    return F.when(key_hash.isin(list(hot)), parts_by_hash[key_hash]).otherwise(1)
+
+
+def _salt(df: DataFrame, count: Column) -> Column:
+    """A number below ``count`` that a retry reproduces. The partition tells exact copies apart."""
+    scattered = F.hash(F.spark_partition_id(), *df.columns)
+    return F.when(count > 1, F.pmod(scattered, count)).otherwise(0)

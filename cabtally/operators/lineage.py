@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.functions.times import whole_seconds_between
+from cabtally.operators.keys import join_salted
 from cabtally.operators.ordered import running_max, with_running
 from cabtally.schemas import SUCCESS
 from cabtally.workspace import materialize
@@ -65,14 +66,12 @@ def _with_parent(runs: DataFrame) -> DataFrame:
 
 
 def _climb(climbers: DataFrame, everyone: DataFrame) -> DataFrame:
-    # Both sides are plain scans of known size: Spark broadcasts a small one, and otherwise
-    # splits the partition of an ancestor that has very many descendants.
     ancestors = everyone.select(
         F.col("id").alias("root_id"),
         F.struct("root_id", "root_start", "depth", "climbing").alias("ancestor"),
     )
     return (
-        climbers.join(ancestors, "root_id")
+        join_salted(climbers, ancestors, ["root_id"], "inner")
         .withColumns(
             {
                 "root_id": F.col("ancestor.root_id"),

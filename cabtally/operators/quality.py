@@ -12,8 +12,8 @@ from cabtally.functions.times import (
     parse_timestamp,
     quarter_number,
 )
-from cabtally.operators.cleaning import valid_trips
-from cabtally.operators.keys import join_null_safe, possibly_repeated
+from cabtally.operators.cleaning import DECIDING_COLUMNS, valid_trips
+from cabtally.operators.keys import join_null_safe, join_salted, possibly_repeated
 from cabtally.operators.ordered import with_sessions
 from cabtally.schemas import PERIOD
 from cabtally.workspace import materialize
@@ -72,8 +72,9 @@ def id_conflicts(rows: DataFrame) -> DataFrame:
     )
     disagree = "first_pickup_ts < last_pickup_ts OR min_duration < max_duration"
     conflicts = materialize(extremes.where(disagree), "conflicts")
+    deciding = rows.select(*DECIDING_COLUMNS)
     variety = (
-        join_null_safe(copies, conflicts.select("id"), ["id"], "left_semi")
+        valid_trips(join_salted(deciding, conflicts.select("id"), ["id"], "left_semi"))
         .select("id", "pickup_ts", "trip_duration")
         .distinct()
         .groupBy("id")

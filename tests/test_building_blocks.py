@@ -12,6 +12,8 @@ from cabtally.functions.packing import Digit, least_digits
 from cabtally.operators.keys import (
     all_but_first_per_key,
     first_per_key,
+    join_null_safe,
+    join_salted,
     lookup_side,
     possibly_repeated,
     repeat_rows,
@@ -25,7 +27,7 @@ from cabtally.operators.ordered import (
 )
 from cabtally.operators.ranks import continuous_percentiles
 from cabtally.schemas import DOUBLE, INSTANT, INT, TEXT, schema_of
-from cabtally.workspace import local_table
+from cabtally.workspace import local_table, materialize
 from tests.builders import minute, rows_of
 from tests.comparing import assert_same_rows
 
@@ -84,6 +86,24 @@ def test_all_but_first_is_the_complement_of_first_with_hot_keys(spark, like_a_cl
     assert largest_partition(dropped) < 9000
 
 
+def test_a_hot_key_is_spread_even_if_one_task_reads_it_all(spark, like_a_cluster):
+    rows = spark.range(0, 30_000, numPartitions=1).selectExpr("nullif(id % 3, 0) * id AS key", "id")
+    one_file = materialize(rows, "test")
+    hot = all_but_first_per_key(one_file, ["key"], [F.col("id")]).where(F.isnull("key"))
+    assert hot.count() == 9999 and largest_partition(hot) < 3000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_equals_a_plain_one_and_stays_balanced(spark, like_a_cluster, how):
+    many = spark.range(0, 30_000, numPartitions=1).selectExpr(
+        "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 2 ELSE id END AS key", "id"
+    )
+    one = spark.range(0, 30_000, 2).selectExpr("nullif(id, 0) AS key", "-id AS value")
+    salted = join_salted(many, one, ["key"], how)
+    assert Counter(rows_of(salted)) == Counter(rows_of(join_null_safe(many, one, ["key"], how)))
+    assert largest_partition(salted) < 7000
+
+
 def test_the_least_digits_are_those_of_the_least_struct(spark, like_a_cluster):
     df = spark.range(5000).selectExpr(
         "id div 4 AS key", "hash(id, 1) % 7 AS a", "hash(id, 2) % 5 AS b", "hash(id, 3) > 0 AS ran"
