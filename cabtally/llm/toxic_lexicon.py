@@ -1,7 +1,7 @@
 """Learning which words insult, and how surely, from documents labelled as a whole.
 
-A term is a word, or a stem written with a star (``idio*``). Its strength is the chance that one
-plain use of it makes a document toxic.
+A term is a word, or a stem with a star (``idio*``) for the longer words that begin with it. Its
+strength is the chance that one plain use of it makes a document toxic.
 """
 
 from collections import Counter
@@ -23,14 +23,17 @@ SEED_INSULTS = """
     losers moron morons pathetic scum scumbag stupid trash vermin worthless
 """.split()
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (3, 4, 5, 7)
 
 # Even a sure term, used once and at nobody, does not condemn a document.
 MAX_STRENGTH = 0.65
 
-_SEED_DOCUMENTS = 4
-_MIN_PRECISION = 0.9
-_MIN_GAIN = 1.25
+# Uses of a term beyond this many in one document say nothing more about it.
+_COUNTED_USES = 4
+_SEED_USES = 8
+_MIN_PRECISION = 0.6
+_CLEAN_USE_COST = 0.1
+_MIN_GAIN = 1.05
 
 
 def fit_lexicon(
@@ -39,9 +42,9 @@ def fit_lexicon(
     """Learn terms and strengths from ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
     The examples are the ``max_examples`` labelled documents whose ids hash lowest. Candidates are
-    the ``max_terms`` commonest terms that almost only toxic examples use. They are taken greedily,
-    while they explain toxic examples that the terms taken before do not; that keeps out the
-    innocent words of a toxic text that was copied many times.
+    the ``max_terms`` commonest terms whose uses are mostly in toxic examples. They are taken
+    greedily, while they explain toxic examples that the terms taken before do not; that keeps out
+    the innocent words of a toxic text that was copied many times.
 
     Null labels, and labels without a document, are ignored; of conflicting labels toxic wins.
     Of rows with one id, the greatest text counts. Without examples the result is the seed list.
@@ -65,29 +68,30 @@ def fit_lexicon(
         terms = sorted(support, key=lambda term: (-len(term.rstrip("*")), term))
         describe = text_function(
             partial(_uses, {term: number for number, term in enumerate(terms)}),
-            "struct<family: long, terms: array<int>, counts: array<int>>",
+            "struct<family: long, words: array<struct<count: int, terms: array<int>>>>",
         )
         toxic = examples.where("toxic").select("doc_id", describe("text").alias("uses"))
         uses = toxic.select("doc_id", "uses.*").toArrow().sort_by("doc_id")
 
     seeds = [terms.index(seed) for seed in SEED_INSULTS]
-    taken = [terms[number] for number in _cover(uses, len(terms), seeds)]
+    costs = _CLEAN_USE_COST * np.array([support[term][1] for term in terms])
+    taken = [terms[number] for number in _cover(uses, costs, seeds)]
     return {term: _strength(*support[term], term in SEED_INSULTS) for term in taken}
 
 
 def _strength(toxic: int, clean: int, is_seed: bool) -> float:
-    toxic += _SEED_DOCUMENTS * is_seed
-    return MAX_STRENGTH * toxic / (toxic + clean + 0.5)
+    toxic += _SEED_USES * is_seed
+    return MAX_STRENGTH * toxic / (toxic + clean + 1)
 
 
 def _candidate_support(examples: DataFrame, max_terms: int) -> dict[str, tuple[int, int]]:
-    """For the seeds and the candidates, the toxic and the clean examples that use them."""
+    """For the seeds and the candidates, their uses in toxic and in clean examples."""
     toxic, clean, is_seed = F.col("toxic"), F.col("clean"), F.col("term").isin(SEED_INSULTS)
     rows = (
-        examples.mapInArrow(_count_documents, "term string, toxic long, clean long")
+        examples.mapInArrow(_count_uses, "term string, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where(is_seed | ((toxic > 1) & (toxic >= _MIN_PRECISION * (toxic + clean))))
+        .where(is_seed | ((toxic > 2) & (toxic >= _MIN_PRECISION * (toxic + clean))))
         .orderBy(~is_seed, -toxic, "term")
         .take(max_terms + len(SEED_INSULTS))
     )
@@ -95,16 +99,19 @@ def _candidate_support(examples: DataFrame, max_terms: int) -> dict[str, tuple[i
 
 
 def _terms(spellings: list[str]) -> list[str]:
-    stems = [f"{word[:n]}*" for n in STEM_LENGTHS for word in spellings if len(word) >= n]
+    stems = [f"{word[:n]}*" for n in STEM_LENGTHS for word in spellings if len(word) > n]
     return spellings + stems
 
 
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_batches(batches):
-        words, users = Words(texts), {True: Counter(), False: Counter()}
+        words, totals = Words(texts), {True: Counter(), False: Counter()}
         for number, is_toxic in enumerate(batch["toxic"].to_pylist()):
-            users[is_toxic].update(set(_terms([*set(words.spellings(number))])))
-        for is_toxic, counts in users.items():
+            terms = _terms(words.spellings(number))
+            surplus = {t: n - _COUNTED_USES for t, n in Counter(terms).items() if n > _COUNTED_USES}
+            totals[is_toxic].update(terms)
+            totals[is_toxic].subtract(surplus)
+        for is_toxic, counts in totals.items():
             used = np.fromiter(counts.values(), np.int64)
             yield pa.record_batch(
                 [pa.array([*counts], pa.string()), used * is_toxic, used * (not is_toxic)],
@@ -113,36 +120,39 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _uses(numbers: dict[str, int], texts: list[str]) -> pa.Array:
-    """How often each text uses each candidate, and a min-hash that near copies tend to share."""
-    words, families, counts = Words(texts), [], []
+    """Each text's words that candidates match, and a min-hash that near copies tend to share."""
+    words, families, matched = Words(texts), [], []
     for text in range(len(texts)):
         own = words.hashes[words.firsts[text] : words.firsts[text + 1]]
         families.append((own[:-2] + 3 * own[1:-1] + 5 * own[2:]).view(np.int64).min(initial=0))
-        counts.append(Counter(numbers[t] for t in _terms(words.spellings(text)) if t in numbers))
-    return structs(
-        family=pa.array(families, pa.int64()),
-        terms=pa.array([[*count] for count in counts], pa.list_(pa.int32())),
-        counts=pa.array([[*count.values()] for count in counts], pa.list_(pa.int32())),
-    )
+        matches = (
+            (count, [numbers[term] for term in _terms([word]) if term in numbers])
+            for word, count in Counter(words.spellings(text)).items()
+        )
+        matched.append([(count, terms) for count, terms in matches if terms])
+    word = pa.struct({"count": pa.int32(), "terms": pa.list_(pa.int32())})
+    return structs(family=pa.array(families, pa.int64()), words=pa.array(matched, pa.list_(word)))
 
 
-def _cover(uses: pa.Table, term_count: int, seeds: list[int]) -> list[int]:
-    """Greedy soft set cover. A family of copies weighs 1, and each use halves what is left."""
+def _cover(uses: pa.Table, costs: np.ndarray, seeds: list[int]) -> list[int]:
+    """Greedy soft set cover. A family of copies weighs 1, and each use halves what is left.
+
+    A word explains its example only once, however many of the terms match it.
+    """
     _, family = np.unique(uses["family"].to_numpy(), return_inverse=True)
-    unexplained = 1 / np.bincount(family)[family]
-    used = uses["terms"].combine_chunks()
-    example, term = used.value_parent_indices().to_numpy(), used.flatten().to_numpy()
-    explains = 1 - 0.5 ** uses["counts"].combine_chunks().flatten().to_numpy()
-
-    def explain(by: int) -> int:
-        own = term == by
-        unexplained[example[own]] *= 1 - explains[own]
-        explains[own] = 0
-        return by
-
-    taken = [explain(seed) for seed in seeds]
+    weights = 1 / np.bincount(family)[family]
+    words = uses["words"].combine_chunks()
+    example, (counts, terms) = words.value_parent_indices().to_numpy(), words.flatten().flatten()
+    word, term = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
+    pairs, pair = np.unique(example[word] * len(costs) + term, return_inverse=True)
+    pair_example, pair_term = np.divmod(pairs, len(costs))
+
+    taken, counts = list(seeds), counts.to_numpy()
     while True:
-        gains = np.bincount(term, unexplained[example] * explains, term_count)
+        spent = np.bincount(word, np.isin(term, taken), len(counts)) > 0
+        unexplained = weights * 0.5 ** np.bincount(example, counts * spent, len(weights))
+        explains = 1 - 0.5 ** np.bincount(pair, (counts * ~spent)[word])
+        gains = np.bincount(pair_term, unexplained[pair_example] * explains, len(costs)) - costs
         if gains.max() < _MIN_GAIN:
             return taken
-        taken.append(explain(int(gains.argmax())))
+        taken.append(int(gains.argmax()))

@@ -2,7 +2,8 @@
 
 Words are tagged from a lexicon, and the grammar of ``transducers`` weighs each insult or threat by
 its clause: at whom it is aimed, whether it is negated, whether it is only reported. The evidence
-of all clauses adds up, and the score is ``1 - exp(-evidence)``.
+of nearby clauses adds up, and the score is ``1 - exp(-evidence)`` for the text's worst stretch. A
+long text is thus neither condemned by stray words nor excused by its length.
 """
 
 import math
@@ -50,6 +51,7 @@ ENGLISH = {
 _MARKS = {PAUSE: ",;:", STOP: ".!?。！？", LINE_END: "\n", QUOTE: '"“”„«»'}
 _NO_SYMBOL = -1
 _THREAT_EVIDENCE = 1.0
+_STRETCH_CHARACTERS = 2000
 
 _RESULT = """struct<
     score: double, clauses: array<struct<start: long, end: long, evidence: double>>
@@ -88,20 +90,22 @@ class ToxicityScorer:
         outputs, weights = self._grammar.run(symbols)
 
         closing = np.flatnonzero(np.isin(outputs, CLAUSE_ENDS))
-        opening = np.concatenate([[0], closing + 1])[:-1]
-        matches = np.where(np.isin(outputs, MATCHES), lexical * weights, 0)
-        evidence = np.add.reduceat(matches, opening) * weights[closing]
-        matched = evidence > 0
-        starts, ends = positions[opening[matched]], positions[closing[matched]]
+        matches = np.flatnonzero(np.isin(outputs, MATCHES))
+        clause = closing.searchsorted(matches)
+        evidence = lexical[matches] * weights[matches] * weights[closing[clause]]
 
-        origins = words.characters.origins
+        origins, matched = words.characters.origins, np.unique(clause)
+        starts, ends = positions[np.append(0, closing + 1)[matched]], positions[closing[matched]]
         text = origins.searchsorted(starts, "right") - 1
-        total = np.bincount(text, evidence[matched], len(texts))
         clauses = structs(
-            start=starts - origins[text], end=ends - origins[text], evidence=evidence[matched]
+            start=starts - origins[text],
+            end=ends - origins[text],
+            evidence=np.bincount(clause, evidence)[matched].astype(np.float64),
+        )
+        return structs(
+            score=1 - np.exp(-_worst_stretches(positions[matches], evidence, origins)),
+            clauses=lists(clauses, np.bincount(text, minlength=len(texts))),
         )
-        per_text = np.bincount(text, minlength=len(texts))
-        return structs(score=1 - np.exp(-total), clauses=lists(clauses, per_text))
 
     def _suspect_lines(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Position, symbol and own evidence of the words and marks of lines that could match."""
@@ -129,3 +133,13 @@ class ToxicityScorer:
 def drop_toxic(docs: DataFrame, scorer: ToxicityScorer, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score under ``threshold``, each judged alone and kept with all its columns."""
     return docs.where(scorer.assess("text")["score"] < threshold)
+
+
+def _worst_stretches(positions: np.ndarray, evidence: np.ndarray, origins: np.ndarray) -> np.ndarray:
+    """For each text, the most evidence that any stretch of it holds."""
+    text = origins.searchsorted(positions, "right") - 1
+    stops = positions.searchsorted(np.minimum(positions + _STRETCH_CHARACTERS, origins[text + 1]))
+    so_far, worst = np.append(0, evidence.cumsum()), np.zeros(len(origins) - 1)
+    np.maximum.at(worst, text, so_far[stops] - so_far[:-1])
+    # The running sum leaves rounding noise from the other texts of the batch.
+    return worst.round(9)

@@ -91,8 +91,9 @@ class Words:
         return len(self.starts)
 
     def stem_hashes(self, length: int) -> np.ndarray:
-        """The hash of each word's first ``length`` characters."""
-        return self._hash(self._starts, np.minimum(self._starts + length, self._ends))
+        """The hash of each word's first ``length`` characters; zero if it has no more."""
+        stops = self._starts + length
+        return self._hash(self._starts, np.where(stops < self._ends, stops, self._starts))
 
     def spellings(self, text: int) -> list[str]:
         """The case-folded words of one text."""
