@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 from cabtally.functions.geo import cell, usable_point
 from cabtally.functions.times import parse_timestamp, seconds_between
 from cabtally.models.duration import DurationModel, duration_features
+from cabtally.operators.keys import lookup_side
 from cabtally.workspace import materialize
 
 _PLACES_PER_DEGREE = 20
 
-# No bin is taken to hold a smaller share of the trips than this. An aspect then has at most
-# 100,000 bins that need to be told apart, however many trips there are.
-_LEAST_LOG_SHARE = math.log(1e-5)
-
 # Aspects whose bins subdivide those of another, and are judged within them.
 _JUDGED_WITHIN = {"hour_at_place": "pickup_place"}
 
@@ -65,7 +62,7 @@ def _aspects() -> dict[str, list[Column]]:
     clock_gap = F.floor(F.abs(clocked - F.col("trip_duration")) / 2)
     return {
         "clock": [F.ceil(F.log10(clock_gap + 1))],
-        "distance": [F.floor(F.col("log_km") * 2)],
+        "distance": [F.floor(F.log1p(F.exp("log_km")) * 2)],
         "pickup_place": [place("pickup")],
         "dropoff_place": [place("dropoff")],
         "hour_at_place": [place("pickup"), F.floor(F.hour("pickup_ts") / 2)],
@@ -77,26 +74,20 @@ def _aspects() -> dict[str, list[Column]]:
 def _with_bin_surprises(described: DataFrame, aspects: list[str]) -> DataFrame:
     """Learn each aspect's histogram, and add the trips' surprises under the aspects' names."""
     bins = described.select(*(F.col(f"{name}_bin").alias(name) for name in aspects))
-    log_share = F.col("log_share")
-    common = materialize(
-        bins.unpivot([], aspects, "aspect", "bin")
-        .groupBy("aspect", "bin")
-        .agg(F.log(F.count("*") / described.count()).alias("log_share"))
-        .where(log_share > _LEAST_LOG_SHARE),
-        "bins",
+    counts = materialize(
+        bins.unpivot([], aspects, "aspect", "bin").groupBy("aspect", "bin").count(), "bins"
     )
-    # The mean log share over all trips, of which those in no common bin have the least.
-    mean = F.sum(F.exp(log_share) * (log_share - _LEAST_LOG_SHARE)) + _LEAST_LOG_SHARE
-    typical = dict(common.groupBy("aspect").agg(mean).collect())
+    log_count = F.log("count")
+    mean_over_trips = F.sum(F.col("count") * log_count) / F.sum("count")
+    typical = dict(counts.groupBy("aspect").agg(mean_over_trips).collect())
 
     rarity = {}
     for name in aspects:
-        own = common.where(F.col("aspect") == name).select(
-            F.col("bin").alias(f"{name}_bin"), log_share.alias(name)
-        )
-        described = described.join(F.broadcast(own), f"{name}_bin", "left")
-        found = F.coalesce(name, F.lit(_LEAST_LOG_SHARE))
-        rarity[name] = typical.get(name, _LEAST_LOG_SHARE) - found
+        # A bin of a single trip has a log count of 0, and need not be looked up.
+        shared = counts.where((F.col("aspect") == name) & (F.col("count") > 1))
+        own = shared.select(F.col("bin").alias(f"{name}_bin"), log_count.alias(name))
+        described = described.join(lookup_side(own), f"{name}_bin", "left")
+        rarity[name] = typical.get(name, 0.0) - F.zeroifnull(name)
     rarity |= {name: rarity[name] - rarity[wider] for name, wider in _JUDGED_WITHIN.items()}
     return described.withColumns({name: F.greatest(rarity[name], F.lit(0.0)) for name in aspects})
 
@@ -104,11 +95,13 @@ def _with_bin_surprises(described: DataFrame, aspects: list[str]) -> DataFrame:
 def _with_duration_surprise(scored: DataFrame, described: DataFrame) -> DataFrame:
     """Learn and add ``expected_seconds`` and the surprise ``duration``; 0 without a route."""
     model = DurationModel.fit(described)
-    expected = F.lit(None).cast("double") if model is None else model.predicted_seconds()
+    if model is None:
+        unknown = F.lit(None).cast("double")
+        return scored.withColumns({"expected_seconds": unknown, "duration": F.lit(0.0)})
     error = F.abs(F.log(F.col("trip_duration") / F.col("expected_seconds")))
     typical = F.exp(F.avg(F.log(error + _LEAST_ERROR)))
-    (typical_error,) = described.withColumn("expected_seconds", expected).agg(typical).first()
+    (typical_error,) = model.predict(described, "expected_seconds").agg(typical).first()
     spread = (typical_error or _LEAST_ERROR) * _SPREAD_PER_TYPICAL_ERROR
     tail = F.log1p(F.pow(error / spread, 2) / _DEGREES_OF_FREEDOM)
     surprise = F.zeroifnull(tail * (_DEGREES_OF_FREEDOM + 1) / 2)
-    return scored.withColumn("expected_seconds", expected).withColumn("duration", surprise)
+    return model.predict(scored, "expected_seconds").withColumn("duration", surprise)

@@ -1,8 +1,9 @@
 """Forecasting daily trips per vendor.
 
 Most vendors have too few trips a day to show a pattern of their own. So the whole fleet's demand
-is forecast, as level times weekday factor times last year's change of season, and is shared out
-by each vendor's recent share.
+is forecast, as recent level times weekday factor times change of season, and is shared out by each
+vendor's recent share. Both factors are aggregated over all earlier weeks, each weighing by its
+trips, so a stray clock that is years off does no harm.
 """
 
 from datetime import date
@@ -16,16 +17,16 @@ from cabtally.operators.keys import join_null_safe
 from cabtally.workspace import materialize
 
 # Whole weeks, so that every span holds each weekday equally often.
-_RECENT_DAYS = 91
-_YEAR_DAYS = 364
-_HISTORY_DAYS = 2 * _YEAR_DAYS
+_RECENT_WEEKS = 13
+_YEAR_WEEKS = 52
+_RECENT_DAYS = 7 * _RECENT_WEEKS
+_YEAR_DAYS = 7 * _YEAR_WEEKS
 
-_SEASON_REACH_DAYS = 21
-_SEASON_LIMITS = (0.67, 1.5)
+_SEASON_REACH_WEEKS = 3
 
 
 def evaluate_demand_forecast(trips: DataFrame, first_day: date, days: int) -> Evaluation:
-    """Forecast ``days`` days, a year at most, from the clean trips before ``first_day``.
+    """Forecast ``days`` days, a year at most, from all clean trips before ``first_day``.
 
     Every vendor with an earlier trip gets a row for each day, with what really happened. The error
     is the mean daily miss for the whole fleet; the constant is the mean of as many earlier days.
@@ -37,19 +38,16 @@ def evaluate_demand_forecast(trips: DataFrame, first_day: date, days: int) -> Ev
         trips.groupBy("vendor_id", F.datediff("pickup_ts", F.lit(first_day)).alias("day")).count(),
         "demand",
     )
-    fleet = np.zeros(_HISTORY_DAYS + days)
-    in_reach = counts.where(day.between(-_HISTORY_DAYS, days - 1))
-    for offset, total in in_reach.groupBy("day").sum("count").collect():
-        fleet[_HISTORY_DAYS + offset] = total
-    history, actual = fleet[:_HISTORY_DAYS], fleet[_HISTORY_DAYS:]
-    forecast = _fleet_forecast(history, days)
+    past = counts.where(day < 0)
+    around = _daily_trips(counts, range(-_YEAR_DAYS, days))
+    last_year, actual = around[:_YEAR_DAYS], around[_YEAR_DAYS:]
+    recent, pattern = last_year[-_RECENT_DAYS:], _weekday_shares(past)
+    forecast = _level(recent, pattern) * np.outer(_season(past), pattern).ravel()[:days]
 
     recent_trips = F.sum(F.when(day >= -_RECENT_DAYS, F.col("count")).otherwise(0))
-    share = recent_trips / max(float(history[-_RECENT_DAYS:].sum()), 1.0)
     vendor_days = (
-        counts.where(day < 0)
-        .groupBy("vendor_id")
-        .agg(share.alias("share"))
+        past.groupBy("vendor_id")
+        .agg((recent_trips / max(float(recent.sum()), 1.0)).alias("share"))
         .select("*", F.posexplode(F.lit(forecast)).alias("day", "fleet_trips"))
     )
     predictions = join_null_safe(
@@ -60,33 +58,55 @@ def evaluate_demand_forecast(trips: DataFrame, first_day: date, days: int) -> Ev
         F.zeroifnull("count").alias("actual_trips"),
         (F.col("share") * F.col("fleet_trips")).alias("forecast_trips"),
     )
-    errors = (float(np.abs(guess - actual).mean()) for guess in (forecast, history[-days:].mean()))
+    guesses = (forecast, last_year[-days:].mean())
+    errors = (float(np.abs(guess - actual).mean()) for guess in guesses)
     return Evaluation(predictions, *errors).report("Daily trips")
 
 
-def _fleet_forecast(history: np.ndarray, days: int) -> np.ndarray:
-    """Continue a daily series of ``_HISTORY_DAYS`` values."""
-    weeks = history.reshape(-1, 7)
+def _daily_trips(counts: DataFrame, days: range) -> np.ndarray:
+    """The fleet's trips on each of some days."""
+    own = counts.where(F.col("day").between(days[0], days[-1]))
+    totals = dict(own.groupBy("day").sum("count").collect())
+    return np.array([totals.get(day, 0) for day in days], float)
+
+
+def _weekday_shares(past: DataFrame) -> np.ndarray:
+    """Each weekday's median share of its week, starting with the first day to forecast."""
+    on_weekday = [F.when(F.pmod("day", F.lit(7)) == n, F.col("count")) for n in range(7)]
+    weeks = past.groupBy(F.floor(F.col("day") / 7)).agg(
+        F.sum("count").alias("trips"),
+        F.array(*(F.zeroifnull(F.sum(own)) / F.sum("count") for own in on_weekday)).alias("shares"),
+    )
+    medians = weeks.agg(*(F.percentile(F.col("shares")[n], 0.5, F.col("trips")) for n in range(7)))
+    return np.array([share or 0.0 for share in medians.first()])
+
+
+def _level(recent: np.ndarray, pattern: np.ndarray) -> float:
+    """The typical multiple of the weekday pattern in recent days; 0 if there were no trips."""
+    weeks = recent.reshape(-1, 7)
     # A week without any trip is a hole in the data and says nothing about demand.
-    active = weeks.any(axis=1)
-    pattern = np.array([_typical(weekday) for weekday in weeks[active].T])
-    usual = np.outer(active, pattern).ravel()
-    level = np.divide(history, usual, out=np.full_like(history, np.nan), where=usual > 0)
-
-    year_ago = len(history) - _YEAR_DAYS
-    before_then = slice(year_ago - _RECENT_DAYS, year_ago)
-    level_then = _typical(level[before_then])
-    season = np.ones(days)
-    if level_then > 0 and active.repeat(7)[before_then].all():
-        for day in range(days):
-            middle = year_ago + day
-            around = _typical(level[middle - _SEASON_REACH_DAYS : middle + _SEASON_REACH_DAYS + 1])
-            season[day] = np.clip((around or level_then) / level_then, *_SEASON_LIMITS)
-    return _typical(level[-_RECENT_DAYS:]) * np.resize(pattern, days) * season
-
-
-def _typical(values: np.ndarray) -> float:
-    """The mean without the outer tenths, which hold the outages and festivals; 0 for nothing."""
-    ordered = np.sort(values[~np.isnan(values)])
-    tail = len(ordered) // 10
-    return float(ordered[tail : len(ordered) - tail].mean()) if len(ordered) else 0.0
+    ratios = np.sort((weeks[weeks.any(axis=1)][:, pattern > 0] / pattern[pattern > 0]).ravel())
+    # The outer tenths hold the outages and festivals.
+    tail = len(ratios) // 10
+    return float(ratios[tail : len(ratios) - tail].mean()) if len(ratios) else 0.0
+
+
+def _season(past: DataFrame) -> np.ndarray:
+    """For each coming week, how it compared with the then recent weeks in all earlier years."""
+    week = F.floor(F.col("day") / 7)
+    weeks = past.groupBy(
+        F.floor(week / _YEAR_WEEKS).alias("year"), F.pmod(week, _YEAR_WEEKS).alias("ahead")
+    ).agg(F.sum("count").alias("trips"))
+    levels = (
+        weeks.where(F.col("ahead") >= _YEAR_WEEKS - _RECENT_WEEKS)
+        .groupBy((F.col("year") + 1).alias("year"))
+        .agg(F.median("trips").alias("level"), F.count("*").alias("weeks"))
+        .where(F.col("weeks") == _RECENT_WEEKS)
+    )
+    pooled = weeks.join(levels, "year").groupBy("ahead").agg(F.sum("trips") / F.sum("level"))
+    ratios = dict(pooled.collect())
+    nearby = (
+        [ratio for other, ratio in ratios.items() if abs(other - middle) <= _SEASON_REACH_WEEKS]
+        for middle in range(_YEAR_WEEKS)
+    )
+    return np.array([np.median(around or [1.0]) for around in nearby])

@@ -1,6 +1,5 @@
 """Predicting a trip's duration from what is known at pickup."""
 
-import math
 from datetime import date
 from typing import NamedTuple
 
@@ -13,63 +12,59 @@ from pyspark.sql import functions as F
 from cabtally.functions.geo import cell, distance_km, usable_route
 from cabtally.functions.times import is_weekend
 from cabtally.models.evaluation import Evaluation
+from cabtally.operators.keys import lookup_side
 from cabtally.workspace import materialize, materialized
 
-# The fitted curve over ln(1 + km) may bend at each of these points.
-_KNOTS = (0.0, 0.5, 1.0, 1.5, 2.0, 3.0, 4.0)
+# Added to every distance, so that a trip that ends where it began has a logarithm too.
+_LEAST_KM = 0.01
 
-# Training trips are pooled in steps of ln(1 + km) that never straddle a knot.
+# The fitted curve over ln(km) may bend at each of these points.
+_KNOTS = (-5.0, -3.0, -2.0, -1.0, 0.0, 0.5, 1.0, 1.5, 2.0, 3.0, 4.0)
+
+# Training trips are pooled in steps of ln(km) that never straddle a knot.
 _STEPS_PER_LOG_KM = 4
 
 # The hours of a workday, then those of a weekend day.
 _HOUR_KINDS = 48
 
-# Pickup areas of 0.05 degrees, on a grid of 16 by 16 that repeats beyond the size of a city.
 _AREAS_PER_DEGREE = 20
-_AREA_GRID = 16
 
-# The ridge penalty shrinks an area's or hour's effect as if it had this many neutral trips more.
+# An area's or hour's effect is shrunk as if it had this many neutral trips more.
 _PRIOR_TRIPS = 3.0
 
-# Durations are clamped to this range for training, so that a stuck meter has little pull.
-_LOG_SECONDS = (math.log(30), math.log(4 * 3600))
-
 
 def duration_features() -> dict[str, Column]:
     """The model's three inputs, which are null unless the trip has two usable points."""
-    x, y = (F.pmod(index, F.lit(_AREA_GRID)) for index in cell("pickup", _AREAS_PER_DEGREE))
+    x, y = cell("pickup", _AREAS_PER_DEGREE)
     features = {
-        "log_km": F.log1p(distance_km()),
+        "log_km": F.log(distance_km() + _LEAST_KM),
         "hour_kind": is_weekend("pickup_ts").cast("int") * 24 + F.hour("pickup_ts"),
-        "area": x * _AREA_GRID + y,
+        "area": x * 360 * _AREAS_PER_DEGREE + y,
     }
     return {name: F.when(usable_route(), feature) for name, feature in features.items()}
 
 
 class DurationModel(NamedTuple):
-    """Ridge regression of log duration on distance, hour of a workday or weekend, and area."""
+    """Log duration as a curve over distance, plus an effect of the hour and one of the area."""
 
-    intercept: float
-    distance_slopes: list[float]
-    hour_effects: list[float]
-    area_effects: list[float]
+    log_seconds: Column
+    area_effects: DataFrame
 
     @classmethod
     def fit(cls, trips: DataFrame) -> "DurationModel | None":
         """Learn from ``duration_features`` and ``trip_duration``; None if no trip has features.
 
-        One aggregation pools the trips by step of distance, hour and area. The regression then
-        runs on those weighted pools, whose number does not grow with the trips.
+        Trips are pooled by step of distance and by hour, and a ridge regression runs on those
+        weighted pools, whose number does not grow with the trips. What it leaves over gives the
+        effect of each pickup area. Both use medians, so a stuck meter has little pull although no
+        duration is too long or too short to count.
         """
-        pooled = (
-            trips.where(F.isnotnull("log_km"))
-            .withColumn("step", F.floor(F.col("log_km") * _STEPS_PER_LOG_KM))
-            .groupBy("step", "hour_kind", "area")
-            .agg(
-                F.count("*").alias("trips"),
-                F.avg("log_km").alias("log_km"),
-                F.avg(_clamped(F.log("trip_duration"))).alias("label"),
-            )
+        located, log_duration = trips.where(F.isnotnull("log_km")), F.log("trip_duration")
+        step = F.floor(F.col("log_km") * _STEPS_PER_LOG_KM).alias("step")
+        pooled = located.groupBy(step, "hour_kind").agg(
+            F.count("*").alias("trips"),
+            _median(F.col("log_km")).alias("log_km"),
+            _median(log_duration).alias("label"),
         )
         with materialized(pooled, "pools") as pools:
             trip_count = pools.agg(F.sum("trips")).first()[0]
@@ -77,18 +72,20 @@ class DurationModel(NamedTuple):
                 return None
             regression = _pipeline(trip_count).fit(_prepared(pools)).stages[-1]
         weights = regression.coefficients.toArray().tolist()
-        slopes, effects = weights[: len(_KNOTS)], weights[len(_KNOTS) :]
-        return cls(regression.intercept, slopes, effects[:_HOUR_KINDS], effects[_HOUR_KINDS:])
-
-    def predicted_seconds(self) -> Column:
-        """A finite, positive prediction from ``duration_features``; null where they are."""
         log_seconds = (
-            self.intercept
-            + sum(slope * bend for slope, bend in zip(self.distance_slopes, _bends().values()))
-            + F.get(_double_array(self.hour_effects), "hour_kind")
-            + F.get(_double_array(self.area_effects), "area")
+            regression.intercept
+            + sum(slope * bend for slope, bend in zip(weights, _bends().values()))
+            + F.get(_double_array(weights[len(_KNOTS) :]), "hour_kind")
         )
-        return F.when(F.isnotnull("log_km"), F.exp(_clamped(log_seconds)))
+        trust = F.count("*") / (F.count("*") + _PRIOR_TRIPS)
+        effect = (_median(log_duration - log_seconds) * trust).alias("area_effect")
+        return cls(log_seconds, lookup_side(located.groupBy("area").agg(effect)))
+
+    def predict(self, trips: DataFrame, name: str) -> DataFrame:
+        """Add a finite, positive prediction from ``duration_features``; null where they are."""
+        seconds = F.exp(self.log_seconds + F.zeroifnull("area_effect"))
+        placed = trips.join(self.area_effects, "area", "left")
+        return placed.withColumn(name, seconds).drop("area_effect")
 
 
 def evaluate_duration_model(trips: DataFrame, cutoff: date) -> Evaluation:
@@ -105,20 +102,24 @@ def evaluate_duration_model(trips: DataFrame, cutoff: date) -> Evaluation:
     model = DurationModel.fit(past)
     if model is None:
         unknown = F.lit(None).cast("double").alias("predicted_seconds")
-        return Evaluation(future.select(*identity, unknown), None, None)
-    predictions = future.select(*identity, model.predicted_seconds().alias("predicted_seconds"))
+        return Evaluation(future.select(*identity, unknown), None, None).report("Trip duration")
+    predictions = model.predict(future, "predicted_seconds").select(*identity, "predicted_seconds")
     median = past.agg(F.percentile_approx("trip_duration", 0.5)).first()[0]
     errors = predictions.agg(_log_error(F.col("predicted_seconds")), _log_error(F.lit(median)))
     return Evaluation(predictions, *errors.first()).report("Trip duration")
 
 
+def _median(value: Column) -> Column:
+    """The mean of the two middle values, since the lower alone would bias small pools."""
+    middle = F.percentile_approx(value, [0.5, 0.5 + 1e-9])
+    return (middle[0] + middle[1]) / 2
+
+
 def _pipeline(trip_count: int) -> Pipeline:
     return Pipeline(
         stages=[
-            OneHotEncoder(
-                inputCols=["hour_kind", "area"], outputCols=["hours", "areas"], dropLast=False
-            ),
-            VectorAssembler(inputCols=[*_bends(), "hours", "areas"], outputCol="features"),
+            OneHotEncoder(inputCol="hour_kind", outputCol="hours", dropLast=False),
+            VectorAssembler(inputCols=[*_bends(), "hours"], outputCol="features"),
             LinearRegression(
                 weightCol="trips",
                 solver="normal",
@@ -138,14 +139,8 @@ def _bends() -> dict[str, Column]:
 
 def _prepared(pools: DataFrame) -> DataFrame:
     # With the categories declared, those that no training trip has get an effect too: zero.
-    for name, size in (("hour_kind", _HOUR_KINDS), ("area", _AREA_GRID**2)):
-        pools = pools.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": size}})
-    return pools.withColumns(_bends())
-
-
-def _clamped(log_seconds: Column) -> Column:
-    low, high = _LOG_SECONDS
-    return F.least(F.greatest(log_seconds, F.lit(low)), F.lit(high))
+    hours = {"ml_attr": {"type": "nominal", "num_vals": _HOUR_KINDS}}
+    return pools.withMetadata("hour_kind", hours).withColumns(_bends())
 
 
 def _double_array(values: list[float]) -> Column:

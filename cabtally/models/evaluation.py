@@ -1,12 +1,10 @@
 """The outcome of trying a model on data that it was not trained on."""
 
-import logging
+import sys
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-logger = logging.getLogger(__name__)
-
 
 class Evaluation(NamedTuple):
     """Held-out predictions, the model's error on them, and the error of a constant guess.
@@ -19,8 +17,7 @@ class Evaluation(NamedTuple):
     constant_error: float | None
 
     def report(self, title: str) -> "Evaluation":
-        """Log both errors."""
-        logger.info(
-            "%s: model error %s, constant's error %s", title, self.model_error, self.constant_error
-        )
+        """Show both errors on the standard error stream."""
+        errors = f"model error {self.model_error}, constant's error {self.constant_error}"
+        print(f"{title}: {errors}", file=sys.stderr)
         return self

@@ -93,7 +93,7 @@ def predict_trip_duration(
     """Predicted durations for the trips from ``cutoff`` on, learnt from those before.
 
     The model knows only a trip's two points and its pickup time, so trips with an unusable point
-    are left out. Its error, and that of always guessing the median, are logged.
+    are left out. Its error, and that of always guessing the median, are printed.
     """
     trips = read_clean_trips(spark, data_dir, BOTH_POINTS)
     return evaluate_duration_model(trips, cutoff).predictions
@@ -105,7 +105,7 @@ def forecast_daily_trips(
     """Each vendor's forecast and actual trips for each day of a quarter.
 
     Only trips before ``first_day`` are learnt from, and only vendors that have one are forecast.
-    The model's error, and that of a constant daily mean, are logged.
+    The model's error, and that of a constant daily mean, are printed.
     """
     trips = read_clean_trips(spark, data_dir, ["vendor_id"])
     return evaluate_demand_forecast(trips, first_day, days).predictions
