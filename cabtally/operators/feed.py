@@ -70,24 +70,49 @@ def affected_quarters(changes: DataFrame) -> DataFrame:
     return moved.withColumns(period_of("pickup_ts")).select(*PERIOD).distinct()
 
 
-def quarter_completeness(versions: DataFrame, waits: Sequence[int] = (0, 1, 7, 30)) -> DataFrame:
-    """The share of each quarter's ``latest_versions`` that was known ``waits`` days after its end.
+def quarter_completeness(
+    exported: DataFrame, feed: DataFrame, waits: Sequence[int] = (0, 1, 7, 30)
+) -> DataFrame:
+    """How soon after its end each quarter's trips were known, from clean trips and their feed.
 
-    This tells how long to wait before a quarter's figures may be called final.
+    A trip counts in the quarter of its current version. It is new if the export lacks its id, and
+    then known from its first valid record on; an exported trip was known before the feed began.
+    It is corrected if the feed changed its exported pickup or duration.
+
+    The share known ``waits`` days after the quarter's end is null unless that moment lies within
+    the span of the feed: earlier ones were not observed, and later ones have not come yet.
     """
+    received = F.unix_micros("received_at")
+    feed_began, feed_reached = feed.agg(F.min(received), F.max(received)).first()
+    held = exported.select("id", F.struct("pickup_ts", "trip_duration").alias("exported"))
+    is_new, fed = F.isnull("exported"), F.struct("pickup_ts", "trip_duration")
+    merged = join_null_safe(latest_versions(feed), held, ["id"], "full").select(
+        F.coalesce("pickup_ts", "exported.pickup_ts").alias("pickup_ts"),
+        F.when(is_new, F.col("first_received_at")).alias("added_at"),
+        F.when(fed != F.col("exported"), F.col("received_at")).alias("corrected_at"),
+    )
+
     closes = F.add_months(F.trunc("pickup_ts", "quarter"), 3)
-    days_needed = F.greatest(F.datediff("first_received_at", closes) + 1, F.lit(0))
-    known = {
-        f"known_after_{days}d": F.count_if(F.col("days_needed") <= days) / F.count("*")
-        for days in waits
-    }
+
+    def known_after(days: int) -> Column:
+        moment = F.unix_micros(F.date_add(closes, days).cast("timestamp"))
+        is_known = F.coalesce(F.unix_micros("added_at") < moment, F.lit(True))
+        return F.avg(F.when((moment > feed_began) & (moment <= feed_reached), is_known.cast("int")))
+
+    def days_until_last(arrival: str) -> Column:
+        days = F.max(F.datediff(arrival, closes) + 1)
+        return F.when(days < 0, 0).otherwise(days)
+
     return (
-        versions.withColumns({**period_of("pickup_ts"), "days_needed": days_needed})
+        merged.withColumns(period_of("pickup_ts"))
         .groupBy(*PERIOD)
         .agg(
             F.count("*").alias("trip_count"),
-            *(share.alias(name) for name, share in known.items()),
-            F.max("days_needed").alias("days_until_complete"),
+            F.count("added_at").alias("new_trips"),
+            F.count("corrected_at").alias("corrected_trips"),
+            *(known_after(days).alias(f"known_after_{days}d") for days in waits),
+            days_until_last("added_at").alias("days_until_last_new"),
+            days_until_last("corrected_at").alias("days_until_last_correction"),
         )
     )
 

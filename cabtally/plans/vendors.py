@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabtally.operators import feed, vendors
 from cabtally.plans.inputs import read_clean_trips
-from cabtally.plans.shared_sql import CLEAN_TRIPS, VALID_FEED, at_percent
+from cabtally.plans.shared_sql import CLEAN_TRIPS, VALID_FEED, at_percent, utc
 from cabtally.sources.tables import read_table
 
 
@@ -88,27 +88,44 @@ GROUP BY vendor_id
 
 
 def quarter_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How soon after its end the feed had delivered a quarter's trips.
+    """How soon after its end a quarter's trips were known, to tell when its figures are final.
 
-    Each quarter has the share of its trips that was known at its end and 1, 7 and 30 days later,
-    and the days until the last one came. That tells when its figures can be called final.
+    Each quarter has the trips that the feed added to the export and those that it corrected, the
+    share of all its trips that was known at its end and 1, 7 and 30 days later, and the days until
+    the last addition and correction. A share is null for a moment that the feed does not span.
     """
-    return feed.quarter_completeness(feed.latest_versions(read_table(spark, data_dir, "trip_feed")))
+    records = read_table(spark, data_dir, "trip_feed")
+    return feed.quarter_completeness(read_clean_trips(spark, data_dir), records)
 
 
 _KNOWN_SHARES = ", ".join(
-    f"avg((known_at < closes + INTERVAL {days} DAY)::INT) AS known_after_{days}d"
+    f"""avg(coalesce(added_at < closes + INTERVAL {days} DAY, true)::INT)
+        FILTER (began < closes + INTERVAL {days} DAY AND closes + INTERVAL {days} DAY <= reached)
+        AS known_after_{days}d"""
     for days in (0, 1, 7, 30)
 )
 
 QUARTER_COMPLETENESS_SQL = f"""
-WITH {VALID_FEED},
-latest AS (
-    SELECT year, quarter, min(received_at) OVER (PARTITION BY id) AS known_at,
-        date_trunc('quarter', pickup_ts) + INTERVAL 3 MONTH AS closes
-    FROM valid
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, pickup_ts) = 1)
-SELECT year, quarter, count(*) AS trip_count, {_KNOWN_SHARES},
-    greatest(max(known_at::DATE - closes::DATE) + 1, 0)::INT AS days_until_complete
-FROM latest GROUP BY ALL
+WITH exported AS (WITH {CLEAN_TRIPS} FROM clean),
+fed AS (
+    WITH {VALID_FEED}
+    SELECT *, min(received_at) OVER (PARTITION BY id) AS first_at FROM valid
+    QUALIFY 1 = row_number()
+        OVER (PARTITION BY id ORDER BY received_at DESC, pickup_ts, trip_duration)),
+span AS (
+    SELECT min({utc("received_at")}) AS began, max({utc("received_at")}) AS reached FROM trip_feed),
+merged AS (
+    SELECT coalesce(f.year, e.year) AS year, coalesce(f.quarter, e.quarter) AS quarter,
+        date_trunc('quarter', coalesce(f.pickup_ts, e.pickup_ts)) + INTERVAL 3 MONTH AS closes,
+        CASE WHEN e.pickup_ts IS NULL THEN first_at END AS added_at,
+        CASE WHEN f.pickup_ts <> e.pickup_ts OR f.trip_duration <> e.trip_duration
+            THEN received_at END AS corrected_at
+    FROM fed f FULL JOIN exported e ON f.id IS NOT DISTINCT FROM e.id)
+SELECT year, quarter, count(*) AS trip_count, count(added_at) AS new_trips,
+    count(corrected_at) AS corrected_trips, {_KNOWN_SHARES},
+    max(greatest(added_at::DATE - closes::DATE + 1, 0)::INT)
+        FILTER (added_at IS NOT NULL) AS days_until_last_new,
+    max(greatest(corrected_at::DATE - closes::DATE + 1, 0)::INT)
+        FILTER (corrected_at IS NOT NULL) AS days_until_last_correction
+FROM merged, span GROUP BY year, quarter
 """
