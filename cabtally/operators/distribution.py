@@ -5,11 +5,17 @@ Tables with one row per quarter are broadcast; ``within_calendar`` bounds their
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.functions.times import period_of_number, quarter_number
-from cabtally.operators.ranks import percentile, value_counts, weighted_mean, with_ranks
+from cabtally.operators.ranks import (
+    percentile,
+    value_counts,
+    weighted_mean,
+    with_ranks,
+    with_running_totals,
+)
 from cabtally.schemas import PERIOD
 
 
@@ -74,21 +80,15 @@ def duration_drift(trips: DataFrame) -> DataFrame:
             F.sum(F.col("copies") * age).alias("previous"),
         )
     )
-    ascending = Window.partitionBy("number").orderBy("trip_duration")
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cumulative = paired.withColumns(
-        {
-            "own": F.sum("own").over(so_far),
-            "previous": F.sum("previous").over(so_far),
-            "trip_count": F.sum("own").over(whole),
-            "previous_count": F.sum("previous").over(whole),
-        }
-    ).where(F.least("trip_count", "previous_count") > 0)
+    cumulative = (
+        with_running_totals(paired, ["number"], "trip_duration", ["own", "previous"])
+        .withColumnsRenamed({"own_in_all": "trip_count", "previous_in_all": "previous_count"})
+        .where(F.least("trip_count", "previous_count") > 0)
+    )
 
     # Gaps are compared as integers over a common denominator, so that equal fractions tie.
-    gap = F.abs(_product("own", "previous_count") - _product("previous", "trip_count"))
-    widest = F.min(F.struct((-gap).alias("minus_gap"), "trip_duration"))
+    gap = _product("own_so_far", "previous_count") - _product("previous_so_far", "trip_count")
+    widest = F.min(F.struct((-F.abs(gap)).alias("minus_gap"), "trip_duration"))
     denominator = _product("trip_count", "previous_count")
     return (
         cumulative.groupBy("number", "trip_count", "previous_count")

@@ -4,13 +4,12 @@ Only the modification time tells which object is newer, never a stamp in its nam
 the smaller key is the newer one. Keys that end in a slash mark folders and are not objects.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.functions.ordering import latest_first
 from cabtally.functions.times import SECONDS_PER_DAY, whole_seconds_between
-from cabtally.operators.keys import all_but_first_per_key, fetch_if_small
+from cabtally.operators.keys import all_but_first_per_key, lookup_side
 from cabtally.operators.ordered import running_sum, with_running
 
 
@@ -32,13 +31,9 @@ def oldest_first() -> list[Column]:
 
 def numbered(snapshots: DataFrame) -> DataFrame:
     """Add ``snapshot_no``, counting from 1 for the oldest. A short listing will be broadcast."""
-    few = fetch_if_small(snapshots)
-    if few is not None:
-        in_order = few.sort_by([("last_modified", "ascending"), ("object_key", "descending")])
-        listed = in_order.append_column("snapshot_no", pa.array(range(1, len(few) + 1), pa.int32()))
-        return F.broadcast(snapshots.sparkSession.createDataFrame(listed))
     counted = with_running(snapshots, [], oldest_first(), snapshot_no=running_sum(F.lit(1)))
-    return counted.withColumn("snapshot_no", (F.zeroifnull("snapshot_no") + 1).cast("int"))
+    number = (F.zeroifnull("snapshot_no") + 1).cast("int")
+    return lookup_side(counted.withColumn("snapshot_no", number))
 
 
 def latest_per_folder(objects: DataFrame) -> DataFrame:

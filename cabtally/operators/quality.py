@@ -12,11 +12,10 @@ from cabtally.functions.times import (
     parse_timestamp,
     quarter_number,
 )
-from cabtally.operators.cleaning import DECIDING_COLUMNS, valid_trips
-from cabtally.operators.keys import join_null_safe, join_salted, possibly_repeated
+from cabtally.operators.cleaning import valid_trips
+from cabtally.operators.keys import possibly_repeated
 from cabtally.operators.ordered import with_sessions
 from cabtally.schemas import PERIOD
-from cabtally.workspace import materialize
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -59,32 +58,25 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def id_conflicts(rows: DataFrame) -> DataFrame:
     """Ids whose valid copies disagree on pickup instant or duration.
 
-    These are the ids for which the choice of a survivor can move a quarterly figure. Extremes
-    are enough to find them, so the costlier distinct counts are taken for those few alone.
+    These are the ids for which the choice of a survivor can move a quarterly figure. Counting
+    each version first spreads even an id that a third of all rows carry.
     """
-    copies = valid_trips(rows)
-    extremes = copies.groupBy("id").agg(
-        F.count("*").alias("copies"),
-        F.min("pickup_ts").alias("first_pickup_ts"),
-        F.max("pickup_ts").alias("last_pickup_ts"),
-        F.min("trip_duration").alias("min_duration"),
-        F.max("trip_duration").alias("max_duration"),
-    )
-    disagree = "first_pickup_ts < last_pickup_ts OR min_duration < max_duration"
-    conflicts = materialize(extremes.where(disagree), "conflicts")
-    deciding = rows.select(*DECIDING_COLUMNS)
-    variety = (
-        valid_trips(join_salted(deciding, conflicts.select("id"), ["id"], "left_semi"))
-        .select("id", "pickup_ts", "trip_duration")
-        .distinct()
-        .groupBy("id")
+    versions = valid_trips(rows).groupBy("id", "pickup_ts", "trip_duration").count()
+    extremes = {
+        "first_pickup_ts": (F.min, "pickup_ts"),
+        "last_pickup_ts": (F.max, "pickup_ts"),
+        "min_duration": (F.min, "trip_duration"),
+        "max_duration": (F.max, "trip_duration"),
+    }
+    return (
+        versions.groupBy("id")
         .agg(
+            F.sum("count").alias("copies"),
             F.count("*").alias("versions"),
             F.count_distinct(quarter_number("pickup_ts")).alias("quarters"),
+            *(extreme(column).alias(name) for name, (extreme, column) in extremes.items()),
         )
-    )
-    return join_null_safe(conflicts, variety, ["id"], "inner").select(
-        "id", "copies", "versions", "quarters", *conflicts.columns[2:]
+        .where(F.col("versions") > 1)
     )
 
 

@@ -6,11 +6,14 @@ even a single group over all tasks. Ranks then follow from a running total of th
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cabtally.operators.keys import join_null_safe, lookup_side
 
+# Running totals are taken within bands of this many consecutive integers.
+_BAND_WIDTH = 4096
+
 # How ``continuous_percentiles`` closes in on a rank: first to a band as wide as 1/64 of its
 # values' magnitude, then by this many parts a pass, until one task can sort what is left.
 _BANDS_PER_LOG_UNIT = 64
@@ -24,16 +27,33 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def with_ranks(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add to value counts the ``last_rank`` that each value holds, and the ``group_size``.
+    """Add to counts of an integer value the ``last_rank`` of each, and the ``group_size``."""
+    totals = with_running_totals(counts, keys, value, ["copies"])
+    return totals.withColumnsRenamed({"copies_so_far": "last_rank", "copies_in_all": "group_size"})
+
+
+def with_running_totals(
+    counts: DataFrame, keys: Sequence[str], value: str, amounts: Sequence[str]
+) -> DataFrame:
+    """Add ``<amount>_so_far`` and ``<amount>_in_all`` to one row per group and integer value.
 
-    One task sees all distinct values of a group, which suits values that repeat, such as whole
-    seconds: their number stops growing long before the rows do.
+    A group is cut into bands of values, each summed by its own task. Only the first row of every
+    band meets the others of its group, and it carries their sums back to its band.
     """
-    ascending = Window.partitionBy(*keys).orderBy(value)
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    copies = F.sum("copies")
-    return counts.withColumns({"last_rank": copies.over(so_far), "group_size": copies.over(whole)})
+    band, leads = F.col("_band"), F.col("_leads")
+    in_band = Window.partitionBy(*keys, band).orderBy(value)
+    among_leaders = Window.partitionBy(*keys, F.when(~leads, band)).orderBy(value)
+    within, across, totals = {"_leads": F.row_number().over(in_band) == 1}, {}, {}
+    for amount in amounts:
+        so_far, in_all, before = f"{amount}_so_far", f"{amount}_in_all", f"_{amount}_before"
+        within[so_far], within[in_all] = _sums(amount, in_band)
+        through, across[in_all] = _sums(in_all, among_leaders)
+        across[before] = through - F.col(in_all)
+        totals[so_far] = F.col(so_far) + F.first(before).over(in_band)
+        totals[in_all] = F.first(in_all).over(in_band)
+    banded = counts.withColumn("_band", F.floor(F.col(value) / _BAND_WIDTH))
+    summed = banded.withColumns(within).withColumns(across).withColumns(totals)
+    return summed.select(*counts.columns, *totals)
 
 
 def percentile(value: str, percent: int) -> Column:
@@ -70,7 +90,8 @@ def continuous_percentiles(
         counts = rows.groupBy(*within, span).agg(
             F.count("*").alias("copies"), F.min(value).alias("low"), F.max(value).alias("high")
         )
-        return with_ranks(counts, within, "low")
+        last_rank, size = _sums("copies", Window.partitionBy(*within).orderBy("low"))
+        return counts.withColumns({"last_rank": last_rank, "group_size": size})
 
     def holding_rank(ranked: DataFrame) -> DataFrame:
         rank_in_span = F.col("rank") - F.col("last_rank") + F.col("copies")
@@ -102,5 +123,12 @@ def continuous_percentiles(
     return narrowed(wanted, F.col(value)).groupBy(*keys).agg(*columns)
 
 
+def _sums(amount: str, ordered: WindowSpec) -> tuple[Column, Column]:
+    """The sum up to each row, and over its whole window."""
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(amount).over(so_far), F.sum(amount).over(whole)
+
+
 def _reaches(rank: Column, percent: int) -> Column:
     return rank * 100 >= F.col("group_size") * percent

@@ -25,7 +25,7 @@ from cabtally.operators.ordered import (
     with_running,
     with_sessions,
 )
-from cabtally.operators.ranks import continuous_percentiles
+from cabtally.operators.ranks import continuous_percentiles, with_ranks
 from cabtally.schemas import DOUBLE, INSTANT, INT, TEXT, schema_of
 from cabtally.workspace import local_table, materialize
 from tests.builders import minute, rows_of
@@ -166,3 +166,12 @@ def test_a_lookup_is_broadcast_only_within_limits(
     joined.explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
     assert joined.count() == 100
+
+
+def test_one_large_group_is_ranked_by_many_tasks(spark, like_a_cluster):
+    values = spark.range(-50_000, 50_000)
+    counts = values.selectExpr("NULL::INT AS key", "id * 3 AS v", "2 AS copies")
+    ranked = with_ranks(counts, ["key"], "v")
+    is_right = F.expr("last_rank = 2 * (v / 3 + 50001) AND group_size = 200000")
+    tasks = rows_of(ranked.groupBy(F.spark_partition_id()).agg(F.count_if(is_right)))
+    assert sum(rows for _, rows in tasks) == 100_000 and max(rows for _, rows in tasks) < 30_000
