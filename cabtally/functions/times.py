@@ -15,10 +15,26 @@ STAMP_FORMAT = "%Y-%m-%dT%H-%M-%SZ"
 FIRST_SECOND = -62_167_219_200 - SECONDS_PER_DAY
 LAST_SECOND = 253_402_300_799 + SECONDS_PER_DAY
 
-
-def parse_timestamp(text: Column | str) -> Column:
-    """Read ISO-like text as an instant; anything unreadable gives null and never an error."""
-    return within_calendar(F.try_to_timestamp(text))
+# Control characters other than white space, which Spark's cast would trim away like spaces.
+_CONTROL = r"[\x00-\x08\x0e-\x1f\x7f]"
+_PLAIN_LENGTH = len("2024-01-31 23:59:59")
+
+
+def parse_timestamp(name: str) -> Column:
+    """Read a column of ISO-like text as instants; anything unreadable gives null, not an error."""
+    return within_calendar(cast_timestamp(name))
+
+
+def cast_timestamp(name: str) -> Column:
+    """``parse_timestamp`` before the year is checked."""
+    text = F.col(name)
+    # Short text with a digit at both ends has nothing to trim, and is spared the pattern match.
+    is_plain = (
+        (F.octet_length(text) <= _PLAIN_LENGTH)
+        & text.between("0", ":")
+        & F.substring(text, -1, 1).between("0", "9")
+    )
+    return F.when(is_plain | ~text.rlike(_CONTROL), F.try_to_timestamp(text))
 
 
 def within_calendar(instant: Column) -> Column:

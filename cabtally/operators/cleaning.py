@@ -16,6 +16,7 @@ from cabtally.functions.times import (
     FIRST_SECOND,
     LAST_SECOND,
     MICROS_PER_SECOND,
+    cast_timestamp,
     period_of,
     within_calendar,
 )
@@ -47,7 +48,7 @@ def with_pickup_time(rows: DataFrame) -> DataFrame:
     """Add ``pickup_ts``, the pickup instant, which is null where the text is unreadable."""
     # Filters are not pushed through a generator, so each text is parsed once and not once more
     # for every condition on it.
-    parsed = rows.withColumn("pickup_ts", F.explode(F.array(F.try_to_timestamp("pickup_datetime"))))
+    parsed = rows.withColumn("pickup_ts", F.explode(F.array(cast_timestamp("pickup_datetime"))))
     return parsed.withColumn("pickup_ts", within_calendar(F.col("pickup_ts")))
 
 

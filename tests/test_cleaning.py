@@ -36,6 +36,9 @@ UNREADABLE = [
     "",
     " ",
     "now",
+    "\x012024-02-03",
+    "2024-02-03\x00",
+    "2024-02-03 04:05:06\x7f",
     "03/14/2024 17:24",
     "1710436800",
     "202401",
