@@ -9,17 +9,17 @@ import configparser
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from cabtally.jobs.aggregate import aggregate
+from cabtally.jobs.aggregate import Publisher, aggregate
 from cabtally.jobs.backfill import backfill
 from cabtally.jobs.corrections import merge_feed, refresh_quarters, store_export, trip_table
 from cabtally.jobs.ingest import ingest
 from cabtally.jobs.load import load, load_history, load_ledger
 from cabtally.jobs.quarantine import quarantine
+from cabtally.jobs.recovery import reconcile, restore_source, roll_back
 from cabtally.jobs.refresh import Locations, refresh
 from cabtally.operators.summary import sort_by_period
 from cabtally.plans.catalog import named_queries
@@ -44,7 +44,7 @@ _STREAMS = {
 }
 
 _HELP = {
-    "source": "a CSV export: one file, or a folder of parts",
+    "source": "a CSV export: one file, or a folder of its parts in order",
     "raw": "the raw zone, which holds the snapshots",
     "current": "the folder of the current quarterly result",
     "processed": "the folder of the published runs",
@@ -61,7 +61,8 @@ _HELP = {
     "job": "the streaming job",
     "checkpoint": "the folder from which the stream resumes after a stop",
     "every": "keep running with a batch this often, such as '1 minute', instead of ending",
-    "remember": "for clean-trips and durations: forget a record after this long, such as '90 days'",
+    "run": "the folder of a published run",
+    "snapshot": "the folder of a landed snapshot",
 }
 _VALUES = {"max_loss": {"type": float}, "job": {"choices": _STREAMS}}
 
@@ -124,7 +125,7 @@ def _refresh(
 
 
 def _backfill(spark: SparkSession, raw: str, processed: str) -> None:
-    """Publish a run for every kept snapshot that no backfill has published yet."""
+    """Publish a run for every kept snapshot that has none yet."""
     for location in backfill(FolderZone(spark, raw), PublishedRuns(spark, processed)):
         print(location)
 
@@ -169,23 +170,54 @@ def _stream(
     output: str,
     checkpoint: str,
     every: str | None = None,
-    remember: str | None = None,
 ) -> None:
     """Run a streaming job over the files that arrive in its input table."""
     start, table = _STREAMS[job]
-    if remember:
-        if start not in (feed.append_clean_trips, feed.monitor_durations):
-            raise ValueError(f"--remember does not apply to the {job} stream")
-        start = partial(start, remember=remember)
     start(stream_table(spark, data, table), output, checkpoint, every).awaitTermination()
 
 
-def _watch(spark: SparkSession, root: str, checkpoint: str, every: str | None = None) -> None:
+def _watch(
+    spark: SparkSession,
+    root: str,
+    checkpoint: str,
+    every: str | None = None,
+    max_loss: float | None = None,
+) -> None:
     """Refresh the current result whenever an ingest reports a newer snapshot."""
-    at = Locations.under(root)
-    notices, zone = RunLog(spark, at.ledger).arrival_stream(), FolderZone(spark, at.raw)
-    query = quarters.follow_snapshots(notices, zone, at.current, at.processed, checkpoint, every)
-    query.awaitTermination()
+    publisher = Publisher(spark, *Locations.under(root), max_loss)
+    notices = publisher.log.arrival_stream()
+    quarters.follow_snapshots(notices, publisher, checkpoint, every).awaitTermination()
+
+
+def _reconcile(
+    spark: SparkSession,
+    current: str,
+    processed: str,
+    url: str,
+    table: str,
+    properties: str | None = None,
+) -> None:
+    """Compare the serving table with the current result and the newest published run."""
+    compared = reconcile(spark, _database(url, properties), table, current, processed)
+    sort_by_period(compared).show(_SHOWN_ROWS, truncate=False)
+
+
+def _rollback(
+    spark: SparkSession,
+    run: str,
+    current: str,
+    url: str,
+    table: str,
+    properties: str | None = None,
+    ledger: str | None = None,
+) -> None:
+    """Restore the current result and the serving table from a published run."""
+    roll_back(spark, run, current, _database(url, properties), table, ledger)
+
+
+def _restore(spark: SparkSession, snapshot: str, output: str) -> None:
+    """Give back a delivered file from the raw zone, byte for byte, as a folder of parts."""
+    restore_source(spark, snapshot, output)
 
 
 def _show(spark: SparkSession, result: str) -> None:
@@ -216,6 +248,9 @@ _COMMANDS: dict[str, Callable[..., None]] = {
     "backfill": _backfill,
     "load-history": _load_history,
     "load-ledger": _load_ledger,
+    "reconcile": _reconcile,
+    "rollback": _rollback,
+    "restore": _restore,
     "quarantine": _quarantine,
     "store-trips": _store_trips,
     "merge-feed": _merge_feed,

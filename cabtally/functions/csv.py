@@ -4,21 +4,24 @@ A record ends at a line feed or carriage return, even inside quotes. Fields bind
 missing ones are null, surplus ones are dropped, and a bad number nulls only its own field.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from cabtally.schemas import TEXT, TRIP_COLUMNS, TRIP_SCHEMA, schema_of
 
-# Spark fails the whole job on a record with more than ``maxColumns`` fields, 20,480 by default.
-CSV_OPTIONS = {"mode": "PERMISSIVE", "maxColumns": str(1 << 20)}
+from cabtally.schemas import DOUBLE, INT, TRIP_COLUMNS, TRIP_SCHEMA
 
 BYTE_ORDER_MARK = "\ufeff"
 
+# Spark fails the whole job on a record with more than ``maxColumns`` fields, 20,480 by default.
+_CSV_OPTIONS = {"mode": "PERMISSIVE", "maxColumns": str(1 << 20)}
+
 _QUOTED_FIELD = r'(?<=^|,)"[^"]*(?:"|$)'
 
+# Spark's casts also take Java's literals, such as 1.5d and 0x1p3, and padded integers.
+_NUMBERS = {
+    INT: r"\A[+-]?\d+\z",
+    DOUBLE: r"\A(?:\s*[+-]?(?:(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN|Infinity)\s*|-?Inf)\z",
+}
+
 
 def has_content(text: str) -> Column:
     """Whether the named column holds anything but ASCII white space."""
@@ -41,26 +44,30 @@ def without_first_record(line: Column | str) -> Column:
     return F.regexp_replace(line, r"^\s*[^\r]*", "")
 
 
-def trip_fields(record: Column | str, typed: Collection[str] = TRIP_COLUMNS) -> Column:
-    """Parse a record into a struct with the trip columns; those not in ``typed`` stay text."""
-    kinds = {field.name: field.dataType if field.name in typed else TEXT for field in TRIP_SCHEMA}
-    return _parse(record, schema_of(**kinds))
+def split_fields(record: Column) -> Column:
+    """The array of a record's fields, unquoted, for ``field_text`` and ``field_value`` to read."""
+    # The parser strips a byte-order mark from whichever record a task happens to parse first. An
+    # empty field in front makes the result independent of the partitioning.
+    schema = ", ".join(f"{name} STRING" for name in ("padding", *TRIP_COLUMNS))
+    parsed = F.from_csv(F.concat(F.lit(","), record), schema, _CSV_OPTIONS)
+    unquoted = F.transform(F.array(parsed), lambda row: F.array(*(row[n] for n in TRIP_COLUMNS)))
+    plain = F.split(record, ",", len(TRIP_COLUMNS) + 1)
+    return F.when(record.contains('"'), unquoted[0]).otherwise(plain)
+
 
+def field_text(fields: str, name: str) -> Column:
+    """The text of a trip column; null if it is empty or missing."""
+    return F.nullif(F.get(fields, TRIP_COLUMNS.index(name)), F.lit(""))
 
-def is_malformed(record: Column | str) -> Column:
-    """Whether parsing the record would pad it, cut it or null one of its numbers."""
-    schema = schema_of(*TRIP_SCHEMA, malformed=TEXT)
-    return F.isnotnull(_parse(record, schema, columnNameOfCorruptRecord="malformed")["malformed"])
+
+def field_value(fields: str, name: str) -> Column:
+    """The typed value of a trip column; null also if it should be a number and is none."""
+    text, kind = field_text(fields, name), TRIP_SCHEMA[name].dataType
+    return F.when(text.rlike(_NUMBERS[kind]), text.try_cast(kind)) if kind in _NUMBERS else text
 
 
 def field_count(record: Column | str) -> Column:
     """The number of fields in a record; commas inside a quoted field do not separate."""
-    unquoted = F.regexp_replace(record, _QUOTED_FIELD, "")
-    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","))) + 1
-
-
-def _parse(record: Column | str, schema: StructType, **options: str) -> Column:
-    # The parser strips a byte-order mark from whichever record a task happens to parse first. An
-    # empty field in front makes the result independent of the partitioning.
-    padded = f"padding STRING, {schema.toDDL()}"
-    return F.from_csv(F.concat(F.lit(","), record), padded, {**CSV_OPTIONS, **options})
+    bare = F.regexp_replace(record, _QUOTED_FIELD, "")
+    unquoted = F.coalesce(F.when(F.contains(record, F.lit('"')), bare), record)
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1

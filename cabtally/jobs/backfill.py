@@ -1,6 +1,5 @@
 """Rebuild the history of published runs from the snapshots that were kept."""
 
-import hashlib
 from datetime import datetime, timedelta, timezone
 from itertools import batched
 
@@ -19,12 +18,12 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def backfill(zone: RawZone, runs: PublishedRuns) -> list[str]:
-    """Publish a run for every snapshot that has none yet, and return the new locations.
+    """Publish a run for every snapshot that no job has published; return the new locations.
 
     Up to 256 snapshots share one scan, one deduplication and one write.
     """
-    done = runs.names()
-    pending = (snapshot for snapshot in zone.snapshots() if run_name(snapshot) not in done)
+    done = runs.source_digests()
+    pending = (snapshot for snapshot in zone.snapshots() if snapshot.digest not in done)
     published = []
     for snapshots in batched(pending, _SNAPSHOTS_PER_PASS):
         names = {snapshot.key: run_name(snapshot) for snapshot in snapshots}
@@ -34,15 +33,11 @@ def backfill(zone: RawZone, runs: PublishedRuns) -> list[str]:
             .join(F.broadcast(naming), "object_key")
             .withColumnRenamed("object_key", "source_key")
         )
-        published += runs.publish_all(results, names.values())
+        published += runs.publish_all(results, dict(zip(names.values(), snapshots)))
     return published
 
 
 def run_name(snapshot: Snapshot) -> str:
-    """A run name that depends on the snapshot alone, so that a repeat recognises it.
-
-    The digest keeps apart snapshots that were stored in the same second.
-    """
+    """The stamp of the snapshot's own time, and a digest that keeps those of one second apart."""
     stamp = utc_stamp(_EPOCH + timedelta(microseconds=snapshot.modified_micros))
-    digest = hashlib.sha256(f"{snapshot.modified_micros} {snapshot.key}".encode()).hexdigest()
-    return f"{stamp}_{digest[:16]}"
+    return f"{stamp}_{snapshot.digest}"

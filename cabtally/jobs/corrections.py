@@ -23,7 +23,7 @@ def trip_table(spark: SparkSession, root: str, columns: Sequence[str] = TRIP_COL
     schema = schema_of(
         *raw, pickup_ts=INSTANT, received_at=INSTANT, origin=TEXT, year=INT, quarter=INT
     )
-    return KeyedTable(spark, root, schema, key=["id"], sort_by=["pickup_ts"])
+    return KeyedTable(spark, root, schema, key=["id"])
 
 
 def store_export(trips: KeyedTable, rows: DataFrame) -> None:
@@ -35,7 +35,7 @@ def store_export(trips: KeyedTable, rows: DataFrame) -> None:
 
 
 def merge_feed(trips: KeyedTable, feed: DataFrame) -> None:
-    """Update and insert by id from a feed, writing only the rows that it changes."""
+    """Update and insert by id from a feed, rewriting only the buckets that it changes."""
     with (
         materialized(latest_records(feed, trips.schema.names), "records") as records,
         materialized(trips.rows_for(records).select(*HELD_COLUMNS), "held") as held,
@@ -67,7 +67,7 @@ def refresh_quarters(trips: KeyedTable, result: PartitionedTable) -> list[tuple[
 def is_in(quarters: list[tuple[int, int]]) -> Column:
     """Whether a row's ``year`` and ``quarter`` are among the given ones."""
     years, parts = [year for year, _ in quarters], [quarter for _, quarter in quarters]
-    # Parquet can skip pages on these two plain conditions, though not on the exact one.
+    # A scan can skip data on these two plain conditions, though not on the exact one.
     may_be = F.col("year").isin(years) & F.col("quarter").isin(parts)
     numbers = [year * 4 + quarter for year, quarter in quarters]
     return may_be & (F.col("year") * 4 + F.col("quarter")).isin(numbers)

@@ -1,6 +1,7 @@
 """Keep a few kilobytes per day from which percentiles of any span of days can be estimated."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabtally.operators.sketches import daily_sketches
 from cabtally.schemas import BYTES, DAY, LONG, schema_of
@@ -11,7 +12,7 @@ _SKETCH_SCHEMA = schema_of(pickup_date=DAY, trip_count=LONG, sketch=BYTES)
 
 def sketch_table(spark: SparkSession, root: str) -> KeyedTable:
     """The stored sketches, one row per pickup day; ``rolling_percentiles`` reads them."""
-    return KeyedTable(spark, root, _SKETCH_SCHEMA, key=["pickup_date"])
+    return KeyedTable(spark, root, _SKETCH_SCHEMA, ["pickup_date"], F.year("pickup_date"))
 
 
 def store_daily_sketches(sketches: KeyedTable, trips: DataFrame) -> None:

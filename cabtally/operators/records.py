@@ -1,104 +1,106 @@
 """Reading CSV files that are held as a table of ``object_key, line_no, line``.
 
 No file is ever put back together. All that a line needs to know about the rest of its file is
-where the header is, so one large file is parsed by as many tasks as hold its lines.
+where the header is, so one large file is parsed by as many tasks as hold its lines. If there is a
+column ``part`` too, a file's lines are in the order of ``part`` and then ``line_no``.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cabtally.functions.csv import (
     field_count,
+    field_text,
+    field_value,
     first_record,
     has_content,
-    is_malformed,
+    split_fields,
     split_records,
-    trip_fields,
     without_first_record,
 )
-from cabtally.operators.keys import fetch_if_small, lookup_side
+from cabtally.operators.keys import lookup_side
 from cabtally.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 
-_LINE_KEY = ["object_key", "line_no"]
-_LIKELY_HEADER_LINES = 1000
+
+def outlines(lines: DataFrame) -> DataFrame:
+    """In one pass, each file's number of ``lines`` and the place of its first non-blank one.
+
+    The result is computed at once, and prepared as the smaller side of a join.
+    """
+    *within, line_no = _line_key(lines)
+    found = lines.groupBy(*within).agg(
+        F.min(F.when(has_content("line"), F.col(line_no))).alias(line_no),
+        F.count("*").alias("lines"),
+    )
+    if "part" in within:
+        first = F.min(F.when(F.isnotnull(line_no), F.struct("part", line_no)))
+        found = found.groupBy("object_key").agg(
+            *(first[name].alias(name) for name in ("part", line_no)), F.sum("lines").alias("lines")
+        )
+    return lookup_side(found)
 
 
 def headers(lines: DataFrame) -> DataFrame:
     """Each file's ``header``: its first non-blank record. Files without one have no row."""
-    header_lines, may_hold_header = _find_headers(lines)
-    first_lines = lines.where(may_hold_header).join(header_lines, _LINE_KEY)
+    first_lines = lines.join(outlines(lines), _line_key(lines))
     return first_lines.select("object_key", first_record("line").alias("header"))
 
 
-def data_records(lines: DataFrame) -> DataFrame:
-    """Every non-blank ``record`` of each file except its first, whatever that one says."""
-    header_lines, _ = _find_headers(lines)
-    data = F.when(F.col("holds_header"), without_first_record("line")).otherwise(F.col("line"))
-    return (
-        lines.join(header_lines, _LINE_KEY, "left")
-        .select("object_key", F.explode(split_records(data)).alias("record"))
-        .where(has_content("record"))
-    )
+def records_of(lines: DataFrame) -> DataFrame:
+    """Every non-blank ``record`` in the lines, with its ``object_key``."""
+    record = F.explode(split_records(F.col("line"))).alias("record")
+    return lines.select("object_key", record).where(has_content("record"))
+
+
+def data_records(lines: DataFrame, outlined: DataFrame | None = None) -> DataFrame:
+    """Every non-blank ``record`` of each file except its first, whatever that one says.
+
+    ``outlined`` may give the ``outlines`` of the lines, if the caller has them.
+    """
+    marked = lines.join(outlines(lines) if outlined is None else outlined, _line_key(lines), "left")
+    data = F.when(F.isnotnull("lines"), without_first_record("line")).otherwise(F.col("line"))
+    return records_of(marked.withColumn("line", data))
+
+
+def typed_trips(records: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+    """A raw trip row for each record, as ``object_key`` and the typed ``columns``."""
+    values = (field_value("fields", name).alias(name) for name in columns)
+    return _with_fields(records).select("object_key", *values)
 
 
 def parse_trips(lines: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
     """The raw trip rows of each file, as ``object_key`` and the typed ``columns``."""
-    # As the output of a generator, the record is parsed once however many filters follow.
-    fields = F.inline(F.array(trip_fields("record", columns)))
-    return data_records(lines).select("object_key", fields).select("object_key", *columns)
+    return typed_trips(data_records(lines), columns)
 
 
 def malformed_records(lines: DataFrame) -> DataFrame:
     """The records that ``parse_trips`` silently pads, cuts or fills with nulls, and why."""
     numeric = [field.name for field in TRIP_SCHEMA if isinstance(field.dataType, NumericType)]
     rejected = [
-        F.when(F.isnotnull(f"text.{name}") & F.isnull(f"typed.{name}"), name) for name in numeric
+        F.when(field_text("fields", name).isNotNull() & field_value("fields", name).isNull(), name)
+        for name in numeric
     ]
     reason = (
         F.when(F.col("field_count") < len(TRIP_COLUMNS), "too_few_fields")
         .when(F.col("field_count") > len(TRIP_COLUMNS), "too_many_fields")
-        .otherwise("bad_number")
+        .when(F.col("bad_columns") != "", "bad_number")
     )
     return (
-        data_records(lines)
-        .where(is_malformed("record"))
-        .withColumns(
-            {
-                "field_count": field_count("record"),
-                "text": trip_fields("record", typed=()),
-                "typed": trip_fields("record"),
-            }
-        )
-        .select(
-            "object_key",
-            "record",
-            "field_count",
-            reason.alias("reason"),
-            F.concat_ws(",", *rejected).alias("bad_columns"),
-        )
+        _with_fields(data_records(lines))
+        .withColumn("field_count", field_count("record"))
+        .withColumn("bad_columns", F.concat_ws(",", *rejected))
+        .select("object_key", "record", "field_count", reason.alias("reason"), "bad_columns")
+        .where(F.isnotnull("reason"))
     )
 
 
-def _find_headers(lines: DataFrame) -> tuple[DataFrame, Column]:
-    """Each file's first non-blank line as a join side, and a condition that all of these meet.
-
-    Headers nearly always have a low ``line_no``, and looking there first lets Parquet skip the
-    text of all other lines. If that leaves any file without a header, every line is searched.
-    """
+def _with_fields(records: DataFrame) -> DataFrame:
+    # As the output of a generator, the record is split once however many filters follow.
+    return records.withColumn("fields", F.explode(F.array(split_fields(F.col("record")))))
 
-    def first_of(candidates: DataFrame) -> DataFrame:
-        return candidates.groupBy("object_key").agg(
-            F.min("line_no").alias("line_no"), F.lit(True).alias("holds_header")
-        )
 
-    is_likely = F.col("line_no") <= _LIKELY_HEADER_LINES
-    filled = lines.where(has_content("line")).select(*_LINE_KEY)
-    unread = lines.where(~is_likely).select("object_key")
-    likely = first_of(filled.where(is_likely).unionByName(unread, allowMissingColumns=True))
-    found = fetch_if_small(likely)
-    if found is not None and found["line_no"].null_count == 0:
-        return F.broadcast(lines.sparkSession.createDataFrame(found, likely.schema)), is_likely
-    return lookup_side(first_of(filled)), F.lit(True)
+def _line_key(lines: DataFrame) -> list[str]:
+    return [name for name in ("object_key", "part", "line_no") if name in lines.columns]

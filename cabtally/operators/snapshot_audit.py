@@ -9,13 +9,13 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabtally.functions.csv import BYTE_ORDER_MARK, field_count, trip_fields
+from cabtally.functions.csv import BYTE_ORDER_MARK, field_count, field_text, split_fields
 from cabtally.functions.times import quarter_number
 from cabtally.operators.cleaning import DECIDING_COLUMNS, is_valid, with_pickup_time
 from cabtally.operators.keys import lookup_side
 from cabtally.operators.listing import oldest_first
 from cabtally.operators.ordered import running_union, with_running
-from cabtally.operators.records import headers, parse_trips
+from cabtally.operators.records import data_records, headers, outlines, typed_trips
 from cabtally.schemas import TRIP_COLUMNS
 from cabtally.workspace import materialize
 
@@ -29,10 +29,10 @@ def header_check(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
     Columns bind by position, so a file whose header differs is misread without any error.
     """
     header = F.regexp_replace("header", f"^{BYTE_ORDER_MARK}", "")
-    names = F.array(*(_ascii_lower(F.trim(f"fields.{name}")) for name in TRIP_COLUMNS))
+    names = F.array(*(_ascii_lower(F.trim(field_text("fields", name))) for name in TRIP_COLUMNS))
     found = (
         headers(lines)
-        .withColumns({"fields": trip_fields(header, typed=()), "field_count": field_count(header)})
+        .withColumns({"fields": split_fields(header), "field_count": field_count(header)})
         .withColumn("names", names)
     )
     width, count = len(TRIP_COLUMNS), F.col("field_count")
@@ -54,15 +54,12 @@ def header_check(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def estimate_records(lines: DataFrame) -> DataFrame:
-    """Per ``object_key``, the cheap ``estimated_records``: physical lines less the header."""
-    return lines.groupBy("object_key").agg((F.count("*") - 1).alias("estimated_records"))
-
-
 def record_counts(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
     """Each snapshot's line estimate beside its parsed, valid and clean rows and its quarters."""
+    outlined = outlines(lines)
+    estimates = outlined.select("object_key", (F.col("lines") - 1).alias("estimated_records"))
     per_id = (
-        with_pickup_time(parse_trips(lines, DECIDING_COLUMNS))
+        with_pickup_time(typed_trips(data_records(lines, outlined), DECIDING_COLUMNS))
         .groupBy("object_key", "id")
         .agg(
             F.count("*").alias("parsed_rows"),
@@ -78,7 +75,7 @@ def record_counts(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
     )
     return (
         snapshots.select("object_key")
-        .join(estimate_records(lines), "object_key", "left")
+        .join(estimates, "object_key", "left")
         .join(parsed, "object_key", "left")
         .fillna(0)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cabtally.jobs.aggregate import Publisher
 from cabtally.jobs.ledger import ledger_table
 from cabtally.operators.listing import snapshots_in
 from cabtally.plans.runs import RUN_LEDGER_SQL
@@ -117,7 +118,8 @@ def stream_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     notices = snapshots_in(stream_table(spark, data_dir, "raw_objects"), zone.folder)
     root = scratch_folder(spark, "stream")
     current, processed, checkpoint = (join(root, n) for n in ("current", "processed", "checkpoint"))
-    quarters.follow_snapshots(notices, zone, current, processed, checkpoint).awaitTermination()
+    publisher = Publisher(spark, zone, current, processed)
+    quarters.follow_snapshots(notices, publisher, checkpoint).awaitTermination()
     result = current_result(spark, current)
     source_key = F.lit(result.note.get("key")).cast("string")
     return result.read().select(source_key.alias("source_key"), "*")

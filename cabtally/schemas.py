@@ -66,10 +66,11 @@ STARTED = "STARTED"
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
-# The names under which the three batch jobs appear in the ledger.
+# The names under which the batch jobs appear in the ledger.
 INGEST_JOB = "ingest_raw"
 AGGREGATE_JOB = "aggregate_quarters"
 LOAD_JOB = "load_serving"
+ROLLBACK_JOB = "roll_back"
 
 # How the message of a successful ingest begins; the stored location follows.
 STORED_AS = "Stored as "

@@ -2,11 +2,11 @@
 
 Spark's JDBC writer commits task by task, so readers can see half a load, and a task that is
 retried after its commit inserts its rows twice. Executors therefore fill a staging table, and
-one transaction inside the database moves its distinct rows to the real table.
+one transaction inside the database moves one row per key to the real table.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
@@ -35,19 +35,28 @@ class Database:
         """Create an empty table with the columns of ``like`` unless the table exists."""
         self._write(like.limit(0), table, "ignore")
 
-    def replace(self, df: DataFrame, table: str, key: str | None = None) -> int:
-        """Make the distinct rows of ``df`` the whole table in one step; return how many.
+    def replace(self, df: DataFrame, table: str, key: Sequence[str]) -> int:
+        """Make ``df``, which has one row per ``key``, the whole table at once; return its rows.
 
-        A table with the same columns keeps its grants and indexes; any other is created anew.
-        Naming a unique ``key`` spares the database a comparison of whole rows unless it repeats.
+        A row that a retried task sent twice is loaded once; different rows of one key are refused.
+        A table with the same columns keeps its grants and indexes. Any other is created anew, in
+        the same transaction where the database allows that.
         """
         self.create_if_absent(df, table)
+        same_columns = self.read(df.sparkSession, table).dtypes == df.dtypes
         with self._staged(df, table) as (connection, staging):
-            if self.read(df.sparkSession, table).dtypes != df.dtypes:
-                self._write(df.limit(0), table, "overwrite")
-            rows = "*" if key and _is_unique(connection, staging, key) else "DISTINCT *"
-            _execute(connection, f"DELETE FROM {table}")
-            return _execute(connection, f"INSERT INTO {table} SELECT {rows} FROM {staging}")
+            if same_columns:
+                _execute(connection, f"DELETE FROM {table}")
+            else:
+                _execute(connection, f"DROP TABLE {table}")
+                like = f"SELECT * FROM {staging} WITH NO DATA"
+                _execute(connection, f"CREATE TABLE {table} AS {like}")
+            unique = _is_unique(connection, staging, key)
+            rows = "*" if unique else "DISTINCT *"
+            loaded = _execute(connection, f"INSERT INTO {table} SELECT {rows} FROM {staging}")
+            if not unique and not _is_unique(connection, table, key):
+                raise ValueError(f"Different rows for {table} share their {', '.join(key)}")
+            return loaded
 
     def append_missing(self, df: DataFrame, table: str, key: str) -> int:
         """Insert the rows whose ``key`` an existing table lacks, all or none; return how many."""
@@ -114,8 +123,9 @@ def _quoted(connection, column: str) -> str:
     return f"{quote}{column}{quote}"
 
 
-def _is_unique(connection, table: str, column: str) -> bool:
-    repeats = f"SELECT 1 FROM {table} GROUP BY {_quoted(connection, column)} HAVING COUNT(*) > 1"
+def _is_unique(connection, table: str, key: Sequence[str]) -> bool:
+    columns = ", ".join(_quoted(connection, name) for name in key)
+    repeats = f"SELECT 1 FROM {table} GROUP BY {columns} HAVING COUNT(*) > 1"
     with closing(connection.createStatement()) as cursor:
         return not cursor.executeQuery(repeats).next()
 

@@ -1,12 +1,12 @@
 """Listing, renaming and small marker files on any file system that Hadoop can reach.
 
-Data never passes through here, and all that is ever removed is a temporary folder made here.
+Tables never pass through here, and nothing is removed but what the same run has just written.
 """
 
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -53,6 +53,7 @@ class FileSystem:
     """The file system that holds ``location``, with the session's credentials and settings."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(settings)
@@ -65,8 +66,8 @@ class FileSystem:
         return self._fs.makeQualified(self._path(path)).toString()
 
     def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+        """The bytes in a file."""
+        return self._fs.getFileStatus(self._path(path)).getLen()
 
     def children(self, folder: str) -> Iterator[Entry]:
         """What lies directly in a folder; nothing if it does not exist."""
@@ -112,26 +113,45 @@ class FileSystem:
             raise FileExistsError(f"Cannot rename {source} to {target}")
 
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file, and its folder, so that readers see all of it or none."""
-        draft = join(parent(path), f".{uuid.uuid4().hex}")
-        stream = self._fs.create(self._path(draft), False)
-        try:
+        draft = _draft_for(path)
+        with closing(self._fs.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.rename(draft, path)
 
+    def ends(self, path: str, count: int) -> tuple[bytes, bytes]:
+        """The first and the last ``count`` bytes of a file."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            opening = bytes(stream.readNBytes(count))
+            if len(opening) < count:
+                return opening, opening
+            stream.seek(self.size(path) - count)
+            return opening, bytes(stream.readNBytes(count))
+
+    def amend(self, part: str, prefix: bytes = b"", cut: int = 0) -> None:
+        """Put ``prefix`` before a part that was just written, and ``cut`` bytes off its end."""
+        draft, kept = _draft_for(part), self.size(part) - cut
+        with (
+            closing(self._fs.open(self._path(part))) as source,
+            closing(self._fs.create(self._path(draft), False)) as target,
+        ):
+            target.write(prefix)
+            getattr(self._jvm, "org.apache.commons.io.IOUtils").copyLarge(source, target, 0, kept)
+        self._fs.delete(self._path(part), False)
+        self.rename(draft, part)
+
     def _glob(self, folder: str, pattern: str):
         return self._fs.globStatus(self._path(join(literal(folder), pattern))) or []
 
 
+def _draft_for(path: str) -> str:
+    return join(parent(path), f".{uuid.uuid4().hex}")
+
+
 def _entry(status) -> Entry:
     path = status.getPath().toString()
     return Entry(path, status.isDirectory(), status.getModificationTime() * 1000)

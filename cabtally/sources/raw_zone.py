@@ -1,7 +1,8 @@
 """The raw zone: full exports kept as snapshots, of which the newest replaces all before it."""
 
+import hashlib
+import re
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from cabtally.operators.listing import newest, snapshots_in
 from cabtally.operators.records import parse_trips
 from cabtally.schemas import LONG, TEXT, TRIP_COLUMNS, TRIP_SCHEMA, schema_of
 from cabtally.session import use_utc
-from cabtally.sources.archive import Archive
-from cabtally.sources.exports import copy_export, read_export
+from cabtally.sources.archive import COMPLETE_MARKER, Archive
+from cabtally.sources.exports import copy_export, file_path, read_export, read_exports
 from cabtally.sources.files import is_hidden, join
 from cabtally.sources.tables import read_table
 from cabtally.workspace import local_table
@@ -29,6 +30,11 @@ class Snapshot(NamedTuple):
         """A sort key that is least for the newest snapshot."""
         return -self.modified_micros, self.key
 
+    @property
+    def digest(self) -> str:
+        """Sixteen hex digits that identify the snapshot in the name of a file."""
+        return hashlib.sha256(f"{self.modified_micros} {self.key}".encode()).hexdigest()[:16]
+
 
 class RawZone(Protocol):
     """What the jobs and reports need from a raw zone, however it is stored."""
@@ -45,6 +51,9 @@ class RawZone(Protocol):
     def latest(self) -> Snapshot | None:
         """The newest complete snapshot, if there is one."""
 
+    def identify(self, notice: Snapshot) -> Snapshot:
+        """An announced snapshot, under the key and the time that the zone itself lists."""
+
     def read(self, snapshot: Snapshot, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
         """A snapshot's raw trip rows."""
 
@@ -64,11 +73,11 @@ class FolderZone(Archive):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(use_utc(spark), root, "snapshot")
 
-    def land(self, source: str, name: str) -> str:
-        """Store a copy of an export as a new snapshot and return its location."""
+    def land(self, source: str, name: str) -> tuple[str, int]:
+        """Store an exact copy of an export as a new snapshot; return its location and its lines."""
         draft = self.new_draft()
-        copy_export(self.spark, source, draft)
-        return self.commit(draft, name)
+        lines = copy_export(self.spark, source, draft)
+        return self.commit(draft, name), lines
 
     @property
     def listing(self) -> DataFrame:
@@ -83,18 +92,23 @@ class FolderZone(Archive):
     def latest(self) -> Snapshot | None:
         return min(self.snapshots(), key=lambda snapshot: snapshot.age, default=None)
 
+    def identify(self, notice: Snapshot) -> Snapshot:
+        marker = self.files.last_matching(notice.key, COMPLETE_MARKER) or notice
+        return Snapshot(self.files.qualified(notice.key), marker.modified_micros)
+
     def read(self, snapshot: Snapshot, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
-        return read_export(self.spark, snapshot.key).select(*columns)
+        return read_export(self.spark, snapshot.key, columns)
 
     def read_all(
         self, columns: Sequence[str] = TRIP_COLUMNS, only: Sequence[Snapshot] | None = None
     ) -> DataFrame:
-        scans = (
-            self.read(snapshot).withColumn("object_key", F.lit(snapshot.key))
-            for snapshot in (self.snapshots() if only is None else only)
-        )
-        nothing = local_table(self.spark, [], schema_of(*TRIP_SCHEMA, object_key=TEXT))
-        return reduce(DataFrame.unionByName, scans, nothing).select("object_key", *columns)
+        keys = sorted({snapshot.key for snapshot in (self.snapshots() if only is None else only)})
+        if not keys:
+            nothing = local_table(self.spark, [], schema_of(*TRIP_SCHEMA, object_key=TEXT))
+            return nothing.select("object_key", *columns)
+        landed = re.escape(join(self.files.qualified(self.root), f"{self.label}="))
+        key = F.regexp_extract(file_path(), f"(?s)^{landed}[^/]*|.*", 0)
+        return read_exports(self.spark, keys, key, columns)
 
     def _loose_files(self, folder: str) -> Iterator[Snapshot]:
         for entry in self.files.children(folder):
@@ -121,6 +135,9 @@ class TableZone:
     def latest(self) -> Snapshot | None:
         return next(iter(newest_snapshots(self.listing, 1)), None)
 
+    def identify(self, notice: Snapshot) -> Snapshot:
+        return notice
+
     def read(self, snapshot: Snapshot, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
         return self.read_all(columns, only=[snapshot]).drop("object_key")
 

@@ -1,9 +1,10 @@
-"""Parquet tables that change atomically and are never written in place.
+"""Plain partitioned Parquet tables, which any Parquet reader can open by their path.
 
-Each write goes to a new folder, and a small numbered file then lists the folders that make up
-the table. Readers follow the newest list, so they see the table before a change or after it, and
-a writer that dies changes nothing. A table has one writer at a time. Superseded folders stay for
-readers that are still using them; ``superseded`` names them for a retention job.
+A change is first written beside the table, to ``_<table>.writes``, and its partition folders are
+then renamed into place. A write that fails therefore changes nothing, and a table can be rebuilt
+from its own rows. Nothing is deleted: displaced folders stay beside the table, and ``superseded``
+names them. The renames are announced in ``_changes``, so the next writer can finish them after a
+stop. A table has one writer at a time.
 """
 
 import json
@@ -11,82 +12,64 @@ import uuid
 from collections.abc import Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabtally.operators.keys import first_per_key, join_null_safe
-from cabtally.schemas import TEXT, schema_of
-from cabtally.sources.files import FileSystem, join, literal
-from cabtally.workspace import local_table
+from cabtally.operators.keys import join_null_safe
+from cabtally.schemas import INT, schema_of
+from cabtally.sources.files import FileSystem, base_name, is_hidden, join, literal, parent
+from cabtally.workspace import local_table, materialized
 
 Note = dict[str, Any]
 
-_WRITE = "write"
-_MAX_LAYERS = 8
+_BUCKET = "bucket"
 
 
-class _StoredTable:
-    """What both kinds of table share. ``note`` is a small dict committed along with the data."""
+class UnfinishedChangeError(RuntimeError):
+    """A table is being changed, or its writer was stopped and has not run again."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
-        self.spark = spark
-        self.root = root
-        self.schema = schema
-        self._files = FileSystem(spark, root)
-        # Hidden, so that a plain scan of the root fails instead of mixing versions.
-        self._data = join(root, "_data")
-        self._commits = join(root, "_commits")
-        newest = self._files.last_matching(self._commits, "[0-9]*.json")
-        state = json.loads(self._files.read_text(newest.path)) if newest else {}
-        self.version: int = state.get("version", 0)
-        self.folders: list[str] = state.get("folders", [])
-        self.note: Note = state.get("note", {})
 
-    def superseded(self) -> list[str]:
-        """The folders of earlier writes, finished or not, of which the table uses nothing."""
-        used = {folder.split("/")[0] for folder in self.folders}
-        in_progress = f"{_WRITE}={self.version + 1:010d}"
-        written = self._files.children(self._data)
-        return sorted(e.path for e in written if e.name not in used and e.name < in_progress)
-
-    def _write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{_WRITE}={self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        writer = df.select(*self.schema.names).write.partitionBy(*partition_by)
-        writer.parquet(join(self._data, folder))
-        return folder
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in ``folders``, with a ``write`` column that sorts in commit order."""
-        schema = schema_of(*self.schema, **{_WRITE: TEXT})
-        if not folders:
-            return local_table(self.spark, [], schema)
-        paths = [literal(join(self._data, folder)) for folder in folders]
-        reader = self.spark.read.schema(schema).option("basePath", self._data)
-        return reader.parquet(*paths).select(*schema.names)
-
-    def _commit(self, folders: list[str], note: Note | None) -> None:
-        version, note = self.version + 1, self.note if note is None else note
-        state = json.dumps({"version": version, "folders": folders, "note": note}, indent=1)
-        self._files.write_text(join(self._commits, f"{version:010d}.json"), state)
-        self.version, self.folders, self.note = version, folders, note
-
-
-class PartitionedTable(_StoredTable):
-    """A table with one folder for each value of its integer ``partition_by`` columns."""
+class PartitionedTable:
+    """A table with one folder for each value of its integer ``partition_by`` columns.
+
+    ``note`` is a small dict that changes together with the data. Opening a table finishes a change
+    that was cut short; if it is opened ``read_only``, that is an error instead.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str]
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        partition_by: Sequence[str],
+        read_only: bool = False,
     ):
-        super().__init__(spark, root, schema)
-        self.partition_by = partition_by
+        self.spark, self.root, self.schema, self.partition_by = spark, root, schema, partition_by
+        self._files = FileSystem(spark, root)
+        self._home = self._files.qualified(root)
+        self._writes = join(parent(self._home), f"_{base_name(self._home)}.writes")
+        newest = self._files.last_matching(root, "_changes/[0-9]*.json")
+        change = json.loads(self._files.read_text(newest.path)) if newest else {}
+        self.version: int = change.get("version", 0)
+        self.note: Note = change.get("note", {})
+        if change and not self._files.exists(self._record(self.version, "done")):
+            if read_only:
+                raise UnfinishedChangeError(f"{root} is in the middle of a change")
+            self._swap(change)
 
     def read(self) -> DataFrame:
-        return self._scan(self.folders).drop(_WRITE)
+        """A plain scan, which lasts until the partitions that it covers are replaced."""
+        if not self.version:
+            return local_table(self.spark, [], self.schema)
+        scan = self.spark.read.schema(self.schema).parquet(literal(self.root))
+        return scan.select(*self.schema.names)
 
     def replace(self, df: DataFrame, note: Note | None = None) -> None:
         """Make ``df`` the whole table; partitions that it lacks are gone."""
-        self._commit([self._write(df, self.partition_by)], note)
+        draft, outermost = self._write(df), self.partition_by[:1]
+        incoming = self._folders(join(self._writes, draft, "new"), outermost)
+        self._commit(draft, self._folders(self._home, outermost), incoming, note)
 
     def replace_partitions(
         self, df: DataFrame, partitions: Iterable[Sequence[int]], note: Note | None = None
@@ -95,29 +78,71 @@ class PartitionedTable(_StoredTable):
 
         The files of all other partitions are neither read nor written.
         """
-        added = self._partitions_in(self._write(df, self.partition_by))
-        replaced = {_partition_of(folder) for folder in added} | {
+        draft = self._write(df)
+        incoming = self._folders(join(self._writes, draft, "new"), self.partition_by)
+        named = {
             "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values))
             for values in partitions
         }
-        held = (partition for folder in self.folders for partition in self._partitions_in(folder))
-        kept = [folder for folder in held if _partition_of(folder) not in replaced]
-        self._commit(kept + added, note)
-
-    def _partitions_in(self, folder: str) -> list[str]:
-        if _partition_of(folder):
-            return [folder]
-        pattern = join(folder, *(f"{name}=*" for name in self.partition_by))
-        leaves = self._files.matching(self._data, pattern)
-        return [leaf.path[leaf.path.rindex(folder) :] for leaf in leaves]
+        held = (folder for folder in named.union(incoming) if self._holds(folder))
+        self._commit(draft, sorted(held), incoming, note)
 
-
-class KeyedTable(_StoredTable):
-    """A table with one row per ``key``, where an upsert costs only what it changes.
-
-    Changed rows are added as a layer that hides older rows of the same keys. Layers are merged
-    when there are too many, the small ones often and the large ones seldom. Each file is sorted
-    by the ``sort_by`` columns, so that a filter on them skips most of its pages.
+    def superseded(self) -> list[str]:
+        """The folders that hold what earlier changes displaced, for a retention job."""
+        return [entry.path for entry in self._files.matching(self._writes, "*/old")]
+
+    def _write(self, df: DataFrame) -> str:
+        if not self.version and not all(is_hidden(e.name) for e in self._files.children(self.root)):
+            raise FileExistsError(f"{self.root} holds files that this library did not write")
+        draft = f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        writer = df.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        writer.parquet(join(self._writes, draft, "new"))
+        return draft
+
+    def _commit(self, draft: str, outgoing: list, incoming: list, note: Note | None) -> None:
+        change = {
+            "version": self.version + 1,
+            "draft": draft,
+            "outgoing": outgoing,
+            "incoming": incoming,
+            "note": self.note if note is None else note,
+        }
+        self._files.write_text(self._record(change["version"], "json"), json.dumps(change))
+        self._swap(change)
+        self.version, self.note = change["version"], change["note"]
+
+    def _swap(self, change: dict) -> None:
+        """Do those renames of a change that are not done yet."""
+        old, new = (join(self._writes, change["draft"], side) for side in ("old", "new"))
+        for folder in change["outgoing"]:
+            if not self._files.exists(join(old, folder)):
+                self._move(join(self._home, folder), join(old, folder))
+        for folder in change["incoming"]:
+            if not self._holds(folder):
+                self._move(join(new, folder), join(self._home, folder))
+        self._files.write_text(self._record(change["version"], "done"), "")
+
+    def _move(self, source: str, target: str) -> None:
+        self._files.make_folder(parent(target))
+        self._files.rename(source, target)
+
+    def _holds(self, folder: str) -> bool:
+        return self._files.exists(join(self._home, folder))
+
+    def _folders(self, under: str, columns: Sequence[str]) -> list[str]:
+        found = self._files.matching(under, "/".join(f"{name}=*" for name in columns))
+        return ["/".join(entry.path.split("/")[-len(columns) :]) for entry in found]
+
+    def _record(self, version: int, kind: str) -> str:
+        return join(self._home, "_changes", f"{version:010d}.{kind}")
+
+
+class KeyedTable:
+    """A table with one row per ``key``, in ``bucket=`` folders that are merged as they are written.
+
+    A read is a plain scan, and an upsert rewrites only the buckets that it touches. ``bucket`` is
+    an integer that follows from the key, best one that keeps together what changes together. By
+    default it is a hash, with a bucket for each shuffle partition when the table is first written.
     """
 
     def __init__(
@@ -126,14 +151,21 @@ class KeyedTable(_StoredTable):
         root: str,
         schema: StructType,
         key: Sequence[str],
-        sort_by: Sequence[str] = (),
+        bucket: Column | None = None,
     ):
-        super().__init__(spark, root, schema)
-        self.key = key
-        self.sort_by = sort_by
+        self.spark, self.schema, self.key, self._bucket = spark, schema, key, bucket
+        self._stored = PartitionedTable(spark, root, schema_of(*schema, bucket=INT), [_BUCKET])
+
+    @property
+    def version(self) -> int:
+        return self._stored.version
+
+    @property
+    def note(self) -> Note:
+        return self._stored.note.get("note", {})
 
     def read(self) -> DataFrame:
-        return self._flatten(self.folders)
+        return self._stored.read().drop(_BUCKET)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows of some distinct keys.
@@ -145,36 +177,29 @@ class KeyedTable(_StoredTable):
 
     def replace(self, df: DataFrame, note: Note | None = None) -> None:
         """Make ``df``, which has one row per key, the whole table."""
-        self._commit([self._write_layer(df)], note)
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = self._bucketed(df, buckets).hint("rebalance", _BUCKET)
+        self._stored.replace(rows, self._layout(buckets, note))
 
     def upsert(self, df: DataFrame, note: Note | None = None) -> None:
         """Insert or replace the rows of ``df``, which has one row per key. Null matches null."""
-        self._commit([*self.folders, self._write_layer(df)], note)
-        if len(self.folders) > _MAX_LAYERS:
-            self._merge_layers()
-
-    def _write_layer(self, df: DataFrame) -> str:
-        return self._write(df.sortWithinPartitions(*self.sort_by) if self.sort_by else df)
-
-    def _flatten(self, layers: Sequence[str]) -> DataFrame:
-        base = self._scan(layers[:1]).drop(_WRITE)
-        if len(layers) < 2:
-            return base
-        changes = self._scan(layers[1:])
-        # While the changed keys are few Spark broadcasts them, and the base is not shuffled.
-        untouched = join_null_safe(base, changes.select(*self.key), self.key, "left_anti")
-        if len(layers) > 2:
-            changes = first_per_key(changes, self.key, [F.desc(_WRITE)])
-        return untouched.unionByName(changes.drop(_WRITE))
-
-    def _merge_layers(self) -> None:
-        sizes = [self._files.size(join(self._data, folder)) for folder in self.folders]
-        outgrown = (i for i, size in enumerate(sizes[:-2]) if size <= sum(sizes[i + 1 :]))
-        first = next(outgrown, len(sizes) - 2)
-        merged = self._write_layer(self._flatten(self.folders[first:]))
-        self._commit([*self.folders[:first], merged], None)
-
-
-def _partition_of(folder: str) -> str:
-    """The ``name=value`` path of a listed folder; empty if the folder is a whole write."""
-    return folder.partition("/")[2]
+        if not self.version:
+            self.replace(df, note)
+            return
+        buckets = self._stored.note["buckets"]
+        with materialized(self._bucketed(df, buckets), "changes") as changes:
+            touched = changes.select(_BUCKET).distinct().collect()
+            held = self._stored.read().where(F.col(_BUCKET).isin([row[0] for row in touched]))
+            kept = join_null_safe(held, changes.select(*self.key), self.key, "left_anti")
+            merged = kept.unionByName(changes).hint("rebalance", _BUCKET)
+            self._stored.replace_partitions(merged, touched, self._layout(buckets, note))
+
+    def superseded(self) -> list[str]:
+        return self._stored.superseded()
+
+    def _bucketed(self, df: DataFrame, buckets: int) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*self.key), buckets) if self._bucket is None else self._bucket
+        return df.select(*self.schema.names, bucket.cast("int").alias(_BUCKET))
+
+    def _layout(self, buckets: int, note: Note | None) -> Note:
+        return {"buckets": buckets, "note": self.note if note is None else note}

@@ -1,8 +1,6 @@
 """Streams over the feed of trip records that vendors send one by one.
 
 The two that drop repeats remember every key for good, which is right for any order of arrival.
-If the feed is read roughly in order of ``received_at``, an interval such as ``remember="90 days"``
-bounds their state: keys are forgotten, and stragglers ignored, that far behind the newest record.
 """
 
 from collections.abc import Sequence
@@ -43,15 +41,11 @@ WINDOW_SCHEMA = schema_of(
 
 
 def append_clean_trips(
-    feed: DataFrame,
-    output: str,
-    checkpoint: str,
-    every: str | None = None,
-    remember: str | None = None,
+    feed: DataFrame, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append one valid copy of each trip to Parquet partitioned by year and quarter."""
     columns = ["id", "vendor_id", "pickup_ts", "trip_duration", "received_at"]
-    trips = with_period(_without_repeats(valid_trips(feed).select(*columns), ["id"], remember))
+    trips = with_period(_without_repeats(valid_trips(feed).select(*columns), ["id"]))
     return append_to_files(trips, output, checkpoint, every, partition_by=PERIOD)
 
 
@@ -87,15 +81,12 @@ def upsert_versions(
 
 def window_table(spark: SparkSession, root: str) -> KeyedTable:
     """The table that ``monitor_durations`` maintains."""
-    return KeyedTable(spark, root, WINDOW_SCHEMA, key=["window_start"])
+    month = F.year("window_start") * 100 + F.month("window_start")
+    return KeyedTable(spark, root, WINDOW_SCHEMA, key=["window_start"], bucket=month)
 
 
 def monitor_durations(
-    feed: DataFrame,
-    output: str,
-    checkpoint: str,
-    every: str | None = None,
-    remember: str | None = None,
+    feed: DataFrame, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep trip counts and durations for hours that begin every 15 minutes.
 
@@ -104,7 +95,7 @@ def monitor_durations(
     record = ["id", "pickup_ts", "trip_duration"]
     punctual = valid_trips(feed).where(~is_late()).select(*record, "received_at")
     windows = (
-        _without_repeats(punctual, record, remember)
+        _without_repeats(punctual, record)
         .groupBy(F.window("pickup_ts", "1 hour", "15 minutes"))
         .agg(
             F.count("*").alias("trip_count"),
@@ -116,9 +107,6 @@ def monitor_durations(
     return on_updates(windows, window_table(feed.sparkSession, output).upsert, checkpoint, every)
 
 
-def _without_repeats(records: DataFrame, keys: Sequence[str], remember: str | None) -> DataFrame:
-    thinned = thin_repeats(records, keys, latest_by="received_at")
-    if remember is None:
-        return thinned.drop("received_at").dropDuplicates(keys)
-    recent = thinned.withWatermark("received_at", remember)
-    return recent.dropDuplicatesWithinWatermark(keys).drop("received_at")
+def _without_repeats(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    thinned = thin_repeats(records, keys, least_of=["received_at"])
+    return thinned.drop("received_at").dropDuplicates(keys)

@@ -1,70 +1,84 @@
 """Streams that keep the current quarterly result up to date."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import suppress
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from cabtally.jobs.aggregate import summarized
-from cabtally.jobs.backfill import run_name
-from cabtally.operators.cleaning import DECIDING_COLUMNS, clean_trips, with_period
-from cabtally.operators.keys import join_null_safe
+from cabtally.jobs.aggregate import IncompleteSnapshotError, Publisher
+from cabtally.jobs.corrections import is_in
+from cabtally.operators.cleaning import DECIDING_COLUMNS, valid_trips, with_period
 from cabtally.operators.summary import summarize_counts
-from cabtally.schemas import INSTANT, INT, LONG, PERIOD, TEXT, schema_of
+from cabtally.schemas import INT, LONG, PERIOD, schema_of
 from cabtally.sources.files import join
-from cabtally.sources.raw_zone import RawZone, Snapshot, newest_snapshots
-from cabtally.sources.results import PublishedRuns, current_result
-from cabtally.sources.stored import KeyedTable
-from cabtally.streaming.runner import on_updates
+from cabtally.sources.raw_zone import newest_snapshots
+from cabtally.sources.results import current_result, source_of
+from cabtally.sources.stored import PartitionedTable
+from cabtally.streaming.runner import on_batches, on_updates, thin_repeats
 from cabtally.workspace import materialized
 
-_SURVIVOR_SCHEMA = schema_of(id=TEXT, pickup_ts=INSTANT, trip_duration=INT)
 _COUNT_KEY = (*PERIOD, "trip_duration")
 _COUNT_SCHEMA = schema_of(year=INT, quarter=INT, trip_duration=INT, copies=LONG)
 
 
+def survivor_changes(rows: DataFrame) -> DataFrame:
+    """Turn a stream of raw rows into changes of the number of clean trips by quarter and duration.
+
+    Each id's surviving copy lives in Spark's state store, so a batch looks up only its own ids. A
+    new id gives one row with ``copies`` 1; a better copy also gives -1 for the one it displaces.
+    """
+    columns = pd.Index(["micros", "seconds", "copies"])
+
+    def compete(_, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best = min(min(zip(some["micros"].tolist(), some["seconds"].tolist())) for some in copies)
+        held = state.getOption
+        if held is None or best < held:
+            state.update(best)
+            moves = [(*best, 1), (*held, -1)] if held else [(*best, 1)]
+            yield pd.DataFrame(np.array(moves), columns=columns)
+
+    trip = "micros long, seconds long"
+    offered = valid_trips(rows.select(*DECIDING_COLUMNS)).select(
+        "id", F.unix_micros("pickup_ts").alias("micros"), F.col("trip_duration").alias("seconds")
+    )
+    changes = (
+        thin_repeats(offered, ["id"], least_of=["micros", "seconds"])
+        .groupBy("id")
+        .applyInPandasWithState(compete, f"{trip}, copies long", trip, "update", "NoTimeout")
+        .withColumn("pickup_ts", F.timestamp_micros("micros"))
+        .withColumn("trip_duration", F.col("seconds").cast("int"))
+    )
+    return with_period(changes).select(*_COUNT_SCHEMA.names)
+
+
 class RunningSummary:
-    """The quarterly result of all the raw rows that have been added so far.
+    """The quarterly result that follows from all ``survivor_changes`` so far.
 
-    A better copy of an id can arrive at any time and must take the place of the one counted,
-    which a streaming aggregate cannot express. So two tables are kept under ``state``: each id's
-    surviving copy, and the number of survivors per quarter and duration. A batch writes only the
-    survivors that it changes, and the result follows exactly from the small table of counts.
+    The number of trips per quarter and duration is kept under ``state``, and gives the measures
+    exactly. A batch reads and rewrites only the quarters that it changes.
     """
 
     def __init__(self, spark: SparkSession, current: str, state: str):
         self.result = current_result(spark, current)
-        self.survivors = KeyedTable(spark, join(state, "survivors"), _SURVIVOR_SCHEMA, ["id"])
-        self.counts = KeyedTable(spark, join(state, "counts"), _COUNT_SCHEMA, _COUNT_KEY)
+        self.counts = PartitionedTable(spark, join(state, "counts"), _COUNT_SCHEMA, PERIOD)
 
-    def add(self, rows: DataFrame) -> None:
+    def add(self, changes: DataFrame, batch: int) -> None:
         """Take in a batch. If this is cut short, the same batch must be added again first."""
-        with (
-            materialized(clean_trips(rows, columns=()), "offered") as offered,
-            materialized(self.survivors.rows_for(offered), "held") as held,
-        ):
-            rivals = held.select("id", _trip().alias("displaced"))
-            winners = join_null_safe(offered, rivals, ["id"], "left").where(
-                F.isnull("displaced") | (_trip() < F.col("displaced"))
-            )
-            # The survivors are committed last. Until then, the note tells a second attempt that
-            # the counts already include this batch.
-            ahead_of = {"ahead_of": self.survivors.version}
-            if self.counts.note != ahead_of:
-                self.counts.replace(self._recounted(winners), ahead_of)
-            self.result.replace(summarize_counts(self.counts.read(), PERIOD))
-            self.survivors.upsert(winners)
-
-    def _recounted(self, winners: DataFrame) -> DataFrame:
-        steps = F.stack(F.lit(2), _trip(), F.lit(1), "displaced", F.lit(-1))
-        moves = winners.select(steps.alias("trip", "copies")).where(F.isnotnull("trip"))
-        return (
-            with_period(moves.select("trip.*", "copies"))
-            .select(*_COUNT_SCHEMA.names)
-            .unionByName(self.counts.read())
-            .groupBy(*_COUNT_KEY)
-            .agg(F.sum("copies").alias("copies"))
-            .where(F.col("copies") > 0)
-        )
+        with materialized(_totals(changes), "changes") as net:
+            quarters = net.select(*PERIOD).distinct().collect()
+            if self.counts.note != {"batch": batch}:
+                recounted = _totals(self.counts.read().where(is_in(quarters)).unionByName(net))
+                self.counts.replace_partitions(recounted, quarters, {"batch": batch})
+        measures = summarize_counts(self.counts.read().where(is_in(quarters)), PERIOD)
+        if batch == 0:
+            self.result.replace(measures, note={})
+        else:
+            self.result.replace_partitions(measures, quarters)
 
 
 def summarize_arrivals(
@@ -72,36 +86,30 @@ def summarize_arrivals(
 ) -> StreamingQuery:
     """Keep the ``current`` result in step with an export that arrives piece by piece."""
     summary = RunningSummary(rows.sparkSession, current, join(checkpoint, "tables"))
-    return on_updates(rows.select(*DECIDING_COLUMNS), summary.add, checkpoint, every)
+    return on_batches(survivor_changes(rows), summary.add, checkpoint, every)
 
 
 def follow_snapshots(
-    notices: DataFrame,
-    zone: RawZone,
-    current: str,
-    processed: str,
-    checkpoint: str,
-    every: str | None = None,
+    notices: DataFrame, publisher: Publisher, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Publish a run and replace the ``current`` result whenever a newer snapshot is announced.
+    """Have ``publisher`` publish each announced snapshot that is newer than the current one.
 
-    ``notices`` has ``object_key`` and ``last_modified``. Which snapshot is current is committed
-    together with its result, so it is remembered across restarts and late notices do no harm.
+    ``notices`` has ``object_key`` and ``last_modified``. Which snapshot is current is stored with
+    its result, so it is remembered across restarts and late notices do no harm. A snapshot that
+    the publisher refuses is logged as a failed run, and the stream goes on.
     """
-    result = current_result(notices.sparkSession, current)
-    runs = PublishedRuns(notices.sparkSession, processed)
 
     def refresh(batch: DataFrame) -> None:
-        for snapshot in newest_snapshots(batch, 1):
-            if result.note and Snapshot(**result.note).age <= snapshot.age:
-                return
-            with summarized(zone, snapshot) as summary:
-                if run_name(snapshot) not in runs.names():
-                    runs.publish(summary.result, run_name(snapshot))
-                result.replace(summary.result, note=snapshot._asdict())
+        for notice in newest_snapshots(batch, 1):
+            snapshot = publisher.zone.identify(notice)
+            held = source_of(current_result(publisher.spark, publisher.current))
+            if held is None or snapshot.age < held.age:
+                with suppress(IncompleteSnapshotError):
+                    publisher.publish(snapshot, reuse_run=True)
 
     return on_updates(notices, refresh, checkpoint, every)
 
 
-def _trip() -> Column:
-    return F.struct("pickup_ts", "trip_duration")
+def _totals(counts: DataFrame) -> DataFrame:
+    summed = counts.groupBy(*_COUNT_KEY).agg(F.sum("copies").alias("copies"))
+    return summed.where(F.col("copies") != 0)

@@ -2,11 +2,12 @@
 
 Every job takes a ``checkpoint`` folder and resumes from it after a stop. With ``every`` set, for
 example to ``"1 minute"``, a job keeps running; without it, the job works off what has arrived and
-ends. No job sets a watermark unless asked to: records come months late and must still count.
+ends. No job sets a watermark: records come months late and must still count.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,8 +25,8 @@ _STATE_DEFAULTS = {
 }
 
 
-def thin_repeats(stream: DataFrame, keys: Sequence[str], latest_by: str) -> DataFrame:
-    """Keep the latest row per key out of each few thousand rows, without a shuffle or any state.
+def thin_repeats(stream: DataFrame, keys: Sequence[str], least_of: Sequence[str]) -> DataFrame:
+    """Keep the least row per key out of each few thousand rows, without a shuffle or any state.
 
     Streaming deduplication has no map-side step, so all copies of a hot key would meet in one
     task. This is that step. It runs in Arrow because streams allow no sort or ranking.
@@ -33,8 +34,8 @@ def thin_repeats(stream: DataFrame, keys: Sequence[str], latest_by: str) -> Data
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.table(batch).sort_by([(latest_by, "descending")])
-            numbered = rows.append_column("_row", pa.array(range(len(rows)), pa.int64()))
+            rows = pa.table(batch).sort_by([(name, "ascending") for name in least_of])
+            numbered = rows.append_column("_row", pa.array(np.arange(len(rows))))
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield from rows.take(firsts["_row_min"]).to_batches()
 
@@ -57,7 +58,14 @@ def on_updates(
     stream: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
     """Hand each batch of new or changed rows to ``apply``, which must bear being repeated."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
+    return on_batches(stream, lambda batch, _: apply(batch), checkpoint, every)
+
+
+def on_batches(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Like ``on_updates``, with the batch's number, which is the same when it is repeated."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     return _start(stream.sparkSession, writer, checkpoint, every)
 
 

@@ -101,3 +101,8 @@ def result_in(df) -> list[tuple]:
 def files_under(folder) -> dict[str, bytes]:
     """The content of every file under a folder, to show that none was touched."""
     return {str(path): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def content_of(folder) -> bytes:
+    """The parts of a copied export, put together in the order of their paths."""
+    return b"".join(part.read_bytes() for part in sorted(Path(folder).glob("*/part-*")))

@@ -11,7 +11,8 @@ from cabtally.jobs.ledger import ledger_table
 from cabtally.schemas import SUMMARY_SCHEMA
 from cabtally.sources.database import serving_database
 from cabtally.sources.results import PublishedRuns, read_result
-from tests.builders import minute, result_in, rows_of, run, trip, write_tables
+from cabtally.sources.run_log import RunLog
+from tests.builders import content_of, minute, result_in, rows_of, run, trip, write_tables
 from tests.exports import EDGE_CASE_RESULT, ONE_TRIP_RESULT
 
 
@@ -71,7 +72,7 @@ def test_the_history_is_backfilled_and_loaded_run_by_run(
     assert result_in(loaded.where("load_no = 1")) == EDGE_CASE_RESULT
     assert result_in(loaded.where("load_no = 2")) == ONE_TRIP_RESULT
     run_ids = {run_id for (run_id,) in rows_of(loaded, "run_id")}
-    assert run_ids == PublishedRuns(spark, at.processed).names()
+    assert run_ids == {run.name.removeprefix("run=") for run in Path(at.processed).glob("run=*")}
 
 
 def test_the_ledger_reaches_the_database(spark, at, edge_cases, one_trip, database, table, target):
@@ -114,13 +115,35 @@ def test_a_stream_works_off_its_table(spark, tmp_path):
     assert rows_of(ledger_table(spark, output).read(), "id", "status") == [(1, "SUCCESS")]
 
 
-def test_only_a_deduplicating_stream_can_be_told_to_forget(spark, tmp_path):
-    data = write_tables(tmp_path / "in", trip_feed=[trip("a", received_at=minute(0))] * 2)
-    places = ["--data", data, "--output", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/state"]
-    with pytest.raises(ValueError, match="late-records"):
-        main(["stream", "--job", "late-records", "--remember", "1 day", *places])
-    main(["stream", "--job", "clean-trips", "--remember", "1 day", *places])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "id") == [("a",)]
+def test_recovery_commands(
+    spark, at, root, edge_cases, one_trip, database, table, target, tmp_path, capsys
+):
+    main(["refresh", "--source", edge_cases, "--root", root, *target])
+    (snapshot,), (good,) = Path(at.raw).glob("snapshot=*"), Path(at.processed).glob("run=*")
+    main(["refresh", "--source", one_trip, "--root", root, *target])
+    main(["rollback", "--run", str(good), "--current", at.current, *target])
+    assert result_in(database.read(spark, table)) == EDGE_CASE_RESULT
+    main(["reconcile", "--current", at.current, "--processed", at.processed, *target])
+    assert capsys.readouterr().out.count("extra") == 4
+    main(["restore", "--snapshot", str(snapshot), "--output", str(tmp_path / "back")])
+    assert content_of(tmp_path / "back") == Path(edge_cases).read_bytes()
+
+
+def test_watching_is_guarded_and_logged_and_no_snapshot_is_published_twice(
+    spark, at, root, edge_cases, one_trip, tmp_path
+):
+    watch = ["watch", "--root", root, "--checkpoint", str(tmp_path / "state"), "--max-loss", "0.1"]
+    ingest(at, edge_cases)
+    main(["aggregate", "--raw", at.raw, "--current", at.current, "--processed", at.processed])
+    main(watch)
+    main(["backfill", "--raw", at.raw, "--processed", at.processed])
+    ingest(at, one_trip)
+    main(watch)
+
+    assert len(PublishedRuns(spark, at.processed).complete_folders()) == 1
+    assert result_in(read_result(spark, at.current)) == EDGE_CASE_RESULT
+    ((refusal,),) = rows_of(RunLog(spark, at.ledger).ledger().where("status = 'FAILED'"), "message")
+    assert "would lose 10 of 10 trips" in refusal
 
 
 def test_watching_follows_the_ingests(spark, at, root, edge_cases, one_trip, tmp_path):
@@ -130,7 +153,7 @@ def test_watching_follows_the_ingests(spark, at, root, edge_cases, one_trip, tmp
         ingest(at, source)
         main(watch)
         assert result_in(read_result(spark, at.current)) == expected
-    assert len(PublishedRuns(spark, at.processed).names()) == 2
+    assert len(PublishedRuns(spark, at.processed).complete_folders()) == 2
 
 
 def test_queries_are_listed_and_run(spark, awkward_dir, tmp_path, capsys):

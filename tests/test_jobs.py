@@ -104,7 +104,8 @@ def test_outputs_may_not_lie_in_the_raw_zone(spark, at):
 
 
 def test_a_file_uploaded_by_another_tool_is_a_snapshot(spark, at):
-    write_export(Path(at.raw, "by hand", "trips {1}.txt"), [trip("a")])
+    path = write_export(Path(at.raw, "by hand", "trips {1}+é%.txt"), [trip("a")])
+    assert rows_of(FolderZone(spark, at.raw).read_all(["id"])) == [(f"file:{path}", "a")]
     aggregate(spark, at.raw, at.current, at.processed)
     assert result_in(read_result(spark, at.current)) == ONE_TRIP_RESULT
 
@@ -121,14 +122,16 @@ def test_ingest_can_be_retried_after_an_error_and_a_kill(spark, at, edge_cases):
     ]
     assert logged(spark, at, "status", "records_in", "message") == [
         ("FAILED", None, "OSError: disk full"),
-        ("STARTED", None, None),
+        ("STARTED", None, "Ingestion started"),
         ("SUCCESS", 20, f"Stored as {run.location}"),
     ]
 
 
 def test_concurrent_ingests_keep_apart(spark, at, one_trip):
     runs = ingest_all(spark, [one_trip] * 6, at.raw, at.ledger)
-    assert read_export(spark, *{run.location for run in runs}).count() == 6
+    landed = rows_of(FolderZone(spark, at.raw).read_all(["id"]))
+    assert sorted(landed) == sorted((f"file:{run.location}", "a") for run in runs)
+    assert len(set(landed)) == 6
     assert logged(spark, at, "status") == [("SUCCESS",)] * 6
 
 
@@ -145,7 +148,7 @@ def test_aggregation_can_be_restarted(spark, at, edge_cases, one_trip, owner, st
     assert result_in(read_result(spark, at.current)) == EDGE_CASE_RESULT
 
     aggregate(spark, *at)
-    assert result_in(read_result(spark, at.current)) == ONE_TRIP_RESULT
+    assert result_in(spark.read.parquet(at.current)) == ONE_TRIP_RESULT
     published = result_in(PublishedRuns(spark, at.processed).read())
     assert published == EDGE_CASE_RESULT + ONE_TRIP_RESULT * (1 + extra_runs)
 

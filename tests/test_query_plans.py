@@ -9,9 +9,8 @@ from cabtally.operators.ledger import run_ledger
 from cabtally.operators.lineage import run_lineage
 from cabtally.operators.summary import summarize_export
 from cabtally.plans.catalog import named_queries
-from cabtally.sources.exports import read_export
-from cabtally.sources.raw_zone import TableZone
-from tests.builders import frame, rows_of, run, trip, write_export
+from cabtally.sources.raw_zone import FolderZone, TableZone
+from tests.builders import frame, rows_of, run
 
 
 @pytest.fixture
@@ -39,10 +38,19 @@ def test_whole_rows_are_thinned_before_shuffling_too(spark, sample_dir, plan_of)
     assert re.search(r"Exchange hashpartitioning\(.*id#.*\n.*WindowGroupLimit .*Partial", plan)
 
 
-def test_the_aggregation_job_reads_three_csv_columns_once(spark, tmp_path, plan_of):
-    plan = plan_of(summarize_export(read_export(spark, write_export(tmp_path / "a", [trip("a")]))))
-    assert plan.count("FileScan csv") == 1
-    assert "ReadSchema: struct<id:string,pickup_datetime:string,trip_duration:int>" in plan
+def test_the_scans_of_a_zone_do_not_grow_with_its_snapshots(spark, at, one_trip, plan_of):
+    zone = FolderZone(spark, at.raw)
+    for name in "abc":
+        zone.land(one_trip, name)
+    for rows in (zone.read_all(), zone.read(zone.latest())):
+        # One scan takes the parts that hold a header, and the other all the rest.
+        assert plan_of(summarize_export(rows)).count("FileScan") == 2
+
+
+@pytest.mark.parametrize("name", ["duplicate_id_conflicts", "upsert_trip_feed", "period_rollup"])
+def test_one_scan_and_no_join(spark, sample_dir, plan_of, name):
+    plan = plan_of(named_queries()[name](spark, sample_dir))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
 def test_a_small_result_is_written_by_few_tasks_on_a_wide_cluster(spark, sample_dir, configured):

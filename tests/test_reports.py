@@ -84,17 +84,26 @@ def test_a_record_is_late_only_after_a_full_day(spark):
     assert found == [(1, 4, 1, 0.25, 30, 1440, 1440)]
 
 
-def test_a_trip_is_known_from_its_first_record_on(spark):
-    arrivals = [
-        ("a", "2024-03-31T23:59:59"),
-        ("a", "2024-09-01"),
-        ("b", "2024-04-01"),
-        ("c", "2024-04-07T23:59:59"),
-        (None, "2024-05-01"),
+def test_completeness_counts_exported_trips_and_only_the_waits_that_the_feed_spans(spark):
+    exported = [trip("old", "2023-05-01"), *(trip(id, "2024-03-01") for id in ("fixed", "resent"))]
+    records = [
+        trip("in time", "2024-03-30", received_at=utc("2024-03-31T23:59:59")),
+        trip("next day", "2024-03-30", received_at=utc("2024-04-01")),
+        trip("next day", "2024-03-31", received_at=utc("2024-04-19")),
+        trip("late", "2024-03-30", received_at=utc("2024-04-08")),
+        trip("fixed", "2024-03-01", 60, received_at=utc("2024-04-10")),
+        trip("resent", "2024-03-01", received_at=utc("2024-04-15")),
+        trip("old", "2023-05-01", 60, received_at=utc("2024-04-20")),
+        trip("wrong clock", "2031-08-01", received_at=utc("2024-04-20")),
+    ]
+    found = feed.quarter_completeness(
+        clean_trips(frame(spark, "trips", exported)), frame(spark, "trip_feed", records)
+    )
+    assert sorted(rows_of(found)) == [
+        (2023, 2, 1, 0, 1, None, None, None, None, None, 295),
+        (2024, 1, 5, 3, 1, 0.6, 0.8, 0.8, None, 8, 10),
+        (2031, 3, 1, 1, 0, None, None, None, None, 0, None),
     ]
-    rows = [trip(id, "2024-03-30", received_at=utc(at)) for id, at in arrivals]
-    versions = feed.latest_versions(frame(spark, "trip_feed", rows))
-    assert rows_of(feed.quarter_completeness(versions)) == [(2024, 1, 4, 0.25, 0.5, 0.75, 0.75, 31)]
 
 
 def test_failures_of_one_cause_are_grouped_whatever_their_particulars(spark):
@@ -167,6 +176,6 @@ def test_growth_does_not_hide_a_lost_quarter(spark, tmp_path):
         ],
     )
     assert sorted(rows_of(snapshots.snapshot_losses(spark, data_dir))) == [
-        ("trips/2", "trips/1", 1, 2, 0, 0, 0.0, False),
-        ("trips/3", "trips/2", 2, 3, 1, 1, 0.5, True),
+        ("trips/2", "trips/1", 1, 2, 0, 1, 0.0, False),
+        ("trips/3", "trips/2", 2, 3, 1, 2, 0.5, True),
     ]

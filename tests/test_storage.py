@@ -4,16 +4,19 @@ import os
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from cabtally.schemas import INT, TEXT, schema_of
 from cabtally.sources.database import serving_database
+from cabtally.sources.files import FileSystem
 from cabtally.sources.raw_zone import FolderZone
 from cabtally.sources.results import read_result
-from cabtally.sources.stored import KeyedTable, PartitionedTable
+from cabtally.sources.stored import KeyedTable, PartitionedTable, UnfinishedChangeError
 from cabtally.workspace import local_table, materialized, scratch_folder
 from tests.builders import files_under, rows_of
+from tests.faults import Killed, fault_in
 
 PAIRS = schema_of(key=TEXT, value=INT)
 
@@ -48,15 +51,46 @@ def test_replacing_partitions_leaves_the_others_files(spark, tmp_path, pairs):
     assert kept and set(kept) < set(table.read().inputFiles())
 
 
-def test_a_failed_write_changes_nothing_and_readers_keep_their_version(spark, tmp_path, pairs):
+def test_any_parquet_reader_sees_exactly_the_table(spark, tmp_path, pairs):
+    table = PartitionedTable(spark, str(tmp_path), PAIRS, ["value"])
+    table.replace(pairs(("gone", 1), ("old", 2)))
+    table.replace(pairs(("kept", 2), ("emptied", 3)))
+    table.replace_partitions(pairs(("added", 4)), [(3,)])
+    expected = [("added", 4), ("kept", 2)]
+    assert sorted(rows_of(spark.read.parquet(str(tmp_path)))) == expected
+    assert sorted(duckdb.sql(f"FROM '{tmp_path}/**/*.parquet'").fetchall()) == expected
+
+
+def test_a_folder_with_foreign_files_is_refused(spark, tmp_path, pairs):
+    pairs(("theirs", 1)).write.partitionBy("value").parquet(str(tmp_path / "t"))
+    before = files_under(tmp_path)
+    with pytest.raises(FileExistsError, match="did not write"):
+        PartitionedTable(spark, str(tmp_path / "t"), PAIRS, ["value"]).replace(pairs(("ours", 1)))
+    assert files_under(tmp_path) == before
+
+
+def test_a_failed_write_changes_nothing(spark, tmp_path, pairs):
     table = PartitionedTable(spark, str(tmp_path), PAIRS, ["value"])
     table.replace(pairs(("a", 1)))
-    early_reader = table.read()
     with pytest.raises(Exception, match="lost disk"):
         table.replace(failing(pairs(("b", 1))))
-    assert rows_of(PartitionedTable(spark, str(tmp_path), PAIRS, ["value"]).read()) == [("a", 1)]
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [("a", 1)]
     table.replace(pairs(("c", 1)))
-    assert (rows_of(early_reader), rows_of(table.read())) == ([("a", 1)], [("c", 1)])
+    assert rows_of(table.read()) == [("c", 1)]
+
+
+@pytest.mark.parametrize("renames_done", range(1, 6))
+def test_the_next_writer_finishes_an_interrupted_change(spark, tmp_path, pairs, renames_done):
+    def reopened(**options):
+        return PartitionedTable(spark, str(tmp_path), PAIRS, ["value"], **options)
+
+    reopened().replace(pairs(("a", 1), ("b", 2)))
+    with fault_in(FileSystem, "rename", Killed(), after=renames_done), pytest.raises(Killed):
+        reopened().replace(pairs(("c", 2), ("d", 3)), note={"second": True})
+    with pytest.raises(UnfinishedChangeError):
+        reopened(read_only=True)
+    assert reopened().note == {"second": True}
+    assert sorted(rows_of(spark.read.parquet(str(tmp_path)))) == [("c", 2), ("d", 3)]
 
 
 def test_a_second_writer_is_refused(spark, tmp_path, pairs):
@@ -66,17 +100,18 @@ def test_a_second_writer_is_refused(spark, tmp_path, pairs):
         second.upsert(pairs(("b", 2)))
 
 
-def test_upserts_survive_the_merging_of_layers_and_spare_the_base(spark, tmp_path, pairs):
+def test_upserts_rewrite_only_their_buckets(spark, tmp_path, pairs, configured):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
-    expected = {str(number): number for number in range(20_000)}
+    expected = {str(number): number for number in range(2_000)}
     table.replace(pairs(*expected.items()))
-    base = table.folders[0]
-    for step in range(11):
-        changes = {None: step, str(step % 4): None, f"new {step}": step} if step != 3 else {}
-        table.upsert(pairs(*changes.items()).coalesce(1))
-        expected |= changes
-    assert table.folders[0] == base and len(table.folders) <= 8
-    assert sorted(rows_of(table.read()), key=repr) == sorted(expected.items(), key=repr)
+    first_files = set(table.read().inputFiles())
+    with configured({"spark.sql.shuffle.partitions": "3"}):
+        for changes in ({None: 1, "7": None, "new": 2}, {}, {None: 3, "new": 4}):
+            table.upsert(pairs(*changes.items()))
+            expected |= changes
+    assert len(first_files - set(table.read().inputFiles())) <= 3 < len(first_files)
+    stored = rows_of(spark.read.parquet(str(tmp_path)), "key", "value")
+    assert sorted(stored, key=repr) == sorted(expected.items(), key=repr)
 
 
 @pytest.mark.parametrize(
@@ -103,9 +138,9 @@ def test_the_newest_file_of_a_zone(spark, tmp_path, hours, newest):
 def test_a_taken_name_is_never_overwritten(spark, tmp_path):
     (tmp_path / "a.csv").write_text("h\na\n")
     zone = FolderZone(spark, str(tmp_path / "raw"))
-    first = zone.land(str(tmp_path / "a.csv"), "same")
+    first, _ = zone.land(str(tmp_path / "a.csv"), "same")
     before = files_under(first)
-    assert zone.land(str(tmp_path / "a.csv"), "same") == f"{first}.2"
+    assert zone.land(str(tmp_path / "a.csv"), "same") == (f"{first}.2", 2)
     assert files_under(first) == before
 
 
@@ -148,17 +183,20 @@ def test_a_temporary_table_is_gone_after_its_block(pairs):
 
 def test_a_database_table_is_replaced_whole(spark, pairs, table):
     database = serving_database(spark)
-    database.replace(spark.range(3).toDF("other_column"), table)
-    assert database.replace(pairs(("a", 1), ("b", 2)).drop("key"), table) == 2
-    assert database.replace(pairs(("c", 3)).drop("key"), table) == 1
+    database.replace(spark.range(3).toDF("other_column"), table, ["other_column"])
+    assert database.replace(pairs(("a", 1), ("b", 2)).drop("key"), table, ["value"]) == 2
+    assert database.replace(pairs(("c", 3)).drop("key"), table, ["value"]) == 1
     assert rows_of(database.read(spark, table), "value") == [(3,)]
 
 
 def test_a_failed_load_leaves_the_database_as_it_was(spark, pairs, table):
     database = serving_database(spark)
-    database.replace(pairs(("a", 1)).select("value"), table)
+    database.replace(pairs(("a", 1)).select("value"), table, ["value"])
+    unreadable = failing(pairs(("b", 2))).select(F.length("key").alias("value"))
     with pytest.raises(Exception, match="lost disk"):
-        database.replace(failing(pairs(("b", 2))).select(F.length("key").alias("value")), table)
+        database.replace(unreadable, table, ["value"])
+    with pytest.raises(ValueError, match="share their shared"):
+        database.replace(spark.range(2).withColumn("shared", F.lit(1)), table, ["shared"])
     assert rows_of(database.read(spark, table)) == [(1,)]
     names = [name for (name,) in rows_of(database.read(spark, "sys.systables"), "tablename")]
     assert [name for name in names if name.startswith(table.upper())] == [table.upper()]
@@ -166,8 +204,7 @@ def test_a_failed_load_leaves_the_database_as_it_was(spark, pairs, table):
 
 def test_rows_that_a_retried_task_sends_twice_are_loaded_once(spark, table):
     database, rows = serving_database(spark), spark.range(3)
-    assert database.replace(rows.union(rows), table) == 3
-    assert database.replace(rows.union(rows), table, key="id") == 3
+    assert database.replace(rows.union(rows), table, key=["id"]) == 3
     more = spark.range(5)
     assert database.append_missing(more.union(more), table, "id") == 2
     assert sorted(rows_of(database.read(spark, table))) == [(number,) for number in range(5)]

@@ -1,12 +1,13 @@
 """Streams must reach the batch answer whatever the batching, across stops and crashes."""
 
-from functools import partial
 from itertools import batched
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
+from cabtally.jobs.aggregate import Publisher
 from cabtally.jobs.ledger import ledger_table
 from cabtally.operators.cleaning import valid_trips, with_period
 from cabtally.operators.listing import snapshots_in
@@ -14,7 +15,7 @@ from cabtally.plans import streams
 from cabtally.sources.raw_zone import TableZone
 from cabtally.sources.results import PublishedRuns, current_result
 from cabtally.sources.run_log import RunLog
-from cabtally.sources.stored import KeyedTable, PartitionedTable
+from cabtally.sources.stored import PartitionedTable
 from cabtally.sources.tables import read_table, stream_table
 from cabtally.streaming import feed, quarters, runs
 from cabtally.streaming.runner import thin_repeats
@@ -24,9 +25,10 @@ from tests.builders import (
     add_part,
     csv_line,
     event,
-    frame,
+    files_under,
     lines_of,
     minute,
+    result_in,
     rows_of,
     run,
     trip,
@@ -43,13 +45,15 @@ class Rig:
         self.spark, self.table, self.job = spark, table, job
         self.data, self.output, self.checkpoint = (str(folder / n) for n in ("in", "out", "state"))
 
-    def deliver(self, rows) -> None:
+    def deliver(self, rows) -> StreamingQuery:
         add_part(Path(self.data), self.table, rows)
-        self.resume()
+        return self.resume()
 
-    def resume(self) -> None:
+    def resume(self) -> StreamingQuery:
         stream = stream_table(self.spark, self.data, self.table)
-        self.job(stream, self.output, self.checkpoint).awaitTermination()
+        query = self.job(stream, self.output, self.checkpoint)
+        query.awaitTermination()
+        return query
 
     def deliver_with_replay(self) -> None:
         """Deliver the awkward rows in three batches, of which the second runs twice."""
@@ -126,39 +130,39 @@ def test_a_hot_key_is_thinned_to_one_whole_row_per_task(spark):
     rows = spark.range(0, 9000, numPartitions=3).selectExpr(
         "CASE WHEN id % 3 > 0 THEN id END AS key", "id AS time", "-id AS payload"
     )
-    thinned = rows_of(thin_repeats(rows, ["key"], latest_by="time"))
+    thinned = rows_of(thin_repeats(rows, ["key"], least_of=["payload"]))
     assert {row for row in thinned if row[0] is None} == {(None, n, -n) for n in (2997, 5997, 8997)}
     assert len(thinned) == 6000 + 3
 
 
-def test_a_stream_with_bounded_memory_forgets_only_old_ids(spark, tmp_path):
-    rig = Rig(spark, tmp_path, "trip_feed", partial(feed.append_clean_trips, remember="1 hour"))
-    for batch in ({"old": 0}, {"old": 30, "recent": 600}, {"old": 610, "recent": 620}):
+def test_an_id_is_remembered_and_a_straggler_taken_however_late(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "trip_feed", feed.append_clean_trips)
+    for batch in ({"old": 0, "recent": 10**7}, {"old": 10**7, "straggler": 1}):
         rig.deliver([trip(id, received_at=minute(at)) for id, at in batch.items()])
     written = sorted(id for (id,) in rows_of(spark.read.parquet(rig.output), "id"))
-    assert written == ["old", "old", "recent"]
+    assert written == ["old", "recent", "straggler"]
 
 
-def test_windows_with_bounded_memory_still_count_a_repeat_once(spark, tmp_path):
-    rig = Rig(spark, tmp_path, "trip_feed", partial(feed.monitor_durations, remember="2 days"))
-    for ids, at in (("a", 500), ("ab", 1900)):
-        rig.deliver([trip(id, received_at=minute(at)) for id in ids])
-    assert rows_of(feed.window_table(spark, rig.output).read(), "trip_count") == [(2,)] * 4
+@pytest.mark.parametrize("writes_done", [0, 1])
+def test_a_better_copy_moves_a_trip_even_after_a_crash(spark, tmp_path, writes_done):
+    rig = Rig(spark, tmp_path, "trips", quarters.summarize_arrivals)
+    rig.deliver([trip(None, "2024-05-01"), trip("b", "2024-01-01", 30)])
+    crash = fault_in(PartitionedTable, "replace_partitions", OSError(), after=writes_done)
+    with crash, pytest.raises(StreamingQueryException):
+        rig.deliver([trip(None, "2024-02-01", 10), trip("b", "2024-01-02", 1)])
+    rig.resume()
+    assert result_in(spark.read.parquet(rig.output)) == [(2024, 1, 2, 20.0, 10)]
 
 
-@pytest.mark.parametrize(
-    "owner, step", [(KeyedTable, "replace"), (PartitionedTable, "replace"), (KeyedTable, "upsert")]
-)
-def test_a_better_copy_moves_a_trip_even_after_a_crash(spark, tmp_path, owner, step):
-    def restarted():
-        return quarters.RunningSummary(spark, str(tmp_path / "current"), str(tmp_path / "state"))
+def test_a_small_batch_touches_only_its_own_ids_and_quarter(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "trips", quarters.summarize_arrivals)
+    rig.deliver([trip(str(number)) for number in range(500)])
+    first_quarter = files_under(Path(rig.output, "year=2024", "quarter=1"))
+    (progress,) = rig.deliver([trip("new", "2024-04-01")]).recentProgress
 
-    restarted().add(frame(spark, "trips", [trip(None, "2024-05-01"), trip("b", "2024-01-01", 30)]))
-    batch = frame(spark, "trips", [trip(None, "2024-02-01", 10), trip("b", "2024-01-02", 1)])
-    with fault_in(owner, step, OSError()), pytest.raises(OSError):
-        restarted().add(batch)
-    restarted().add(batch)
-    assert rows_of(restarted().result.read()) == [(2024, 1, 2, 20.0, 10)]
+    assert (progress.numInputRows, progress.stateOperators[0].numRowsUpdated) == (1, 1)
+    assert files_under(Path(rig.output, "year=2024", "quarter=1")) == first_quarter
+    assert spark.read.parquet(f"{rig.checkpoint}/tables/counts").count() == 2
 
 
 def test_alerts_are_raised_and_withdrawn_as_events_arrive(spark, tmp_path):
@@ -199,7 +203,8 @@ def test_only_a_newer_snapshot_refreshes_the_result(spark, at, tmp_path):
 
     def job(notices, output, checkpoint):
         own = snapshots_in(notices, zone.folder)
-        return quarters.follow_snapshots(own, zone, output, at.processed, checkpoint)
+        publisher = Publisher(spark, zone, output, at.processed)
+        return quarters.follow_snapshots(own, publisher, checkpoint)
 
     def announce(key, at_minute):
         rig.deliver([{"object_key": key, "last_modified": minute(at_minute)}])
