@@ -135,7 +135,9 @@ def drop_toxic(docs: DataFrame, scorer: ToxicityScorer, threshold: float = THRES
     return docs.where(scorer.assess("text")["score"] < threshold)
 
 
-def _worst_stretches(positions: np.ndarray, evidence: np.ndarray, origins: np.ndarray) -> np.ndarray:
+def _worst_stretches(
+    positions: np.ndarray, evidence: np.ndarray, origins: np.ndarray
+) -> np.ndarray:
     """For each text, the most evidence that any stretch of it holds."""
     text = origins.searchsorted(positions, "right") - 1
     stops = positions.searchsorted(np.minimum(positions + _STRETCH_CHARACTERS, origins[text + 1]))

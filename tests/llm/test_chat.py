@@ -8,7 +8,7 @@ from cabtally.llm.chat import Template, fold_events, format_chats, render
 from tests.builders import rows_of
 from tests.llm.texts import table, with_clashes
 
-EVENTS = "conv_id long, message_id long, seq long, action string, turn long, role string, text string"
+EVENTS = "conv_id long, message_id int, seq int, action string, turn int, role string, text string"
 MESSAGES = "conv_id long, turn long, role string, text string"
 ACTIONS = ["message", "regenerate", "delta", "edit", "delete"]
 
@@ -54,7 +54,7 @@ def test_a_random_log_folds_as_if_replayed_in_order(spark, like_a_cluster):
         for message in range(300)
     }
     log = [(m % 3, m, seq, act, m, "user", said) for m in scripts for seq, act, said in scripts[m]]
-    expected = {m: replayed(script) for m, script in scripts.items() if replayed(script) is not None}
+    expected = {m: text for m in scripts if (text := replayed(scripts[m])) is not None}
     assert dict(rows_of(fold_events(table(spark, EVENTS, log)), "turn", "text")) == expected
 
 
@@ -72,13 +72,14 @@ def test_any_text_and_role_survive_rendering_in_bounded_parts(spark):
 
     assert len(parts) == 8 and list(template.parse(whole)) == turns
     assert whole.count("</s>") == len(turns) and "[INST]" not in whole
-    trained = [template.unescape(text[s["start"] : s["end"]]) for text, spans in parts for s in spans]
+    masked = (text[span["start"] : span["end"]] for text, spans in parts for span in spans)
+    trained = list(map(template.unescape, masked))
     assert trained == [text for role, text in turns if role == "assistant"]
 
 
 def test_odd_rows_have_a_defined_place(spark):
     long = "x" * 2_000_000
-    rows = [(None, "user", "last"), (0, "user", "b"), (0, "user", "b"), (0, None, None), (1, "tool", long)]
+    rows = [(None, "user", "last"), *[(0, "user", "b")] * 2, (0, None, None), (1, "tool", long)]
     log = with_clashes(table(spark, EVENTS, [(None, None, None, None, *row) for row in rows]))
     whole = "".join(text for (text,) in rows_of(format_chats(log).orderBy("part"), "text"))
     expected = [("", ""), ("user", "b"), ("user", "b"), ("tool", long), ("user", "last")]

@@ -6,10 +6,13 @@ from tests.builders import rows_of
 from tests.comparing import assert_same_rows
 from tests.llm.texts import documents, odd_rows, prose, stored, table
 
-QUESTION = (
-    "{} gives {} {} {} of flour. {} keeps {} {} and {} sells {} {}. What is left for {} and {}?"
-)
-ITEM = QUESTION.format(*"Alice Bob 12 kg Bob 3 kg Alice 3 kg Alice Bob".split())
+
+def question(values: str) -> str:
+    story = "{} gives {} {} {} of flour. {} keeps {} {} and {} sells {} {}."
+    return f"{story} What is left for {{}} and {{}}?".format(*values.split())
+
+
+ITEM = question("Alice Bob 12 kg Bob 3 kg Alice 3 kg Alice Bob")
 
 
 def benchmark(spark, *texts):
@@ -21,9 +24,9 @@ def test_consistent_substitutions_are_caught_and_arbitrary_ones_are_not(spark):
         ITEM: (True, False),
         ITEM.upper().replace(" ", "!! "): (True, False),
         ITEM.lower(): (True, False),
-        QUESTION.format(*"Priya Wei 7.5 lbs Wei two lbs Priya two lbs Priya Wei".split()): (True, True),
-        QUESTION.format(*"Priya Wei 7 lbs Omar 1 cups Ines 2 miles Noor Tao".split()): (False, None),
-        QUESTION.format(*"one Wei Omar lbs 4 Tao Ines 9 Noor 1 2 cups".split()): (False, None),
+        question("Priya Wei 7.5 lbs Wei two lbs Priya two lbs Priya Wei"): (True, True),
+        question("Priya Wei 7 lbs Omar 1 cups Ines 2 miles Noor Tao"): (False, None),
+        question("one Wei Omar lbs 4 Tao Ines 9 Noor 1 2 cups"): (False, None),
         " ".join(ITEM.split()[:10]): (False, None),
     }
     docs = documents(spark, [f"{prose(1, 30)} {text} {prose(2, 30)}" for text in cases])
@@ -65,7 +68,7 @@ def test_odd_rows_and_items(spark, odd, nothing):
 
 
 def test_the_sample_corpus_agrees_with_a_plain_search(spark, sample_dir):
-    items = [text.casefold() for text in stored(sample_dir, "benchmark", "item_id", "text").values()]
+    items = list(map(str.casefold, stored(sample_dir, "benchmark", "item_id", "text").values()))
     texts = stored(sample_dir, "documents", "doc_id", "text")
     expected = {id: any(map(text.casefold().__contains__, items)) for id, text in texts.items()}
     found = dict(rows_of(contaminated_documents(spark, sample_dir), "doc_id", "contaminated"))

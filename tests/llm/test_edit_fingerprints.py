@@ -43,13 +43,17 @@ def test_the_bounded_distance_is_levenshteins(a, b, limit):
 
 def test_likeness_falls_with_the_edits_and_few_edits_are_nearly_always_found(spark):
     dice, texts = random.Random(5), [prose(number, 150) for number in range(60)]
-    rows = [(t, f"x{t}", corrupted(t, 8, dice), corrupted(t, 150, dice), prose(t, 150)) for t in texts]
+    rows = [
+        (text, f"x{text}", corrupted(text, 8, dice), corrupted(text, 150, dice), prose(text, 150))
+        for text in texts
+    ]
     versions = table(spark, "text string, a string, b string, c string, d string", rows)
     found = versions.select(F.posexplode(compare_versions("text", list("abcd"))["others"]))
     means = found.groupBy("pos").agg(F.avg("col.likeness"), F.count("col.distance")).orderBy("pos")
     _, likeness, verified = zip(*rows_of(means))
 
-    assert list(likeness) == sorted(likeness, reverse=True) and likeness[0] > 0.8 > 0.2 > likeness[3]
+    assert list(likeness) == sorted(likeness, reverse=True)
+    assert likeness[0] > 0.8 > 0.2 > likeness[3]
     assert verified[0] == 60 and verified[1] >= 54 and verified[2:] == (0, 0)
 
 
@@ -57,7 +61,8 @@ def test_groups_hold_every_verified_candidate_pair(spark):
     dice = random.Random(6)
     texts = [corrupted(prose(n % 3, 12), dice.randrange(5), dice) for n in range(60)]
     docs = documents(spark, texts)
-    bands = [np.frombuffer(bits, np.int64) for (bits,) in rows_of(docs.select(edit_fingerprint("text")))]
+    fingerprints = rows_of(docs.select(edit_fingerprint("text")))
+    bands = [np.frombuffer(samples, np.int64) for (samples,) in fingerprints]
     expected = components(
         range(len(texts)),
         lambda a, b: (bands[a] == bands[b]).any() and levenshtein(texts[a], texts[b]) <= 2,

@@ -30,7 +30,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         assert_same_rows(found, expected)
     assert set() < set(kept[3]) < set(clean)
     _, write_tokens = corpus_pipeline.STAGES[-1]
-    assert_same_rows(rows_of(write_tokens(spark, docs, data_dir), "doc_id"), rows_of(docs, "doc_id"))
+    index = write_tokens(spark, docs, data_dir)
+    assert_same_rows(rows_of(index, "doc_id"), rows_of(docs, "doc_id"))
 
 
 def test_empty_tables_give_an_empty_index(spark, tmp_path):

@@ -23,7 +23,10 @@ def test_lines_agree_with_one_pass_in_order(spark, partitions):
     dice = random.Random(4)
     pool = [prose(number, dice.randint(2, 14)) for number in range(150)] + [FOOTER] * 50
     styles = [str, str.upper, lambda line: f" - {line.replace(' ', ',  ')}!"]
-    texts = ["".join(f"{dice.choice(styles)(line)}\n" for line in dice.sample(pool, 6)) for _ in range(80)]
+    texts = [
+        "".join(f"{dice.choice(styles)(line)}\n" for line in dice.sample(pool, 6))
+        for _ in range(80)
+    ]
 
     seen, expected = set(), []
     for text in texts:

@@ -27,7 +27,8 @@ def base_spans(text: str) -> list[str]:
 
 def test_base_spans_agree_with_a_plain_search(spark, tmp_path):
     dice = random.Random(3)
-    bits = ["token", "API_Key", "passwd", "=", " : ", '"', "😀", " ", "\n", "AKIA", "Z9" * 4, "0f" * 6]
+    bits = ["token", "API_Key", "passwd", "=", " : ", '"', "😀", " ", "\n"]
+    bits += ["AKIA", "Z9" * 4, "0f" * 6]
     texts = ["".join(dice.choices(bits, k=60)) for _ in range(300)]
     texts += ["token=token: abcdefg", "ab" * 12, ("c4" * 12 + " é") * 5000, "", None]
     data_dir = write_corpus(tmp_path, documents=enumerate(texts))
@@ -46,10 +47,10 @@ def test_ownership_separates_examples_from_live_credentials(spark, like_a_cluste
     rows = [(owner, "docs", f"use {copied} or password=Tut0rialPw") for owner in "abc"]
     rows += [("d", f"service-{n}", f"use {own}") for n in range(40)]
     rows += [("ef"[n % 2], f"fork-{n}", f"secret: {forked}") for n in range(10)]
-    rows += [("g", "one", "api_key = 'changeme1' db://app:S3cr9etPw@host a_long_ordinary_identifier_2")]
-    docs = table(
-        spark, "doc_id long, org string, repo string, text string", [(n, *r) for n, r in enumerate(rows)]
-    )
+    rows += [("g", "one", "api_key = 'changeme1' db://app:S3cr9etPw@host")]
+    rows += [("g", "one", "a_long_ordinary_identifier_2")]
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    docs = table(spark, "doc_id long, org string, repo string, text string", numbered)
     findings = scan_secrets(docs, "org", "repo").select(F.inline("findings"))
     assert set(rows_of(findings, "kind", "owners", "repositories", "verdict")) == {
         ("assign", 3, 3, "example"),
@@ -63,7 +64,8 @@ def test_ownership_separates_examples_from_live_credentials(spark, like_a_cluste
 def test_odd_rows(spark, nothing):
     rows = [(id, text and f"{text} token=Zx81Qp4m") for id, text in odd_rows()]
     docs = with_clashes(documents(spark, rows)).withColumn("owner", F.lit(None).cast("string"))
-    found = rows_of(scan_secrets(docs, "owner", "doc_id"), "doc_id", "findings.end", "findings.owners")
+    scanned = scan_secrets(docs, "owner", "doc_id")
+    found = rows_of(scanned, "doc_id", "findings.end", "findings.owners")
     expected = [(id, [len(text)], [1]) if text else (id, [], []) for id, text in rows]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     assert scan_secrets(nothing, "doc_id", "doc_id").count() == 0

@@ -25,7 +25,8 @@ def fingerprint(text: str | None) -> int:
 
 
 def test_the_sample_corpus_agrees_with_all_pairs(spark, sample_dir):
-    prints = {id: fingerprint(t) for id, t in stored(sample_dir, "documents", "doc_id", "text").items()}
+    texts = stored(sample_dir, "documents", "doc_id", "text")
+    prints = {id: fingerprint(text) for id, text in texts.items()}
     least = components(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
     result = simhash_groups(spark, sample_dir)
     lose_executor_data(spark)
@@ -53,8 +54,9 @@ def test_a_long_chain_and_a_large_star_are_each_one_component(spark, like_a_clus
     chain = [(node, node + 1) for node in range(60)]
     star = [(-1, -leaf) for leaf in range(1, 500)]
     nodes = spark.range(-499, 63).selectExpr("id AS node", "id AS value")
-    found = dict(rows_of(least_in_component(nodes, table(spark, "a long, b long", chain + star * 2))))
-    assert found == {node: -499 if node < 0 else 0 if node <= 60 else node for node in range(-499, 63)}
+    edges = table(spark, "a long, b long", chain + star * 2)
+    expected = dict.fromkeys(range(-499, 0), -499) | dict.fromkeys(range(61), 0) | {61: 61, 62: 62}
+    assert dict(rows_of(least_in_component(nodes, edges))) == expected
 
 
 def test_odd_rows(odd, nothing):

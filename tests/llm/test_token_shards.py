@@ -18,7 +18,7 @@ from tests.builders import rows_of
 from tests.comparing import assert_same_rows
 from tests.llm.texts import odd_rows, stored
 
-PIECES = [" ", "  ", "\n", "\t", " ", " ", "a", "É", "'s", "'", ".", "?!", "7", "<|endoftext|>"]
+PIECES = [*" \n\t\u00a0\u2003aÉ×'.7", "  ", "'s", "?!", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -53,7 +53,9 @@ def test_a_file_is_near_the_entropy_and_damage_is_noticed():
         Shard.from_bytes(content[:-1])
 
 
-@pytest.mark.parametrize("name, by_words", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_words", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)]
+)
 def test_the_encoder_gives_the_tokenizers_own_ids(name, by_words):
     definition = Path(tokenizer_file(name)).read_text(encoding="utf-8")
     encoder, plain = Encoder(definition, by_words), Tokenizer.from_str(definition)
@@ -67,6 +69,7 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name, by_words):
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
     check()
+    check.hypothesis.inner_test([f" a{chr(code)}b" for code in range(0x530)])
 
 
 def test_odd_rows_come_back_in_order_and_can_be_searched(spark, odd, tmp_path, like_a_cluster):
@@ -76,10 +79,12 @@ def test_odd_rows_come_back_in_order_and_can_be_searched(spark, odd, tmp_path, l
     ids, texts = zip(*odd_rows())
     stream = [token for *_, tokens in found for token in tokens]
 
-    assert_same_rows([(row[0], row[3]) for row in found], zip(ids, plain_ids([t or "" for t in texts])))
+    expected = zip(ids, plain_ids([text or "" for text in texts]))
+    assert_same_rows([(row[0], row[3]) for row in found], expected)
     assert [row[0] for row in found] == sorted(ids, key=lambda id: (id is None, id))
     assert [row[1] for row in found] == np.cumsum([0, *(row[2] for row in found)])[:-1].tolist()
-    assert dict(rows_of(shards.count([2, 278, 49_999]))) == {t: stream.count(t) for t in (2, 278, 49_999)}
+    counts = {token: stream.count(token) for token in (2, 278, 49_999)}
+    assert dict(rows_of(shards.count([*counts]))) == counts
     assert sorted(rows_of(shards.tokens(5, 700))) == list(enumerate(stream))[5:700]
     ends = [(start + count - 1, id, count - 1) for id, start, count, _ in found]
     assert sorted(rows_of(shards.locate(2))) == ends

@@ -25,4 +25,5 @@ def test_a_texts_words_do_not_depend_on_its_neighbours(texts):
 
 def test_a_long_text_is_a_slice_of_its_own_and_is_not_cut():
     texts = pa.array(["aa", None, "b" * 50, "", "cc"])
-    assert [decoded(texts[rows]) for rows in slices([texts], 8)] == [["aa", ""], ["b" * 50], ["", "cc"]]
+    cut = [decoded(texts[rows]) for rows in slices([texts], 8)]
+    assert cut == [["aa", ""], ["b" * 50], ["", "cc"]]

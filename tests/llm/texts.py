@@ -28,7 +28,8 @@ CLASHING = """
 def prose(seed, words: int, lang: str = "north") -> str:
     """Random words of an invented language, on one line."""
     dice = random.Random(f"{seed} {lang}")
-    return " ".join("".join(dice.choices(SYLLABLES[lang], k=dice.randint(2, 4))) for _ in range(words))
+    drawn = (dice.choices(SYLLABLES[lang], k=dice.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def table(spark, schema: str, rows):
@@ -59,7 +60,7 @@ def odd_rows() -> list[tuple]:
         (5, prose("other", 40)),
         (None, prose("nameless", 40)),
         (None, None),
-        (-7, "\x00 😀 İß́ 中文 '$.,' 3.5%   \\"),
+        (-7, "\x00 😀 İß\u0301 中文 '$.,' 3.5% \u2028\u00a0\\"),
         (2**62, prose("long", 60_000)),
     ]
 
