@@ -44,7 +44,7 @@ _SECTIONS = {
 }
 # The 32-bit rank directory must hold the ones of all planes.
 _MAX_SHARD_TOKENS = 1 << 26
-_ENCODED_BYTES = 1 << 21
+_ENCODED_BYTES = 1 << 22
 _LISTING = "file string, n_documents long, n_tokens long, n_bytes long"
 _MANIFEST = f"{_LISTING}, first_token long"
 
@@ -115,8 +115,8 @@ class TokenShards:
         if any(self._files.children(self.folder)):
             raise FileExistsError(f"{self.folder} is not empty")
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        shared = self._spark.sparkContext.broadcast(definition)
-        encode = partial(_encoded_documents, shared, splits_by_words(definition), end_id)
+        settings = {"definition": definition, "by_words": splits_by_words(definition)}
+        encode = partial(_encoded_documents, self._spark.sparkContext.broadcast(settings), end_id)
         self._files.make_folder(self.folder)
 
         order = [F.asc_nulls_last("doc_id"), F.col("text_hash")]
@@ -197,11 +197,14 @@ def _reach(folder: str) -> tuple[TaskFileSystem, str]:
 
 
 def _encoded_documents(
-    definition: Broadcast, by_words: bool, end_id: int, batches: Iterator[pa.RecordBatch]
+    settings: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[int | None, np.ndarray]]:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder = Encoder(definition.value, by_words)
+    # A worker keeps a broadcast's value from task to task, and with it the words already encoded.
+    if "encoder" not in settings.value:
+        settings.value["encoder"] = Encoder(**settings.value)
+    encoder = settings.value["encoder"]
     for batch, texts in text_batches(batches, _ENCODED_BYTES):
         ids, bounds = encoder.encode(texts)
         ended = np.insert(ids, bounds[1:], end_id)

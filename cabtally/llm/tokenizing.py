@@ -1,28 +1,40 @@
 """Encoding many texts with a tokenizer file, asking the tokenizer once for each distinct word."""
 
+import codecs
 import json
 import re
 import string
-from array import array
-from itertools import batched
+from itertools import count
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cabtally.llm.batches import offsets_of, ranges
 
-_REMEMBERED_PIECES = 400_000
-_REMEMBERED_BYTES = 64
-_PIECES_PER_CALL = 4096
+_REMEMBERED_PIECES = 600_000
+_REMEMBERED_BYTES = 32
 _PUNCTUATION = ".,;:!?"
+# Latin or Cyrillic letters, perhaps after a space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ѿ]+$"
+
+
+def _byte_spellings() -> str:
+    """Byte-level BPE writes a visible byte as itself, and numbers the others from U+0100."""
+    spare, characters = map(chr, count(0x100)), map(chr, range(0x100))
+    return "".join(c if c.isprintable() and c != " " else next(spare) for c in characters)
 
 
 def _byte_class(members) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+_BYTE_SPELLINGS = _byte_spellings()
 _IS_LETTER = _byte_class(string.ascii_letters.encode())
+# The second bytes of the accented Latin letters, whose first is 0xC3.
+_ENDS_ACCENTED = _byte_class({*range(0x80, 0xC0)} - {0x97, 0xB7})
 _IS_PUNCTUATION = _byte_class(_PUNCTUATION.encode())
 # Every white-space character begins with one of these bytes in UTF-8.
 _MAY_BEGIN_SPACE = _byte_class([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -40,6 +52,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self._by_words = by_words
         self._known: dict[bytes, bytes] = {}
 
@@ -54,25 +67,39 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         pieces = cut_bytes(content, cuts).dictionary_encode()
-        packed = self._packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        packed = self._packed_ids(pieces.dictionary)
         sizes, index = np.fromiter(map(len, packed), np.int64) // 4, pieces.indices.to_numpy()
         places = ranges(offsets_of(sizes)[index], sizes[index])
         ids = np.frombuffer(b"".join(packed), np.uint32)[places]
         return ids, offsets_of(sizes[index])[cuts.searchsorted(origins)]
 
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, pieces))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for places in batched(unknown, _PIECES_PER_CALL):
-            asked = [pieces[place].decode() for place in places]
-            answers = self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
-            for place, answer in zip(places, answers):
-                packed[place] = array("I", answer.ids).tobytes()
-        for place in unknown[: _REMEMBERED_PIECES - len(self._known)]:
-            if len(pieces[place]) <= _REMEMBERED_BYTES:
-                self._known[pieces[place]] = packed[place]
+    def _packed_ids(self, distinct: pa.Array) -> np.ndarray:
+        """Each piece's ids, as the bytes of 32-bit integers."""
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._known.get, pieces), object)
+        unknown = np.flatnonzero(~packed.astype(bool))
+        texts = distinct.take(unknown).cast(pa.large_string())
+        is_word = np.asarray(pc.match_substring_regex(texts, _PLAIN_WORD)) & self._by_words
+        packed[unknown[is_word]] = self._merged(pieces[unknown[is_word]])
+        for place in unknown[~is_word]:
+            ids = self._tokenizer.encode(pieces[place].decode(), add_special_tokens=False).ids
+            packed[place] = np.array(ids, np.uint32).tobytes()
+
+        short = unknown[pc.binary_length(texts).to_numpy() <= _REMEMBERED_BYTES]
+        kept = short[: _REMEMBERED_PIECES - len(self._known)]
+        self._known.update(zip(pieces[kept], packed[kept]))
         return packed
 
+    def _merged(self, words: np.ndarray) -> np.ndarray:
+        """The packed ids of plain words, which need no splitting and go straight to the merges."""
+        spelt, _ = codecs.charmap_decode(b",".join(words), "strict", _BYTE_SPELLINGS)
+        ids, ends, id_of = [], [0], attrgetter("id")
+        for tokens in map(self._merge, spelt.split(",") if spelt else ()):
+            ids += map(id_of, tokens)
+            ends.append(len(ids))
+        packed = cut_bytes(np.array(ids, np.uint32), 4 * np.array(ends))
+        return packed.to_numpy(zero_copy_only=False)
+
 
 def cut_bytes(content: bytes | np.ndarray, cuts: np.ndarray) -> pa.Array:
     """View a buffer as the byte strings between 64-bit offsets."""
@@ -100,10 +127,15 @@ def splits_by_words(definition: str) -> bool:
 
 
 def _word_cuts(content: np.ndarray, starts_text: np.ndarray) -> np.ndarray:
-    """Before the last space or line feed ahead of a word, and before punctuation after a letter."""
+    """Before the last space or line feed ahead of a word, and before punctuation after a letter.
+
+    A line feed does not join the word, so there is a cut after it too.
+    """
     gaps = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
     following = content[gaps + 1]
     # White space stays in one piece at the end of a text, and before a special token.
     gaps = gaps[~(_MAY_BEGIN_SPACE[following] | (following == ord("<")) | starts_text[gaps + 1])]
     marks = np.flatnonzero(_IS_PUNCTUATION.take(content))
-    return np.append(gaps, marks[_IS_LETTER[content[marks - 1]]])
+    last, last_but_one = (content.take(marks - back, mode="clip") for back in (1, 2))
+    ends_word = _IS_LETTER[last] | (_ENDS_ACCENTED[last] & (last_but_one == 0xC3))
+    return np.concatenate([gaps, gaps[content[gaps] == ord("\n")] + 1, marks[ends_word]])
