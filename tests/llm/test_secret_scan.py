@@ -48,6 +48,8 @@ def test_ownership_separates_examples_from_live_credentials(spark, like_a_cluste
     rows += [("d", f"service-{n}", f"use {own}") for n in range(40)]
     rows += [("ef"[n % 2], f"fork-{n}", f"secret: {forked}") for n in range(10)]
     rows += [("g", "one", "api_key = 'changeme1' db://app:S3cr9etPw@host")]
+    rows += [("g", "one", "PRIVATE KEY-----\nMadeUp0Key1For2This3Test\nAnd4Nothing5Else\n-----END")]
+    rows += [("g", "one", "push with ghp_MadeUpForThisTestOnly.")]
     rows += [("g", "one", "a_long_ordinary_identifier_2")]
     numbered = [(number, *row) for number, row in enumerate(rows)]
     docs = table(spark, "doc_id long, org string, repo string, text string", numbered)
@@ -58,6 +60,8 @@ def test_ownership_separates_examples_from_live_credentials(spark, like_a_cluste
         ("assign", 2, 10, "example"),
         ("assign", 1, 1, "placeholder"),
         ("url", 1, 1, "live"),
+        ("private_key", 1, 1, "live"),
+        ("vendor", 1, 1, "live"),
     }
 
 
