@@ -8,6 +8,8 @@ one stays. So does one of any repeated row. A null source or language is a value
 mixture. Empty tables give an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtally.llm.corpus import read_corpus_table
@@ -16,8 +18,11 @@ from cabtally.llm.mixing import mix
 from cabtally.llm.queries import store_tokens, toxicity_scorer, training_mixture
 from cabtally.llm.simhash import drop_near_duplicates
 from cabtally.llm.toxicity import drop_toxic
+from cabtally.session import build_session
 from cabtally.workspace import materialize
 
+TOKENS_DIR_SETTING = "spark.cabtally.tokens.dir"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the insults from the labelled documents, and drop what the grammar finds toxic."""
@@ -44,7 +49,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     They go to the folder in ``spark.cabtally.tokens.dir``, or to a new one in the shared folder.
     """
-    return store_tokens(spark, docs, spark.conf.get("spark.cabtally.tokens.dir", None))
+    return store_tokens(spark, docs, spark.conf.get(TOKENS_DIR_SETTING, None))
 
 
 STAGES = [
@@ -62,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token shards.")
+    parser.add_argument("data", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("tokens", help="a new folder for the shards")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline", {TOKENS_DIR_SETTING: options.tokens})
+    run(spark, options.data).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
