@@ -39,13 +39,16 @@ class Mixture(NamedTuple):
     """Margins by name, how to count a document's tokens, and the share of all tokens to keep.
 
     A value that has fewer tokens than its weight asks for gives all of them, and the others make
-    up for it in proportion. Where margins contradict each other, the first is met best.
+    up for it in proportion. Where margins contradict each other, the first is met best. Fitting
+    ends once all are met within the relative ``tolerance``, or nothing moves any more.
     """
 
     margins: Mapping[str, Margin]
     tokens: Column
     keep: float
     seed: int = 0
+    tolerance: float = 1e-3
+    max_sweeps: int = 100
 
 
 def word_count(text: Column | str) -> Column:
@@ -61,38 +64,13 @@ def keyword_topic(text: Column | str, keywords: Mapping[str, Sequence[str]]) ->
     return F.coalesce(F.try_element_at(topic_of, found), F.lit("general"))
 
 
-def calibrate(
-    docs: DataFrame, mixture: Mixture, tolerance: float = 1e-3, max_sweeps: int = 100
-) -> DataFrame:
+def calibrate(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """One row per ``cell`` (a struct of the margins' values): ``tokens`` and ``probability``.
 
     ``target`` and ``achieved`` give, by margin, the tokens wanted and expected for the cell's
-    value. Fitting ends once they agree within the relative ``tolerance``, or nothing moves.
+    value.
     """
-    if not mixture.margins or not 0 <= mixture.keep <= 1:
-        raise ValueError("A mixture needs a margin, and a share to keep between 0 and 1")
-    sums = _described(docs, mixture).groupBy("cell").agg(F.sum("tokens").alias("tokens"))
-    cells = materialize(sums, "cells")
-    tasks = max(math.ceil(cells.count() / _CELLS_PER_TASK), 1)
-    cells = materialize(_with_targets(cells.coalesce(tasks), mixture), "targets")
-
-    rate, names = F.col("rate"), list(mixture.margins)
-    probability = F.least(rate, F.lit(1.0))
-    expected = F.sum(F.col("tokens") * probability)
-    achieved = {name: expected.over(Window.partitionBy(F.col("cell")[name])) for name in names}
-    report = F.struct(*(total.alias(name) for name, total in achieved.items()))
-    target = {name: F.col("target")[name] for name in names}
-    missed = [F.abs(F.col("achieved")[n] - target[n]) > tolerance * target[n] for n in names]
-    moved = F.abs(probability - F.col("before")) > tolerance / 10
-    for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
-        cells = cells.coalesce(tasks).withColumn("before", probability)
-        for name in names[::-1] * _SWEEPS_PER_JOB:
-            factor = F.coalesce(F.try_divide(target[name], achieved[name]), F.lit(1.0))
-            cells = cells.withColumn("rate", F.least(rate * factor, F.lit(_CERTAIN)))
-        cells = materialize(cells.withColumn("achieved", report), "raked")
-        if not cells.agg(F.bool_or(F.array_max(F.array(*missed))) & F.bool_or(moved)).first()[0]:
-            break
-    return cells.select("cell", "tokens", probability.alias("probability"), "target", "achieved")
+    return _raked(_described(docs, mixture), mixture)
 
 
 def draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -102,29 +80,59 @@ def draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
     rows share their fate. A null or negative token count is 0, and such a row is drawn like the
     rest of its cell. An empty table gives an empty result; other columns are ignored.
     """
-    return _drawn(docs, mixture).select("row.doc_id", "cell", "tokens", "probability", "selected")
+    without_texts = _described(docs, mixture).select("row.doc_id", "cell", "tokens", "lot")
+    drawn = _drawn(materialize(without_texts, "described"), mixture)
+    return drawn.select("doc_id", "cell", "tokens", "probability", "selected")
 
 
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The rows that ``draw`` selects, with all their columns."""
-    return _drawn(docs, mixture).where("selected").select("row.*")
+    return _drawn(_described(docs, mixture), mixture).where("selected").select("row.*")
 
 
 def _described(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each ``row`` with its ``cell``, its ``tokens``, and its ``lot`` between 0 and 1."""
+    if not mixture.margins or not 0 <= mixture.keep <= 1:
+        raise ValueError("A mixture needs a margin, and a share to keep between 0 and 1")
     cell = F.struct(*(margin.value.alias(name) for name, margin in mixture.margins.items()))
     tokens = F.greatest(mixture.tokens.cast("long"), F.lit(0))
-    return docs.select(F.struct("*").alias("row"), cell.alias("cell"), tokens.alias("tokens"))
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id", "text"), 11) / 2.0**53
+    return docs.select(F.struct("*"), cell, tokens, lot).toDF("row", "cell", "tokens", "lot")
 
 
-def _drawn(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    rows, cells = _described(docs, mixture), calibrate(docs, mixture).select("cell", "probability")
+def _drawn(rows: DataFrame, mixture: Mixture) -> DataFrame:
+    cells = _raked(rows, mixture).select("cell", "probability")
     count, size = cells.agg(F.count("*"), F.sum(F.octet_length(F.to_json("cell")))).first()
     if count <= BROADCAST_MAX_ROWS and (size or 0) <= BROADCAST_MAX_BYTES:
         weighted = rows.join(F.broadcast(cells), "cell", "left")
     else:
         weighted = join_salted(rows, cells, ["cell"], "left")
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "row.doc_id", "row.text"), 11)
-    return weighted.withColumn("selected", lot / 2.0**53 < F.col("probability"))
+    return weighted.withColumn("selected", F.col("lot") < F.col("probability"))
+
+
+def _raked(rows: DataFrame, mixture: Mixture) -> DataFrame:
+    sums = rows.groupBy("cell").agg(F.sum("tokens").alias("tokens"))
+    cells = materialize(sums, "cells")
+    tasks = max(math.ceil(cells.count() / _CELLS_PER_TASK), 1)
+    cells = materialize(_with_targets(cells.coalesce(tasks), mixture), "targets")
+
+    rate, names, tolerance = F.col("rate"), list(mixture.margins), mixture.tolerance
+    probability = F.least(rate, F.lit(1.0))
+    expected = F.sum(F.col("tokens") * probability)
+    achieved = {name: expected.over(Window.partitionBy(F.col("cell")[name])) for name in names}
+    report = F.struct(*(total.alias(name) for name, total in achieved.items()))
+    target = {name: F.col("target")[name] for name in names}
+    missed = [F.abs(F.col("achieved")[n] - target[n]) > tolerance * target[n] for n in names]
+    moved = F.abs(probability - F.col("before")) > tolerance / 10
+    for _ in range(0, mixture.max_sweeps, _SWEEPS_PER_JOB):
+        cells = cells.coalesce(tasks).withColumn("before", probability)
+        for name in names[::-1] * _SWEEPS_PER_JOB:
+            factor = F.coalesce(F.try_divide(target[name], achieved[name]), F.lit(1.0))
+            cells = cells.withColumn("rate", F.least(rate * factor, F.lit(_CERTAIN)))
+        cells = materialize(cells.withColumn("achieved", report), "raked")
+        if not cells.agg(F.bool_or(F.array_max(F.array(*missed))) & F.bool_or(moved)).first()[0]:
+            break
+    return cells.select("cell", "tokens", probability.alias("probability"), "target", "achieved")
 
 
 def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
