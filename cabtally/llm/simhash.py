@@ -106,7 +106,8 @@ def hamming_links(
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(tile.alias("tile"), "point", "fingerprint")
         .repartition("tile")
-        .sortWithinPartitions("tile")
+        # A total order makes a retried task choose the same forest as the lost one did.
+        .sortWithinPartitions("tile", "fingerprint")
         .mapInArrow(partial(_link_tiles, max_distance), "a long, b long")
     )
 

@@ -48,6 +48,8 @@ def test_crowded_cells_are_tiled_without_losing_a_link(
         links = set(map(frozenset, rows_of(hamming_links(prints, distance, segment_bits))))
     expected = components(values, lambda a, b: ((a ^ b) & ALL_BITS).bit_count() <= distance)
     assert components(values, lambda a, b: frozenset((a, b)) in links) == expected
+    reordered = hamming_links(prints.orderBy("fingerprint"), distance, segment_bits)
+    assert set(map(frozenset, rows_of(reordered))) == links
 
 
 def test_a_long_chain_and_a_large_star_are_each_one_component(spark, like_a_cluster):
