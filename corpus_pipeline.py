@@ -9,6 +9,7 @@ mixture. Empty tables give an empty result.
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from cabtally.llm.queries import store_tokens, toxicity_scorer, training_mixture
 from cabtally.llm.simhash import drop_near_duplicates
 from cabtally.llm.toxicity import drop_toxic
 from cabtally.session import build_session
-from cabtally.workspace import materialize
+from cabtally.workspace import materialize, materialized
 
 TOKENS_DIR_SETTING = "spark.cabtally.tokens.dir"
 
@@ -62,11 +63,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, passing each result on as Parquet in the shared folder."""
+    """Apply the stages to ``documents``, passing each result on as Parquet in the shared folder.
+
+    An intermediate table is dropped as soon as the next one is written.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last_stage) = STAGES
+    with ExitStack() as tables:
+        for name, stage in filters:
+            with tables.pop_all():
+                docs = tables.enter_context(materialized(stage(spark, docs, sf_dir), name))
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 
 def main() -> None:
