@@ -1,7 +1,8 @@
 """Chat logs to training text: fold each message's events into its final form, then render.
 
-A log has one row per event: ``conv_id``, ``message_id``, ``seq`` (the order of events),
-``action``, ``turn`` (the place of the message in the conversation), ``role`` and ``text``.
+A log has one row per event. ``conv_id``, ``turn`` (the place in the conversation) and
+``message_id`` name its message; ``seq`` orders it; ``action``, ``role`` and ``text`` say what
+happened. It is shuffled once, by conversation and, so that a huge one is spread, by block of turns.
 
 ============== =====================================================================
 ``message``    opens a message with its first, or its whole, text
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 from cabtally.llm.arrays import accumulate
 
+TURNS_PER_PART = 512
+
 _OPENING = ("message", "regenerate")
 _ACTIONS = (*_OPENING, "delta", "edit", "delete")
 
@@ -62,23 +65,73 @@ class Template:
             yield self.unescape(turn[1]), self.unescape(turn[2])
 
 
+def format_chats(
+    events: DataFrame,
+    template: Template = Template(),
+    trained_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
+    """Fold a log as ``fold_events`` does, into ``conv_id``, ``part``, ``text`` and ``loss_spans``.
+
+    ``loss_spans`` are the start and end, in code points, of the texts of ``trained_roles``. Turns
+    are ordered by ``turn`` (null last), then role, then text. An empty log gives no rows.
+
+    No row holds more than ``turns_per_part`` turns, however long the conversation. Its rows,
+    sorted by ``part``, concatenate to the whole of it.
+    """
+    in_order = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
+    role = template.escape(F.col("role"))
+    turn = F.struct(
+        "place",
+        F.concat(F.lit(template.opening), role, F.lit(template.separator)).alias("head"),
+        template.escape(F.col("text")).alias("body"),
+        F.col("role").isin(*trained_roles).alias("trained"),
+    )
+    parts = (
+        _replayed(events, turns_per_part)
+        .withColumn("place", F.row_number().over(in_order))
+        .groupBy("conv_id", "block", F.ceil(F.col("place") / turns_per_part).alias("piece"))
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    )
+
+    def body_span(turn: Column, turn_end: Column) -> Column:
+        end = turn_end - len(template.closing)
+        span = F.struct((end - F.length(turn.body)).alias("start"), end.alias("end"))
+        return F.when(turn.trained, span)
+
+    texts = F.transform("turns", lambda t: F.concat(t.head, t.body, F.lit(template.closing)))
+    ends = accumulate(F.transform(texts, lambda whole: F.length(whole)), operator.add)
+    return parts.select(
+        "conv_id",
+        F.struct(F.isnull("block").alias("unplaced"), "block", "piece").alias("part"),
+        F.concat_ws("", texts).alias("text"),
+        F.array_compact(F.zip_with("turns", ends, body_span)).alias("loss_spans"),
+    )
+
+
 def fold_events(events: DataFrame) -> DataFrame:
     """Replay a log into final messages: ``conv_id``, ``turn``, ``role``, ``text``.
 
-    The log is partitioned by conversation and, so that a huge one is spread, by message. Events
-    apply in order of ``seq`` (null first), and on a tie in the order in which this module lists
-    the actions, then by text. An event that was delivered twice applies once. Turn and role are
-    the earliest that are not null.
+    Events apply in order of ``seq`` (null first), and on a tie in the order in which this module
+    lists the actions, then by text. An event that was delivered twice applies once. A message's
+    role is the earliest that is not null.
 
     A null action is ``message`` and an unknown one is skipped. A null text or role is empty. A
     row without ``message_id`` is a finished message of its own, as often as it occurs. A null
-    ``conv_id`` is a conversation like any other. Other columns are ignored.
+    ``conv_id`` or ``turn`` is a value like any other. Other columns are ignored.
     """
+    return _replayed(events, TURNS_PER_PART).drop("block")
+
+
+def _replayed(events: DataFrame, turns_per_block: int) -> DataFrame:
+    lone_row = F.when(F.isnull("message_id"), F.monotonically_increasing_id())
     known = events.select(
         "conv_id",
+        F.floor(F.col("turn") / turns_per_block).alias("block"),
+        "turn",
         "message_id",
+        lone_row.alias("lone_row"),
         "seq",
-        "turn",
         "role",
         F.coalesce("action", F.lit("message")).alias("action"),
         F.coalesce("text", F.lit("")).alias("text"),
@@ -86,84 +139,25 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     step = F.struct("seq", F.array_position(F.lit(list(_ACTIONS)), F.col("action")).alias("tie"))
     is_delta = F.col("action") == "delta"
-    message = ["conv_id", "message_id"]
+    message = ["conv_id", "block", "turn", "message_id", "lone_row"]
     last_reset = F.max(F.when(~is_delta, step)).over(Window.partitionBy(*message))
     live_delta = is_delta & F.coalesce(step > F.col("last_reset"), F.lit(True))
     folded = (
-        known.where(F.isnotnull("message_id"))
-        .distinct()
+        known.repartition("conv_id", "block")
         .withColumn("last_reset", last_reset)
         .groupBy(*message)
         .agg(
-            *(
-                F.min(F.when(F.isnotnull(name), F.struct(step, name)))[name].alias(name)
-                for name in ("turn", "role")
-            ),
+            F.min(F.when(F.isnotnull("role"), F.struct(step, "role"))).alias("first"),
             F.max(F.when(~is_delta, F.struct(step, "action", "text"))).alias("base"),
-            F.sort_array(F.collect_list(F.when(live_delta, F.struct("seq", "text")))).alias("tail"),
+            F.sort_array(F.collect_set(F.when(live_delta, F.struct("seq", "text")))).alias("tail"),
         )
     )
     action = F.coalesce("base.action", F.lit("message"))
     streamed = F.when(action.isin(*_OPENING), F.col("tail.text"))
-    replayed = folded.withColumns(
-        {"action": action, "text": F.concat_ws("", "base.text", streamed)}
-    )
-
-    def standing(messages: DataFrame) -> DataFrame:
-        role = F.coalesce("role", F.lit("")).alias("role")
-        return messages.where(F.col("action") != "delete").select("conv_id", "turn", role, "text")
-
-    return standing(replayed).union(standing(known.where(F.isnull("message_id"))))
-
-
-def render(
-    messages: DataFrame,
-    template: Template = Template(),
-    trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int = 512,
-) -> DataFrame:
-    """Render messages: ``conv_id``, ``part``, ``text`` and ``loss_spans``.
-
-    ``loss_spans`` are the start and end, in code points, of the texts of ``trained_roles``. Turns
-    are ordered by ``turn`` (null last), then role, then text; a null role or text is empty.
-
-    No row holds more than ``turns_per_part`` turns, so a conversation of any length is spread
-    over tasks. Its rows, sorted by ``part``, concatenate to the whole of it.
-    """
-    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    block = F.struct(
-        F.isnull("turn").alias("unplaced"), F.floor(F.col("turn") / turns_per_part).alias("number")
-    )
-    place = F.row_number().over(Window.partitionBy("conv_id", "block").orderBy("turn", role, text))
-    head = F.concat(F.lit(template.opening), template.escape(role), F.lit(template.separator))
-    turn = F.struct(
-        "place",
-        head.alias("head"),
-        template.escape(text).alias("body"),
-        role.isin(*trained_roles).alias("trained"),
-    )
-    parts = (
-        messages.select("conv_id", "turn", "role", "text", block.alias("block"))
-        .withColumn("place", place)
-        .groupBy("conv_id", "block", F.ceil(F.col("place") / turns_per_part).alias("piece"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    )
-
-    def body_span(turn: Column, turn_end: Column) -> Column:
-        end = turn_end - len(template.closing)
-        span = F.struct((end - F.length(turn.body)).alias("start"), end.alias("end"))
-        return F.when(turn.trained, span)
-
-    texts = F.transform("turns", lambda t: F.concat(t.head, t.body, F.lit(template.closing)))
-    ends = accumulate(F.transform(texts, lambda whole: F.length(whole)), operator.add)
-    return parts.select(
+    return folded.where(action != "delete").select(
         "conv_id",
-        F.struct("block", "piece").alias("part"),
-        F.concat_ws("", texts).alias("text"),
-        F.array_compact(F.zip_with("turns", ends, body_span)).alias("loss_spans"),
+        "block",
+        "turn",
+        F.coalesce("first.role", F.lit("")).alias("role"),
+        F.concat_ws("", "base.text", streamed).alias("text"),
     )
-
-
-def format_chats(events: DataFrame, template: Template = Template()) -> DataFrame:
-    """Fold a log and render it, with the loss on what the assistant says. No events, no rows."""
-    return render(fold_events(events), template)

@@ -4,15 +4,19 @@ import random
 
 import pytest
 
-from cabtally.llm.chat import Template, fold_events, format_chats, render
+from cabtally.llm.chat import Template, fold_events, format_chats
 from tests.builders import rows_of
 from tests.llm.texts import table, with_clashes
 
 EVENTS = "conv_id long, message_id int, seq int, action string, turn int, role string, text string"
-MESSAGES = "conv_id long, turn long, role string, text string"
 ACTIONS = ["message", "regenerate", "delta", "edit", "delete"]
 
 
+def finished(spark, turns):
+    """A log of one conversation's whole messages, each a turn, a role and a text."""
+    return table(spark, EVENTS, [(None, None, None, None, *turn) for turn in turns])
+
+
 def replayed(events):
     """The final text of one message, or None if it was withdrawn, one event at a time."""
     text, streaming = "", True
@@ -28,16 +32,16 @@ def test_deltas_edits_and_regenerations_fold_into_final_turns(spark):
     log = [
         (1, 10, 1, "message", 0, "user", "Whats 2+2"),
         (1, 11, 2, "message", 1, "assistant", None),
-        (1, 11, 3, "delta", None, None, "Five"),
-        (1, 10, 4, "edit", None, None, "What is 2+2?"),
-        (1, 11, 5, "regenerate", None, None, "It"),
-        (1, 11, 7, "delta", None, None, " 4."),
-        (1, 11, 6, "delta", None, None, " is"),
-        (1, 11, 6, "delta", None, None, " is"),
-        (1, 10, 8, "delta", None, None, " stale"),
+        (1, 11, 3, "delta", 1, None, "Five"),
+        (1, 10, 4, "edit", 0, None, "What is 2+2?"),
+        (1, 11, 5, "regenerate", 1, None, "It"),
+        (1, 11, 7, "delta", 1, None, " 4."),
+        (1, 11, 6, "delta", 1, None, " is"),
+        (1, 11, 6, "delta", 1, None, " is"),
+        (1, 10, 8, "delta", 0, None, " stale"),
         (1, 12, 9, None, 2, "user", "oops"),
-        (1, 12, 10, "delete", None, None, None),
-        (1, 11, 11, "typing", None, None, "..."),
+        (1, 12, 10, "delete", 2, None, None),
+        (1, 11, 11, "typing", 1, None, "..."),
     ]
     ((text, spans),) = rows_of(format_chats(table(spark, EVENTS, log)), "text", "loss_spans")
     assert text == "<|user|>\nWhat is 2+2?</s>\n<|assistant|>\nIt is 4.</s>\n"
@@ -66,8 +70,8 @@ def test_any_text_and_role_survive_rendering_in_bounded_parts(spark):
         return "".join(dice.choices(bits, k=dice.randrange(7)))
 
     turns = [(dice.choice(["assistant", hostile()]), hostile()) for _ in range(500)]
-    messages = table(spark, MESSAGES, [(1, number, *turn) for number, turn in enumerate(turns)])
-    parts = rows_of(render(messages, turns_per_part=64).orderBy("part"), "text", "loss_spans")
+    log = finished(spark, [(number, *turn) for number, turn in enumerate(turns)])
+    parts = rows_of(format_chats(log, turns_per_part=64).orderBy("part"), "text", "loss_spans")
     whole = "".join(text for text, _ in parts)
 
     assert len(parts) == 8 and list(template.parse(whole)) == turns
@@ -80,7 +84,7 @@ def test_any_text_and_role_survive_rendering_in_bounded_parts(spark):
 def test_odd_rows_have_a_defined_place(spark):
     long = "x" * 2_000_000
     rows = [(None, "user", "last"), *[(0, "user", "b")] * 2, (0, None, None), (1, "tool", long)]
-    log = with_clashes(table(spark, EVENTS, [(None, None, None, None, *row) for row in rows]))
+    log = with_clashes(finished(spark, rows))
     whole = "".join(text for (text,) in rows_of(format_chats(log).orderBy("part"), "text"))
     expected = [("", ""), ("user", "b"), ("user", "b"), ("tool", long), ("user", "last")]
     assert list(Template().parse(whole)) == expected
@@ -88,8 +92,13 @@ def test_odd_rows_have_a_defined_place(spark):
 
 
 def test_many_rows_of_one_turn_are_still_cut_into_parts(spark):
-    messages = table(spark, MESSAGES, [(1, 0, "user", "again")] * 10)
-    assert render(messages, turns_per_part=4).count() == 3
+    log = finished(spark, [(0, "user", "again")] * 10)
+    assert format_chats(log, turns_per_part=4).count() == 3
+
+
+def test_the_log_is_shuffled_once(spark, capsys):
+    format_chats(finished(spark, [(0, "user", "hello")])).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
 
 
 def test_a_template_whose_markers_could_be_forged_is_refused():
