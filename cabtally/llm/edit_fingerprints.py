@@ -7,12 +7,13 @@ again, and then stay together. Edit distance thus becomes Hamming distance betwe
 
 A fingerprint is a sample of the coordinates of several walks, a byte each. Every sample is uniform
 over the whole walk, and texts of similar length sample the same steps. Fingerprints that agree in
-a whole band of samples are candidates, and candidates are verified by their exact edit distance.
+a whole band of samples are candidates. Across a corpus they are verified on all their samples, and
+where the texts are at hand by their exact edit distance.
 """
 
 import random
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -21,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.llm.batches import lists, offsets_of, structs, text_function
-from cabtally.llm.components import component_labels, least_in_component
+from cabtally.llm.components import least_in_component
+from cabtally.llm.tiles import spanning_links
 from cabtally.llm.words import code_points, scramble
-from cabtally.operators.keys import first_per_key, join_salted
+from cabtally.operators.keys import join_salted
 from cabtally.workspace import materialize
 
 WALKS = 8
@@ -62,40 +64,30 @@ def compare_versions(
     return text_function(partial(_compare, max_edits), result, _SLICE_BYTES)(text, *others)
 
 
-def edit_duplicate_groups(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def edit_duplicate_groups(docs: DataFrame, min_likeness: float = 0.8) -> DataFrame:
     """For every row: ``doc_id``, and as ``group_id`` the least id that verified links reach.
 
-    Equal texts are one node, and null is empty. Every member of a band's bucket is first verified
-    against one leader, which settles groups of copies in linear work. Then all candidate pairs
-    that are still in different groups are verified, so no link that banding proposes is lost.
-    Banding itself is probabilistic: the fewer the edits, the surer a pair is proposed.
+    Two texts link if their fingerprints share a band and agree in ``min_likeness`` of all samples.
+    No such link is lost, and no text is shuffled. The embedding itself is probabilistic: the fewer
+    the edits, the surer two texts link.
 
-    A null ``doc_id`` names no group. Repeated rows repeat their result; other columns are ignored.
+    A null text is empty, and a null ``doc_id`` names no group. Repeated rows repeat their result;
+    other columns are ignored.
     """
-    whole = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = whole.withColumn("node", F.xxhash64("text"))
-    firsts = first_per_key(rows, ["node"], [F.asc_nulls_last("doc_id")])
-    described = {"fingerprint": edit_fingerprint("text"), "length": F.length("text")}
-    texts = materialize(firsts.withColumns(described), "texts")
-
+    described = docs.select("doc_id", edit_fingerprint("text").alias("fingerprint"))
+    rows = materialize(described, "fingerprints").withColumn("node", F.xxhash64("fingerprint"))
+    distinct = materialize(
+        rows.groupBy("node", "fingerprint").agg(F.min("doc_id").alias("value")), "distinct"
+    )
     bands = F.array(
         *(
             F.xxhash64(F.lit(at), F.substring("fingerprint", at + 1, BAND_SAMPLES))
             for at in range(0, _SAMPLES, BAND_SAMPLES)
         )
     )
-    banded = texts.select("node", "length", F.explode(bands).alias("bucket"))
-    leaders = (
-        banded.groupBy("bucket")
-        .agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-    )
-    members = materialize(join_salted(banded, leaders, ["bucket"], "inner"), "buckets")
-    to_leaders = _verified(members.select("node", "leader"), texts, max_edits)
-    others = _verified(_unsettled_pairs(members, to_leaders, max_edits), texts, max_edits)
-
-    nodes = texts.select("node", F.col("doc_id").alias("value"))
-    groups = least_in_component(nodes, to_leaders.union(others))
+    banded = distinct.select(F.explode(bands), "node", "fingerprint").toDF("cell", "node", "detail")
+    links = spanning_links(banded, partial(_verifier, min_likeness))
+    groups = least_in_component(distinct.select("node", "value"), links)
     grouped = join_salted(rows.select("doc_id", "node"), groups, ["node"], "inner")
     return grouped.select("doc_id", F.col("least").alias("group_id"))
 
@@ -142,43 +134,13 @@ def _distance(max_edits: int, a: str, b: str) -> int | None:
     return bounded_edit_distance(a, b, limit) if spoilt <= limit else None
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    def distances(left: list[str], right: list[str]) -> pa.Array:
-        return pa.array([_distance(max_edits, a, b) for a, b in zip(left, right)], pa.int64())
+def _verifier(min_likeness: float, members: pa.RecordBatch) -> Callable:
+    samples = np.frombuffer(b"".join(members["detail"].to_pylist()), np.uint8).reshape(-1, _SAMPLES)
 
-    ends = [F.least(*pairs.columns).alias("a"), F.greatest(*pairs.columns).alias("b")]
-    candidates = pairs.select(*ends).where(F.col("a") < F.col("b")).distinct()
-    for end in ("a", "b"):
-        candidates = candidates.join(texts.select("node", "text").toDF(end, f"text_{end}"), end)
-    distance = text_function(distances, "long")("text_a", "text_b")
-    return materialize(candidates.where(distance.isNotNull()).select("a", "b"), "links")
+    def alike(rows: np.ndarray, step: int) -> np.ndarray:
+        return rows[(samples[rows] == samples[rows + step]).mean(axis=1) >= min_likeness]
 
-
-def _unsettled_pairs(members: DataFrame, links: DataFrame, max_edits: int) -> DataFrame:
-    """Bucket mates of like length that ``links`` leave in different groups."""
-    grouped = materialize(
-        members.join(component_labels(links), "node", "left")
-        .where(F.col("node") != F.col("leader"))
-        .select("bucket", "node", "length", F.coalesce("label", "node").alias("label")),
-        "bucket-groups",
-    )
-    sizes = grouped.groupBy("bucket", "label").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "label")).alias("largest"))
-    # Two members of a bucket's largest group are never a pair, so one side is an outsider.
-    outsiders = join_salted(grouped, largest, ["bucket"], "inner").where("label != largest.label")
-
-    shelf = F.floor(F.col("length") / (max_edits + 1))
-    probes = outsiders.select(
-        "bucket",
-        F.struct("node", "length", "label").alias("outsider"),
-        F.explode(F.sequence(shelf - 1, shelf + 1)).alias("shelf"),
-    )
-    mates = join_salted(grouped.withColumn("shelf", shelf), probes, ["bucket", "shelf"], "inner")
-    return (
-        mates.where(F.col("label") != F.col("outsider.label"))
-        .where(F.abs(F.col("length") - F.col("outsider.length")) <= max_edits)
-        .select("node", F.col("outsider.node").alias("other"))
-    )
+    return alike
 
 
 def _compare(max_edits: int, texts: list[str], *others: list[str]) -> pa.Array:

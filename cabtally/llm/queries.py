@@ -110,7 +110,7 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that are within a few character edits of each other."""
+    """Group the documents whose edit fingerprints show them to differ by few character edits."""
     return edit_duplicate_groups(_documents(spark, data_dir))
 
 

@@ -11,7 +11,7 @@ exact bit distance. No link is lost, and only a spanning forest of the links lea
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.llm.batches import text_function
-from cabtally.llm.components import least_in_component, unite
+from cabtally.llm.components import least_in_component
 from cabtally.llm.corpus import KEY, keyed, rows_by_key
-from cabtally.operators.keys import first_per_key, join_salted, lookup_side
+from cabtally.llm.tiles import spanning_links
+from cabtally.operators.keys import first_per_key, join_salted
 from cabtally.workspace import materialize
 
 SHINGLE_WORDS = 4
@@ -32,8 +33,6 @@ MAX_DISTANCE = 4
 
 _BITS = 64
 _SEED = 42
-# A fuller cell is cut into blocks of about this size, and each pair of blocks is a task's tile.
-_BLOCK_POINTS = 4096
 # Shuffling a point costs about as much as this many comparisons.
 _SHUFFLE_COST = 200
 
@@ -91,25 +90,8 @@ def hamming_links(
     grids = F.lit(_grid_masks(fingerprints.count(), max_distance, segment_bits))
     points = fingerprints.select("fingerprint", _point(segment_bits).alias("point"))
     cell = F.xxhash64("grid", F.col("point").bitwiseAND(F.col("grid")))
-    placed = points.withColumn("grid", F.explode(grids)).withColumn("cell", cell)
-
-    crowded = (
-        placed.groupBy("cell")
-        .agg(F.ceil(F.count("*") / _BLOCK_POINTS).alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("fingerprint"), blocks), F.col("other")
-    tile = F.xxhash64("cell", F.least(own, other), F.greatest(own, other))
-    return (
-        placed.join(lookup_side(crowded), "cell", "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(tile.alias("tile"), "point", "fingerprint")
-        .repartition("tile")
-        # A total order makes a retried task choose the same forest as the lost one did.
-        .sortWithinPartitions("tile", "fingerprint")
-        .mapInArrow(partial(_link_tiles, max_distance), "a long, b long")
-    )
+    placed = points.withColumn("grid", F.explode(grids)).select(cell, "fingerprint", "point")
+    return spanning_links(placed.toDF("cell", "node", "detail"), partial(_verifier, max_distance))
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -170,28 +152,11 @@ def _grid_masks(points: int, max_distance: int, segment_bits: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _link_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    unfinished = np.empty((3, 0), np.int64)
-    for batch in batches:
-        rows = np.hstack([unfinished, [column.to_numpy() for column in batch.columns]])
-        whole, unfinished = np.hsplit(rows, [rows[0].searchsorted(rows[0, -1])])
-        yield _spanning_forest(*whole, max_distance)
-    yield _spanning_forest(*unfinished, max_distance)
+def _verifier(max_distance: int, members: pa.RecordBatch) -> Callable:
+    """First the Manhattan distance of the points, then the bit distance of the fingerprints."""
+    points, fingerprints = (members[name].to_numpy().view(np.uint64) for name in ("detail", "node"))
 
-
-def _spanning_forest(
-    tiles: np.ndarray, points: np.ndarray, fingerprints: np.ndarray, max_distance: int
-) -> pa.RecordBatch:
     def within_reach(values: np.ndarray, rows: np.ndarray, step: int) -> np.ndarray:
-        differing = (values[rows] ^ values[rows + step]).view(np.uint64)
-        return rows[np.bitwise_count(differing) <= max_distance]
-
-    roots = np.arange(len(tiles))
-    later_mates = tiles.searchsorted(tiles, "right") - roots - 1
-    rows = np.flatnonzero(later_mates)
-    for step in range(1, later_mates.max(initial=0) + 1):
-        linked = within_reach(fingerprints, within_reach(points, rows, step), step)
-        unite(roots, linked, linked + step)
-        rows = rows[later_mates[rows] > step]
-    joined = np.flatnonzero(roots != np.arange(len(roots)))
-    return pa.record_batch({"a": fingerprints[joined], "b": fingerprints[roots[joined]]})
+        return rows[np.bitwise_count(values[rows] ^ values[rows + step]) <= max_distance]
+
+    return lambda rows, step: within_reach(fingerprints, within_reach(points, rows, step), step)

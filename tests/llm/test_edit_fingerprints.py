@@ -62,12 +62,14 @@ def test_groups_hold_every_verified_candidate_pair(spark):
     texts = [corrupted(prose(n % 3, 12), dice.randrange(5), dice) for n in range(60)]
     docs = documents(spark, texts)
     fingerprints = rows_of(docs.select(edit_fingerprint("text")))
-    bands = [np.frombuffer(samples, np.int64) for (samples,) in fingerprints]
-    expected = components(
-        range(len(texts)),
-        lambda a, b: (bands[a] == bands[b]).any() and levenshtein(texts[a], texts[b]) <= 2,
-    )
-    assert dict(rows_of(edit_duplicate_groups(docs, max_edits=2))) == expected
+    samples = [np.frombuffer(own, np.uint8).reshape(-1, 8) for (own,) in fingerprints]
+
+    def linked(a: int, b: int) -> bool:
+        agree = samples[a] == samples[b]
+        return agree.all(axis=1).any() and agree.mean() >= 0.8
+
+    expected = components(range(len(texts)), linked)
+    assert dict(rows_of(edit_duplicate_groups(docs))) == expected
     assert 3 < len(set(expected.values())) < 40
 
 

@@ -42,7 +42,7 @@ def test_crowded_cells_are_tiled_without_losing_a_link(
         for _ in range(150):
             flipped = dice.sample(range(64), dice.randrange(distance + 3))
             values.add((centre ^ sum(1 << bit for bit in flipped)) - 2**63)
-    monkeypatch.setattr("cabtally.llm.simhash._BLOCK_POINTS", 8)
+    monkeypatch.setattr("cabtally.llm.tiles._BLOCK_MEMBERS", 8)
     prints = table(spark, "fingerprint long", [(value,) for value in values])
     with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         links = set(map(frozenset, rows_of(hamming_links(prints, distance, segment_bits))))
