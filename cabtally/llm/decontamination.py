@@ -4,12 +4,17 @@ Both sides are reduced to templates, in which such words are typed placeholders.
 templates are joined on their hash. A match then has to be a substitution: a value that recurs in
 the item must have the same replacement every time.
 
+Every text is read twice: word by word, and with a phrase such as ``Mary Jane``, ``twenty-five`` or
+``3/4`` as one placeholder. The second reading finds values that were replaced by longer or shorter
+ones; the first does not depend on what stands between the words.
+
 Inside the scan a Bloom filter discards the windows that no item has, so only likely matches reach
 the join, and the benchmark may be of any size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -56,8 +61,12 @@ _KINDS = WordTable(
 # A window with fewer fixed words would fit any list of figures or names, so it must match as it is.
 _FEWEST_LITERALS = 3
 
+# The characters of which a single one holds the words of a name, number or unit together.
+_JOINERS = [ord(character) for character in " -/"]
+
 _WINDOWS = """array<struct<
-    hash: long, first: long, length: long, text_words: long, start: long, end: long,
+    hash: long, phrased: boolean, first: long, length: long, start: long, end: long,
+    first_word: long, last_word: long, text_words: long,
     slots: array<struct<is_name: boolean, value: long>>
 >>"""
 
@@ -95,19 +104,20 @@ def benchmark_matches(
         "item-windows",
     )
     counts = dict(index.groupBy("length").count().collect())
-    wanted = broadcast_filter(index, sum(counts.values()))
-    of_document = text_function(partial(_document_windows, ordinary, wanted, [*counts]), _WINDOWS)
+    wanted, lengths = broadcast_filter(index, sum(counts.values())), {window, *counts}
+    of_document = text_function(partial(_document_windows, ordinary, wanted, lengths), _WINDOWS)
 
     item = F.struct("item_id", "version", "text_words").alias("item")
-    sought = index.select("hash", item, F.struct("first", "slots").alias("original"))
-    hits = keyed(docs, F.inline(of_document("text"))).join(lookup_side(sought), "hash")
+    original = F.struct("first", "first_word", "last_word", "slots").alias("original")
+    sought = lookup_side(index.select("hash", "phrased", item, original))
+    hits = keyed(docs, F.inline(of_document("text"))).join(sought, ["hash", "phrased"])
     matched, item_words = F.col("matched_words"), F.col("item.text_words")
     return (
         _checked_alignments(hits, min_consistency)
         .groupBy(*KEY, "item")
         .agg(
             F.size(_union("covered")).alias("matched_words"),
-            F.bool_or("reparameterised").alias("reparameterised"),
+            (F.size(_union("covered")) > F.size(_union("verbatim"))).alias("reparameterised"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
         )
@@ -145,17 +155,16 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
 
 def _checked_alignments(hits: DataFrame, min_consistency: float) -> DataFrame:
     """The item words that each placement of an item in a document accounts for."""
-    first = F.col("original.first")
-    words = F.sequence(first, first + F.col("length") - 1)
+    shift = (F.col("first") - F.col("original.first")).alias("shift")
+    words = F.sequence("original.first_word", "original.last_word")
     unchanged = F.col("slots") == F.col("original.slots")
     swaps = F.zip_with(
         "original.slots", "slots", lambda old, new: F.struct(old.alias("old"), new.alias("new"))
     )
-    alignments = hits.groupBy(*KEY, "item", (F.col("first") - first).alias("shift")).agg(
+    alignments = hits.groupBy(*KEY, "item", "phrased", shift).agg(
         _union(words).alias("by_template"),
         _union(F.when(unchanged, words)).alias("verbatim"),
         _union(swaps).alias("swaps"),
-        F.bool_and(unchanged).alias("unchanged"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
     )
@@ -165,37 +174,40 @@ def _checked_alignments(hits: DataFrame, min_consistency: float) -> DataFrame:
 
     conflicts = repeats(F.col("swaps.old")) + repeats(F.filter("swaps.new", lambda s: s.is_name))
     consistent = F.size("swaps") - conflicts >= min_consistency * F.size("swaps")
-    return alignments.withColumns(
-        {
-            "covered": F.when(consistent, F.col("by_template")).otherwise(F.col("verbatim")),
-            "reparameterised": consistent & ~F.col("unchanged"),
-        }
-    ).where(F.size("covered") > 0)
+    covered = F.when(consistent, F.col("by_template")).otherwise(F.col("verbatim"))
+    return alignments.withColumn("covered", covered).where(F.size("covered") > 0)
 
 
 def _union(arrays: Column | str) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
-class _Template:
-    """Words with their numbers, units and, given the ``ordinary`` words, names as placeholders.
+class _Windows(NamedTuple):
+    """Windows as ``_WINDOWS`` describes them, and the number of the text that each is in."""
+
+    values: pa.Array
+    text: np.ndarray
 
-    A name is a capitalised word that the benchmark never writes in lower case. This needs no
-    context, so an item reads the same wherever in a sentence it was pasted.
-    """
 
-    def __init__(self, words: Words, ordinary: np.ndarray | None):
-        kinds = _KINDS[words.hashes]
-        kinds[words.is_number] = _NUMBER
-        if ordinary is not None:
-            upper = words.characters.each(str.isupper, bool)
-            at = np.flatnonzero(upper[words.starts] & ~upper[words.ends - 1] & (kinds == _LITERAL))
-            kinds[at[~may_contain(ordinary, words.hashes[at])]] = _NAME
+class _Template:
+    """A text as ``terms``: fixed words, and placeholders for words or, if ``phrased``, phrases."""
+
+    def __init__(self, words: Words, kinds: np.ndarray, phrased: bool):
+        self._words, self._phrased = words, phrased
+        self._bounds = _phrase_bounds(words, kinds) if phrased else np.arange(len(words) + 1)
+        self.terms = words.grouped(self._bounds) if phrased else words
+        self._kinds = kinds = kinds[self._bounds[:-1]]
         is_slot = kinds >= _NUMBER
-        self._words, self._kinds = words, kinds
         self._slots, self._slots_before = np.flatnonzero(is_slot), offsets_of(is_slot)
-        self._by_type = SpanHasher(np.where(is_slot, kinds, words.hashes))
-        self._by_value = SpanHasher(words.hashes + kinds)
+        self._by_type = SpanHasher(np.where(is_slot, kinds, self.terms.hashes))
+        self._by_value = SpanHasher(self.terms.hashes + kinds)
+
+    def sought(self, window: int, shortest: int) -> tuple[np.ndarray, np.ndarray]:
+        """Start and stop of every window, and of each text that is too short for one."""
+        counts, full = np.diff(self.terms.firsts), self.terms.windows(window)
+        is_short = (counts >= max(shortest, 1)) & (counts < window)
+        firsts = np.concatenate([full, self.terms.firsts[:-1][is_short]])
+        return firsts, np.concatenate([full + window, self.terms.firsts[1:][is_short]])
 
     def hashes(self, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         hashes = self._by_type(firsts, stops)
@@ -203,59 +215,89 @@ class _Template:
         hashes[vague] = self._by_value(firsts[vague], stops[vague])
         return hashes
 
-    def windows(self, firsts: np.ndarray, stops: np.ndarray) -> pa.StructArray:
-        words, counts = self._words, self._slot_counts(firsts, stops)
+    def windows(self, firsts: np.ndarray, stops: np.ndarray) -> _Windows:
+        terms, text, counts = self.terms, self.terms.text[firsts], self._slot_counts(firsts, stops)
         slots = self._slots[ranges(self._slots_before[firsts], counts)]
-        values = words.hashes[slots].view(np.int64)
-        starts, ends = words.spans(firsts, stops)
-        return structs(
+        values = terms.hashes[slots].view(np.int64)
+        starts, ends = terms.spans(firsts, stops)
+        described = structs(
             hash=self.hashes(firsts, stops).view(np.int64),
-            first=firsts - words.firsts[words.text[firsts]],
+            phrased=np.full(len(firsts), self._phrased),
+            first=firsts - terms.firsts[text],
             length=stops - firsts,
-            text_words=np.diff(words.firsts)[words.text[firsts]],
             start=starts,
             end=ends,
+            first_word=self._bounds[firsts] - self._words.firsts[text],
+            last_word=self._bounds[stops] - self._words.firsts[text] - 1,
+            text_words=np.diff(self._words.firsts)[text],
             slots=lists(structs(is_name=self._kinds[slots] == _NAME, value=values), counts),
         )
+        return _Windows(described, text)
 
     def _slot_counts(self, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         return self._slots_before[stops] - self._slots_before[firsts]
 
 
+def _kinds_of(words: Words, ordinary: np.ndarray) -> np.ndarray:
+    """Whether each word is a number, a unit, a name or fixed.
+
+    A name is a capitalised word that the benchmark never writes in lower case. This needs no
+    context, so an item reads the same wherever in a sentence it was pasted.
+    """
+    kinds = _KINDS[words.hashes]
+    kinds[words.is_number] = _NUMBER
+    upper = words.characters.each(str.isupper, bool)
+    at = np.flatnonzero(upper[words.starts] & ~upper[words.ends - 1] & (kinds == _LITERAL))
+    kinds[at[~may_contain(ordinary, words.hashes[at])]] = _NAME
+    return kinds
+
+
+def _phrase_bounds(words: Words, kinds: np.ndarray) -> np.ndarray:
+    """All places between words, except within a run of joined placeholders of one kind."""
+    at = np.flatnonzero((kinds[1:] >= _NUMBER) & (kinds[1:] == kinds[:-1])) + 1
+    gaps = words.ends[at - 1]
+    joined = (words.starts[at] == gaps + 1) & np.isin(words.characters.codes[gaps], _JOINERS)
+    return np.delete(np.arange(len(words) + 1), at[joined])
+
+
 def _lower_case_words(texts: list[str]) -> pa.Array:
     words = Words(texts)
     at = np.flatnonzero(words.characters.each(str.islower, bool)[words.starts])
-    return _by_text(pa.array(words.hashes[at].view(np.int64)), words, at)
+    return lists(words.hashes[at].view(np.int64), np.bincount(words.text[at], minlength=len(texts)))
 
 
 def _item_windows(ordinary: Broadcast, window: int, shortest: int, texts: list[str]) -> pa.Array:
     """All windows, and those with names once more as plain words, for copies in one case."""
     words = Words(texts)
-    counts = np.diff(words.firsts)
-    is_short = (counts >= max(shortest, 1)) & (counts < window)
-    full = words.windows(window)
-    firsts = np.concatenate([full, words.firsts[:-1][is_short]])
-    stops = np.concatenate([full + window, words.firsts[1:][is_short]])
-    named, plain = _Template(words, ordinary.value), _Template(words, None)
-    again = named.hashes(firsts, stops) != plain.hashes(firsts, stops)
-    both = [named.windows(firsts, stops), plain.windows(firsts[again], stops[again])]
-    return _by_text(pa.concat_arrays(both), words, np.concatenate([firsts, firsts[again]]))
+    kinds = _kinds_of(words, ordinary.value)
+    by_word, by_phrase = (_Template(words, kinds, phrased) for phrased in (False, True))
+    nameless = _Template(words, np.where(kinds == _NAME, _LITERAL, kinds), phrased=False)
+    firsts, stops = by_word.sought(window, shortest)
+    again = by_word.hashes(firsts, stops) != nameless.hashes(firsts, stops)
+    found = [
+        by_word.windows(firsts, stops),
+        nameless.windows(firsts[again], stops[again]),
+        by_phrase.windows(*by_phrase.sought(window, shortest)),
+    ]
+    return _by_text(found, len(texts))
 
 
 def _document_windows(
-    ordinary: Broadcast, wanted: Broadcast, lengths: Sequence[int], texts: list[str]
+    ordinary: Broadcast, wanted: Broadcast, lengths: Collection[int], texts: list[str]
 ) -> pa.Array:
-    words = Words(texts)
-    template = _Template(words, ordinary.value)
-    firsts = stops = np.empty(0, np.int64)
-    for length in lengths:
-        every = words.windows(length)
-        likely = every[may_contain(wanted.value, template.hashes(every, every + length))]
-        firsts, stops = np.append(firsts, likely), np.append(stops, likely + length)
-    return _by_text(template.windows(firsts, stops), words, firsts)
-
-
-def _by_text(values: pa.Array, words: Words, at: np.ndarray) -> pa.ListArray:
-    """Gather values, each of which belongs to a word, into one list per text."""
-    counts = np.bincount(words.text[at], minlength=len(words.firsts) - 1)
-    return lists(values.take(at.argsort(kind="stable")), counts)
+    words, found = Words(texts), []
+    kinds = _kinds_of(words, ordinary.value)
+    for phrased in (False, True):
+        template = _Template(words, kinds, phrased)
+        for length in lengths:
+            every = template.terms.windows(length)
+            likely = every[may_contain(wanted.value, template.hashes(every, every + length))]
+            found.append(template.windows(likely, likely + length))
+    return _by_text(found, len(texts))
+
+
+def _by_text(found: Sequence[_Windows], texts: int) -> pa.ListArray:
+    """Gather windows into one list for each of so many texts."""
+    values = pa.concat_arrays([windows.values for windows in found])
+    text = np.concatenate([windows.text for windows in found])
+    return lists(values.take(text.argsort(kind="stable")), np.bincount(text, minlength=texts))

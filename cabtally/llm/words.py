@@ -1,5 +1,6 @@
 """The characters and words of many texts at once, as numpy arrays."""
 
+import copy
 import unicodedata
 from collections.abc import Callable, Iterable, Sequence
 
@@ -90,6 +91,16 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def grouped(self, bounds: np.ndarray) -> "Words":
+        """The runs between ``bounds`` as one word each. No run may go on into the next text."""
+        runs, heads, lasts = copy.copy(self), bounds[:-1], bounds[1:] - 1
+        runs.starts, runs.ends = self.starts[heads], self.ends[lasts]
+        runs.is_number, runs.text = self.is_number[heads], self.text[heads]
+        runs.firsts = heads.searchsorted(self.firsts)
+        runs._starts, runs._ends = self._starts[heads], self._ends[lasts]
+        runs.hashes = self._hash(runs._starts, runs._ends)
+        return runs
+
     def stem_hashes(self, length: int) -> np.ndarray:
         """The hash of each word's first ``length`` characters; zero if it has no more."""
         stops = self._starts + length

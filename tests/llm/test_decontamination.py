@@ -34,6 +34,21 @@ def test_consistent_substitutions_are_caught_and_arbitrary_ones_are_not(spark):
     assert rows_of(found, "contaminated", "reparameterised") == list(cases.values())
 
 
+def test_values_may_be_replaced_by_longer_or_shorter_phrases(spark):
+    story = "{0} gave the baker {1} coins, so {0} has only {2} coins left for bread today."
+    short, long = story.format("Alice", 12, 3), story.format("Mary Jane", "twenty-five", "3/4")
+    other_person = long.replace("so Mary Jane", "so Ana Lucia").replace("3/4", "twenty-five")
+    # A capital just before a copy would join its first name.
+    docs = documents(spark, [short, long, f"Question {short}", f"Question {long}"])
+    for item, changed in ((short, [False, True, False, True]), (long, [True, False, True, False])):
+        found = flag_contaminated(docs, benchmark(spark, item)).orderBy("doc_id")
+        assert rows_of(found, "coverage", "reparameterised") == [(1.0, flag) for flag in changed]
+    strict = flag_contaminated(
+        documents(spark, [other_person]), benchmark(spark, short), min_consistency=1.0
+    )
+    assert rows_of(strict, "contaminated") == [(False,)]
+
+
 def test_a_match_is_located_and_survives_an_inserted_word(spark, like_a_cluster, nothing_is_small):
     words = prose("item", 40).split()
     edited = " ".join([*words[:20], "inserted", *words[20:]])
