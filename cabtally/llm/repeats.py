@@ -12,6 +12,7 @@ cut, but for fewer than ``PASSAGE_STRIDE`` words at either end.
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabtally.llm.batches import text_batches
+from cabtally.llm.batches import offsets_of, text_batches
 from cabtally.llm.corpus import KEY, keyed
 from cabtally.llm.words import SpanHasher, Words
 from cabtally.operators.keys import join_null_safe
@@ -64,16 +65,18 @@ def remove_repeats(
         (F.lit(0) if rank is None else rank).cast("long").alias("rank"),
         "text",
     )
-    units = docs.mapInArrow(partial(_units, _SEPARATORS[unit], min_words, passages), _UNITS)
+    # Sorted, a partition falls into the same batches on a retry, in whatever order its rows come.
+    precedence = [F.asc_nulls_last("rank"), F.asc_nulls_last("doc_id"), "text_hash"]
+    units = docs.sortWithinPartitions(*precedence).mapInArrow(
+        partial(_units, _SEPARATORS[unit], min_words, passages), _UNITS
+    )
 
     # An occurrence that lost within its own batch needs no global contest, and is sent to a group
     # of its document's own. So even a line that every document has competes only once per batch.
     outranked = F.col("outranked")
-    contest = Window.partitionBy("digest", "digest_rest", F.when(outranked, F.hash(*KEY))).orderBy(
-        F.asc_nulls_last("rank"), F.asc_nulls_last("doc_id"), "text_hash", "start"
-    )
+    contest = Window.partitionBy("digest", "digest_rest", F.when(outranked, F.hash(*KEY)))
     repeats = (
-        units.withColumn("place", F.rank().over(contest))
+        units.withColumn("place", F.rank().over(contest.orderBy(*precedence, "start")))
         .where(outranked | (F.col("place") > 1))
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
@@ -129,13 +132,9 @@ def _anchors(words: Words, digest: SpanHasher) -> np.ndarray:
 
 
 def _dense_ranks(owners: pa.RecordBatch) -> np.ndarray:
-    """Each row's place among the distinct documents of the batch."""
-    keys = [
-        (row["rank"] is None, row["rank"], row["doc_id"] is None, row["doc_id"], row["text_hash"])
-        for row in owners.to_pylist()
-    ]
-    places = {key: place for place, key in enumerate(sorted(set(keys)))}
-    return np.array([places[key] for key in keys], np.int64)
+    """Each row's place among the distinct documents of a sorted batch."""
+    changes = [before != row for before, row in pairwise(owners.to_pylist())]
+    return offsets_of(changes)
 
 
 def _cut_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
