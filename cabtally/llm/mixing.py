@@ -155,26 +155,32 @@ def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _goals(supplies: DataFrame, margin: Margin, keep: float) -> DataFrame:
-    """Share out the budget by weight, giving no value more than its supply (water filling)."""
+    """Share out the budget by weight, giving no value more than its supply."""
     supply, weight = F.col("supply"), F.col("weight")
-    everything = Window.partitionBy()
-    by_scarcity = Window.orderBy(F.try_divide(supply, weight).asc_nulls_last(), "value")
-
-    def left(total: Column, amount: Column) -> Column:
-        return total - F.sum(amount).over(by_scarcity) + amount
-
-    # If all scarcer values give what they have, the rest of the budget sets the tokens per unit of
-    # weight. The right cut is the one that makes this level highest.
-    budget, weights = keep * F.sum(supply).over(everything), F.sum(weight).over(everything)
-    level = F.when(weight > 0, F.try_divide(left(budget, supply), left(weights, weight)))
-    due = F.coalesce(F.max("level").over(everything) * weight, F.lit(0.0))
+    weighted = supplies.withColumn("weight", _weight(margin))
+    due = _water_level(weighted, keep) * weight
     goal = F.struct(
         F.least(due, supply).alias("tokens"),
         (weight == 0).alias("excluded"),
         ((due >= supply) & (supply > 0)).alias("exhausted"),
     )
-    levels = supplies.withColumn("weight", _weight(margin)).withColumn("level", level)
-    return levels.select("value", goal)
+    return weighted.select("value", goal)
+
+
+def _water_level(values: DataFrame, keep: float) -> float:
+    """The tokens due for each unit of weight, found without sorting or gathering the values.
+
+    Those that run out at the present level give what they have, and the others share the rest of
+    the budget. That raises the level, until no further value runs out.
+    """
+    supply, weight, level = F.col("supply"), F.col("weight"), 0.0
+    while True:
+        runs_out = supply <= level * weight
+        rest = keep * F.sum(supply) - F.sum(F.when(runs_out, supply).otherwise(0))
+        (raised,) = values.agg(F.try_divide(rest, F.sum(F.when(~runs_out, weight)))).first()
+        if raised is None or raised <= level:
+            return level
+        level = raised
 
 
 def _weight(margin: Margin) -> Column:

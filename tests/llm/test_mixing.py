@@ -53,6 +53,15 @@ def test_a_scarce_source_gives_all_it_has_and_an_unlisted_one_nothing(corpus):
     assert dict(rows_of(cells, "cell.source", "probability")) == pytest.approx({0: 1, 1: 0, 2: 0.5})
 
 
+def test_sources_that_run_out_in_turn_leave_their_share_to_the_others(spark):
+    sizes = spark.range(12).selectExpr("id AS doc_id", "'' AS text", "pow(2, id) AS length")
+    level = Mixture({"source": Margin(F.col("doc_id"), exponent=0)}, F.col("length"), keep=0.4)
+    # Nine sources give all their 511 tokens, and three share the rest of 40% of 4,095.
+    expected = [2**number for number in range(9)] + [(1638 - 511) / 3] * 3
+    targets = [target for (target,) in rows_of(calibrate(sizes, level), "target.source")]
+    assert sorted(targets) == pytest.approx(expected)
+
+
 def test_of_margins_that_contradict_each_other_the_first_is_met(corpus):
     margins = {"a": Margin(F.col("lang"), {0: 1, 1: 3}), "b": Margin(F.col("lang"), exponent=0)}
     cells = calibrate(corpus, Mixture(margins, F.lit(1), keep=0.1))
