@@ -26,6 +26,7 @@ from cabtally.schemas import PERIOD, TRIP_COLUMNS
 # The only raw columns that affect a quarterly figure.
 DECIDING_COLUMNS = ("id", "pickup_datetime", "trip_duration")
 
+_VALID = "pickup_ts IS NOT NULL AND trip_duration IS NOT NULL AND trip_duration > 0"
 _TIE_BREAKERS = tuple(name for name in TRIP_COLUMNS if name not in ("id", "trip_duration"))
 
 # The first three steps of the order in which copies compete, as integers. Usual are whole seconds
@@ -59,7 +60,7 @@ def with_period(rows: DataFrame) -> DataFrame:
 
 def is_valid() -> Column:
     """The validity rule, for rows that have been through ``with_pickup_time``. Never null."""
-    return F.isnotnull("pickup_ts") & F.isnotnull("trip_duration") & (F.col("trip_duration") > 0)
+    return F.expr(_VALID)
 
 
 def valid_trips(rows: DataFrame) -> DataFrame:
@@ -136,25 +137,37 @@ def rejected_trips(rows: DataFrame) -> DataFrame:
 
 def cleaning_funnel(rows: DataFrame) -> DataFrame:
     """The rows left after each cleaning step, per vendor and in one ``is_total`` row."""
-    has_pickup = F.isnotnull("pickup_ts")
-    filters = {
-        "raw_rows": F.lit(True),
-        "with_pickup": has_pickup,
-        "with_duration": has_pickup & F.isnotnull("trip_duration"),
-        "positive_rows": is_valid(),
-    }
+    filters = ["raw_rows", "with_pickup", "with_duration", "positive_rows"]
     steps = [*filters, "clean_rows"]
-    passed = with_pickup_time(rows).withColumns(filters)
-    kept = clean_trips(rows, ["vendor_id"]).select("vendor_id", F.lit(True).alias("clean_rows"))
+    passed = (
+        F.when(F.isnull("pickup_ts"), 0)
+        .when(F.isnull("trip_duration"), 1)
+        .when(~is_valid(), 2)
+        .otherwise(3)
+    )
+    # One scan gives both the survivor of each id and, by vendor, how many filters the rows passed.
+    groups = (
+        with_pickup_time(rows)
+        .withColumn("passed", passed)
+        .groupingSets([["id"], ["vendor_id", "passed"]], "id", "vendor_id", "passed")
+        .agg(F.count("*").alias("rows"), survivor(_VALID, with_vendor=True).alias("trip"))
+    )
+    is_id, kept = F.isnull("passed"), survivor_columns("trip", with_vendor=True)
+    left_after = (
+        F.sum(F.when(F.col("passed") >= number, F.col("rows")).otherwise(0)).alias(name)
+        for number, name in enumerate(filters)
+    )
     vendors = (
-        passed.unionByName(kept, allowMissingColumns=True)
-        .groupBy("vendor_id")
-        .agg(*(F.count_if(step).alias(step) for step in steps))
+        groups.where(~is_id | F.isnotnull("trip"))
+        .groupBy(F.when(is_id, kept["vendor_id"]).otherwise(F.col("vendor_id")).alias("vendor_id"))
+        .agg(*left_after, F.count_if(is_id).alias("clean_rows"))
     )
     # A rollup would give no total for an empty input.
-    total = vendors.agg(*(F.zeroifnull(F.sum(step)).alias(step) for step in steps))
+    bare_total = rows.sparkSession.sql("SELECT true AS is_total")
     return (
-        vendors.select(F.lit(False).alias("is_total"), "*")
-        .unionByName(total.withColumn("is_total", F.lit(True)), allowMissingColumns=True)
+        vendors.withColumn("is_total", F.explode(F.lit([False, True])))
+        .unionByName(bare_total, allowMissingColumns=True)
+        .groupBy("is_total", F.when(~F.col("is_total"), F.col("vendor_id")).alias("vendor_id"))
+        .agg(*(F.zeroifnull(F.sum(step)).alias(step) for step in steps))
         .withColumn("kept_share", F.try_divide("clean_rows", "raw_rows"))
     )

@@ -80,6 +80,12 @@ def test_a_second_use_of_the_trips_reuses_the_shuffle(spark, sample_dir, plan_of
     assert len(re.findall(thinning, final_plan)) == 1
 
 
+def test_the_cleaning_funnel_reads_the_trips_once(spark, sample_dir, plan_of):
+    result = named_queries()["vendor_cleaning_funnel"](spark, sample_dir)
+    result.collect()
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_a_long_lineage_takes_few_passes(spark):
     chain = [e for n in range(130) for e in run(n, 2 * n, 2 * n + 1, input_path="out")]
     lineage = run_lineage(run_ledger(frame(spark, "run_events", chain)))
