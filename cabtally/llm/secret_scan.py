@@ -46,7 +46,9 @@ RULES = (
     Rule("hex", "", "[0-9a-f]{24,}", shortest=24, base=True),
     Rule("url", r"://[^\s/:@]+:", r"[^\s/@]+(?=@)", shortest=6, base=False),
     Rule("bearer", r"Bearer\x20+", "[A-Za-z0-9+/_.~=-]+", shortest=16, base=False),
-    Rule("private_key", r"PRIVATE KEY-----\s+", r"[\w+/=\s]+(?=-----END)", shortest=32, base=False),
+    Rule(
+        "private_key", r"PRIVATE KEY-----\s++", r"[\w+/=\s]++(?=-----END)", shortest=32, base=False
+    ),
     Rule("vendor", r"(?<![\w-])", rf"(?:{_VENDOR_PREFIXES})[\w.-]*\w", shortest=20, base=False),
     Rule("opaque", r"(?<![\w+-])", r"[\w+-]{24,}=*", shortest=24, base=False),
 )

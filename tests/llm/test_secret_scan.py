@@ -65,6 +65,12 @@ def test_ownership_separates_examples_from_live_credentials(spark, like_a_cluste
     }
 
 
+def test_a_key_that_never_ends_is_given_up_in_one_pass(spark):
+    # A pattern that tried every division of these blanks would take hours.
+    docs = documents(spark, ["PRIVATE KEY-----" + " " * 1_000_000])
+    assert rows_of(scan_secrets(docs, "doc_id", "doc_id"), "findings") == [([],)]
+
+
 def test_odd_rows(spark, nothing):
     rows = [(id, text and f"{text} token=Zx81Qp4m") for id, text in odd_rows()]
     docs = with_clashes(documents(spark, rows)).withColumn("owner", F.lit(None).cast("string"))
