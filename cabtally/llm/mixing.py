@@ -7,6 +7,7 @@ Everything here is a built-in Spark expression.
 """
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -58,8 +59,9 @@ def word_count(text: Column | str) -> Column:
 
 def keyword_topic(text: Column | str, keywords: Mapping[str, Sequence[str]]) -> Column:
     """The topic of the first keyword in a text, in either case; ``general`` if there is none."""
-    topics = {word: topic for topic, words in keywords.items() for word in words}
-    found = F.lower(F.regexp_extract(text, rf"(?<!\w)(?i:{'|'.join(topics)})(?!\w)", 0))
+    topics = {word.lower(): topic for topic, words in keywords.items() for word in words}
+    any_keyword = "|".join(map(re.escape, topics))
+    found = F.lower(F.regexp_extract(text, rf"(?<!\w)(?i:{any_keyword})(?!\w)", 0))
     topic_of = F.map_from_arrays(F.lit([*topics]), F.lit([*topics.values()]))
     return F.coalesce(F.try_element_at(topic_of, found), F.lit("general"))
 

@@ -92,6 +92,12 @@ def test_the_first_whole_keyword_names_the_topic(spark):
     assert rows_of(docs.select(topic)) == [("sport",), ("general",), ("general",)]
 
 
+def test_keywords_are_taken_literally(spark):
+    topic = keyword_topic("text", {"code": ["C++", "node.js"]})
+    docs = documents(spark, ["in c++ too", "Node.js", "vitamin c and nodexjs"])
+    assert rows_of(docs.select(topic)) == [("code",), ("code",), ("general",)]
+
+
 def test_the_sample_corpus_is_drawn_without_python_or_a_shuffle_of_texts(spark, sample_dir, capsys):
     drawn = mixture_draw(spark, sample_dir)
     drawn.explain()
