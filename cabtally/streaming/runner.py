@@ -5,11 +5,13 @@ example to ``"1 minute"``, a job keeps running; without it, the job works off wh
 ends. No job sets a watermark: records come months late and must still count.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cabtally.session import use_utc
@@ -24,6 +26,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_WRITER_SHARE = 1 / 8
+
 
 def thin_repeats(stream: DataFrame, keys: Sequence[str], least_of: Sequence[str]) -> DataFrame:
     """Keep the least row per key out of each few thousand rows, without a shuffle or any state.
@@ -49,7 +53,16 @@ def append_to_files(
     every: str | None,
     partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Append rows to Parquet exactly once, through Spark's file sink."""
+    """Append rows to Parquet exactly once, through Spark's file sink.
+
+    Each ``partition_by`` folder is written by an eighth of the tasks. A batch then does not leave a
+    sliver from every task in every folder, and a busy folder still has more writers the larger the
+    cluster is.
+    """
+    if partition_by:
+        tasks = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = F.pmod(F.xxhash64(*stream.columns), math.ceil(tasks * _WRITER_SHARE))
+        stream = stream.repartition(*partition_by, share)
     writer = stream.writeStream.format("parquet").option("path", output).partitionBy(*partition_by)
     return _start(stream.sparkSession, writer, checkpoint, every)
 

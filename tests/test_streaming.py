@@ -221,3 +221,11 @@ def test_only_a_newer_snapshot_refreshes_the_result(spark, at, tmp_path):
     assert rows_of(current_result(spark, rig.output).read()) == [(2024, 1, 1, 2.0, 2)]
     published = rows_of(PublishedRuns(spark, at.processed).read(), "source_key")
     assert sorted(published) == [("trips/b",), ("trips/c",)]
+
+
+def test_a_quarter_is_appended_by_several_tasks_but_not_by_all(spark, tmp_path, configured):
+    rig = Rig(spark, tmp_path, "trip_feed", feed.append_clean_trips)
+    with configured({"spark.sql.shuffle.partitions": "24"}):
+        rig.deliver([{**trip(f"t{n}"), "received_at": minute(n)} for n in range(300)])
+    written = spark.read.parquet(rig.output)
+    assert written.count() == 300 and 1 < len(written.inputFiles()) <= 3
