@@ -20,7 +20,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabtally.llm.batches import offsets_of, text_batches
+from cabtally.llm.batches import text_batches
 from cabtally.llm.corpus import KEY, keyed
 from cabtally.llm.words import SpanHasher, Words
 from cabtally.operators.keys import join_null_safe
@@ -30,6 +30,8 @@ PASSAGE_STRIDE = 12
 
 _SEPARATORS = {"line": "\n", "paragraph": r"\n[^\S\n]*\n"}
 _SECOND_BASE = 0xC2B2AE3D27D4EB4D
+_REMEMBERED_DIGESTS = 1 << 18
+_NO_PLACE = np.iinfo(np.int64).max
 _UNITS = """doc_id long, text_hash int, rank long,
     digest long, digest_rest int, start int, end int, outranked boolean"""
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
@@ -71,8 +73,8 @@ def remove_repeats(
         partial(_units, _SEPARATORS[unit], min_words, passages), _UNITS
     )
 
-    # An occurrence that lost within its own batch needs no global contest, and is sent to a group
-    # of its document's own. So even a line that every document has competes only once per batch.
+    # An occurrence that lost within its own task needs no global contest, and is sent to a group
+    # of its document's own. So even a line that every document has competes only once per task.
     outranked = F.col("outranked")
     contest = Window.partitionBy("digest", "digest_rest", F.when(outranked, F.hash(*KEY)))
     repeats = (
@@ -85,9 +87,37 @@ def remove_repeats(
     return marked.mapInArrow(_cut_repeats, _RESULT)
 
 
+class _FirstPlaces:
+    """Where a task, going through its documents by rank, first met the digests that it remembers.
+
+    The table has a fixed size. A digest that is pushed out only enters the global contest again.
+    """
+
+    def __init__(self, size: int):
+        self._digests, self._rests = np.zeros(size, np.int64), np.zeros(size, np.int32)
+        self._places = np.full(size, _NO_PLACE)
+
+    def meet(self, digests: np.ndarray, rests: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Take in the next occurrences, and give the earliest known place of each one's digest."""
+        digests, example, group = np.unique(digests, return_index=True, return_inverse=True)
+        rests, slots = rests[example], digests % len(self._places)
+        known = (self._digests[slots] == digests) & (self._rests[slots] == rests)
+        earliest = np.where(known, self._places[slots], _NO_PLACE)
+        np.minimum.at(earliest, group, places)
+
+        # Of the digests that ask for one slot, that which has just recurred keeps it.
+        by_claim = np.argsort(~known, kind="stable")
+        slots, first_claim = np.unique(slots[by_claim], return_index=True)
+        kept = by_claim[first_claim]
+        self._digests[slots], self._rests[slots] = digests[kept], rests[kept]
+        self._places[slots] = earliest[kept]
+        return earliest[group]
+
+
 def _units(
     separator: str, min_words: int, passages: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    first_places, last_owner, last_number = _FirstPlaces(_REMEMBERED_DIGESTS), None, 0
     for batch, texts in text_batches(batches):
         words = Words(texts)
         digest = SpanHasher(words.hashes)
@@ -99,12 +129,13 @@ def _units(
         rests = SpanHasher(words.hashes, _SECOND_BASE)(firsts, stops).astype(np.int32)
         starts, ends = (offsets.astype(np.int32) for offsets in words.spans(firsts, stops))
 
+        # Repeated rows are one document and share its number, also across batches.
         owners = batch.select([*KEY, "rank"])
-        places = (_dense_ranks(owners)[words.text[firsts]] << 32) | starts
-        _, group = np.unique(digests, return_inverse=True)
-        best = np.full(len(group), np.iinfo(np.int64).max)
-        np.minimum.at(best, group, places)
-        outranked = places > best[group]
+        rows = [last_owner, *owners.to_pylist()]
+        numbers = last_number + np.cumsum([before != row for before, row in pairwise(rows)])
+        last_owner, last_number = rows[-1], numbers[-1]
+        places = (numbers[words.text[firsts]] << 32) | starts
+        outranked = places > first_places.meet(digests, rests, places)
 
         yield pa.record_batch(
             [*owners.take(words.text[firsts]).columns, digests, rests, starts, ends, outranked],
@@ -131,12 +162,6 @@ def _anchors(words: Words, digest: SpanHasher) -> np.ndarray:
     return chosen[np.diff(chosen, prepend=-1) > 0]
 
 
-def _dense_ranks(owners: pa.RecordBatch) -> np.ndarray:
-    """Each row's place among the distinct documents of a sorted batch."""
-    changes = [before != row for before, row in pairwise(owners.to_pylist())]
-    return offsets_of(changes)
-
-
 def _cut_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_batches(batches):
         removed = [[] for _ in texts]

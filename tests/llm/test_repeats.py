@@ -3,9 +3,11 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cabtally.llm import repeats
 from cabtally.llm.repeats import PASSAGE_STRIDE, remove_repeats
 from tests.builders import rows_of
 from tests.comparing import assert_same_rows
@@ -67,3 +69,22 @@ def test_odd_rows(spark, odd, nothing):
 def test_a_text_that_repeats_itself_keeps_its_first_occurrence_whole(spark):
     texts = [f"{prose(words, words)}\n" * 30 for words in range(8, 40)]
     assert remaining(documents(spark, texts)) == [text[: len(text) // 30] for text in texts]
+
+
+@pytest.mark.parametrize("remembered", [4, 1 << 18])
+def test_a_line_of_every_document_competes_once_per_task(monkeypatch, remembered):
+    monkeypatch.setattr(repeats, "_REMEMBERED_DIGESTS", remembered)
+    texts = [FOOTER] + [f"{FOOTER}\n{prose(n, 9)}\n{prose(-n, 9)}" for n in range(1, 60)]
+    batches = (
+        pa.record_batch({"doc_id": [n], "text_hash": [0], "rank": [0], "text": [text]})
+        for n, text in enumerate(texts)
+    )
+    units = pa.Table.from_batches(repeats._units("\n", 8, False, batches)).to_pylist()
+    losers = [(unit["doc_id"], unit["start"]) for unit in units if unit["outranked"]]
+    assert losers == [(n, 0) for n in range(1, 60)]
+
+
+def test_a_repeated_row_does_not_outrank_itself_in_a_later_batch(spark, configured):
+    docs = documents(spark, [(1, FOOTER)] * 3 + [(2, FOOTER)]).coalesce(1)
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert remaining(docs) == [FOOTER] * 3 + [""]
