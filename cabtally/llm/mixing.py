@@ -117,24 +117,42 @@ def _raked(rows: DataFrame, mixture: Mixture) -> DataFrame:
     cells = materialize(sums, "cells")
     tasks = max(math.ceil(cells.count() / _CELLS_PER_TASK), 1)
     cells = materialize(_with_targets(cells.coalesce(tasks), mixture), "targets")
+    with_total = _total_in_place if tasks == 1 else _total_by_join
 
     rate, names, tolerance = F.col("rate"), list(mixture.margins), mixture.tolerance
     probability = F.least(rate, F.lit(1.0))
     expected = F.sum(F.col("tokens") * probability)
-    achieved = {name: expected.over(Window.partitionBy(F.col("cell")[name])) for name in names}
-    report = F.struct(*(total.alias(name) for name, total in achieved.items()))
+    achieved = {name: f"achieved_{number}" for number, name in enumerate(names)}
+    report = F.struct(*(F.col(total).alias(name) for name, total in achieved.items()))
     target = {name: F.col("target")[name] for name in names}
-    missed = [F.abs(F.col("achieved")[n] - target[n]) > tolerance * target[n] for n in names]
+    missed = [F.abs(F.col(achieved[n]) - target[n]) > tolerance * target[n] for n in names]
     moved = F.abs(probability - F.col("before")) > tolerance / 10
     for _ in range(0, mixture.max_sweeps, _SWEEPS_PER_JOB):
-        cells = cells.coalesce(tasks).withColumn("before", probability)
+        cells = cells.drop(*achieved.values()).coalesce(tasks).withColumn("before", probability)
         for name in names[::-1] * _SWEEPS_PER_JOB:
-            factor = F.coalesce(F.try_divide(target[name], achieved[name]), F.lit(1.0))
-            cells = cells.withColumn("rate", F.least(rate * factor, F.lit(_CERTAIN)))
-        cells = materialize(cells.withColumn("achieved", report), "raked")
+            cells = with_total(cells, F.col("cell")[name], expected, "total")
+            factor = F.coalesce(F.try_divide(target[name], "total"), F.lit(1.0))
+            cells = cells.withColumn("rate", F.least(rate * factor, F.lit(_CERTAIN))).drop("total")
+        for name in names:
+            cells = with_total(cells, F.col("cell")[name], expected, achieved[name])
+        cells = materialize(cells, "raked")
         if not cells.agg(F.bool_or(F.array_max(F.array(*missed))) & F.bool_or(moved)).first()[0]:
             break
-    return cells.select("cell", "tokens", probability.alias("probability"), "target", "achieved")
+    return cells.select(
+        "cell", "tokens", probability.alias("probability"), "target", report.alias("achieved")
+    )
+
+
+def _total_in_place(cells: DataFrame, value: Column, total: Column, name: str) -> DataFrame:
+    """Add the ``total`` over each cell's ``value``, for cells few enough to lie in one task."""
+    return cells.withColumn(name, total.over(Window.partitionBy(value)))
+
+
+def _total_by_join(cells: DataFrame, value: Column, total: Column, name: str) -> DataFrame:
+    """The same for any number of cells: those of one value, such as a language, never meet."""
+    cells = materialize(cells, "raked").withColumn("value", value)
+    totals = cells.groupBy("value").agg(total.alias(name))
+    return join_salted(cells, totals, ["value"], "inner").drop("value")
 
 
 def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:

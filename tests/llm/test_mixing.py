@@ -8,7 +8,7 @@ from cabtally.llm.mixing import Margin, Mixture, calibrate, draw, keyword_topic,
 from cabtally.llm.queries import mixture_draw
 from tests.builders import rows_of
 from tests.comparing import assert_same_rows
-from tests.llm.texts import documents, odd_rows
+from tests.llm.texts import documents, odd_rows, table
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +105,19 @@ def test_the_sample_corpus_is_drawn_without_python_or_a_shuffle_of_texts(spark,
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange hash"))
     expected = F.sum(F.col("tokens") * F.col("probability")) / F.sum("tokens")
     assert rows_of(drawn.agg(F.count("*"), expected)) == [(1000, pytest.approx(0.7, rel=1e-3))]
+
+
+def test_cells_beyond_one_task_are_raked_alike_without_a_window(spark, monkeypatch):
+    rows = [(n, "", f"host{n % 23}", [None, "a", "a", "b"][n % 4], 1 + n * n) for n in range(70)]
+    docs = table(spark, "doc_id long, text string, source string, lang string, size long", rows)
+    margins = {name: Margin(F.col(name), exponent=0.7) for name in ("source", "lang")}
+    mixture = Mixture(margins, F.col("size"), keep=0.5, max_sweeps=5)
+
+    def fitted() -> list[float]:
+        cells = calibrate(docs, mixture).orderBy("cell").collect()
+        return [figure for cell in cells for figure in (cell.probability, *cell.achieved)]
+
+    in_one_task = fitted()
+    monkeypatch.setattr("cabtally.llm.mixing._CELLS_PER_TASK", 10)
+    monkeypatch.delattr("cabtally.llm.mixing.Window")
+    assert fitted() == pytest.approx(in_one_task, rel=1e-9)
