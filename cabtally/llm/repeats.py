@@ -46,15 +46,14 @@ _WORD_CHARACTER = re.compile(r"\w")
 def remove_repeats(
     docs: DataFrame,
     unit: str = "line",
-    min_words: int = 8,
     passages: bool = True,
     rank: Column | None = None,
 ) -> DataFrame:
     """For every row: ``doc_id``, the remaining ``text``, ``removed_chars`` and ``removed_spans``.
 
     Spans are disjoint and rising, in code points of the original text, end exclusive. ``unit`` is
-    ``line`` or ``paragraph``; those of under ``min_words`` words repeat by chance, and are no
-    units. ``passages`` adds the runs of words described above.
+    ``line`` or ``paragraph``; each one that has a word counts, however short it is. ``passages``
+    adds the runs of words described above.
 
     Occurrences are ranked by the integer ``rank``, then ``doc_id`` (both null last), then a hash
     of the text, then position, so repeats within one document go too. Repeated rows are one
@@ -70,7 +69,7 @@ def remove_repeats(
     # Sorted, a partition falls into the same batches on a retry, in whatever order its rows come.
     precedence = [F.asc_nulls_last("rank"), F.asc_nulls_last("doc_id"), "text_hash"]
     units = docs.sortWithinPartitions(*precedence).mapInArrow(
-        partial(_units, _SEPARATORS[unit], min_words, passages), _UNITS
+        partial(_units, _SEPARATORS[unit], passages), _UNITS
     )
 
     # An occurrence that lost within its own task needs no global contest, and is sent to a group
@@ -115,13 +114,13 @@ class _FirstPlaces:
 
 
 def _units(
-    separator: str, min_words: int, passages: bool, batches: Iterator[pa.RecordBatch]
+    separator: str, passages: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     first_places, last_owner, last_number = _FirstPlaces(_REMEMBERED_DIGESTS), None, 0
     for batch, texts in text_batches(batches):
         words = Words(texts)
         digest = SpanHasher(words.hashes)
-        firsts, stops = _separated(words, separator, min_words)
+        firsts, stops = _separated(words, separator)
         if passages:
             anchors = _anchors(words, digest)
             firsts, stops = np.append(firsts, anchors), np.append(stops, anchors + PASSAGE_WORDS)
@@ -143,12 +142,11 @@ def _units(
         )
 
 
-def _separated(words: Words, separator: str, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word, and the one after the last, of each line or paragraph that is long enough."""
+def _separated(words: Words, separator: str) -> tuple[np.ndarray, np.ndarray]:
+    """The first word, and the one after the last, of each line or paragraph that has a word."""
     breaks = [match.end() for match in re.finditer(separator, words.characters.joined)]
     bounds = np.union1d(words.starts.searchsorted(breaks), words.firsts)
-    long_enough = np.diff(bounds) >= min_words
-    return bounds[:-1][long_enough], bounds[1:][long_enough]
+    return bounds[:-1], bounds[1:]
 
 
 def _anchors(words: Words, digest: SpanHasher) -> np.ndarray:

@@ -35,11 +35,25 @@ def test_lines_agree_with_one_pass_in_order(spark, partitions):
         expected.append("")
         for line in text.splitlines(keepends=True):
             words = tuple(re.findall(r"\w+", line.lower()))
-            expected[-1] += line * (len(words) < 8 or words not in seen)
+            expected[-1] += line * (words not in seen)
             seen.add(words)
     assert remaining(documents(spark, texts).repartition(partitions), passages=False) == expected
 
 
+@pytest.mark.parametrize("unit, gap", [("line", "\n"), ("paragraph", "\n\n")])
+def test_a_short_footer_stays_only_where_it_first_occurs(spark, unit, gap):
+    footers = [prose(f"footer {words}", words) for words in range(1, 8)]
+    bodies = [f"{prose(n, 40, 'south')}{gap}" for n in range(210)]
+    texts = [f"{body}{footers[n % 7]}." for n, body in enumerate(bodies)]
+    assert remaining(documents(spark, texts).repartition(5), unit=unit) == texts[:7] + bodies[7:]
+
+
+def test_a_single_copy_of_a_text_of_short_lines_is_cut_whole(spark):
+    text = "Opening hours\nMonday to Friday\n9 to 5."
+    other = "Opening hours vary\nMonday"
+    assert remaining(documents(spark, [text, other, text])) == [text, other, ""]
+
+
 def test_a_passage_inside_a_line_is_cut_with_its_original_offsets(spark):
     passage = prose("shared", 51, "south")
     texts = [f"😀 {prose(n, 10 + n)} {passage} {prose(-n, 30, 'east')}" for n in range(25)]
@@ -79,7 +93,7 @@ def test_a_line_of_every_document_competes_once_per_task(monkeypatch, remembered
         pa.record_batch({"doc_id": [n], "text_hash": [0], "rank": [0], "text": [text]})
         for n, text in enumerate(texts)
     )
-    units = pa.Table.from_batches(repeats._units("\n", 8, False, batches)).to_pylist()
+    units = pa.Table.from_batches(repeats._units("\n", False, batches)).to_pylist()
     losers = [(unit["doc_id"], unit["start"]) for unit in units if unit["outranked"]]
     assert losers == [(n, 0) for n in range(1, 60)]
 
