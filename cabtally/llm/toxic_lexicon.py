@@ -7,13 +7,14 @@ strength is the chance that one plain use of it makes a document toxic.
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtally.llm.batches import structs, text_batches, text_function
+from cabtally.llm.batches import text_batches, text_function
 from cabtally.llm.words import Words
 from cabtally.workspace import materialized
 
@@ -35,16 +36,18 @@ _MIN_PRECISION = 0.6
 _CLEAN_USE_COST = 0.1
 _MIN_GAIN = 1.05
 
+# Sums of weights are rounded, so that the order in which tasks add them up decides nothing.
+_DECIMALS = 6
 
-def fit_lexicon(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 5_000
-) -> dict[str, float]:
+
+def fit_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> dict[str, float]:
     """Learn terms and strengths from ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
-    The examples are the ``max_examples`` labelled documents whose ids hash lowest. Candidates are
-    the ``max_terms`` commonest terms whose uses are mostly in toxic examples. They are taken
-    greedily, while they explain toxic examples that the terms taken before do not; that keeps out
-    the innocent words of a toxic text that was copied many times.
+    The examples are the ``max_examples`` labelled documents whose ids hash lowest. A family of
+    copies with the same label counts as one example, which keeps out the innocent words of a toxic
+    text that was copied many times. Candidates are all terms whose uses are mostly in toxic
+    examples. They are taken greedily, while they explain toxic examples that the terms taken before
+    do not.
 
     Null labels, and labels without a document, are ignored; of conflicting labels toxic wins.
     Of rows with one id, the greatest text counts. Without examples the result is the seed list.
@@ -62,16 +65,19 @@ def fit_lexicon(
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
+        .withColumn("family", text_function(_families, "long")("text"))
     )
-    with materialized(labelled, "toxic-examples") as examples:
-        support = _candidate_support(examples, max_terms)
+    with materialized(labelled, "toxic-examples") as stored:
+        weights = stored.groupBy("family", "toxic").agg((1 / F.count("*")).alias("weight"))
+        examples = stored.join(F.broadcast(weights), ["family", "toxic"])
+        support = _candidate_support(examples)
         terms = sorted(support, key=lambda term: (-len(term.rstrip("*")), term))
         describe = text_function(
             partial(_uses, {term: number for number, term in enumerate(terms)}),
-            "struct<family: long, words: array<struct<count: int, terms: array<int>>>>",
+            "array<struct<count: int, terms: array<int>>>",
         )
-        toxic = examples.where("toxic").select("doc_id", describe("text").alias("uses"))
-        uses = toxic.select("doc_id", "uses.*").toArrow().sort_by("doc_id")
+        toxic = examples.where("toxic").select("doc_id", "weight", describe("text").alias("words"))
+        uses = toxic.toArrow().sort_by("doc_id")
 
     seeds = [terms.index(seed) for seed in SEED_INSULTS]
     costs = _CLEAN_USE_COST * np.array([support[term][1] for term in terms])
@@ -79,21 +85,40 @@ def fit_lexicon(
     return {term: _strength(*support[term], term in SEED_INSULTS) for term in taken}
 
 
-def _strength(toxic: int, clean: int, is_seed: bool) -> float:
+def _strength(toxic: float, clean: float, is_seed: bool) -> float:
     toxic += _SEED_USES * is_seed
     return MAX_STRENGTH * toxic / (toxic + clean + 1)
 
 
-def _candidate_support(examples: DataFrame, max_terms: int) -> dict[str, tuple[int, int]]:
-    """For the seeds and the candidates, their uses in toxic and in clean examples."""
+def _families(texts: list[str]) -> pa.Array:
+    """A min-hash of each text's runs of three words, which near copies tend to share.
+
+    A shorter text is padded to one such run.
+    """
+    words, families = Words(texts), []
+    for own in np.split(words.hashes, words.firsts[1:-1]):
+        own = np.pad(own, (0, max(3 - len(own), 0)))
+        families.append((own[:-2] + 3 * own[1:-1] + 5 * own[2:]).view(np.int64).min())
+    return pa.array(families, pa.int64())
+
+
+def _candidate_support(examples: DataFrame) -> dict[str, tuple[float, float]]:
+    """For the seeds and the candidates, their weighted uses in toxic and in clean examples.
+
+    A term gains most while nothing else is taken. If even that is under ``_MIN_GAIN``, ``_cover``
+    could never take it, so it is not fetched. That holds for every term of a single family.
+    """
     toxic, clean, is_seed = F.col("toxic"), F.col("clean"), F.col("term").isin(SEED_INSULTS)
+    greatest_gain = F.col("explains") - _CLEAN_USE_COST * clean
+    may_be_taken = greatest_gain >= _MIN_GAIN - 10**-_DECIMALS
+    sums = [F.round(F.sum(name), _DECIMALS).alias(name) for name in ("toxic", "clean", "explains")]
     rows = (
-        examples.mapInArrow(_count_uses, "term string, toxic long, clean long")
+        examples.mapInArrow(_count_uses, "term string, toxic double, clean double, explains double")
         .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where(is_seed | ((toxic > 2) & (toxic >= _MIN_PRECISION * (toxic + clean))))
-        .orderBy(~is_seed, -toxic, "term")
-        .take(max_terms + len(SEED_INSULTS))
+        .agg(*sums)
+        .where(is_seed | (may_be_taken & (toxic >= _MIN_PRECISION * (toxic + clean))))
+        .select("term", toxic, clean)
+        .collect()
     )
     return dict.fromkeys(SEED_INSULTS, (0, 0)) | {row.term: row[1:] for row in rows}
 
@@ -104,34 +129,34 @@ def _terms(spellings: list[str]) -> list[str]:
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each term's weighted uses, and how much of the toxic examples it explains on its own."""
     for batch, texts in text_batches(batches):
-        words, totals = Words(texts), {True: Counter(), False: Counter()}
-        for number, is_toxic in enumerate(batch["toxic"].to_pylist()):
-            terms = _terms(words.spellings(number))
-            surplus = {t: n - _COUNTED_USES for t, n in Counter(terms).items() if n > _COUNTED_USES}
-            totals[is_toxic].update(terms)
-            totals[is_toxic].subtract(surplus)
-        for is_toxic, counts in totals.items():
-            used = np.fromiter(counts.values(), np.int64)
-            yield pa.record_batch(
-                [pa.array([*counts], pa.string()), used * is_toxic, used * (not is_toxic)],
-                ["term", "toxic", "clean"],
-            )
+        words = Words(texts)
+        counts = [Counter(_terms(words.spellings(text))) for text in range(len(texts))]
+        terms = pa.array([*chain.from_iterable(counts)], pa.string()).dictionary_encode()
+        used = np.fromiter(chain.from_iterable(own.values() for own in counts), np.int64)
+        example = np.repeat(np.arange(len(texts)), [len(own) for own in counts])
+        weights, is_toxic = (np.asarray(batch[name])[example] for name in ("weight", "toxic"))
+
+        counted = np.minimum(used, _COUNTED_USES)
+        sums = [
+            np.bincount(terms.indices.to_numpy(), weights * values).astype(np.float64)
+            for values in (counted * is_toxic, counted * ~is_toxic, (1 - 0.5**used) * is_toxic)
+        ]
+        yield pa.record_batch([terms.dictionary, *sums], ["term", "toxic", "clean", "explains"])
 
 
 def _uses(numbers: dict[str, int], texts: list[str]) -> pa.Array:
-    """Each text's words that candidates match, and a min-hash that near copies tend to share."""
-    words, families, matched = Words(texts), [], []
+    """Each text's words that candidates match."""
+    words, matched = Words(texts), []
     for text in range(len(texts)):
-        own = words.hashes[words.firsts[text] : words.firsts[text + 1]]
-        families.append((own[:-2] + 3 * own[1:-1] + 5 * own[2:]).view(np.int64).min(initial=0))
         matches = (
             (count, [numbers[term] for term in _terms([word]) if term in numbers])
             for word, count in Counter(words.spellings(text)).items()
         )
         matched.append([(count, terms) for count, terms in matches if terms])
     word = pa.struct({"count": pa.int32(), "terms": pa.list_(pa.int32())})
-    return structs(family=pa.array(families, pa.int64()), words=pa.array(matched, pa.list_(word)))
+    return pa.array(matched, pa.list_(word))
 
 
 def _cover(uses: pa.Table, costs: np.ndarray, seeds: list[int]) -> list[int]:
@@ -139,8 +164,7 @@ def _cover(uses: pa.Table, costs: np.ndarray, seeds: list[int]) -> list[int]:
 
     A word explains its example only once, however many of the terms match it.
     """
-    _, family = np.unique(uses["family"].to_numpy(), return_inverse=True)
-    weights = 1 / np.bincount(family)[family]
+    weights = uses["weight"].to_numpy()
     words = uses["words"].combine_chunks()
     example, (counts, terms) = words.value_parent_indices().to_numpy(), words.flatten().flatten()
     word, term = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
