@@ -17,7 +17,7 @@ BASE = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[
 
 def base_spans(text: str) -> list[str]:
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, shortest) in enumerate(BASE)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -42,6 +42,21 @@ def test_base_spans_agree_with_a_plain_search(spark, tmp_path):
         assert set(expected) <= set(row.spans.split(","))
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    texts = ["😀 Token = 'abcdef'", "secret=" + "ab" * 12, "AKIA" + "0" * 16 + "TOKEN=abcdef"]
+    expected = ["assign:2:17", "assign:0:31,hex:7:31", "access:0:25,assign:20:32"]
+    found = document_secrets(spark, write_corpus(tmp_path, documents=enumerate(texts)))
+    assert rows_of(found.orderBy("doc_id"), "spans", "base_sha256") == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected
+    ]
+
+
+def test_a_finding_locates_both_its_match_and_its_value(spark):
+    scanned = scan_secrets(documents(spark, ["😀 Token = 'abcdef'"]), "doc_id", "doc_id")
+    findings = scanned.select(F.inline("findings"))
+    assert rows_of(findings, "match_start", "start", "end") == [(2, 11, 17)]
+
+
 def test_ownership_separates_examples_from_live_credentials(spark, like_a_cluster):
     copied, own, forked = "zq_7Hx2Lw9Rt4Vb6Nm1Kd8Fs3", "zq_5Jp8Yc3Ge7Ua2Wn9Tr4Mb6", "Fk3dT9xQ7w"
     rows = [(owner, "docs", f"use {copied} or password=Tut0rialPw") for owner in "abc"]
