@@ -5,6 +5,7 @@ from contextlib import suppress
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +16,7 @@ from cabtally.jobs.corrections import is_in
 from cabtally.operators.cleaning import DECIDING_COLUMNS, valid_trips, with_period
 from cabtally.operators.summary import summarize_counts
 from cabtally.schemas import INT, LONG, PERIOD, schema_of
-from cabtally.sources.files import join
+from cabtally.sources.files import FileSystem, join
 from cabtally.sources.raw_zone import newest_snapshots
 from cabtally.sources.results import current_result, source_of
 from cabtally.sources.stored import PartitionedTable
@@ -25,33 +26,32 @@ from cabtally.workspace import materialized
 _COUNT_KEY = (*PERIOD, "trip_duration")
 _COUNT_SCHEMA = schema_of(year=INT, quarter=INT, trip_duration=INT, copies=LONG)
 
+_SURVIVORS = pa.schema({"id": pa.binary(), "micros": pa.int64(), "seconds": pa.int32()})
+_GROUPS_PER_PARTITION = 64
 
-def survivor_changes(rows: DataFrame) -> DataFrame:
-    """Turn a stream of raw rows into changes of the number of clean trips by quarter and duration.
 
-    Each id's surviving copy lives in Spark's state store, so a batch looks up only its own ids. A
-    new id gives one row with ``copies`` 1; a better copy also gives -1 for the one it displaces.
-    """
-    columns = pd.Index(["micros", "seconds", "copies"])
+def survivor_changes(rows: DataFrame, groups: int) -> DataFrame:
+    """Turn a stream of raw rows into changes of the number of clean trips by quarter and duration.
 
-    def compete(_, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = min(min(zip(some["micros"].tolist(), some["seconds"].tolist())) for some in copies)
-        held = state.getOption
-        if held is None or best < held:
-            state.update(best)
-            moves = [(*best, 1), (*held, -1)] if held else [(*best, 1)]
-            yield pd.DataFrame(np.array(moves), columns=columns)
+    A new id gives one row with ``copies`` 1; a better copy also gives -1 for the one it displaces.
 
-    trip = "micros long, seconds long"
+    Each id's surviving copy lives in Spark's state store. A call into Python costs as much as
+    hundreds of rows, so the ids are hashed into ``groups`` that share a call and a state row, and
+    a batch looks up only the groups of its own ids. Their number must never change for a stream.
+    """
     offered = valid_trips(rows.select(*DECIDING_COLUMNS)).select(
-        "id", F.unix_micros("pickup_ts").alias("micros"), F.col("trip_duration").alias("seconds")
+        F.col("id").cast("binary"),
+        F.unix_micros("pickup_ts").alias("micros"),
+        F.col("trip_duration").alias("seconds"),
     )
+    change = "micros long, seconds int, copies long"
     changes = (
         thin_repeats(offered, ["id"], least_of=["micros", "seconds"])
-        .groupBy("id")
-        .applyInPandasWithState(compete, f"{trip}, copies long", trip, "update", "NoTimeout")
+        .withColumn("group", F.pmod(F.xxhash64("id"), groups))
+        .groupBy("group")
+        .applyInPandasWithState(_compete, change, "survivors binary", "update", "NoTimeout")
         .withColumn("pickup_ts", F.timestamp_micros("micros"))
-        .withColumn("trip_duration", F.col("seconds").cast("int"))
+        .withColumnRenamed("seconds", "trip_duration")
     )
     return with_period(changes).select(*_COUNT_SCHEMA.names)
 
@@ -85,8 +85,9 @@ def summarize_arrivals(
     rows: DataFrame, current: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the ``current`` result in step with an export that arrives piece by piece."""
-    summary = RunningSummary(rows.sparkSession, current, join(checkpoint, "tables"))
-    return on_batches(survivor_changes(rows), summary.add, checkpoint, every)
+    spark, state = rows.sparkSession, join(checkpoint, "tables")
+    changes = survivor_changes(rows, _id_groups(spark, state))
+    return on_batches(changes, RunningSummary(spark, current, state).add, checkpoint, every)
 
 
 def follow_snapshots(
@@ -110,6 +111,33 @@ def follow_snapshots(
     return on_updates(notices, refresh, checkpoint, every)
 
 
+def _id_groups(spark: SparkSession, state: str) -> int:
+    """How many groups of ids a stream has: sized to the cluster at its first start, then kept."""
+    files, path = FileSystem(spark, state), join(state, "id_groups")
+    if not files.exists(path):
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        files.write_text(path, str(partitions * _GROUPS_PER_PARTITION))
+    return int(files.read_text(path))
+
+
+def _compete(_, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Let a group's new copies compete with its survivors; give those that come and that go."""
+    held = [pa.ipc.read_record_batch(state.get[0], _SURVIVORS)] if state.exists else []
+    offered = [pa.record_batch([some[n] for n in _SURVIVORS.names], _SURVIVORS) for some in copies]
+    rows, held_rows = pa.concat_batches(held + offered), sum(map(len, held))
+    ids = rows["id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    micros, seconds = rows["micros"].to_numpy(), rows["seconds"].to_numpy()
+
+    # The sort is stable, so a held copy wins against its equal.
+    order = np.lexsort((seconds, micros, ids))
+    survives = np.zeros(len(rows), dtype=bool)
+    survives[order] = np.diff(ids[order], prepend=-1) > 0
+    change = survives.astype(np.int64) - (np.arange(len(rows)) < held_rows)
+    if (at := np.flatnonzero(change)).size:
+        state.update((rows.filter(survives).serialize().to_pybytes(),))
+        yield pd.DataFrame({"micros": micros[at], "seconds": seconds[at], "copies": change[at]})
+
+
 def _totals(counts: DataFrame) -> DataFrame:
     summed = counts.groupBy(*_COUNT_KEY).agg(F.sum("copies").alias("copies"))
     return summed.where(F.col("copies") != 0)

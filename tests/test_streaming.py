@@ -165,6 +165,23 @@ def test_a_small_batch_touches_only_its_own_ids_and_quarter(spark, tmp_path):
     assert spark.read.parquet(f"{rig.checkpoint}/tables/counts").count() == 2
 
 
+def test_many_ids_share_few_state_updates_and_are_found_on_a_resized_cluster(
+    spark, tmp_path, configured
+):
+    rig = Rig(spark, tmp_path, "trips", quarters.summarize_arrivals)
+    ids = [None, "", "\0", "é", *map(str, range(5_996))]
+    (progress,) = rig.deliver([trip(id, "2024-05-01", 60) for id in ids]).recentProgress
+    assert progress.stateOperators[0].numRowsUpdated < len(ids) / 10
+
+    copies = [("2024-02-01", 90), ("2024-05-01", 30), ("2024-05-01", 60), ("2024-08-01", 1)]
+    with configured({"spark.sql.shuffle.partitions": "3"}):
+        rig.deliver([trip(id, *copies[n % 4]) for n, id in enumerate([*ids, "new"])])
+    assert result_in(spark.read.parquet(rig.output)) == [
+        (2024, 1, 1_501, 90.0, 90),
+        (2024, 2, 4_500, 50.0, 60),
+    ]
+
+
 def test_alerts_are_raised_and_withdrawn_as_events_arrive(spark, tmp_path):
     rig = Rig(spark, tmp_path, "run_events", runs.watch_deadlines)
 
