@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.operators.cleaning import clean_trips, kept_columns, with_period
+from cabtally.operators.cleaning import clean_trips, kept_columns, needs_ranking, with_period
 from cabtally.operators.feed import HELD_COLUMNS, affected_quarters, feed_changes, latest_records
 from cabtally.operators.summary import summarize
 from cabtally.schemas import INSTANT, INT, PERIOD, TEXT, TRIP_COLUMNS, TRIP_SCHEMA, schema_of
@@ -31,7 +31,8 @@ def store_export(trips: KeyedTable, rows: DataFrame) -> None:
     exported = clean_trips(rows, trips.schema.names).withColumns(
         {"received_at": F.lit(None).cast(INSTANT), "origin": F.lit("export")}
     )
-    trips.replace(exported, note={"exported": trips.version + 1, "changed": []})
+    note = {"exported": trips.version + 1, "changed": []}
+    trips.replace(exported, note, ranked=needs_ranking(trips.schema.names))
 
 
 def merge_feed(trips: KeyedTable, feed: DataFrame) -> None:

@@ -103,6 +103,11 @@ def survivor_columns(name: str, with_vendor: bool = False) -> dict[str, Column]:
     return columns
 
 
+def needs_ranking(columns: Sequence[str]) -> bool:
+    """Whether ``clean_trips`` has to choose whole rows, by ``first_per_key``, for ``columns``."""
+    return not set(columns).intersection(_TIE_BREAKERS) <= {"vendor_id"}
+
+
 def clean_trips(
     rows: DataFrame, columns: Sequence[str] = TRIP_COLUMNS, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -112,13 +117,13 @@ def clean_trips(
     Rows that differ in the ``within`` columns are cleaned apart from one another.
     """
     valid, keys = valid_trips(rows), [*within, "id"]
-    further = set(columns).intersection(_TIE_BREAKERS)
-    if further <= {"vendor_id"}:
-        # With only integers to keep, a hash aggregate does what otherwise takes two sorts.
-        least = valid.groupBy(*keys).agg(survivor(with_vendor=bool(further)).alias("trip"))
-        survivors = least.withColumns(survivor_columns("trip", with_vendor=bool(further)))
-    else:
+    if needs_ranking(columns):
         survivors = first_per_key(valid, keys, survivor_order(columns))
+    else:
+        # With only integers to keep, a hash aggregate does what otherwise takes two sorts.
+        with_vendor = "vendor_id" in columns
+        least = valid.groupBy(*keys).agg(survivor(with_vendor=with_vendor).alias("trip"))
+        survivors = least.withColumns(survivor_columns("trip", with_vendor=with_vendor))
     return with_period(survivors).select(*within, *kept_columns(columns), "pickup_ts", *PERIOD)
 
 

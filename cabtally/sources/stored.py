@@ -12,11 +12,11 @@ import uuid
 from collections.abc import Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabtally.operators.keys import join_null_safe
+from cabtally.operators.keys import join_null_safe, ranking_partition
 from cabtally.schemas import INT, schema_of
 from cabtally.sources.files import FileSystem, base_name, is_hidden, join, literal, parent
 from cabtally.workspace import local_table, materialized
@@ -175,31 +175,53 @@ class KeyedTable:
         """
         return join_null_safe(self.read(), keys.select(*self.key), self.key, "left_semi")
 
-    def replace(self, df: DataFrame, note: Note | None = None) -> None:
-        """Make ``df``, which has one row per key, the whole table."""
+    def replace(self, df: DataFrame, note: Note | None = None, ranked: bool = False) -> None:
+        """Make ``df``, which has one row per key, the whole table.
+
+        Set ``ranked`` if it comes straight from ``first_per_key`` on the key. The partitions of
+        that step then become the hashed buckets, and the rows are not shuffled a second time.
+        """
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        rows = self._bucketed(df, buckets).hint("rebalance", _BUCKET)
-        self._stored.replace(rows, self._layout(buckets, note))
+        layout = {"buckets": buckets, "ranked": ranked and self._bucket is None}
+        rows = self._bucketed(df, layout)
+        if not layout["ranked"]:
+            rows = rows.hint("rebalance", _BUCKET)
+        self._stored.replace(rows, self._noted(layout, note))
 
     def upsert(self, df: DataFrame, note: Note | None = None) -> None:
         """Insert or replace the rows of ``df``, which has one row per key. Null matches null."""
         if not self.version:
             self.replace(df, note)
             return
-        buckets = self._stored.note["buckets"]
-        with materialized(self._bucketed(df, buckets), "changes") as changes:
+        layout = self._stored.note
+        with materialized(self._bucketed(df, layout), "changes") as changes:
             touched = changes.select(_BUCKET).distinct().collect()
             held = self._stored.read().where(F.col(_BUCKET).isin([row[0] for row in touched]))
-            kept = join_null_safe(held, changes.select(*self.key), self.key, "left_anti")
-            merged = kept.unionByName(changes).hint("rebalance", _BUCKET)
-            self._stored.replace_partitions(merged, touched, self._layout(buckets, note))
+            merged = self._merged(held, changes, layout["buckets"])
+            self._stored.replace_partitions(merged, touched, self._noted(layout, note))
 
     def superseded(self) -> list[str]:
         return self._stored.superseded()
 
-    def _bucketed(self, df: DataFrame, buckets: int) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(*self.key), buckets) if self._bucket is None else self._bucket
+    def _merged(self, held: DataFrame, changes: DataFrame, buckets: int) -> DataFrame:
+        """Let changes displace held rows, in the one shuffle and sort that a write needs anyway."""
+        rows = changes.withColumn("_age", F.lit(0)).unionByName(held.withColumn("_age", F.lit(1)))
+        versions = Window.partitionBy(_BUCKET, F.hash(*self.key), *self.key).orderBy("_age")
+        return (
+            rows.repartitionById(buckets, _BUCKET)
+            .withColumn("_place", F.rank().over(versions))
+            .where(F.col("_place") == 1)
+            .drop("_age", "_place")
+        )
+
+    def _bucketed(self, df: DataFrame, layout: Note) -> DataFrame:
+        if self._bucket is not None:
+            bucket = self._bucket
+        elif layout.get("ranked"):
+            bucket = ranking_partition(self.key, layout["buckets"])
+        else:
+            bucket = F.pmod(F.xxhash64(*self.key), layout["buckets"])
         return df.select(*self.schema.names, bucket.cast("int").alias(_BUCKET))
 
-    def _layout(self, buckets: int, note: Note | None) -> Note:
-        return {"buckets": buckets, "note": self.note if note is None else note}
+    def _noted(self, layout: Note, note: Note | None) -> Note:
+        return {**layout, "note": self.note if note is None else note}

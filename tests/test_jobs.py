@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -216,6 +217,31 @@ def test_feeds_may_come_in_pieces_and_again(spark, tmp_path, awkward_dir):
     assert_same_rows(rows_of(piecemeal.read()), rows_of(at_once.read()))
 
 
+def test_storing_and_merging_each_shuffle_the_trips_once(
+    spark, tmp_path, like_a_cluster, configured, capsys
+):
+    def explained(table, df):
+        df.explain()
+        return write(table, df)
+
+    trips, write = trip_table(spark, str(tmp_path / "trips")), PartitionedTable._write
+    ids = [None, *map(str, range(299))]
+    feed = [trip(id, duration=7, received_at=minute(0)) for id in [*ids[:100], "new"]]
+    with mock.patch.object(PartitionedTable, "_write", explained):
+        store_export(trips, frame(spark, "trips", [trip(id) for id in ids * 2]))
+        assert capsys.readouterr().out.count("Exchange") == 1
+        assert len(trips.read().inputFiles()) == 8
+        with configured({"spark.sql.shuffle.partitions": "3"}):
+            merge_feed(trips, frame(spark, "trip_feed", feed))
+        assert capsys.readouterr().out.count("Exchange") == 1
+        assert len(trips.read().inputFiles()) == 8
+    assert sorted(rows_of(trips.read().groupBy("origin", "trip_duration").count())) == [
+        ("corrected", 7, 100),
+        ("export", 600, 200),
+        ("feed", 7, 1),
+    ]
+
+
 def test_only_affected_quarters_are_rewritten(spark, tmp_path):
     trips = trip_table(spark, str(tmp_path / "trips"))
     result = current_result(spark, str(tmp_path / "current"))
