stream_run_ledger: write each bucket of the ledger from one task

Symptom: The ledger stream spent much of its CPU on writing tiny files and reading them back, and their number grew with the square of the shuffle partitions.
Evidence: Spark ignores the rebalance hint in a stream with state, so every task wrote into every bucket. For 231,939 events the 12 writing tasks took 14 s, and reading the table back took 36 tasks.
Fix: A new ledger takes the partitions of the aggregate as its buckets, which gives one file a bucket without another shuffle. Existing tables and checkpoints keep their layout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1228 -> 311 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.12 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1471 -> 550 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.72 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1232 -> 295 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.12 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -33,6 +33,11 @@ def ranking_partition(keys: Sequence[str], partitions: int) -> Column:
     return F.pmod(F.hash(*_ranked_by(keys)), partitions)
 
 
+def grouping_partition(keys: Sequence[str], partitions: int) -> Column:
+    """In which of so many shuffle ``partitions`` an aggregate by ``keys`` leaves a key's row."""
+    return F.pmod(F.hash(*keys), partitions)
+
+
 def all_but_first_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], among: Column | None = None
 ) -> DataFrame:

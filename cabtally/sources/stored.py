@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabtally.operators.keys import join_null_safe, ranking_partition
+from cabtally.operators.keys import grouping_partition, join_null_safe, ranking_partition
 from cabtally.schemas import INT, schema_of
 from cabtally.sources.files import FileSystem, base_name, is_hidden, join, literal, parent
 from cabtally.workspace import local_table, materialized
@@ -175,23 +175,30 @@ class KeyedTable:
         """
         return join_null_safe(self.read(), keys.select(*self.key), self.key, "left_semi")
 
-    def replace(self, df: DataFrame, note: Note | None = None, ranked: bool = False) -> None:
+    def replace(
+        self, df: DataFrame, note: Note | None = None, ranked: bool = False, grouped: bool = False
+    ) -> None:
         """Make ``df``, which has one row per key, the whole table.
 
-        Set ``ranked`` if it comes straight from ``first_per_key`` on the key. The partitions of
-        that step then become the hashed buckets, and the rows are not shuffled a second time.
+        Set ``ranked`` if it comes straight from ``first_per_key`` on the key, or ``grouped`` if
+        from an aggregate by the key. The partitions of that step then become the hashed buckets,
+        so one task writes each of them and the rows are not shuffled a second time.
         """
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        layout = {"buckets": buckets, "ranked": ranked and self._bucket is None}
+        hashed = self._bucket is None
+        layout = {"buckets": buckets, "ranked": ranked and hashed, "grouped": grouped and hashed}
         rows = self._bucketed(df, layout)
-        if not layout["ranked"]:
+        if not (layout["ranked"] or layout["grouped"]):
             rows = rows.hint("rebalance", _BUCKET)
         self._stored.replace(rows, self._noted(layout, note))
 
-    def upsert(self, df: DataFrame, note: Note | None = None) -> None:
-        """Insert or replace the rows of ``df``, which has one row per key. Null matches null."""
+    def upsert(self, df: DataFrame, note: Note | None = None, grouped: bool = False) -> None:
+        """Insert or replace the rows of ``df``, which has one row per key. Null matches null.
+
+        ``grouped`` is as in ``replace``, and matters only for the table's first write.
+        """
         if not self.version:
-            self.replace(df, note)
+            self.replace(df, note, grouped=grouped)
             return
         layout = self._stored.note
         with materialized(self._bucketed(df, layout), "changes") as changes:
@@ -219,6 +226,8 @@ class KeyedTable:
             bucket = self._bucket
         elif layout.get("ranked"):
             bucket = ranking_partition(self.key, layout["buckets"])
+        elif layout.get("grouped"):
+            bucket = grouping_partition(self.key, layout["buckets"])
         else:
             bucket = F.pmod(F.xxhash64(*self.key), layout["buckets"])
         return df.select(*self.schema.names, bucket.cast("int").alias(_BUCKET))

@@ -1,5 +1,7 @@
 """Streams over the start and end events of job runs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +24,9 @@ def maintain_ledger(
 ) -> StreamingQuery:
     """Keep a stored ledger current. An end that comes before its start waits in the state."""
     table = ledger_table(events.sparkSession, output)
-    return on_updates(run_ledger(events), table.upsert, checkpoint, every)
+    # Spark does not rebalance a stream with state. Unless the buckets follow the state's
+    # partitions, every task writes a file into every bucket.
+    return on_updates(run_ledger(events), partial(table.upsert, grouped=True), checkpoint, every)
 
 
 class Deadlines:

@@ -34,7 +34,7 @@ from tests.builders import (
     trip,
     write_tables,
 )
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.faults import fault_in
 
 
@@ -194,6 +194,20 @@ def test_alerts_are_raised_and_withdrawn_as_events_arrive(spark, tmp_path):
     assert alerts_after([event(1, "FAILED", 60), event(2, "SUCCESS", 61)]) == {2: minute(61)}
 
 
+def test_the_ledger_stream_writes_one_file_for_each_bucket(spark, tmp_path, configured):
+    rig = Rig(spark, tmp_path, "run_events", runs.maintain_ledger)
+    ids = [None, *range(299)]
+    starts = [event(id, "STARTED", 0) for id in ids * 2]
+    rig.deliver([*starts, event(-1, "FAILED", 9), event(-2, "SUCCESS", 9), event(-3, None, 9)])
+    assert len(spark.read.parquet(rig.output).inputFiles()) == 8
+
+    with configured({"spark.sql.shuffle.partitions": "3"}):
+        rig.deliver([])
+        rig.deliver([*(event(id, "SUCCESS", 5) for id in ids), event(-1, "STARTED", 0)])
+    stored = rows_of(spark.read.parquet(rig.output), "id", "status")
+    assert_same_rows(stored, [*((id, "SUCCESS") for id in ids), (-1, "FAILED")])
+
+
 def test_the_ledger_stream_follows_the_jobs_own_log(spark, at, tmp_path):
     log, output = RunLog(spark, at.ledger), str(tmp_path / "table")
 
