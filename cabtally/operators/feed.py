stream_trip_upsert: merge batches into the table without a state store

Symptom: The stream kept every trip twice, in RocksDB and in its table, and paid a lookup, a write and extra sorts for each id of a batch.
Evidence: The plan had 4 sort aggregates and 5 sorts. For 190,699 records the stage with the state took 9 of 13 task seconds, and as Spark does not rebalance such a stream, each task wrote into every bucket.
Fix: Each batch is reduced to its latest versions, which compete with the stored rows in the shuffle that an upsert needs anyway. A stream that has run before needs a new checkpoint folder; its table can stay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1190 -> 201 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.11 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 136 -> 80 MB; at 6 GB of input CPU 1360 -> 346 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.64 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 143 -> 235 MB; with hot keys, at 1 GB of input CPU 1228 -> 180 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.11 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 136 -> 80 MB.

@@ -45,6 +45,11 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     )
 
 
+def version_order() -> list[Column]:
+    """The order in which ``latest_versions`` lets the versions of an id compete."""
+    return [F.desc_nulls_first("received_at"), F.asc("pickup_ts"), F.asc("trip_duration")]
+
+
 def feed_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The ``latest_records`` that add to or replace stored trips, each with its ``origin``.
 

@@ -143,6 +143,9 @@ class KeyedTable:
     A read is a plain scan, and an upsert rewrites only the buckets that it touches. ``bucket`` is
     an integer that follows from the key, best one that keeps together what changes together. By
     default it is a hash, with a bucket for each shuffle partition when the table is first written.
+
+    An upserted row displaces the stored one unless that comes first in ``order``. Whichever stays
+    takes the lesser value of the two in each of the ``least`` columns.
     """
 
     def __init__(
@@ -152,8 +155,11 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         bucket: Column | None = None,
+        order: Sequence[Column] = (),
+        least: Sequence[str] = (),
     ):
         self.spark, self.schema, self.key, self._bucket = spark, schema, key, bucket
+        self._order, self._least = order, least
         self._stored = PartitionedTable(spark, root, schema_of(*schema, bucket=INT), [_BUCKET])
 
     @property
@@ -213,10 +219,12 @@ class KeyedTable:
     def _merged(self, held: DataFrame, changes: DataFrame, buckets: int) -> DataFrame:
         """Let changes displace held rows, in the one shuffle and sort that a write needs anyway."""
         rows = changes.withColumn("_age", F.lit(0)).unionByName(held.withColumn("_age", F.lit(1)))
-        versions = Window.partitionBy(_BUCKET, F.hash(*self.key), *self.key).orderBy("_age")
+        same_key = Window.partitionBy(_BUCKET, F.hash(*self.key), *self.key)
+        versions = same_key.orderBy(*self._order, "_age")
+        least = {name: F.least(name, F.lead(name).over(versions)) for name in self._least}
         return (
             rows.repartitionById(buckets, _BUCKET)
-            .withColumn("_place", F.rank().over(versions))
+            .withColumns({"_place": F.rank().over(versions), **least})
             .where(F.col("_place") == 1)
             .drop("_age", "_place")
         )

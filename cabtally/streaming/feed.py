@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabtally.functions.times import quarter_number, whole_seconds_between
-from cabtally.operators.cleaning import valid_trips, with_period
-from cabtally.operators.feed import is_late, latest_versions
+from cabtally.operators.cleaning import DECIDING_COLUMNS, valid_trips, with_period
+from cabtally.operators.feed import is_late, latest_versions, version_order
 from cabtally.schemas import BOOLEAN, DOUBLE, INSTANT, INT, LONG, PERIOD, TEXT, schema_of
 from cabtally.sources.stored import KeyedTable
 from cabtally.streaming.runner import append_to_files, on_updates, thin_repeats
@@ -68,15 +68,25 @@ def divert_late_records(
 
 def version_table(spark: SparkSession, root: str) -> KeyedTable:
     """The table that ``upsert_versions`` maintains."""
-    return KeyedTable(spark, root, VERSION_SCHEMA, key=["id"])
+    return KeyedTable(
+        spark, root, VERSION_SCHEMA, key=["id"], order=version_order(), least=["first_received_at"]
+    )
 
 
 def upsert_versions(
     feed: DataFrame, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each trip's latest version in a table; an older one that arrives later changes none."""
+    """Keep each trip's latest version in a table; an older one that arrives later changes none.
+
+    A batch competes with the stored versions as it is merged in, so the stream needs no state.
+    """
     table = version_table(feed.sparkSession, output)
-    return on_updates(latest_versions(feed), table.upsert, checkpoint, every)
+
+    def merge(batch: DataFrame) -> None:
+        table.upsert(latest_versions(batch), grouped=True)
+
+    # Spark does not prune a stream's scan to the columns that are used of its batches.
+    return on_updates(feed.select(*DECIDING_COLUMNS, "received_at"), merge, checkpoint, every)
 
 
 def window_table(spark: SparkSession, root: str) -> KeyedTable:

@@ -32,6 +32,7 @@ from tests.builders import (
     rows_of,
     run,
     trip,
+    utc,
     write_tables,
 )
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -126,6 +127,46 @@ def test_each_trip_is_appended_once_from_one_valid_copy(spark, tmp_path):
     assert Path(rig.output, "year=2024", "quarter=1").is_dir()
 
 
+def test_versions_are_kept_in_the_table_alone_with_one_file_for_each_bucket(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "trip_feed", feed.upsert_versions)
+    for at in (0, 1):
+        records = [trip(str(number), received_at=minute(at)) for number in range(300)]
+        (progress,) = rig.deliver(records).recentProgress
+        assert (progress.numInputRows, progress.stateOperators) == (300, [])
+        assert len(spark.read.parquet(rig.output).inputFiles()) == 8
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["winners first", "winners last"])
+def test_versions_compete_across_batches_as_within_one(spark, tmp_path, configured, step):
+    winners = [
+        trip(None, "2024-02-01", 90, received_at=minute(9)),
+        trip("", "2024-01-01", 90, received_at=minute(5)),
+        trip("shorter", "2024-01-01", 30, received_at=minute(5)),
+        trip("undated", "2024-02-01", 90, received_at=None),
+    ]
+    losers = [
+        trip(None, "2024-01-01", 30, received_at=minute(5)),
+        trip("", "2024-02-01", 30, received_at=minute(5)),
+        trip("shorter", "2024-01-01", 90, received_at=minute(5)),
+        trip("undated", "2024-01-01", 30, received_at=minute(5)),
+    ]
+    invalid = [trip(None, None, received_at=minute(0)), trip("", duration=0, received_at=minute(9))]
+    rig = Rig(spark, tmp_path, "trip_feed", feed.upsert_versions)
+    rig.deliver([])
+    with configured({"spark.sql.shuffle.partitions": "3"}):
+        for batch in [winners * 2, invalid, losers][::step]:
+            rig.deliver(batch)
+    assert_same_rows(
+        rows_of(feed.version_table(spark, rig.output).read()),
+        [
+            (None, utc("2024-02-01"), 90, minute(9), minute(5)),
+            ("", utc("2024-01-01"), 90, minute(5), minute(5)),
+            ("shorter", utc("2024-01-01"), 30, minute(5), minute(5)),
+            ("undated", utc("2024-02-01"), 90, None, minute(5)),
+        ],
+    )
+
+
 def test_a_hot_key_is_thinned_to_one_whole_row_per_task(spark):
     rows = spark.range(0, 9000, numPartitions=3).selectExpr(
         "CASE WHEN id % 3 > 0 THEN id END AS key", "id AS time", "-id AS payload"
