@@ -9,8 +9,7 @@ from cabtally.operators.cleaning import clean_trips, kept_columns, needs_ranking
 from cabtally.operators.feed import HELD_COLUMNS, affected_quarters, feed_changes, latest_records
 from cabtally.operators.summary import summarize
 from cabtally.schemas import INSTANT, INT, PERIOD, TEXT, TRIP_COLUMNS, TRIP_SCHEMA, schema_of
-from cabtally.sources.stored import KeyedTable, PartitionedTable
-from cabtally.workspace import materialized
+from cabtally.sources.stored import KeyedTable, Note, PartitionedTable
 
 
 def trip_table(spark: SparkSession, root: str, columns: Sequence[str] = TRIP_COLUMNS) -> KeyedTable:
@@ -37,15 +36,15 @@ def store_export(trips: KeyedTable, rows: DataFrame) -> None:
 
 def merge_feed(trips: KeyedTable, feed: DataFrame) -> None:
     """Update and insert by id from a feed, rewriting only the buckets that it changes."""
-    with (
-        materialized(latest_records(feed, trips.schema.names), "records") as records,
-        materialized(trips.rows_for(records).select(*HELD_COLUMNS), "held") as held,
-    ):
-        changes = feed_changes(held, records)
+
+    def note_for(changes: DataFrame) -> Note:
         changed = {(year, quarter): at for year, quarter, at in trips.note.get("changed", [])}
         changed |= {tuple(row): trips.version + 1 for row in affected_quarters(changes).collect()}
-        note = {**trips.note, "changed": [[*period, at] for period, at in sorted(changed.items())]}
-        trips.upsert(with_period(changes), note)
+        return {**trips.note, "changed": [[*period, at] for period, at in sorted(changed.items())]}
+
+    records = latest_records(feed, trips.schema.names)
+    held = trips.rows_for(records).select(*HELD_COLUMNS)
+    trips.upsert(with_period(feed_changes(held, records)), note_for)
 
 
 def refresh_quarters(trips: KeyedTable, result: PartitionedTable) -> list[tuple[int, int]] | None:

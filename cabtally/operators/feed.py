@@ -54,7 +54,7 @@ def feed_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The ``latest_records`` that add to or replace stored trips, each with its ``origin``.
 
     A record only replaces an exported row or an older version, so feeds may overlap or repeat.
-    The struct ``replaced`` has the displaced row's pickup and duration, if there is one.
+    ``old_pickup_ts`` and ``old_duration`` are those of the displaced row, if there is one.
     """
     held = stored.select("id", "origin", _version().alias("replaced"))
     was_exported = F.col("origin") != "feed"
@@ -62,15 +62,18 @@ def feed_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
         join_null_safe(records, held, ["id"], "left")
         .where(F.isnull("replaced.received_at") | (_version() < F.col("replaced")))
         .withColumn("origin", F.when(was_exported, "corrected").otherwise("feed"))
+        .withColumn("old_pickup_ts", F.col("replaced.pickup_ts"))
+        .withColumn("old_duration", F.col("replaced.trip_duration"))
+        .drop("replaced")
     )
 
 
 def affected_quarters(changes: DataFrame) -> DataFrame:
     """The quarters whose figures ``feed_changes`` can move: those a trip enters or leaves."""
-    unmoved = F.col("pickup_ts").eqNullSafe(F.col("replaced.pickup_ts")) & (
-        F.col("trip_duration").eqNullSafe(F.col("replaced.trip_duration"))
+    unmoved = F.col("pickup_ts").eqNullSafe(F.col("old_pickup_ts")) & (
+        F.col("trip_duration").eqNullSafe(F.col("old_duration"))
     )
-    pickups = F.explode(F.array_compact(F.array("pickup_ts", "replaced.pickup_ts")))
+    pickups = F.explode(F.array_compact(F.array("pickup_ts", "old_pickup_ts")))
     moved = changes.where(~unmoved).select(pickups.alias("pickup_ts"))
     return moved.withColumns(period_of("pickup_ts")).select(*PERIOD).distinct()
 

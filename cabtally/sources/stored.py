@@ -9,15 +9,15 @@ stop. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabtally.operators.keys import grouping_partition, join_null_safe, ranking_partition
-from cabtally.schemas import INT, schema_of
+from cabtally.schemas import INT, TEXT, schema_of
 from cabtally.sources.files import FileSystem, base_name, is_hidden, join, literal, parent
 from cabtally.workspace import local_table, materialized
 
@@ -176,10 +176,12 @@ class KeyedTable:
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows of some distinct keys.
 
-        Pass the scan of a written table. While its size allows, Spark then broadcasts the keys,
-        and a small batch does not cost a shuffle of everything stored.
+        While the size of the files that they come from allows, Spark broadcasts the keys, and a
+        small batch does not cost a shuffle of everything stored.
         """
-        return join_null_safe(self.read(), keys.select(*self.key), self.key, "left_semi")
+        wanted = keys.select(*self.key)
+        is_text = all(self.schema[f.name].dataType == f.dataType == TEXT for f in wanted.schema)
+        return join_null_safe(self.read(), wanted, self.key, "left_semi", by_hash=is_text)
 
     def replace(
         self, df: DataFrame, note: Note | None = None, ranked: bool = False, grouped: bool = False
@@ -193,25 +195,36 @@ class KeyedTable:
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         hashed = self._bucket is None
         layout = {"buckets": buckets, "ranked": ranked and hashed, "grouped": grouped and hashed}
-        rows = self._bucketed(df, layout)
+        rows = self._bucketed(df.select(*self.schema.names), layout)
         if not (layout["ranked"] or layout["grouped"]):
             rows = rows.hint("rebalance", _BUCKET)
         self._stored.replace(rows, self._noted(layout, note))
 
-    def upsert(self, df: DataFrame, note: Note | None = None, grouped: bool = False) -> None:
+    def upsert(
+        self,
+        df: DataFrame,
+        note: Note | Callable[[DataFrame], Note] | None = None,
+        grouped: bool = False,
+    ) -> None:
         """Insert or replace the rows of ``df``, which has one row per key. Null matches null.
 
-        ``grouped`` is as in ``replace``, and matters only for the table's first write.
+        A ``note`` that depends on these rows can be a function of them, which then reads the copy
+        made for the merge, with all their columns. ``grouped`` is as in ``replace``, and matters
+        only for the table's first write.
         """
+        note_for = note if callable(note) else lambda _: note
         if not self.version:
-            self.replace(df, note, grouped=grouped)
+            self.replace(df, note_for(df), grouped=grouped)
             return
-        layout = self._stored.note
-        with materialized(self._bucketed(df, layout), "changes") as changes:
-            touched = changes.select(_BUCKET).distinct().collect()
-            held = self._stored.read().where(F.col(_BUCKET).isin([row[0] for row in touched]))
-            merged = self._merged(held, changes, layout["buckets"])
-            self._stored.replace_partitions(merged, touched, self._noted(layout, note))
+        layout, seen = self._stored.note, Observation()
+        rows = self._bucketed(df if callable(note) else df.select(*self.schema.names), layout)
+        observed = rows.observe(seen, F.collect_set(_BUCKET).alias("buckets"))
+        with materialized(observed, "changes") as changes:
+            touched = seen.get["buckets"]
+            held = self._stored.read().where(F.col(_BUCKET).isin(touched))
+            merged = self._merged(held, changes.select(*held.columns), layout["buckets"])
+            noted = self._noted(layout, note_for(changes))
+            self._stored.replace_partitions(merged, [[bucket] for bucket in touched], noted)
 
     def superseded(self) -> list[str]:
         return self._stored.superseded()
@@ -238,7 +251,7 @@ class KeyedTable:
             bucket = grouping_partition(self.key, layout["buckets"])
         else:
             bucket = F.pmod(F.xxhash64(*self.key), layout["buckets"])
-        return df.select(*self.schema.names, bucket.cast("int").alias(_BUCKET))
+        return df.withColumn(_BUCKET, bucket.cast("int"))
 
     def _noted(self, layout: Note, note: Note | None) -> Note:
         return {**layout, "note": self.note if note is None else note}

@@ -217,6 +217,26 @@ def test_feeds_may_come_in_pieces_and_again(spark, tmp_path, awkward_dir):
     assert_same_rows(rows_of(piecemeal.read()), rows_of(at_once.read()))
 
 
+@pytest.mark.parametrize("exported", [False, True])
+def test_empty_invalid_and_repeated_feeds_leave_files_and_quarters(spark, tmp_path, exported):
+    def merge(*rows):
+        received = [{**row, "received_at": minute(0)} for row in rows]
+        merge_feed(trips, frame(spark, "trip_feed", received))
+        return set(trips.read().inputFiles()), trips.note
+
+    trips = trip_table(spark, str(tmp_path / "trips"))
+    if exported:
+        store_export(trips, frame(spark, "trips", [trip(None)] * 2))
+    feed = [trip(None, duration=7, vendor_id=None), trip("", "2024-04-01")] * 2
+    once = merge(*feed)
+    assert trips.note["changed"] == [[2024, 1, trips.version], [2024, 2, trips.version]]
+    assert merge() == merge(trip(None, None), trip("", duration=0)) == merge(*feed) == once
+    assert_same_rows(
+        rows_of(trips.read(), "id", "vendor_id", "trip_duration", "origin"),
+        [(None, None, 7, "corrected" if exported else "feed"), ("", 1, 600, "feed")],
+    )
+
+
 def test_storing_and_merging_each_shuffle_the_trips_once(
     spark, tmp_path, like_a_cluster, configured, capsys
 ):

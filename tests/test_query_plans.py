@@ -1,15 +1,20 @@
 """Properties of the physical plans that decide how the queries behave on a large cluster."""
 
 import re
+from unittest import mock
 
 import pytest
 
+from cabtally import workspace
 from cabtally.jobs.aggregate import summarized
+from cabtally.jobs.corrections import merge_feed, store_export, trip_table
+from cabtally.operators.feed import affected_quarters
 from cabtally.operators.ledger import run_ledger
 from cabtally.operators.lineage import run_lineage
 from cabtally.operators.summary import summarize_export
 from cabtally.plans.catalog import named_queries
 from cabtally.sources.raw_zone import FolderZone, TableZone
+from cabtally.sources.tables import read_table
 from tests.builders import frame, rows_of, run
 
 
@@ -53,6 +58,33 @@ def test_one_scan_and_no_join(spark, sample_dir, plan_of, name):
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
+def test_a_feed_is_read_and_matched_once(spark, tmp_path, sample_dir, like_a_cluster, plan_of):
+    def explained(df, folder):
+        df.collect()
+        plans.append(plan_of(df).partition("== Initial Plan ==")[0])
+        return write(df, folder)
+
+    trips, write, plans = trip_table(spark, str(tmp_path / "trips")), workspace._written, []
+    store_export(trips, read_table(spark, sample_dir, "trips"))
+    with (
+        mock.patch.object(workspace, "_written", explained),
+        mock.patch("cabtally.jobs.corrections.affected_quarters", wraps=affected_quarters) as noted,
+    ):
+        merge_feed(trips, read_table(spark, sample_dir, "trip_feed"))
+    # The only intermediate table comes from one scan of the feed and one of the stored trips.
+    assert [plan.count("FileScan") for plan in plans] == [2]
+    assert "Join" not in plan_of(noted.call_args.args[0])
+
+
+def test_a_small_feed_finds_its_stored_trips_by_broadcast(spark, tmp_path, sample_dir, plan_of):
+    trips = trip_table(spark, str(tmp_path / "trips"))
+    store_export(trips, read_table(spark, sample_dir, "trips"))
+    with mock.patch.object(workspace, "_written", wraps=workspace._written) as written:
+        merge_feed(trips, read_table(spark, sample_dir, "trip_feed"))
+    plans = "".join(plan_of(call.args[0]) for call in written.call_args_list)
+    assert re.search("BroadcastHashJoin .*LeftSemi", plans)
+
+
 def test_a_small_result_is_written_by_few_tasks_on_a_wide_cluster(spark, sample_dir, configured):
     zone = TableZone(spark, sample_dir)
     with (
